@@ -1,0 +1,149 @@
+"""Neighbours and running aggregates within ordered groups of any size.
+
+A window function sorts each group in one task. That is the fastest plan for ordinary users and sessions, and
+no plan at all for an account that holds a third of the log. ``OrderedGroups`` checks which case it is in. Hot
+groups are cut into consecutive blocks by range partitioning; each block is scanned on its own, and a summary
+of one row per block carries the state across the cuts. Both ways give the same rows.
+"""
+
+from __future__ import annotations
+
+import operator
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from starmart.operators.skew import HotKeys
+from starmart.scratch import materialize
+from starmart.session import shuffle_partitions
+
+_BLOCK = "_block"
+
+
+@dataclass(frozen=True)
+class Running:
+    """A value computed from the rows on one side of each row.
+
+    ``over`` computes it in a window, ``summary`` reduces a block to what other blocks need to know of it,
+    and ``merge`` combines the value found inside a block with the one carried into it.
+    """
+
+    value: Column
+    over: Callable[[Column, WindowSpec], Column]
+    summary: Callable[[Column, Column], Column]
+    merge: Callable[[Column, Column], Column]
+    backward: bool = False
+
+    def windowed(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
+        direction = F.desc if self.backward else F.asc
+        return self.over(value, Window.partitionBy(*keys).orderBy(*map(direction, order)))
+
+
+Pass = Mapping[str, Running]
+
+
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def previous(*columns: str) -> Running:
+    """A struct of these columns from the row before; null for the first row."""
+    return Running(F.struct(*columns), lambda value, window: F.lag(value).over(window), F.max_by, F.coalesce)
+
+
+def following(*columns: str) -> Running:
+    """A struct of these columns from the row after; null for the last row."""
+    return Running(F.struct(*columns), lambda value, window: F.lead(value).over(window), F.min_by, F.coalesce)
+
+
+def sum_before(summand: Column) -> Running:
+    """The sum over all earlier rows; 0 for the first row."""
+    return Running(
+        summand,
+        lambda value, window: F.coalesce(F.sum(value).over(_earlier(window)), F.lit(0)),
+        lambda value, _: F.sum(value),
+        operator.add,
+    )
+
+
+def max_before(candidate: Column) -> Running:
+    """The greatest non-null value of all earlier rows."""
+    return Running(
+        candidate, lambda value, window: F.max(value).over(_earlier(window)), lambda value, _: F.max(value), F.greatest
+    )
+
+
+def min_after(candidate: Column) -> Running:
+    """The least non-null value of all later rows."""
+    return Running(
+        candidate,
+        lambda value, window: F.min(value).over(_earlier(window)),
+        lambda value, _: F.min(value),
+        F.least,
+        backward=True,
+    )
+
+
+class OrderedGroups:
+    """Groups on non-null ``keys``, whose sizes are judged once from ``like``.
+
+    ``like`` is a table that is cheap to scan and whose groups are at least about as large as those to be
+    scanned, usually the filtered input from which they derive.
+    """
+
+    def __init__(self, keys: Sequence[str], like: DataFrame):
+        self.keys = list(keys)
+        self._hot = HotKeys.of(like, keys)
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Partition by group if none is hot, so that an aggregation within groups and a scan share one shuffle."""
+        return rows if self._hot else rows.repartition(*self.keys)
+
+    def scan(self, rows: DataFrame, order: Sequence[str], *passes: Pass) -> DataFrame:
+        """Add running columns in ascending ``order``, nulls first. A pass may use the columns of earlier ones.
+
+        No two rows of a group may be equal on ``order``.
+        """
+        if not self._hot:
+            return _scan_whole(rows, self.keys, order, passes)
+        ordinary, hot = self._hot.split(rows)
+        blocks = min(sum(self._hot.pieces.values()), 4 * shuffle_partitions(rows.sparkSession))
+        scanned = _scan_in_blocks(hot, self.keys, order, passes, blocks)
+        return _scan_whole(ordinary, self.keys, order, passes).unionByName(scanned)
+
+
+def scan_table(rows: DataFrame, order: Sequence[str], *passes: Pass) -> DataFrame:
+    """Like ``OrderedGroups.scan`` with the whole table as one group, for ranks and cumulative sums."""
+    return _scan_in_blocks(rows, [], order, passes, None)
+
+
+def _scan_whole(rows: DataFrame, keys: list[str], order: Sequence[str], passes: Sequence[Pass]) -> DataFrame:
+    for columns in passes:
+        rows = rows.withColumns({name: run.windowed(run.value, keys, order) for name, run in columns.items()})
+    return rows
+
+
+def _scan_in_blocks(
+    rows: DataFrame, keys: list[str], order: Sequence[str], passes: Sequence[Pass], blocks: int | None
+) -> DataFrame:
+    ranged = rows.repartitionByRange(blocks, *keys, *order) if blocks else rows.repartitionByRange(*keys, *order)
+    # Range bounds come from a sample. Storing the block numbers makes every reader see the same cuts.
+    rows = materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
+    block = [*keys, _BLOCK]
+    for columns in passes:
+        summaries = rows.groupBy(*block).agg(
+            *(run.summary(run.value, F.struct(*order)).alias(name) for name, run in columns.items())
+        )
+        carried = summaries.select(
+            *block,
+            *(run.windowed(F.col(name), keys, [_BLOCK]).alias(f"_carried_{name}") for name, run in columns.items()),
+        )
+        rows = (
+            _scan_whole(rows, block, order, [columns])
+            .join(carried, block)
+            .withColumns({name: run.merge(F.col(name), F.col(f"_carried_{name}")) for name, run in columns.items()})
+            .drop(*(f"_carried_{name}" for name in columns))
+        )
+    return rows.drop(_BLOCK)
