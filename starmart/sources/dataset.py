@@ -8,10 +8,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart import files
 from starmart.schema import SONGPLAY_COLUMNS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TableSpec
 from starmart.sources.feeds import LOG_LINES, SONG_FILES, Feeds
-from starmart.sources.folders import MAX_BATCH_BYTES, file_stream
+from starmart.sources.folders import MAX_BATCH_BYTES, stream_table
 from starmart.sources.path_map import JsonPath, read_path_map
 from starmart.star.fact import songplay_rows
 from starmart.warehouse import holds_table
@@ -63,12 +62,7 @@ class Dataset:
 
     def stream(self, spec: TableSpec, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """A table's files as a stream, oldest first, in batches of bounded size."""
-        location = self._location(spec)
-        if files.is_file(self.spark, location):
-            # A stream is read from a folder or a pattern, so a single file is named as a pattern.
-            folder, _, name = location.rpartition("/")
-            location = f"{folder}/{{{name}}}"
-        return file_stream(self.spark, max_batch_bytes).schema(spec.schema).parquet(location)
+        return stream_table(self.spark, self._location(spec), spec, max_batch_bytes)
 
     def _read(self, spec: TableSpec) -> DataFrame:
         return self.spark.read.schema(spec.schema).parquet(self._location(spec))

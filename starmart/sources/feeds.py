@@ -1,4 +1,7 @@
-"""The two raw feeds and the log's path map, opened from their configured locations."""
+"""The two raw feeds and the log's path map, opened from their configured locations.
+
+A location that ends in ``.parquet`` is a table of raw text, and any other a folder of JSON files.
+"""
 
 from __future__ import annotations
 
@@ -8,17 +11,35 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.schema import BODY, DELIVERY_DATE, FILE_PATH, LINE_NO, TableSpec
-from starmart.sources.folders import read_catalog_folder, read_log_folder
+from starmart.sources.folders import read_catalog_folder, read_log_folder, stream_log_folder, stream_table
 from starmart.sources.path_map import JsonPath, read_path_map
 
 LOG_LINES = TableSpec("log_lines", (FILE_PATH, LINE_NO, DELIVERY_DATE, BODY))
 SONG_FILES = TableSpec("song_files", (FILE_PATH, DELIVERY_DATE, BODY))
 
 
-def is_table(location: str) -> bool:
+def _is_table(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
+def read_log(spark: SparkSession, location: str, undated: date | None = None, numbered: bool = False) -> DataFrame:
+    if _is_table(location):
+        return spark.read.schema(LOG_LINES.schema).parquet(location)
+    return read_log_folder(spark, location, undated, numbered)
+
+
+def stream_log(spark: SparkSession, location: str, undated: date | None = None) -> DataFrame:
+    if _is_table(location):
+        return stream_table(spark, location, LOG_LINES)
+    return stream_log_folder(spark, location, undated)
+
+
+def read_catalog(spark: SparkSession, location: str, undated: date | None = None) -> DataFrame:
+    if _is_table(location):
+        return spark.read.schema(SONG_FILES.schema).parquet(location)
+    return read_catalog_folder(spark, location, undated)
+
+
 @dataclass(frozen=True)
 class Feeds:
     log_lines: DataFrame
@@ -28,10 +49,7 @@ class Feeds:
 
 @dataclass(frozen=True)
 class FeedLocations:
-    """Where the feeds are. A location ending in ``.parquet`` is a table of raw text, any other a folder of JSON.
-
-    ``undated`` is the delivery date of files that have none in their path.
-    """
+    """Where the feeds are. ``undated`` is the delivery date of files that have none in their path."""
 
     log: str
     path_map: str
@@ -40,12 +58,5 @@ class FeedLocations:
 
     def open(self, spark: SparkSession, numbered: bool = False) -> Feeds:
         """Open both feeds; ``numbered`` makes sure that log lines have their ``line_no``."""
-        if is_table(self.log):
-            lines = spark.read.schema(LOG_LINES.schema).parquet(self.log)
-        else:
-            lines = read_log_folder(spark, self.log, self.undated, numbered)
-        if is_table(self.catalog):
-            song_files = spark.read.schema(SONG_FILES.schema).parquet(self.catalog)
-        else:
-            song_files = read_catalog_folder(spark, self.catalog, self.undated)
-        return Feeds(lines, read_path_map(spark, self.path_map), song_files)
+        lines = read_log(spark, self.log, self.undated, numbered)
+        return Feeds(lines, read_path_map(spark, self.path_map), read_catalog(spark, self.catalog, self.undated))

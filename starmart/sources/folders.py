@@ -6,6 +6,7 @@ A file's delivery is the last date in its path, written as ``2025/02/01``, ``yea
 
 from __future__ import annotations
 
+import posixpath
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from starmart import files
+from starmart.schema import TableSpec
 
 MAX_BATCH_BYTES = 256 << 30
 
@@ -40,14 +42,25 @@ def read_catalog_folder(spark: SparkSession, root: str, undated: date | None = N
     return bodies.select(_record_columns(spark, root, undated))
 
 
-def file_stream(spark: SparkSession, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataStreamReader:
+def _file_stream(spark: SparkSession, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataStreamReader:
     """A reader that takes files oldest first in batches of bounded size, and passes over none for its age."""
     return spark.readStream.option("maxBytesPerTrigger", max_batch_bytes).option("maxFileAge", "36500d")
 
 
+def stream_table(
+    spark: SparkSession, location: str, spec: TableSpec, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """The rows of Parquet files as they land in a folder, or those of a single file, with a declared schema."""
+    if files.is_file(spark, location):
+        # A stream is read from a folder or a pattern, so a single file is named as a pattern.
+        folder, name = posixpath.split(location)
+        location = posixpath.join(folder, f"{{{name}}}")
+    return _file_stream(spark, max_batch_bytes).schema(spec.schema).parquet(location)
+
+
 def stream_log_folder(spark: SparkSession, root: str, undated: date | None = None) -> DataFrame:
     """The lines of files as they land under ``root``. Their ``line_no`` is null."""
-    lines = file_stream(spark).text(root, recursiveFileLookup=True)
+    lines = _file_stream(spark).text(root, recursiveFileLookup=True)
     return lines.select(*_record_columns(spark, root, undated), F.lit(None).cast("bigint").alias("line_no"))
 
 

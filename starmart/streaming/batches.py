@@ -36,9 +36,9 @@ def absorb(table: Table, rows: DataFrame, weeks: Sequence[date], on: Sequence[st
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream and what each of its batches does to a warehouse."""
+    """A stream, what each of its batches does to a warehouse, and the table in which the result is kept."""
 
-    name: str
+    result: TableSpec
     stream: DataFrame
     apply: Callable[[Warehouse, DataFrame, int], None]
     output_mode: str = "append"
@@ -51,8 +51,10 @@ class StreamJob:
 
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(apply)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=f"{warehouse.location}/_checkpoints/{self.name}")
+        return writer.start(checkpointLocation=f"{warehouse.location}/_checkpoints/{self.result.name}")
 
-    def catch_up(self, warehouse: Warehouse) -> None:
-        """Process every file that has landed so far, and return."""
+    def catch_up(self, warehouse: Warehouse) -> DataFrame:
+        """Process every file that has landed so far. Returns the result table, without its partition column."""
         self.start(warehouse).awaitTermination()
+        rows = warehouse.table(self.result).read()
+        return rows.drop(self.result.partition_by) if self.result.partition_by else rows

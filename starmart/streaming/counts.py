@@ -45,7 +45,7 @@ def hourly_plays_job(events: DataFrame) -> StreamJob:
     Those are also kept in full in ``late_plays``.
     """
     plays = identified(play_events(events), *LOG_COLUMNS, "delivery_date")
-    return StreamJob("hourly_plays", with_week(plays), _update_hours)
+    return StreamJob(HOURLY_PLAYS, with_week(plays), _update_hours)
 
 
 def _update_hours(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
@@ -80,7 +80,7 @@ def _update_hours(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
 def trending_job(events: DataFrame) -> StreamJob:
     """Keep ``trending_artists``: per sliding day, the ten artists whose plays grew most over the day before."""
     plays = identified(play_events(events).where(filled("artist")), "artist")
-    return StreamJob("trending", with_week(plays), _update_chart)
+    return StreamJob(TRENDING_ARTISTS, with_week(plays), _update_chart)
 
 
 def _update_chart(warehouse: Warehouse, batch: DataFrame, _: int) -> None:

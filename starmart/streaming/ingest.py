@@ -26,7 +26,7 @@ def ingest_job(lines: DataFrame, paths: Sequence[JsonPath]) -> StreamJob:
 
     Each batch owns one partition of both tables, which it replaces if it is run again.
     """
-    return StreamJob("ingest", with_bad_bodies_only(parse_log(lines, paths)), _store)
+    return StreamJob(STREAMED_EVENTS, with_bad_bodies_only(parse_log(lines, paths)), _store)
 
 
 def _store(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:

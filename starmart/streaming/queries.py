@@ -4,63 +4,53 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.schema import STAGING_EVENTS, STAGING_SONGS, TableSpec
+from starmart.schema import STAGING_EVENTS, STAGING_SONGS
 from starmart.sources.dataset import Dataset
 from starmart.sources.feeds import LOG_LINES
 from starmart.streaming import counts, ingest, songplays, users
-from starmart.streaming.batches import StreamJob
 from starmart.warehouse import Warehouse
 
 
-def _caught_up(job: StreamJob, result: TableSpec, location: str | None) -> DataFrame:
-    """With a warehouse ``location``, the job goes on from where its last run there ended."""
-    spark = job.stream.sparkSession
-    warehouse = Warehouse.open(spark, location) if location else Warehouse.temporary(spark)
-    job.catch_up(warehouse)
-    rows = warehouse.table(result).read()
-    return rows.drop(result.partition_by) if result.partition_by else rows
-
-
-def stream_ingest_event_log(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def stream_ingest_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type log lines as they land, staging the good ones and quarantining the bad ones, exactly once."""
     data = Dataset(spark, data_dir)
     job = ingest.ingest_job(data.stream(LOG_LINES), data.log_paths)
-    return _caught_up(job, ingest.STREAMED_EVENTS, warehouse).drop("delivery_date")
+    return job.catch_up(Warehouse.temporary(spark)).drop("delivery_date")
 
 
-def stream_songplays(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving plays to the catalogue and append those that the fact table doesn't hold yet."""
     data = Dataset(spark, data_dir)
     job = songplays.songplays_job(data.stream(STAGING_EVENTS), data.catalog)
-    return _caught_up(job, songplays.STREAMED_SONGPLAYS, warehouse)
+    return job.catch_up(Warehouse.temporary(spark))
 
 
-def stream_match_both_feeds(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def stream_match_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match plays to songs when both are streams, letting a play wait up to seven days for its song."""
     data = Dataset(spark, data_dir)
     job = songplays.two_feed_job(data.stream(STAGING_EVENTS), data.stream(STAGING_SONGS))
-    return _caught_up(job, songplays.TIMELY_SONGPLAYS, warehouse)
+    return job.catch_up(Warehouse.temporary(spark))
 
 
-def stream_user_state(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def stream_user_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each user's current level, first and last activity and running counts."""
     job = users.user_state_job(Dataset(spark, data_dir).stream(STAGING_EVENTS))
-    return _caught_up(job, users.USER_STATE, warehouse)
+    return job.catch_up(Warehouse.temporary(spark))
 
 
-def stream_user_visits(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each user's arriving events into visits that end after 30 idle minutes."""
     job = users.visits_job(Dataset(spark, data_dir).stream(STAGING_EVENTS))
-    return _caught_up(job, users.VISITS, warehouse)
+    return job.catch_up(Warehouse.temporary(spark))
 
 
-def stream_hourly_plays(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count plays per hour and level as they arrive, keeping those that come too late apart."""
     job = counts.hourly_plays_job(Dataset(spark, data_dir).stream(STAGING_EVENTS))
-    return _caught_up(job, counts.HOURLY_PLAYS, warehouse)
+    return job.catch_up(Warehouse.temporary(spark))
 
 
-def stream_trending_artists(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def stream_trending_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a sliding chart of the ten artists whose plays grew most over the previous 24 hours."""
     job = counts.trending_job(Dataset(spark, data_dir).stream(STAGING_EVENTS))
-    return _caught_up(job, counts.TRENDING_ARTISTS, warehouse)
+    return job.catch_up(Warehouse.temporary(spark))

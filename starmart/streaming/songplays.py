@@ -38,7 +38,7 @@ def songplays_job(events: DataFrame, catalog: DataFrame) -> StreamJob:
     def add(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
         add_songplays(warehouse.table(STREAMED_SONGPLAYS), with_week(fact.songplay_rows(batch, catalog), "start_time"))
 
-    return StreamJob("songplays", events, add)
+    return StreamJob(STREAMED_SONGPLAYS, events, add)
 
 
 def two_feed_job(events: DataFrame, catalog: DataFrame, max_wait_days: int = MAX_WAIT_DAYS) -> StreamJob:
@@ -49,7 +49,7 @@ def two_feed_job(events: DataFrame, catalog: DataFrame, max_wait_days: int = MAX
     """
     plays = fact.matchable_plays(events, "delivery_date")
     tracks = fact.identified_tracks(catalog, "delivery_date").withColumnRenamed("delivery_date", "catalog_date")
-    return StreamJob("two_feeds", union_all([plays, tracks]), partial(_match_feeds, max_wait_days=max_wait_days))
+    return StreamJob(TIMELY_SONGPLAYS, union_all([plays, tracks]), partial(_match_feeds, max_wait_days=max_wait_days))
 
 
 def _match_feeds(warehouse: Warehouse, batch: DataFrame, _: int, max_wait_days: int) -> None:

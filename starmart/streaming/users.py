@@ -54,7 +54,7 @@ def user_state_job(events: DataFrame) -> StreamJob:
             F.count_if(is_play()).alias("play_rows"),
         )
     )
-    return StreamJob("user_state", states, _upsert_states, "update")
+    return StreamJob(USER_STATE, states, _upsert_states, "update")
 
 
 def _upsert_states(warehouse: Warehouse, changed: DataFrame, _: int) -> None:
@@ -67,7 +67,7 @@ def _upsert_states(warehouse: Warehouse, changed: DataFrame, _: int) -> None:
 def visits_job(events: DataFrame) -> StreamJob:
     """Keep ``visits``: runs of a user's requests with no pause of over 30 minutes. Late rows extend or join them."""
     requests = events.where(filled("user_id", "ts")).withColumn("is_play", is_play())
-    return StreamJob("visits", with_week(identified(requests, "is_play")), _update_visits)
+    return StreamJob(VISITS, with_week(identified(requests, "is_play")), _update_visits)
 
 
 def _update_visits(warehouse: Warehouse, batch: DataFrame, _: int) -> None:

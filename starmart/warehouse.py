@@ -107,7 +107,11 @@ class Table:
 
     def drop(self) -> None:
         catalog = self.spark.catalog
-        own = files.exists(self.spark, self._marker)
+        state = files.read_text(self.spark, self._marker)
+        own = state is not None
+        if own and state != _READY:
+            files.write_text(self.spark, self._marker, _READY)
+            self._pending().drop()
         if not catalog.tableExists(self.name):
             if not (own and files.exists(self.spark, self.location)):
                 return
