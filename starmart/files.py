@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -28,16 +30,27 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
-def has_data(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder holds anything but the hidden entries that Spark's readers pass over."""
+def visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The entries of a folder, without the hidden ones that Spark's readers pass over."""
     system, path = resolve(spark, folder)
     if not system.exists(path):
-        return False
+        return
     entries = system.listStatusIterator(path)
     while entries.hasNext():
-        if not entries.next().getPath().getName().startswith(("_", ".")):
-            return True
-    return False
+        name = entries.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            yield name
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. If the target folder exists already, it gains the source's entries."""
+    system, path = resolve(spark, source)
+    _, destination = resolve(spark, target)
+    if system.isDirectory(destination):
+        for name in list(visible_names(spark, source)):
+            move(spark, f"{source}/{name}", f"{target}/{name}")
+    elif not system.rename(path, destination):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def read_text(spark: SparkSession, location: str) -> str | None:
@@ -52,10 +65,10 @@ def read_text(spark: SparkSession, location: str) -> str | None:
         stream.close()
 
 
-def write_text(spark: SparkSession, location: str, content: str) -> None:
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     system, path = resolve(spark, location)
     stream = system.create(path, True)
     try:
-        stream.write(content.encode())
+        stream.write(content)
     finally:
         stream.close()

@@ -57,27 +57,31 @@ def with_numbers_quoted(body: Column) -> Column:
     return F.regexp_replace(body, f"{_STRING_TOKEN}|{_NUMBER_TOKEN}", '"$1$2"')
 
 
-def key_types(body: Column) -> Column:
-    """An array of (json_key, json_type) for the top-level entries; null unless the body is exactly one object.
+def tagged_entries(body: Column) -> Column:
+    """An array of the top-level (key, value) as text; null unless the body is exactly one object.
 
-    Every string is given a leading 's' before parsing, which keeps "1" apart from 1 when both come back as text.
+    Every key and string begins with an added space, which keeps "1" apart from 1. It is added after each quote:
+    once escaped quotes are respelt, that is either the start of a string or a place where JSON ignores spaces.
     """
-    tagged = F.regexp_replace(body, _STRING_TOKEN, '"s$1"')
-    entries = F.map_entries(_only_object(tagged, T.MapType(T.StringType(), T.StringType())))
-
-    def describe(entry: Column) -> Column:
-        first = F.substring(entry["value"], 1, 1)
-        json_type = (
-            F.when(first.isNull(), "null")
-            .when(first == "s", "string")
-            .when(first == "{", "object")
-            .when(first == "[", "array")
-            .when(first.isin("t", "f"), "boolean")
-            .otherwise("number")
-        )
-        return F.struct(F.substr(entry["key"], F.lit(2)).alias("json_key"), json_type.alias("json_type"))
-
-    return F.transform(entries, describe)
+    for old, new in ((r"\\", r"\u005c"), (r"\"", r"\u0022"), ('"', '" ')):
+        body = F.replace(body, F.lit(old), F.lit(new))
+    return F.map_entries(_only_object(body, T.MapType(T.StringType(), T.StringType())))
+
+
+def untagged(key: Column) -> Column:
+    return F.substr(key, F.lit(2))
+
+
+def type_of_tagged(initial: Column) -> Column:
+    """The JSON type of a value of ``tagged_entries``, from its first character."""
+    return (
+        F.when(initial.isNull(), "null")
+        .when(initial == " ", "string")
+        .when(initial == "{", "object")
+        .when(initial == "[", "array")
+        .when(initial.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
 
 
 def number_text(value: Column) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starmart.operators import graph
 from starmart.operators.cooccurrence import jaccard_neighbours
 from starmart.operators.frames import filled
-from starmart.operators.keys import with_dense_ids
 from starmart.operators.skew import skew_join
 from starmart.reports.sequences import with_next_play
 from starmart.scratch import materialize
@@ -50,8 +49,8 @@ def flow_rank(events: DataFrame, steps: int = 20) -> DataFrame:
     moves = with_next_play(events, ["artist"]).groupBy("artist", moved_to).agg(F.count("*").alias("weight"))
     moves = materialize(moves)
 
-    # Names can be many kilobytes long, so the steps work on numbers.
-    artists = materialize(with_dense_ids(moves.select("artist").distinct(), "node"))
+    # Names can be many kilobytes long, so the steps work on numbers. Storing these fixes them for good.
+    artists = materialize(moves.select("artist").distinct().select(F.monotonically_increasing_id().alias("node"), "*"))
     edges = named = moves.where(filled("next_artist"))
     for end, name in (("source", "artist"), ("target", "next_artist")):
         edges = skew_join(edges, artists.toDF(end, name), [name], like=named)

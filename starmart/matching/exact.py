@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import filled, union_all
-from starmart.operators.ordered import OrderedGroups, max_before, min_after
+from starmart.operators.groups import Groups, max_before, min_after
 from starmart.operators.skew import skew_join
+from starmart.scratch import materialize
 from starmart.star.fact import SONG_IDS, as_tracks, identified_tracks
-from starmart.star.log import TRACK, distinct_requests, is_play, play_events
+from starmart.star.log import TRACK, identified, is_play, play_events
 
 
 def with_catalog_ids(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -38,22 +39,22 @@ def plays_with_closest_song(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
     The choice is made once per track and length, and then handed to the plays.
     """
-    # Wrapped in a struct, an unknown length is a join key like any other.
-    length_key = F.struct("seconds")
-    rows = play_events(events).where(filled(*TRACK))
-    rows = rows.withColumn("seconds", F.col("length").cast("bigint")).withColumn("length_key", length_key)
-    lengths = rows.select(*TRACK, "seconds").distinct()
+    rows = play_events(events).where(filled(*TRACK)).withColumn("seconds", F.col("length").cast("bigint"))
     songs = identified_tracks(catalog, "duration").withColumn("seconds", F.col("duration").cast("bigint"))
-    choices = closest_by_seconds(lengths, songs, TRACK, SONG_IDS, like=rows)
+    choices = materialize(closest_by_seconds(rows, songs, TRACK, SONG_IDS))
 
-    plays = distinct_requests(rows, "session_id", "item_in_session", *TRACK, "length_key")
-    matched = skew_join(plays, choices.withColumn("length_key", length_key), [*TRACK, "length_key"], like=rows)
-    return matched.select("ts", "user_id", "session_id", "item_in_session", *SONG_IDS, F.col("gap").alias("length_gap"))
+    plays = identified(rows, "session_id", "item_in_session", *TRACK, "seconds")
+    matched = skew_join(with_length_key(plays), with_length_key(choices).drop("seconds"), [*TRACK, "length_key"])
+    once_each = matched.drop(*TRACK, "seconds", "length_key").distinct().withColumnRenamed("gap", "length_gap")
+    return once_each.select("ts", "user_id", "session_id", "item_in_session", *SONG_IDS, "length_gap")
 
 
-def closest_by_seconds(
-    asks: DataFrame, offers: DataFrame, keys: Sequence[str], ids: Sequence[str], like: DataFrame
-) -> DataFrame:
+def with_length_key(rows: DataFrame) -> DataFrame:
+    """Add ``length_key``: ``seconds`` wrapped in a struct, so that an unknown length is a join key like any other."""
+    return rows.withColumn("length_key", F.struct("seconds"))
+
+
+def closest_by_seconds(asks: DataFrame, offers: DataFrame, keys: Sequence[str], ids: Sequence[str]) -> DataFrame:
     """For each distinct (keys, seconds) of ``asks``, the ``ids`` of its key's nearest offer and the ``gap`` to it.
 
     An unknown gap ranks last, and ties go to the smallest ids. Asks and offers are sorted together so that each
@@ -61,12 +62,9 @@ def closest_by_seconds(
     """
     best_offers = offers.groupBy(*keys, "seconds").agg(F.min(F.struct(*ids)).alias("ids"))
     offer = F.when(filled("ids"), F.struct("seconds", "ids"))
-    groups = OrderedGroups(keys, union_all([like.select(*keys), offers.select(*keys)]))
-    scanned = groups.scan(
-        union_all([asks, best_offers]),
-        ["seconds", "ids"],
-        {"below": max_before(offer), "above": min_after(offer), "smallest": min_after(F.col("ids"))},
-    )
+    entries = materialize(union_all([asks.select(*keys, "seconds").distinct(), best_offers]))
+    neighbours = {"below": max_before(offer), "above": min_after(offer), "smallest": min_after(F.col("ids"))}
+    scanned = Groups.of(entries, keys).scan(["seconds", "ids"], neighbours).rows()
 
     def ranked(side: str) -> Column:
         gap = F.abs(F.col("seconds") - F.col(f"{side}.seconds"))

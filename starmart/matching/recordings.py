@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import base_title, lead_artist
-from starmart.matching.exact import closest_by_seconds
+from starmart.matching.exact import closest_by_seconds, with_length_key
 from starmart.operators.edit_distance import close_texts
 from starmart.operators.frames import filled, union_all
 from starmart.operators.graph import linked_groups
-from starmart.operators.ordered import OrderedGroups, max_before, previous
+from starmart.operators.groups import Groups, max_before, previous
 from starmart.operators.ranking import least_row
 from starmart.operators.skew import skew_join
 from starmart.scratch import materialize
@@ -67,15 +67,11 @@ def _with_recordings(versions: DataFrame) -> DataFrame:
     """Add ``recording_id``. A version of unknown duration counts to the shortest take of its title."""
     named = versions.where(filled(*_WORK))
     new_take = F.when(F.col("seconds") - F.col("before.seconds") > SAME_TAKE_SECONDS, F.col("seconds"))
-    durations = OrderedGroups(_WORK, named).scan(
-        named.select(*_WORK, "seconds").distinct(),
-        ["seconds"],
-        {"before": previous("seconds")},
-        {"take_before": max_before(new_take)},
-    )
+    works = Groups.of(named.select(*_WORK, "seconds"), _WORK).distinct()
+    durations = works.scan(["seconds"], {"before": previous("seconds")}, {"take_before": max_before(new_take)}).rows()
     take = F.md5(F.to_json(F.struct(*_WORK, F.greatest(new_take, "take_before").alias("from"))))
-    takes = durations.select(*_WORK, _length_key(), take.alias("link"))
-    versions = skew_join(versions.select("*", _length_key()), takes, [*_WORK, "length_key"], "left")
+    takes = with_length_key(durations).select(*_WORK, "length_key", take.alias("link"))
+    versions = skew_join(with_length_key(versions), takes, [*_WORK, "length_key"], "left")
 
     # A version without a song id stands for its take, under a name that sorts after real ids.
     versions = materialize(versions.withColumn("node", F.coalesce("song_id", F.concat(F.lit("~"), "link"))))
@@ -83,25 +79,20 @@ def _with_recordings(versions: DataFrame) -> DataFrame:
     return skew_join(versions, recordings.select("node", F.col("group").alias("recording_id")), ["node"], "left")
 
 
-def _length_key() -> Column:
-    """Wrapped in a struct, an unknown length is a join key like any other."""
-    return F.struct("seconds").alias("length_key")
-
-
 def _placed(tracks: DataFrame, versions: DataFrame, acts: DataFrame) -> DataFrame:
     """Add to logged tracks the recording that each one is, and the evidence for it."""
     offers = versions.where(filled(*_WORK)).select(*_WORK, "lead", "seconds", "recording_id")
     readings = _readings(tracks.where(filled(*_SPELLING)).select(_SPELLING).distinct(), offers, acts)
     tracks = skew_join(tracks, readings, _SPELLING, "left").withColumn("base", F.col("listed_base"))
-    tracks = materialize(tracks.select("*", _length_key()))
+    tracks = materialize(with_length_key(tracks))
 
-    asks = tracks.where(filled(*_WORK))
-    choices = closest_by_seconds(asks.select(*_WORK, "seconds").distinct(), offers, _WORK, ["recording_id"], like=asks)
-    choices = choices.select(*_WORK, _length_key(), "recording_id", "gap")
+    choices = closest_by_seconds(tracks.where(filled(*_WORK)), offers, _WORK, ["recording_id"])
+    choices = with_length_key(choices).drop("seconds")
     placed = skew_join(tracks, choices, [*_WORK, "length_key"], "left")
     # A name that is merely similar must be borne out by the length, if that is known.
     refuted = (F.col("evidence") != "same_name") & (F.col("gap") > SAME_TAKE_SECONDS)
-    return placed.withColumns({name: F.when(refuted, None).otherwise(F.col(name)) for name in ("recording_id", "evidence")})
+    upheld = {name: F.when(refuted, None).otherwise(F.col(name)) for name in ("recording_id", "evidence")}
+    return placed.withColumns(upheld)
 
 
 def _readings(spellings: DataFrame, offers: DataFrame, acts: DataFrame) -> DataFrame:
@@ -111,7 +102,8 @@ def _readings(spellings: DataFrame, offers: DataFrame, acts: DataFrame) -> DataF
     spellings = materialize(spellings.join(works.withColumn("listed", F.lit(True)), _WORK, "left"))
 
     def reading(rows: DataFrame, listed_base: str, evidence: str) -> DataFrame:
-        return rows.select(*_SPELLING, "act", F.col(listed_base).alias("listed_base"), F.lit(evidence).alias("evidence"))
+        found = {"listed_base": F.col(listed_base), "evidence": F.lit(evidence)}
+        return rows.withColumns(found).select(*_SPELLING, "act", *found)
 
     odd_titles = spellings.where(filled("act") & ~filled("listed"))
     by_title = odd_titles.join(_corrections(odd_titles, works, "act", "base"), _WORK)

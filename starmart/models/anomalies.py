@@ -6,16 +6,14 @@ don't, and each signal is judged both against what a person could plausibly do a
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import clock
 from starmart.functions.hashing import FINGERPRINT_COLUMNS
 from starmart.operators.frames import filled
-from starmart.operators.ordered import OrderedGroups, following, previous
-from starmart.scratch import Scratch, materialize
+from starmart.operators.groups import Groups, following, previous
+from starmart.scratch import materialize
 from starmart.star.log import TRACK, identified, play_events
 
 # The level up to which each signal is plausible for a person, whatever the other accounts do.
@@ -63,11 +61,14 @@ def account_signals(events: DataFrame) -> DataFrame:
     - ``metronome_share``, of plays that lie, to the second, midway between the one before and the one after;
     - ``top_track_share``, of their most played track.
     """
-    with Scratch(events.sparkSession) as scratch:
-        plays = scratch.store(identified(play_events(events), *TRACK, "location").distinct())
-        signals = (_daily_peaks(plays), _rhythm(plays), _repetition(plays))
-        joined = reduce(lambda left, right: left.join(right, "user_id"), signals)
-        return materialize(joined.select("user_id", "plays", *PLAUSIBLE))
+    listeners = Groups.of(identified(play_events(events), *TRACK, "location"), ["user_id"]).distinct()
+    timed = listeners.scan(["ts", *FINGERPRINT_COLUMNS], {"before": previous("ts"), "after": following("ts")})
+    return materialize(timed.transform(_signals).rows())
+
+
+def _signals(plays: DataFrame) -> DataFrame:
+    joined = _daily_peaks(plays).join(_rhythm(plays), "user_id").join(_repetition(plays), "user_id")
+    return joined.select("user_id", "plays", *PLAUSIBLE)
 
 
 def _share(part: Column, plays: Column) -> Column:
@@ -84,10 +85,8 @@ def _daily_peaks(plays: DataFrame) -> DataFrame:
 
 
 def _rhythm(plays: DataFrame) -> DataFrame:
-    users = OrderedGroups(["user_id"], plays)
-    timed = users.scan(plays, ["ts", *FINGERPRINT_COLUMNS], {"before": previous("ts"), "after": following("ts")})
     since, until = F.col("ts") - F.col("before.ts"), F.col("after.ts") - F.col("ts")
-    return timed.groupBy("user_id").agg(
+    return plays.groupBy("user_id").agg(
         _share(F.count_if(until < _RAPID_MS), F.count("*")).alias("rapid_share"),
         _share(F.count_if(F.abs(until - since) < clock.SECOND_MS), F.count("*")).alias("metronome_share"),
     )

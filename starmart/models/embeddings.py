@@ -8,11 +8,13 @@ model is a table throughout: nothing holds the vocabulary in memory, and no pair
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import filled
+from starmart.operators.groups import Groups
 from starmart.operators.skew import HotKeys
 from starmart.scratch import Scratch, materialize
 from starmart.star.log import SESSION
@@ -23,19 +25,25 @@ def song_vectors(songplays: DataFrame, dimensions: int = 32, min_sessions: int =
     axes = [f"x{axis}" for axis in range(dimensions)]
     with Scratch(songplays.sparkSession) as scratch:
         heard = scratch.store(songplays.where(filled("session_id")).select(*SESSION, "song_id").distinct())
-        hits, marathons = HotKeys.of(heard, ["song_id"]), HotKeys.of(heard, SESSION)
-        songs = heard.groupBy("song_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_sessions)
-        songs = songs.selectExpr("*", *(f"{_noise(axis)} AS {axis}" for axis in axes))
+        sessions = Groups.of(heard, SESSION)
+        sizes = heard.groupBy("song_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_sessions)
+        songs = scratch.store(sizes.selectExpr("*", *(f"float({_noise(axis)}) AS {axis}" for axis in axes)))
+        hits = HotKeys.for_join(heard, songs, ["song_id"])
         for step in range(1, steps + 1):
             # A song that is in every session says little about any of them.
             damped = songs.selectExpr("song_id", *(f"float({axis} / pow(size, 0.25)) AS {axis}" for axis in axes))
-            sessions = _directions(hits.join(heard, damped), SESSION, axes).drop("size")
-            songs = _directions(marathons.join(heard, sessions.hint("merge")), ["song_id"], axes)
-            songs = songs.where(F.col("size") >= min_sessions)
+            contexts = sessions.transform(partial(_with_session_vectors, songs=damped, hits=hits, axes=axes))
+            songs = _directions(contexts.rows(), ["song_id"], axes).where(F.col("size") >= min_sessions)
             songs = _centred(materialize(songs) if step == steps else scratch.store(songs), axes)
     return songs.select("song_id", F.col("size").alias("sessions"), F.array(axes).alias("embedding"))
 
 
+def _with_session_vectors(heard: DataFrame, songs: DataFrame, hits: HotKeys, axes: list[str]) -> DataFrame:
+    """Each (session, song) with the direction of the sum of that session's song vectors."""
+    vectors = _directions(hits.join(heard, songs), SESSION, axes).drop("size")
+    return heard.join(vectors, list(SESSION))
+
+
 def _noise(axis: str) -> str:
     """SQL for a number between -1 and 1 that depends only on the song and the axis."""
     return f"xxhash64('{axis}', song_id) / {2**63}D"

@@ -52,7 +52,7 @@ def _predict(events: DataFrame, cutoff: date, eligible: Column, outcome: Column,
     if positives in (0, examples):
         # With one outcome or none there is nothing to tell apart, and the smoothed base rate is all that is known.
         return present.select("user_id", F.lit((positives + 1) / (examples + 2)).alias("probability"), name)
-    scored = LogisticRegression(regParam=_REGULARIZATION).fit(past).transform(present)
+    scored = LogisticRegression(regParam=_REGULARIZATION, tol=1e-4).fit(past).transform(present)
     return scored.select("user_id", vector_to_array(F.col("probability"))[1].alias("probability"), name)
 
 

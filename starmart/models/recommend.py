@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import union_all
-from starmart.operators.ordered import OrderedGroups, following, scan_table, sum_before
+from starmart.operators.frames import filled, union_all
+from starmart.operators.groups import Groups, following, scan_table, sum_before
 from starmart.operators.ranking import top_per_group
-from starmart.operators.skew import skew_join
+from starmart.operators.skew import HotKeys, skew_join
 from starmart.scratch import materialize
-from starmart.session import shuffle_partitions
 
 RELATED_ARTISTS = 20
 
@@ -32,28 +31,27 @@ def recommendations(songplays: DataFrame, places: int = 10) -> DataFrame:
     listeners fill the list, scored minus their rank.
     """
     plays = materialize(songplays.select("user_id", "start_time", "artist_id").distinct())
-    heard = materialize(plays.groupBy("user_id", "artist_id").agg(F.log1p(F.count("*")).alias("liking")))
-    # Each row is about to become twenty, so even a small table is spread over all tasks first.
-    spread = heard.repartition(shuffle_partitions(plays.sparkSession), "user_id", F.hash("artist_id") % 64)
-    suggested = skew_join(spread, materialize(related_artists(plays)), ["artist_id"], like=heard).select(
-        "user_id", F.col("other").alias("artist_id"), (F.col("liking") * F.col("affinity")).alias("score")
-    )
-    best = materialize(_best_unheard(suggested, heard, places))
-
-    lists = union_all([best, heard]).groupBy("user_id").agg(F.count("place").alias("found"), F.count("liking").alias("known"))
-    short = lists.where(F.col("found") < places).select("user_id", (F.col("known") + places).alias("depth"))
-    if short.isEmpty():
-        return best
-    fillers = _most_popular(short, heard).join(best, ["user_id", "artist_id"], "left_anti")
-    return _best_unheard(union_all([best.drop("place"), fillers]), heard, places)
+    heavy_users = HotKeys.of(plays, ["user_id"])
+    related = materialize(related_artists(Groups.around(plays, heavy_users)))
+    hubs = HotKeys.for_join(plays, related, ["artist_id"])
+
+    def shortlist(their_plays: DataFrame) -> DataFrame:
+        heard = their_plays.groupBy("user_id", "artist_id").agg(F.log1p(F.count("*")).alias("liking"))
+        totals = hubs.join(heard, related).groupBy("user_id", F.col("other").alias("artist_id"))
+        score = F.sum(F.col("liking") * F.col("affinity")).alias("score")
+        unheard = totals.agg(score, F.every(filled("affinity")).alias("is_unheard")).where("is_unheard")
+        return _best(unheard, places)
+
+    best = materialize(Groups.around(plays, heavy_users, growing=True).transform(shortlist).rows())
+    return _topped_up(best, plays, places)
 
 
-def related_artists(plays: DataFrame) -> DataFrame:
-    """The model: (artist_id, other, affinity) for each artist's most related artists.
+def related_artists(listeners: Groups) -> DataFrame:
+    """The model: (artist_id, other, affinity) for each artist's most related artists, from plays grouped by user.
 
-    ``plays`` is a stored table of distinct (user_id, start_time, artist_id).
+    Each artist is also listed with itself and no affinity, so one join both scores artists and marks those heard.
     """
-    steps = OrderedGroups(["user_id"], plays).scan(plays, ["start_time", "artist_id"], {"next": following("artist_id")})
+    steps = listeners.scan(["start_time", "artist_id"], {"next": following("artist_id")}).rows()
     here, there = F.col("artist_id"), F.col("next.artist_id")
     both_ways = [F.struct(a.alias("artist_id"), b.alias("other")) for a, b in ((here, there), (there, here))]
     moves = steps.where(here != there).select(F.inline(F.array(both_ways)))
@@ -65,16 +63,28 @@ def related_artists(plays: DataFrame) -> DataFrame:
     by_chance = F.col("traffic") / moves.agg(F.sum("count")).scalar() * F.col("other_traffic")
     affinity = (F.col("count") - _CHANCE_DISCOUNT * by_chance) / (F.col("traffic") + _SHRINKAGE)
     related = weighed.select("artist_id", "other", affinity.alias("affinity")).where(F.col("affinity") > 0)
-    return top_per_group(related, ["artist_id"], [F.desc("affinity"), "other"], RELATED_ARTISTS).drop("place")
+    closest = top_per_group(related, ["artist_id"], [F.desc("affinity"), "other"], RELATED_ARTISTS).drop("place")
+    return union_all([closest, traffic.select("artist_id", F.col("artist_id").alias("other"))])
 
 
-def _best_unheard(suggested: DataFrame, heard: DataFrame, places: int) -> DataFrame:
-    totals = union_all([suggested, heard]).groupBy("user_id", "artist_id")
-    unheard = totals.agg(F.sum("score").alias("score"), F.count("liking").alias("heard")).where(F.col("heard") == 0)
-    best = top_per_group(unheard, ["user_id"], [F.desc("score"), "artist_id"], places)
+def _best(scored: DataFrame, places: int) -> DataFrame:
+    best = top_per_group(scored, ["user_id"], [F.desc("score"), "artist_id"], places)
     return best.select("user_id", "place", "artist_id", "score")
 
 
+def _topped_up(best: DataFrame, plays: DataFrame, places: int) -> DataFrame:
+    """Fill the lists that are too short with the most widely heard artists that their users haven't played."""
+    heard = materialize(plays.select("user_id", "artist_id").distinct())
+    lists = union_all([heard, best]).groupBy("user_id")
+    sizes = lists.agg(F.count("place").alias("found"), (F.count("*") - F.count("place") + places).alias("depth"))
+    short = materialize(sizes.where(F.col("found") < places))
+    if short.isEmpty():
+        return best
+    taken = union_all([heard, best.select(heard.columns)])
+    fillers = _most_popular(short, heard).join(taken.hint("merge"), heard.columns, "left_anti")
+    return _best(union_all([best.drop("place"), fillers]), places)
+
+
 def _most_popular(users: DataFrame, heard: DataFrame) -> DataFrame:
     """For each user the ``depth`` artists with the most listeners. A deep list is spelt out in pieces."""
     audiences = heard.groupBy("artist_id").agg((-F.count("*")).alias("obscurity"))

@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.scratch import materialize
+
 MAX_DISTANCE = 2
 MAX_SEGMENT_TEXTS = 200
 
 _SEGMENTS = MAX_DISTANCE + 1
+_USUAL_LENGTH = 40
 
 # (length of the probe minus that of the text, segment, shift of its start): the first intact segment can have
 # moved by no more than the edits before it, and must leave the rest of the length difference to those after it.
@@ -36,7 +39,10 @@ def close_texts(probes: DataFrame, texts: DataFrame, max_segment_texts: int = MA
     """
     index = _segment_keys(texts)
     lookups = _segment_lookups(probes)
-    crowded = index.groupBy("key").count().where(F.col("count") > max_segment_texts).select("key")
+    # Deletion keys grow with the square of a text's length, so it takes more long texts to make them pay.
+    limit = F.greatest(F.lit(1), F.pow(F.max(F.length("text")) / _USUAL_LENGTH, 2)) * max_segment_texts
+    sizes = index.groupBy("key").agg((F.count("*") > limit).alias("is_crowded"))
+    crowded = materialize(sizes.where("is_crowded").select("key"))
     if crowded.isEmpty():
         return _verified(lookups, index).distinct()
 

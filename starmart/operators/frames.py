@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import date
 from functools import reduce
 
 import pyarrow as pa
@@ -23,20 +22,29 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def missing_rows(rows: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows that have no equal in ``stored`` on the given columns, nulls counting as equal."""
-    stored = stored.select([F.col(column).alias(f"_stored_{column}") for column in on])
-    return rows.join(stored, [F.col(column).eqNullSafe(F.col(f"_stored_{column}")) for column in on], "left_anti")
+def new_rows(rows: DataFrame, stored: DataFrame, *aggregates: Column) -> DataFrame:
+    """The distinct rows that ``stored`` lacks, on its columns and with nulls counting as equal.
 
+    Repeats and stored rows are removed in the same aggregation, which takes one shuffle where a distinct and an
+    anti join take three. ``aggregates`` reduce any further columns over a row's repeats.
+    """
+    both = union_all([rows, stored.withColumn("_stored", F.lit(True))])
+    grouped = both.groupBy(stored.columns).agg(F.max("_stored").alias("_stored"), *aggregates)
+    return grouped.where(F.col("_stored").isNull()).drop("_stored")
 
-def distinct_dates(rows: DataFrame, period: Column | str) -> list[date]:
-    """The distinct values of a date expression. The calendar bounds their number, however many rows there are."""
-    return [value for (value,) in rows.select(period).distinct().collect()]
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows over all cores if their files would keep most of them idle, as a few compressed ones do."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.isStreaming or 2 * rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+
+
+def arrow_table(rows: Iterable[Sequence[object]], schema: StructType) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType | str) -> DataFrame:
     """A handful of rows held by the calling process, as a local relation that needs no Python worker."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema)
+    return spark.createDataFrame(arrow_table(rows, schema), schema)

@@ -6,8 +6,11 @@ the shared checkpoint folder, which are removed as soon as the result is stored.
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,28 +22,28 @@ from starmart.scratch import Scratch, materialize
 STEPS_PER_PLAN = 5
 
 _POOL = -1
+# A million edges at Spark's default batch size, which bounds the memory of a task.
+_BATCHES_AT_ONCE = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for the ends of undirected edges (a, b). A component is named after one of its nodes.
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020): each
-    node merges into whichever of itself and its neighbours hashes lowest. A step removes a constant share of
-    the nodes in expectation, so even one long chain takes a logarithmic number of ever smaller steps. Nodes
-    with no edge to another node are left out.
+    node merges into the lowest-hashing node that it is seen to be connected to, at least its neighbours. A step
+    removes a constant share of the nodes in expectation, so even one long chain takes a logarithmic number of
+    ever smaller steps. Nodes with no edge to another node are left out.
     """
     with Scratch(edges.sparkSession) as scratch:
         merges = []
         for step in count():
             ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            edges = scratch.store(ordered.where(F.col("a") != F.col("b")).distinct())
-            if merges and edges.isEmpty():
+            edges = stored = scratch.store(ordered.where(F.col("a") != F.col("b")).distinct())
+            if merges and stored.isEmpty():
                 break
-            lowest = F.least(*(F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("into")) for end in "ab"))
-            ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("lowest"))
-            merged = scratch.store(ends.groupBy("node").agg(F.min("lowest")["into"].alias("into")))
+            proposals = _lowest_in_reach(stored, step).groupBy("node")
+            merged = scratch.store(proposals.agg(F.min_by("into", "rank").alias("into")))
             merges.append(merged)
-            stored = edges
             for end in "ab":
                 edges = skew_join(edges, merged.withColumnRenamed("node", end), [end], like=stored)
                 edges = edges.drop(end).withColumnRenamed("into", end)
@@ -52,6 +55,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(components)
 
 
+def _lowest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
+    """(node, into, rank): the lowest-hashing node that each reaches through the edges that a task holds."""
+
+    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while held := list(islice(batches, _BATCHES_AT_ONCE)):
+            part = pd.concat(held)
+            codes, nodes = pd.factorize(np.concatenate([part["a"], part["b"]]))
+            ranks = np.empty(len(nodes), np.int64)
+            ranks[codes] = np.concatenate([part["rank_a"], part["rank_b"]])
+            by_rank = np.argsort(ranks)
+            ends = np.argsort(by_rank)[codes].reshape(2, -1)
+            # Hook the higher root of each edge under the lower one, then flatten the trees, until all edges agree.
+            root = np.arange(len(nodes))
+            while (root[ends[0]] != root[ends[1]]).any():
+                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pd.DataFrame({"node": nodes[by_rank], "into": nodes[by_rank[root]], "rank": ranks[by_rank[root]]})
+
+    node_type = edges.schema["a"].dataType.simpleString()
+    ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    return ranked.mapInPandas(contract, f"node {node_type}, `into` {node_type}, rank bigint")
+
+
 def linked_groups(links: DataFrame) -> DataFrame:
     """(node, group, size) from rows of (node, link): nodes that share a link, directly or in a chain, form a group.
 

@@ -1,16 +1,17 @@
-"""Neighbours and running aggregates within ordered groups of any size.
+"""Work within groups of any size: aggregation, neighbours and running totals.
 
-A window function sorts each group in one task. That is the fastest plan for ordinary users and sessions, and
-no plan at all for an account that holds a third of the log. ``OrderedGroups`` checks which case it is in. Hot
-groups are cut into consecutive blocks by range partitioning; each block is scanned on its own, and a summary
-of one row per block carries the state across the cuts. Both ways give the same rows.
+Gathering each user or session in one task lets every later step share one shuffle. That is the fastest plan for
+ordinary groups, and no plan at all for an account that holds a third of the log. ``Groups`` therefore keeps hot
+groups apart and never gathers them. To be scanned in order, they are cut into consecutive blocks by range
+partitioning; each block is scanned on its own, and a summary of one row per block carries the state across the
+cuts. Both ways give the same rows.
 """
 
 from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -86,36 +87,56 @@ def min_after(candidate: Column) -> Running:
     )
 
 
-class OrderedGroups:
-    """Groups on non-null ``keys``, whose sizes are judged once from ``like``.
-
-    ``like`` is a table that is cheap to scan and whose groups are at least about as large as those to be
-    scanned, usually the filtered input from which they derive.
-    """
-
-    def __init__(self, keys: Sequence[str], like: DataFrame):
-        self.keys = list(keys)
-        self._hot = HotKeys.of(like, keys)
-
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Partition by group if none is hot, so that an aggregation within groups and a scan share one shuffle."""
-        return rows if self._hot else rows.repartition(*self.keys)
-
-    def scan(self, rows: DataFrame, order: Sequence[str], *passes: Pass) -> DataFrame:
+@dataclass(frozen=True)
+class Groups:
+    """Rows grouped on non-null ``keys``: the ordinary groups gathered, and the hot ones, if any, left spread out."""
+
+    keys: list[str]
+    ordinary: DataFrame
+    hot: DataFrame | None = None
+    hot_blocks: int = 0
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> Groups:
+        """If ``rows`` are costly to compute, ``like`` names a cheaper table in which the same keys are hot."""
+        return cls.around(rows, HotKeys.of(rows if like is None else like, keys))
+
+    @classmethod
+    def around(cls, rows: DataFrame, hot_keys: HotKeys, growing: bool = False) -> Groups:
+        """Group on keys whose hot values are known. Rows about to be multiplied are ``growing`` and use all tasks."""
+        keys = list(hot_keys.keys)
+        ordinary, hot = hot_keys.split(rows) if hot_keys else (rows, None)
+        partitioning = [shuffle_partitions(rows.sparkSession), *keys] if growing else keys
+        return cls(keys, ordinary.repartition(*partitioning), hot, sum(hot_keys.pieces.values()))
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Groups:
+        """Apply a step that keeps the keys and never combines rows of different groups."""
+        return replace(self, ordinary=step(self.ordinary), hot=None if self.hot is None else step(self.hot))
+
+    def distinct(self) -> Groups:
+        return self.transform(lambda rows: rows.distinct())
+
+    def where(self, condition: Column) -> Groups:
+        return self.transform(lambda rows: rows.where(condition))
+
+    def aggregate(self, by: Sequence[Column | str], *aggregates: Column) -> Groups:
+        """One row per group and value of the further columns ``by``."""
+        return self.transform(lambda rows: rows.groupBy(*self.keys, *by).agg(*aggregates))
+
+    def scan(self, order: Sequence[str], *passes: Pass) -> Groups:
         """Add running columns in ascending ``order``, nulls first. A pass may use the columns of earlier ones.
 
         No two rows of a group may be equal on ``order``.
         """
-        if not self._hot:
-            return _scan_whole(rows, self.keys, order, passes)
-        ordinary, hot = self._hot.split(rows)
-        blocks = min(sum(self._hot.pieces.values()), 4 * shuffle_partitions(rows.sparkSession))
-        scanned = _scan_in_blocks(hot, self.keys, order, passes, blocks)
-        return _scan_whole(ordinary, self.keys, order, passes).unionByName(scanned)
+        hot = None if self.hot is None else _scan_in_blocks(self.hot, self.keys, order, passes, self.hot_blocks)
+        return replace(self, ordinary=_scan_whole(self.ordinary, self.keys, order, passes), hot=hot)
+
+    def rows(self) -> DataFrame:
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
 
 def scan_table(rows: DataFrame, order: Sequence[str], *passes: Pass) -> DataFrame:
-    """Like ``OrderedGroups.scan`` with the whole table as one group, for ranks and cumulative sums."""
+    """Like ``Groups.scan`` with the whole table as one group, for ranks and cumulative sums."""
     return _scan_in_blocks(rows, [], order, passes, None)
 
 

@@ -16,17 +16,17 @@ from pyspark.sql import functions as F
 from starmart.operators.frames import filled, small_frame
 from starmart.session import max_group_rows, shuffle_partitions
 
-# Any key beyond this many holds less than a ten-thousandth of the rows, and is handled unsplit.
-MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_AT_LIMIT = 100
-_PIECES_PER_PARTITION = 4
+_PIECES_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of a table's hot keys, and the number of pieces that each is to be cut into.
 
-    Which keys count as hot affects only how work is spread, never a result, so a sample is enough to find them.
+    A key is hot if it has more rows than an average shuffle partition, so there are fewer hot keys than
+    partitions, and more than ``spark.starmart.maxGroupRows``. Which keys count as hot affects only how work is
+    spread, never a result, so a sample is enough to find them.
     """
 
     keys: tuple[str, ...]
@@ -34,26 +34,32 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Find the keys with more rows than ``spark.starmart.maxGroupRows``, in one pass over the key columns."""
-        spark = rows.sparkSession
-        fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / max_group_rows(spark))
-        limit = max_group_rows(spark) * fraction
-        counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
-        hottest = counts.where(F.col("count") > limit).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        most = _PIECES_PER_PARTITION * shuffle_partitions(spark)
-        return cls(tuple(keys), {key: min(most, math.ceil(count / limit)) for key, count in hottest})
+        """Find the hot keys in one pass over the key columns."""
+        partitions, group_rows = shuffle_partitions(rows.sparkSession), max_group_rows(rows.sparkSession)
+        fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / group_rows)
+        sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
+        counts = dict(sample.rollup("key").count().orderBy(F.desc("count"), "key").take(partitions + 1))
+        total = counts.pop(None, 0)
+        limit = max(group_rows * fraction, total / partitions)
+        pieces = {
+            key: math.ceil(_PIECES_PER_PARTITION * partitions * count / total)
+            for key, count in counts.items()
+            if count > limit
+        }
+        return cls(tuple(keys), pieces)
 
     @classmethod
     def for_join(cls, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> HotKeys:
         """The hot keys of ``left``. None are looked for if Spark will broadcast ``right`` anyway."""
-        return cls(tuple(keys), {}) if _will_broadcast(right) else cls.of(left, keys)
+        return cls(tuple(keys), {}) if will_broadcast(right) else cls.of(left, keys)
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys and the rows of hot keys."""
-        return self._look_up(rows, "left_anti"), self._look_up(rows, "left_semi")
+        is_hot = F.xxhash64(*self.keys).isin(list(self.pieces))
+        return rows.where(~is_hot), rows.where(is_hot)
 
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join on the keys.
@@ -70,19 +76,15 @@ class HotKeys:
         copied = self._salted(right.where(filled(*self.keys)), F.explode(F.sequence(F.lit(0), pieces - 1)))
         return dealt.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
-    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
-        return self.with_pieces(rows, "_pieces").select(*rows.columns, salt.alias("_salt"))
-
     def with_pieces(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a column with the number of pieces of each row's key, null if the key isn't hot."""
         if not self:
             return rows.withColumn(name, F.lit(None).cast("int"))
-        return self._look_up(rows, "left").drop("_key_hash").withColumnRenamed("_key_pieces", name)
+        table = small_frame(rows.sparkSession, self.pieces.items(), f"_key_hash bigint, {name} int")
+        return rows.join(F.broadcast(table), F.xxhash64(*self.keys) == F.col("_key_hash"), "left").drop("_key_hash")
 
-    def _look_up(self, rows: DataFrame, how: str) -> DataFrame:
-        # At most MAX_HOT_KEYS rows of twelve bytes.
-        table = small_frame(rows.sparkSession, self.pieces.items(), "_key_hash bigint, _key_pieces int")
-        return rows.join(F.broadcast(table), F.xxhash64(*self.keys) == F.col("_key_hash"), how)
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        return self.with_pieces(rows, "_pieces").select(*rows.columns, salt.alias("_salt"))
 
 
 def skew_join(
@@ -95,7 +97,7 @@ def skew_join(
     return HotKeys.for_join(left if like is None else like, right, keys).join(left, right, how)
 
 
-def _will_broadcast(rows: DataFrame) -> bool:
+def will_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

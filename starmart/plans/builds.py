@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starmart.operators.frames import missing_rows, small_frame
-from starmart.plans.facts import add_songplays, append_numbered
-from starmart.schema import INT, SONGPLAYS, STRING, Field, TableSpec
+from starmart.operators.frames import new_rows
+from starmart.plans.facts import add_deliveries, append_numbered
+from starmart.schema import INT, SONGPLAYS, STAR_TABLES, STRING, Field, TableSpec
 from starmart.session import concurrently
 from starmart.star import fact
 from starmart.star.dimensions import dimension_rows
@@ -19,6 +19,15 @@ from starmart.warehouse import Table, Warehouse
 BUILD_JOURNAL = TableSpec("build_journal", (Field("build_no", INT), Field("run_no", INT), Field("table_name", STRING)))
 
 
+@dataclass(frozen=True)
+class _Run:
+    """One attempt at a build, and the tables that the build has finished so far."""
+
+    build_no: int
+    run_no: int
+    finished: frozenset[str] = frozenset()
+
+
 def refresh(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, stop_after: str | None = None) -> list[str]:
     """Begin a new build, which replaces each star table in its own commit. Returns the tables written.
 
@@ -26,21 +35,21 @@ def refresh(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, stop_af
     named table. Either way ``resume`` finishes the build.
     """
     journal = warehouse.table(BUILD_JOURNAL)
-    build_no, _, _ = _latest_build(journal)
-    _record(journal, build_no + 1, 1, None)
-    return _write_star(journal, events, catalog, build_no + 1, 1, set(), stop_after)
+    run = _Run(_latest_run(journal).build_no + 1, 1)
+    journal.append_values([(run.build_no, run.run_no, None)])
+    return _write_star(journal, run, events, catalog, stop_after)
 
 
 def resume(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> list[str]:
     """Finish the latest build from what its journal says. Returns the tables written.
 
-    Finished tables aren't touched. An unfinished one is overwritten, which discards whatever part was written.
+    Finished tables aren't touched. An unfinished one is replaced, which discards whatever part was written.
     """
     journal = warehouse.table(BUILD_JOURNAL)
-    build_no, run_no, finished = _latest_build(journal)
-    if not build_no:
+    latest = _latest_run(journal)
+    if not latest.build_no:
         return refresh(warehouse, events, catalog)
-    return _write_star(journal, events, catalog, build_no, run_no + 1, finished, None)
+    return _write_star(journal, _Run(latest.build_no, latest.run_no + 1, latest.finished), events, catalog)
 
 
 def append_star(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> None:
@@ -55,49 +64,36 @@ def append_star(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) ->
 def extend_star(
     warehouse: Warehouse, old_events: DataFrame, new_events: DataFrame, catalog: DataFrame, new_catalog: DataFrame
 ) -> None:
-    """Add what the star lacks now that staging has new rows, so that it equals a full build.
-
-    New plays are matched to the whole ``catalog``, and old plays to the new catalogue rows only.
-    """
-    plays = fact.matched_plays(new_events, catalog).unionByName(fact.matched_plays(old_events, new_catalog))
+    """Add what the star lacks now that staging has new rows, so that it equals a full build."""
     dimensions = dimension_rows(new_events, new_catalog)
     concurrently(
         warehouse.spark,
-        partial(add_songplays, warehouse.table(SONGPLAYS), plays.distinct()),
+        partial(add_deliveries, warehouse.table(SONGPLAYS), old_events, new_events, catalog, new_catalog),
         *(partial(_append_missing, warehouse.table(spec), rows) for spec, rows in dimensions.items()),
     )
 
 
 def _append_missing(table: Table, rows: DataFrame) -> None:
-    table.append(missing_rows(rows, table.read(), table.spec.columns))
+    table.append(new_rows(rows, table.read()))
 
 
-def _latest_build(journal: Table) -> tuple[int, int, set[str]]:
-    """The latest build's number, the number of its last run that committed anything, and its finished tables."""
+def _latest_run(journal: Table) -> _Run:
+    """The last run that left an entry; build 0 if there was none."""
     entries = [] if journal.is_empty() else journal.read().collect()
     build_no, run_no = max(((entry.build_no, entry.run_no) for entry in entries), default=(0, 0))
-    return build_no, run_no, {entry.table_name for entry in entries if entry.build_no == build_no}
-
-
-def _record(journal: Table, build_no: int, run_no: int, table_name: str | None) -> None:
-    journal.append(small_frame(journal.spark, [(build_no, run_no, table_name)], BUILD_JOURNAL.schema))
+    return _Run(build_no, run_no, frozenset(entry.table_name for entry in entries if entry.build_no == build_no))
 
 
 def _write_star(
-    journal: Table,
-    events: DataFrame,
-    catalog: DataFrame,
-    build_no: int,
-    run_no: int,
-    finished: set[str],
-    stop_after: str | None,
+    journal: Table, run: _Run, events: DataFrame, catalog: DataFrame, stop_after: str | None = None
 ) -> list[str]:
-    star = {SONGPLAYS: fact.with_songplay_ids(fact.songplay_rows(events, catalog)), **dimension_rows(events, catalog)}
+    dimensions = dimension_rows(events, catalog)
     written = []
-    for spec, rows in star.items():
-        if spec.name not in finished:
-            journal.warehouse.table(spec).overwrite(rows)
-            _record(journal, build_no, run_no, spec.name)
+    for spec in STAR_TABLES:
+        if spec.name not in run.finished:
+            rows = fact.numbered_songplays(events, catalog) if spec == SONGPLAYS else dimensions[spec]
+            journal.warehouse.table(spec).replace(rows)
+            journal.append_values([(run.build_no, run.run_no, spec.name)])
             written.append(spec.name)
         if spec.name == stop_after:
             break

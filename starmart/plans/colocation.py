@@ -54,7 +54,7 @@ class ColocatedStaging:
 
         dealt = sharded(events, lambda pieces: F.pmod(F.spark_partition_id(), pieces))
         copied = sharded(tracks, copies).withColumnsRenamed({new: old for old, new in _AS_TRACK.items()})
-        concurrently(self.spark, lambda: self.events.overwrite(dealt), lambda: self.catalog.overwrite(copied))
+        concurrently(self.spark, lambda: self.events.replace(dealt), lambda: self.catalog.replace(copied))
 
     def match(self, reduce_pairs: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Pair plays with their catalogue rows bucket by bucket, and store what ``reduce_pairs`` makes of them.

@@ -1,19 +1,20 @@
 """Loading raw deliveries into staging: each one whole or not at all, and each one once.
 
-A journal records how far every delivery got. It holds a few rows per feed and date, so it can be collected.
+Records are parsed once and written to a landing folder. The deliveries found to be free of bad records are then
+renamed into the staging table. A journal records how far every delivery got. It holds a few rows per feed and
+date, so it can be collected.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import small_frame, union_all
 from starmart.schema import (
     BIGINT,
     BODY,
@@ -27,14 +28,14 @@ from starmart.schema import (
     TableSpec,
     with_decimal_places,
 )
-from starmart.scratch import cached
+from starmart.scratch import Scratch, cached
 from starmart.sources.records import is_bad, is_good, parse_catalog
 from starmart.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
 REFUSED = "refused"
-STARTED = "started"
+ACCEPTED = "accepted"
 STAGED = "staged"
 PUBLISHED = "published"
 
@@ -46,6 +47,7 @@ DELIVERY_JOURNAL = TableSpec(
         Field("state", STRING),
         Field("records", BIGINT),
         Field("bad_records", BIGINT),
+        Field("landing", STRING),
     ),
 )
 LOG_QUARANTINE = TableSpec("log_quarantine", (FILE_PATH, LINE_NO, DELIVERY_DATE, *VERDICT_FIELDS, BODY))
@@ -54,13 +56,14 @@ PRECISE_SONGS = TableSpec("staging_songs_precise", (FILE_PATH, *with_decimal_pla
 
 
 class Delivery(NamedTuple):
-    """A journal entry: one feed's delivery of one date, and the state it reached."""
+    """A journal entry: one feed's delivery of one date, the state it reached, and where its rows landed."""
 
     table_name: str
     delivery_date: date
     state: str
     records: int
     bad_records: int
+    landing: str | None = None
 
 
 class DeliveryJournal:
@@ -68,83 +71,76 @@ class DeliveryJournal:
 
     def __init__(self, warehouse: Warehouse):
         self._table = warehouse.table(DELIVERY_JOURNAL)
-        self._entries: set[Delivery] = set()
-        self._started_at: dict[tuple[str, date], int] = {}
-        if self._table.is_empty():
-            return
-        written_at = F.unix_micros("_metadata.file_modification_time")
-        for *values, moment in self._table.read().select(*Delivery._fields, written_at).collect():
-            entry = Delivery(*values)
-            self._entries.add(entry)
-            if entry.state == STARTED:
-                key = (entry.table_name, entry.delivery_date)
-                self._started_at[key] = min(moment, self._started_at.get(key, moment))
+        stored = [] if self._table.is_empty() else self._table.read().collect()
+        self._entries = {Delivery(*row) for row in stored}
 
     def dates(self, spec: TableSpec, state: str) -> set[date]:
-        return {e.delivery_date for e in self._entries if e.table_name == spec.name and e.state == state}
+        return {entry.delivery_date for entry in self._reached(spec, state)}
 
-    def interrupted(self, spec: TableSpec) -> dict[date, int]:
-        """The deliveries that an earlier run began to write but never confirmed, with when it began."""
-        unconfirmed = self.dates(spec, STARTED) - self.dates(spec, STAGED)
-        return {day: at for (name, day), at in self._started_at.items() if name == spec.name and day in unconfirmed}
+    def interrupted(self, spec: TableSpec) -> list[Delivery]:
+        """The deliveries that an earlier run accepted but never confirmed as staged."""
+        staged = self.dates(spec, STAGED)
+        return [entry for entry in self._reached(spec, ACCEPTED) if entry.delivery_date not in staged]
 
     def unpublished(self, spec: TableSpec) -> set[date]:
         """The deliveries that are in staging but not yet known to be in the star."""
         return self.dates(spec, STAGED) - self.dates(spec, PUBLISHED)
 
     def record(self, entries: Iterable[Delivery]) -> None:
-        if new := sorted(set(entries) - self._entries):
-            self._table.append(small_frame(self._table.spark, new, DELIVERY_JOURNAL.schema).coalesce(1))
+        if new := set(entries) - self._entries:
+            self._table.append_values(new)
             self._entries.update(new)
 
     def record_published(self) -> None:
         """Note that the star now reflects every staged delivery."""
         self.record(entry._replace(state=PUBLISHED) for entry in self._entries if entry.state == STAGED)
 
+    def _reached(self, spec: TableSpec, state: str) -> list[Delivery]:
+        return [entry for entry in self._entries if (entry.table_name, entry.state) == (spec.name, state)]
+
 
 def stage_deliveries(
     staging: Table, journal: DeliveryJournal, raw: DataFrame, parse: Callable[[DataFrame], DataFrame]
 ) -> list[Delivery]:
     """Append to staging the deliveries in ``raw`` that it lacks, refusing any that holds a bad record.
 
-    Returns what became of each. A refused delivery is examined again by the next run, as it may have been
+    Returns the verdict on each. A refused delivery is examined again by the next run, as it may have been
     repaired by then.
     """
-    spec = staging.spec
-    waiting = raw.where(~F.col("delivery_date").isin(list(journal.dates(spec, STAGED))))
-    with cached(parse(waiting).select(*spec.columns, "reason")) as records:
-        tallies = records.groupBy("delivery_date").agg(F.count("*"), F.count("reason")).collect()
-        refused = [Delivery(spec.name, day, REFUSED, count, bad) for day, count, bad in tallies if bad]
-        accepted = [Delivery(spec.name, day, STAGED, count, bad) for day, count, bad in tallies if not bad]
-        for entry in sorted(refused):
-            logger.warning(
-                "%s: refused the delivery of %s, in which %d of %d records are bad",
-                spec.name,
-                entry.delivery_date,
-                entry.bad_records,
-                entry.records,
-            )
-        interrupted = journal.interrupted(spec)
-        journal.record([*refused, *(entry._replace(state=STARTED) for entry in accepted)])
-        if accepted:
-            rows = records.where(F.col("delivery_date").isin([entry.delivery_date for entry in accepted]))
-            staging.append(_without_written_part(rows.select(spec.columns), staging, interrupted))
-            journal.record(accepted)
-    return sorted([*accepted, *refused])
-
-
-def _without_written_part(rows: DataFrame, staging: Table, interrupted: Mapping[date, int]) -> DataFrame:
-    """Leave out, copy for copy, the rows that an interrupted load had already committed."""
-    if not interrupted:
-        return rows
-    written_at = F.unix_micros("_metadata.file_modification_time")
-    parts = (staging.read_partitions([day]).where(written_at >= since) for day, since in interrupted.items())
-    return rows.exceptAll(union_all(part.select(rows.columns) for part in parts))
+    _move_to_staging(staging, journal, journal.interrupted(staging.spec))
+    waiting = raw.where(~F.col("delivery_date").isin(list(journal.dates(staging.spec, STAGED))))
+    with Scratch(staging.spark, parent=f"{staging.warehouse.location}/_landing") as landing:
+        verdicts = _land(parse(waiting), staging.spec, landing.folder)
+        with landing.kept_on_failure():
+            journal.record(verdicts)
+            _move_to_staging(staging, journal, [entry for entry in verdicts if entry.state == ACCEPTED])
+    return verdicts
+
+
+def _land(records: DataFrame, spec: TableSpec, folder: str) -> list[Delivery]:
+    """Write parsed records by delivery, good and bad ones apart, and judge each delivery by their counts."""
+    marked = records.select(*spec.columns, is_bad().alias("bad"))
+    marked.write.partitionBy("bad", "delivery_date").parquet(folder)
+    landed = records.sparkSession.read.schema(marked.schema).parquet(folder)
+    verdicts = []
+    for day, count, bad in sorted(landed.groupBy("delivery_date").agg(F.count("*"), F.count_if("bad")).collect()):
+        if bad:
+            logger.warning("%s: refused the delivery of %s, as %d of %d records are bad", spec.name, day, bad, count)
+            verdicts.append(Delivery(spec.name, day, REFUSED, count, bad))
+        else:
+            verdicts.append(Delivery(spec.name, day, ACCEPTED, count, bad, f"{folder}/bad=false"))
+    return verdicts
+
+
+def _move_to_staging(staging: Table, journal: DeliveryJournal, accepted: list[Delivery]) -> None:
+    for landing in {entry.landing for entry in accepted}:
+        staging.move_in(landing, [entry.delivery_date for entry in accepted if entry.landing == landing])
+    journal.record(entry._replace(state=STAGED) for entry in accepted)
 
 
 def quarantine(table: Table, records: DataFrame) -> None:
     """Make ``table`` hold the bad ones of these parsed records, with body and reason."""
-    table.overwrite(records.where(is_bad()))
+    table.replace(records.where(is_bad()))
 
 
 def with_bad_bodies_only(records: DataFrame) -> DataFrame:
@@ -160,6 +156,6 @@ def stage_catalog_leniently(warehouse: Warehouse, song_files: DataFrame, spec: T
     fields = [field for field in spec.fields if field.name not in song_files.columns]
     staging = warehouse.table(spec)
     with cached(with_bad_bodies_only(parse_catalog(song_files, fields))) as records:
-        staging.overwrite(records.where(is_good()))
+        staging.replace(records.where(is_good()))
         quarantine(warehouse.table(CATALOG_QUARANTINE), records)
     return staging

@@ -105,8 +105,8 @@ def append_load(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) ->
     """
     concurrently(
         warehouse.spark,
-        partial(warehouse.table(STAGING_EVENTS).append, events),
-        partial(warehouse.table(STAGING_SONGS).append, catalog),
+        partial(warehouse.table(STAGING_EVENTS).append, events, regroup=False),
+        partial(warehouse.table(STAGING_SONGS).append, catalog, regroup=False),
     )
     builds.append_star(warehouse, *staged_rows(warehouse))
 

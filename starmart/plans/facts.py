@@ -1,19 +1,20 @@
 """Growing a stored fact table. Rows are only ever added, so stored rows, ids and files never change.
 
-Each function adds what the table lacks and nothing else. Running one again, also after it failed halfway,
-therefore completes the table without doubling a play.
+Each ``add`` function and the backfill add what the table lacks and nothing else. Running one again, also after
+it failed halfway, therefore completes the table without doubling a play.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import clock
-from starmart.operators.frames import distinct_dates, missing_rows
-from starmart.operators.skew import skew_join
+from starmart.operators.arrivals import Arrivals
+from starmart.operators.frames import new_rows
+from starmart.operators.skew import skew_join, will_broadcast
 from starmart.schema import DATE, INT, SONGPLAY_COLUMNS, SONGPLAYS, Field
-from starmart.scratch import Scratch, materialize
+from starmart.scratch import materialize
 from starmart.star import fact
 from starmart.star.log import TRACK
 from starmart.warehouse import Table
@@ -22,27 +23,40 @@ SONGPLAYS_BY_LOAD = SONGPLAYS.variant("songplays_by_load", Field("load_no", INT)
 SONGPLAYS_BY_DATE = SONGPLAYS.variant("songplays_by_date", Field("play_date", DATE), partition_by="play_date")
 
 
-def append_numbered(songplays: Table, rows: DataFrame) -> None:
-    """Append distinct fact rows, under ids that continue after the greatest stored one."""
-    greatest = None if songplays.is_empty() else songplays.greatest(SONGPLAYS.key)
-    songplays.append(fact.with_songplay_ids(rows, 0 if greatest is None else greatest + 1))
+def append_numbered(songplays: Table, rows: DataFrame, **further: Column) -> None:
+    """Append distinct fact rows, under ids that continue after the greatest stored one.
+
+    ``further`` gives the columns that this table has beyond those of ``songplays``.
+    """
+    greatest = songplays.greatest(SONGPLAYS.key)
+    numbered = fact.with_songplay_ids(rows, 0 if greatest is None else greatest + 1)
+    songplays.append(numbered.withColumns(further))
 
 
-def add_songplays(songplays: Table, candidates: DataFrame) -> None:
-    """Append, in one commit, those of these distinct fact rows that aren't stored yet."""
-    with Scratch(songplays.spark) as scratch:
-        append_numbered(songplays, _unstored(songplays, candidates, scratch))
+def add_plays(songplays: Table, events: DataFrame, catalog: DataFrame, **further: Column) -> None:
+    """Append, in one commit, the songplays of these events that aren't stored yet."""
+    matched = fact.matched_plays(events, catalog)
+    rows = matched.distinct() if songplays.is_empty() else new_rows(matched, _stored_near(songplays, events))
+    append_numbered(songplays, rows, **further)
 
 
 def add_load(songplays: Table, events: DataFrame, catalog: DataFrame, load_no: int) -> None:
     """Add a load's new plays to a ``SONGPLAYS_BY_LOAD`` table, which remembers the load that brought each."""
-    add_songplays(songplays, fact.songplay_rows(events, catalog).withColumn("load_no", F.lit(load_no)))
+    add_plays(songplays, events, catalog, load_no=F.lit(load_no))
 
 
 def add_by_date(songplays: Table, events: DataFrame, catalog: DataFrame) -> None:
     """Add new and late plays to a ``SONGPLAYS_BY_DATE`` table, reading and writing only their dates' folders."""
-    rows = fact.songplay_rows(events, catalog)
-    add_songplays(songplays, rows.withColumn("play_date", clock.event_date("start_time")))
+    add_plays(songplays, events, catalog, play_date=clock.event_date("start_time"))
+
+
+def add_deliveries(
+    songplays: Table, old_events: DataFrame, new_events: DataFrame, catalog: DataFrame, new_catalog: DataFrame
+) -> None:
+    """Add what new rows of both feeds yield: new plays of the whole ``catalog``, and old plays of its new rows."""
+    matched = fact.matched_plays(new_events, catalog).unionByName(fact.matched_plays(old_events, new_catalog))
+    stored = _stored_near(songplays, new_events).unionByName(_stored_of_songs(songplays, new_catalog))
+    append_numbered(songplays, new_rows(matched, stored))
 
 
 def backfill(songplays: Table, events: DataFrame, late_catalog: DataFrame) -> DataFrame:
@@ -51,19 +65,20 @@ def backfill(songplays: Table, events: DataFrame, late_catalog: DataFrame) -> Da
     Returns them, each with the ``catalog_date`` of the earliest row that yields it.
     """
     matched = skew_join(fact.matchable_plays(events), fact.first_listings(late_catalog), TRACK)
-    candidates = matched.groupBy(*SONGPLAY_COLUMNS).agg(F.min("catalog_date").alias("catalog_date"))
-    with Scratch(songplays.spark) as scratch:
-        recovered = materialize(_unstored(songplays, candidates, scratch))
+    earliest = F.min("catalog_date").alias("catalog_date")
+    recovered = materialize(new_rows(matched, _stored_of_songs(songplays, late_catalog), earliest))
     append_numbered(songplays, recovered.select(SONGPLAY_COLUMNS))
     return recovered
 
 
-def _unstored(songplays: Table, candidates: DataFrame, scratch: Scratch) -> DataFrame:
-    """The candidates that the table lacks. Only stored plays of the candidates' own dates are shuffled."""
-    if songplays.is_empty():
-        return candidates
-    candidates = scratch.store(candidates)
-    partition = songplays.spec.partition_by
-    period = F.col(partition) if partition else clock.event_date("start_time")
-    nearby = songplays.read().where(period.isin(distinct_dates(candidates, period)))
-    return missing_rows(candidates, nearby, SONGPLAY_COLUMNS)
+def _stored_near(songplays: Table, events: DataFrame) -> DataFrame:
+    """The part of the stored fact that plays among these events could repeat."""
+    arrivals = Arrivals(fact.matchable_plays(events), "start_time")
+    stored = songplays.read_partitions(arrivals.dates) if songplays.spec.partition_by else songplays.read()
+    return arrivals.narrow(stored).select(SONGPLAY_COLUMNS)
+
+
+def _stored_of_songs(songplays: Table, catalog: DataFrame) -> DataFrame:
+    """The stored plays of these catalogue rows' songs, or all of them if the songs are too many to broadcast."""
+    stored, songs = songplays.read(), catalog.select("song_id")
+    return (stored.join(songs, "song_id", "left_semi") if will_broadcast(songs) else stored).select(SONGPLAY_COLUMNS)

@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import filled, missing_rows, union_all
-from starmart.operators.ordered import OrderedGroups, min_after, previous, sum_before
+from starmart.operators.frames import filled, new_rows, union_all
+from starmart.operators.groups import Groups, following, previous, sum_before
 from starmart.operators.skew import HotKeys
 from starmart.schema import BIGINT, DELIVERY_DATE, INT, SONGS, STAGING_SONGS, STRING, USERS, Field, TableSpec
+from starmart.scratch import materialize
 from starmart.star.dimensions import SONG_RECENCY, USER_RECENCY
 from starmart.warehouse import Table, Warehouse
 
@@ -45,7 +46,7 @@ def merge_songs(warehouse: Warehouse, catalog: DataFrame) -> Table:
     """Merge catalogue rows into ``current_songs``; those lacking a required id go to ``songs_without_ids``."""
     complete = filled(*SONGS.required)
     set_aside = warehouse.table(SONGS_WITHOUT_IDS)
-    set_aside.append(missing_rows(catalog.where(~complete), set_aside.read(), SONGS_WITHOUT_IDS.columns))
+    set_aside.append(new_rows(catalog.where(~complete), set_aside.read()))
     target = warehouse.table(CURRENT_SONGS)
     _merge_latest(target, catalog.where(complete), SONG_RECENCY, SONGS.columns[1:])
     return target
@@ -59,7 +60,7 @@ def _merge_latest(target: Table, rows: DataFrame, recency: Sequence[str], compar
     merged = versions.groupBy(key).agg(F.max("new").alias("new"), F.max("old").alias("old"))
     new, old = (F.struct([f"{side}.{column}" for column in compared]) for side in ("new", "old"))
     action = F.when(F.col("old").isNull(), "inserted").when(new == old, "unchanged").otherwise("updated")
-    target.rewrite(merged.select(key, "new.*", action.alias("action")))
+    target.replace(merged.select(key, "new.*", action.alias("action")))
 
 
 def level_periods(sightings: DataFrame, like: DataFrame | None = None) -> DataFrame:
@@ -67,17 +68,16 @@ def level_periods(sightings: DataFrame, like: DataFrame | None = None) -> DataFr
 
     Of several levels at one ts the greatest counts. A period ends, exclusively, where the next begins.
     """
-    users = OrderedGroups(["user_id"], sightings if like is None else like)
-    levels = users.gather(sightings).groupBy("user_id", "ts").agg(F.max("level").alias("level"))
-    opens = ~F.col("before.level").eqNullSafe(F.col("level"))
-    scanned = users.scan(
-        levels,
-        ["ts"],
-        {"before": previous("level")},
-        {"earlier_periods": sum_before(opens.cast("int")), "valid_to": min_after(F.when(opens, F.col("ts")))},
+    levels = Groups.of(sightings, ["user_id"], like).aggregate(["ts"], F.max("level").alias("level"))
+    changes = levels.scan(["ts"], {"before": previous("level")}).where(~F.equal_null("before.level", "level"))
+    periods = changes.scan(["ts"], {"earlier": sum_before(F.lit(1)), "next": following("ts")}).rows()
+    return periods.select(
+        "user_id",
+        (F.col("earlier") + 1).cast("int").alias("version"),
+        "level",
+        F.col("ts").alias("valid_from"),
+        F.col("next.ts").alias("valid_to"),
     )
-    version = (F.col("earlier_periods") + 1).cast("int").alias("version")
-    return scanned.where(opens).select("user_id", version, "level", F.col("ts").alias("valid_from"), "valid_to")
 
 
 def merge_level_history(warehouse: Warehouse, events: DataFrame) -> Table:
@@ -95,11 +95,11 @@ def merge_level_history(warehouse: Warehouse, events: DataFrame) -> Table:
         history.append(level_periods(seen))
         return history
 
-    affected = arrived.groupBy("user_id").agg(F.min("ts").alias("since"))
+    affected = materialize(arrived.groupBy("user_id").agg(F.min("ts").alias("since")))
     hot = HotKeys.for_join(seen, affected, ["user_id"])
     settled = hot.join(history.read(), affected).where(F.col("valid_from") < F.col("since"))
     replayed = hot.join(seen, affected).where(F.col("ts") >= F.col("since"))
     evidence = union_all([replayed, settled.withColumnRenamed("valid_from", "ts")]).select(LEVEL_SIGHTINGS.columns)
     untouched = hot.join(history.read(), affected, "left_anti")
-    history.rewrite(untouched.unionByName(level_periods(evidence, like=seen)))
+    history.replace(untouched.unionByName(level_periods(evidence, like=seen)))
     return history

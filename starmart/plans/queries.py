@@ -176,7 +176,7 @@ def user_level_history(spark: SparkSession, data_dir: str, divide: date = NEW_YE
 def compact_staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the staged events without the copies that repeated deliveries left among them."""
     table = Warehouse.temporary(spark).table(COMPACT_EVENTS)
-    table.overwrite(log.compacted(Dataset(spark, data_dir).events))
+    table.replace(log.compacted(Dataset(spark, data_dir).events))
     return table.read()
 
 

@@ -61,33 +61,33 @@ def repeated_keys(tables: Tables, enforce: bool = False) -> DataFrame:
 def orphans(children: Tables, parents: Tables, enforce: bool = False) -> DataFrame:
     """Every referenced value that its dimension lacks, with the number of child rows holding it.
 
-    References are counted before they meet the parent keys, so a dominant value reaches the join as one row.
-    Times are compared, and reported, as epoch seconds.
+    References and parent keys meet in one aggregation instead of a join, so a dominant value is counted before
+    the shuffle. Times are compared, and reported, as epoch seconds.
     """
-    references, keys = [], []
+    sides = []
     for child, rows in children.items():
-        values = {}
+        references = {}
         for column, parent in FOREIGN_KEYS.get(child, {}).items():
             label = f"{child.name}.{column}"
-            values[label] = clock.epoch_second(column) if parent == TIME else F.col(column)
+            references[label] = clock.epoch_second(column) if parent == TIME else F.col(column)
             key = clock.second_of_timestamp(F.col(parent.key)) if parent == TIME else F.col(parent.key)
-            keys.append(_labelled(parents[parent], {label: key}))
-        if values:
-            references.append(_labelled(rows, values))
-    on = ["child_column", "key_value"]
-    held = union_all(references).where(filled("key_value")).groupBy(*on).agg(F.count("*").alias("child_rows"))
-    report = held.join(union_all(keys).hint("merge"), on, "left_anti")
+            sides.append(_labelled(parents[parent], {label: key}, is_parent=True))
+        if references:
+            sides.append(_labelled(rows, references, is_parent=False))
+    values = union_all(sides).where(filled("key_value")).groupBy("child_column", "key_value")
+    counted = values.agg(F.count("*").alias("child_rows"), F.max("is_parent").alias("has_parent"))
+    report = counted.where(~F.col("has_parent")).drop("has_parent")
     if enforce:
         _require_none(report, "references have no dimension row")
     return report
 
 
-def _labelled(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+def _labelled(rows: DataFrame, values: Mapping[str, Column], is_parent: bool) -> DataFrame:
     entries = [
         F.struct(F.lit(label).alias("child_column"), value.cast("string").alias("key_value"))
         for label, value in values.items()
     ]
-    return rows.select(F.inline(F.array(entries)))
+    return rows.select(F.inline(F.array(entries)), F.lit(is_parent).alias("is_parent"))
 
 
 def _require_none(findings: DataFrame, problem: str) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import strict_json
+from starmart.operators.frames import filled, spread
 from starmart.schema import CATALOG_COLUMNS
 from starmart.sources.feeds import Feeds
 from starmart.sources.path_map import JsonPath
@@ -32,18 +33,21 @@ def delivery_verdicts(lines: DataFrame, paths: Sequence[JsonPath]) -> DataFrame:
 
 def key_drift(feeds: Feeds) -> DataFrame:
     """Every top-level key and JSON type found in each feed, when it was seen, and whether the load reads it."""
-    log = _key_usage(feeds.log_lines, "log", [path.key for path in feeds.log_paths])
+    log = _key_usage(spread(feeds.log_lines), "log", [path.key for path in feeds.log_paths])
     return log.unionByName(_key_usage(feeds.song_files, "song", CATALOG_COLUMNS))
 
 
 def _key_usage(raw: DataFrame, feed: str, declared: list[str]) -> DataFrame:
-    objects = raw.select("delivery_date", F.explode(F.array(strict_json.key_types(F.col("body")))).alias("entries"))
-    entries, keys = F.col("entries"), F.col("entries.json_key")
-    first_of_each = F.filter(entries, lambda entry, index: F.array_position(keys, entry["json_key"]) == index + 1)
-    once_each = F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(first_of_each)
+    objects = raw.withColumn("entries", F.explode(F.array(strict_json.tagged_entries(F.col("body")))))
+    entries, keys = F.col("entries"), F.col("entries.key")
+    first_of_each = F.filter(entries, lambda entry, index: F.array_position(keys, entry["key"]) == index + 1)
+    once_each = F.when(F.size(F.array_distinct(keys)) == F.size(entries), entries).otherwise(first_of_each)
+    json_type = strict_json.type_of_tagged(F.substring("value", 1, 1))
     usage = (
-        objects.select("delivery_date", F.inline(once_each))
-        .groupBy("json_key", "json_type")
+        objects.select("delivery_date", once_each.alias("entries"))
+        .select("delivery_date", F.inline_outer("entries"))
+        .where(filled("key"))
+        .groupBy(strict_json.untagged(F.col("key")).alias("json_key"), json_type.alias("json_type"))
         .agg(
             F.count("*").alias("records"),
             F.min("delivery_date").alias("first_delivery"),

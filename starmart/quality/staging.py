@@ -10,9 +10,10 @@ from pyspark.sql.types import StructField
 
 from starmart.functions import clock
 from starmart.operators.frames import filled, small_frame, union_all
-from starmart.operators.ordered import OrderedGroups, previous
+from starmart.operators.groups import Groups, previous
 from starmart.operators.skew import skew_join
 from starmart.schema import DOUBLE, STRING
+from starmart.scratch import materialize
 from starmart.star.fact import SONG_IDS, as_tracks, identified_tracks
 from starmart.star.log import REQUEST_IDENTITY, SESSION, TRACK, identified, is_play, play_events
 
@@ -83,8 +84,8 @@ def reconciliation(events: DataFrame, catalog: DataFrame) -> DataFrame:
 def item_gaps(events: DataFrame) -> DataFrame:
     """The ranges of request numbers that are missing inside sessions, each the trace of lost log rows."""
     items = events.where(filled(*SESSION, "item_in_session")).select(*SESSION, "item_in_session")
-    sessions = OrderedGroups(SESSION, items)
-    steps = sessions.scan(sessions.gather(items).distinct(), ["item_in_session"], {"before": previous("item_in_session")})
+    sessions = Groups.of(items, SESSION).distinct()
+    steps = sessions.scan(["item_in_session"], {"before": previous("item_in_session")}).rows()
     low, high = F.col("before.item_in_session"), F.col("item_in_session")
     missing = high.cast("bigint") - low - 1
     return steps.where(missing > 0).select(
@@ -94,13 +95,9 @@ def item_gaps(events: DataFrame) -> DataFrame:
 
 def ambiguous_tracks(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The titles listed under several ids for one artist name, and the extra fact rows that their plays cause."""
-    ambiguous = (
-        identified_tracks(catalog)
-        .groupBy(*TRACK)
-        .agg(F.count_distinct(*SONG_IDS).alias("candidates"))
-        .where(F.col("candidates") > 1)
-    )
-    concerned = skew_join(identified(play_events(events), *TRACK), ambiguous.select(*TRACK), TRACK, "left_semi")
+    listings = identified_tracks(catalog).groupBy(*TRACK).agg(F.count_distinct(*SONG_IDS).alias("candidates"))
+    ambiguous = materialize(listings.where(F.col("candidates") > 1))
+    concerned = skew_join(identified(play_events(events), *TRACK), ambiguous.select(*TRACK), TRACK)
     plays = concerned.distinct().groupBy(*TRACK).agg(F.count("*").alias("plays"))
     return (
         ambiguous.join(plays, list(TRACK), "left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import clock
 from starmart.operators.frames import filled, union_all
-from starmart.operators.ordered import scan_table, sum_before
+from starmart.operators.groups import scan_table, sum_before
 from starmart.operators.ranking import top_per_group
 from starmart.scratch import materialize
 

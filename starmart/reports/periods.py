@@ -2,38 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import clock
 from starmart.star.log import is_paid
 
-_GRAINS = ("day", "month", "year")
+_GRAINS = ("day", "month", "year", "all")
+
+
+def _period_starts(day: Column) -> list[Column]:
+    """The first date of a day's period, for each of the grains."""
+    return [day, F.trunc(day, "month"), F.trunc(day, "year"), F.lit(None).cast("date")]
+
+
+def _new_periods(day: Column, day_before: Column) -> Column:
+    """In how many grains, from the finest up, a day lies in another period than the one before it, if any."""
+    starts = zip(_period_starts(day), _period_starts(day_before))
+    shared = (F.when(start == start_before, grain_no) for grain_no, (start, start_before) in enumerate(starts))
+    return F.coalesce(*shared, F.lit(len(_GRAINS)))
 
 
 def calendar_rollup(songplays: DataFrame) -> DataFrame:
     """Plays and exact distinct listeners and songs by day, month, year and overall, per level and for all levels.
 
-    The fact is first reduced to one row per day, level and listener or song. Only those rows are multiplied
-    by the eight grouping sets.
+    A listener or song counts in a period on the first day that it appears there. First appearances add up like
+    plays do, so only daily totals have to be rolled up, and nothing of the fact's size is multiplied.
     """
     subjects = F.array(
         F.struct("user_id", F.lit(None).cast("string").alias("song_id")),
         F.struct(F.lit(None).cast("bigint").alias("user_id"), "song_id"),
     )
-    daily = (
+    day = F.col("day")
+    appearances = (
         songplays.select(clock.event_date("start_time").alias("day"), "level", F.inline(subjects))
         .groupBy("day", "level", "user_id", "song_id")
         .agg(F.count("user_id").alias("plays"))
-        .withColumns({"month": F.trunc("day", "month"), "year": F.trunc("day", "year")})
     )
-    sets = [[*period, *level] for period in ([], *([grain] for grain in _GRAINS)) for level in ([], ["level"])]
-    grain = F.coalesce(*(F.when(F.grouping(grain) == 0, grain) for grain in _GRAINS), F.lit("all"))
-    per_subject = daily.groupingSets(
-        [[*columns, "user_id", "song_id"] for columns in sets], *_GRAINS, "level", "user_id", "song_id"
-    ).agg(grain.alias("grain"), (F.grouping("level") == 1).alias("all_levels"), F.sum("plays").alias("plays"))
-    return per_subject.groupBy("grain", F.coalesce(*_GRAINS).alias("period_start"), "all_levels", "level").agg(
-        F.sum("plays").alias("plays"), F.count("user_id").alias("listeners"), F.count("song_id").alias("songs")
+    # A listener or song has one row per day and level, so the calendar bounds these windows.
+    overall = Window.partitionBy("user_id", "song_id").orderBy("day", "level")
+    on_level = Window.partitionBy("user_id", "song_id", "level").orderBy("day")
+    totals = (
+        appearances.withColumns({"seen": F.lag(day).over(overall), "seen_on_level": F.lag(day).over(on_level)})
+        .groupBy(
+            "day",
+            "level",
+            F.col("user_id").isNotNull().alias("is_listener"),
+            _new_periods(day, F.col("seen")).alias("new_overall"),
+            _new_periods(day, F.col("seen_on_level")).alias("new_on_level"),
+        )
+        .agg(F.sum("plays").alias("plays"), F.count("*").alias("subjects"))
+    )
+
+    periods = totals.select("*", F.posexplode(F.array(_period_starts(day))).alias("grain_no", "period_start"))
+    cells = periods.withColumn("all_levels", F.explode(F.lit([False, True])))
+    all_levels, is_listener = F.col("all_levels"), F.col("is_listener")
+    is_first = F.col("grain_no") < F.when(all_levels, F.col("new_overall")).otherwise(F.col("new_on_level"))
+    grain = F.lit(list(_GRAINS))[F.col("grain_no")].alias("grain")
+    return cells.groupBy(grain, "period_start", all_levels, F.when(~all_levels, F.col("level")).alias("level")).agg(
+        F.sum("plays").alias("plays"),
+        F.sum(F.when(is_first & is_listener, F.col("subjects"))).alias("listeners"),
+        F.sum(F.when(is_first & ~is_listener, F.col("subjects"))).alias("songs"),
     )
 
 
@@ -50,4 +79,5 @@ def weekly_rhythm(songplays: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("listeners"),
     )
     one_week = songplays.sparkSession.range(clock.WEEK_HOURS, numPartitions=1)
-    return one_week.select(cell(clock.timestamp_of_hour(F.col("id")))).join(played, ["weekday", "hour"], "left").fillna(0)
+    grid = one_week.select(cell(clock.timestamp_of_hour(F.col("id"))))
+    return grid.join(played, ["weekday", "hour"], "left").fillna(0)

@@ -22,7 +22,8 @@ def monthly_audience(songplays: DataFrame, events: DataFrame) -> DataFrame:
     # A listener has one row per month with an artist, so the calendar bounds this window.
     first_month = F.min("month_start").over(Window.partitionBy("artist_id", "user_id"))
     listening = listening.withColumn("is_new", F.col("month_start") == first_month)
-    genders = greatest_row(events.where(filled("user_id", "ts", "gender")), ["user_id"], ["ts", "gender"]).drop("ts")
+    known = events.where(filled("user_id", "ts", "gender"))
+    genders = materialize(greatest_row(known, ["user_id"], ["ts", "gender"]).drop("ts"))
     return (
         skew_join(listening, genders, ["user_id"], "left", like=events.where(filled("user_id")))
         .groupBy("artist_id", "month_start")

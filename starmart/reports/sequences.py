@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions import clock
 from starmart.functions.hashing import FINGERPRINT_COLUMNS
 from starmart.operators.frames import filled
-from starmart.operators.ordered import OrderedGroups, following, max_before, previous
+from starmart.operators.groups import Groups, following, max_before, previous
 from starmart.operators.ranking import top_per_group
 from starmart.star.log import SESSION, TRACK, identified, play_events
 
@@ -19,25 +19,19 @@ def with_next_play(events: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The distinct, fully known (session, ts, ``columns``) of plays, each with the ``next`` of its session."""
     entry = [*SESSION, "ts", *columns]
     plays = play_events(events).where(filled(*entry)).select(entry)
-    sessions = OrderedGroups(SESSION, plays)
-    return sessions.scan(sessions.gather(plays).distinct(), ["ts", *columns], {"next": following(*columns)})
+    return Groups.of(plays, SESSION).distinct().scan(["ts", *columns], {"next": following(*columns)}).rows()
 
 
 def skip_rates(events: DataFrame) -> DataFrame:
     """Per track, how often the session's next play began before half of the track was over."""
-    rows = play_events(events).where(filled("session_id"))
-    sessions = OrderedGroups(SESSION, rows)
-    plays = sessions.gather(identified(rows, "session_id", *TRACK, "length")).distinct()
+    plays = identified(play_events(events).where(filled("session_id")), "session_id", *TRACK, "length")
+    sessions = Groups.of(plays, SESSION).distinct().transform(lambda rows: rows.withColumn("ago", -F.col("ts")))
 
     # Time runs backwards here. Of several plays at one ts only the first sees a later ts next to it, so the
     # nearest later ts seen so far is handed on to the others.
     later = F.when(F.col("before.ago") < F.col("ago"), F.col("before.ago"))
-    scanned = sessions.scan(
-        plays.withColumn("ago", -F.col("ts")),
-        ["ago", *FINGERPRINT_COLUMNS],
-        {"before": previous("ago")},
-        {"handed_on": max_before(later)},
-    )
+    passes = {"before": previous("ago")}, {"handed_on": max_before(later)}
+    scanned = sessions.scan(["ago", *FINGERPRINT_COLUMNS], *passes).rows()
     timed = scanned.withColumn("gap_ms", F.col("ago") - F.greatest(later, "handed_on"))
     judged = timed.where(filled("gap_ms", *TRACK) & (F.col("length") > 0))
     skipped = F.col("gap_ms") < F.col("length") * (clock.SECOND_MS // 2)
@@ -59,13 +53,10 @@ def track_successors(events: DataFrame, places: int = 5) -> DataFrame:
 
 def page_flow(events: DataFrame) -> DataFrame:
     """How often each page follows each other. A null page stands for the start or the end of a session."""
-    rows = events.where(filled(*SESSION, "ts", "page"))
-    sessions = OrderedGroups(SESSION, rows)
-    steps = sessions.scan(
-        sessions.gather(identified(rows, "session_id", "item_in_session", "page")).distinct(),
-        ["ts", "item_in_session", "page", *FINGERPRINT_COLUMNS],
-        {"before": previous("page"), "after": following("page")},
-    )
+    requests = identified(events.where(filled(*SESSION, "ts", "page")), "session_id", "item_in_session", "page")
+    order = ["ts", "item_in_session", "page", *FINGERPRINT_COLUMNS]
+    sessions = Groups.of(requests, SESSION).distinct()
+    steps = sessions.scan(order, {"before": previous("page"), "after": following("page")}).rows()
     arrival = F.struct(F.col("before.page").alias("from_page"), F.col("page").alias("to_page"))
     departure = F.struct(F.col("page").alias("from_page"), F.lit(None).cast("string").alias("to_page"))
     moves = F.when(filled("after"), F.array(arrival)).otherwise(F.array(arrival, departure))

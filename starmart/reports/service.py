@@ -16,7 +16,11 @@ def platform_usage(events: DataFrame) -> DataFrame:
     per_user = (
         distinct_requests(events, "user_agent", "page", "status")
         .groupBy("user_agent", "user_id")
-        .agg(F.count("*").alias("requests"), F.count_if(is_play()).alias("plays"), F.count_if(is_error()).alias("errors"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(is_play()).alias("plays"),
+            F.count_if(is_error()).alias("errors"),
+        )
     )
     agent = F.col("user_agent")
     return per_user.groupBy(agent_client(agent).alias("client"), agent_device(agent).alias("device")).agg(

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from starmart.functions import clock
 from starmart.operators.frames import filled
-from starmart.operators.ordered import OrderedGroups, max_before, min_after, previous, sum_before
-from starmart.star.log import SESSION, distinct_requests, is_play, seconds_total
+from starmart.operators.groups import Groups, max_before, min_after, previous, sum_before
+from starmart.star.log import SESSION, identified, is_play, seconds_total
 
 
-def span() -> list[Column]:
+def _span() -> list[Column]:
     return [F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts")]
 
 
@@ -21,16 +21,17 @@ def _dated(events: DataFrame, *columns: str) -> DataFrame:
 
 def summaries(events: DataFrame) -> DataFrame:
     """One row per session: its span, its requests and plays, and the pages on which it began and ended."""
-    requests = distinct_requests(events.where(filled(*SESSION, "ts")), "session_id", "item_in_session", "page", "length")
+    requests = identified(events.where(filled(*SESSION, "ts")), "session_id", "item_in_session", "page", "length")
     position = F.struct("ts", "item_in_session", "page")
-    return requests.groupBy(*SESSION).agg(
-        *span(),
+    figures = (
+        *_span(),
         F.count("*").alias("requests"),
         F.count_if(is_play()).alias("plays"),
         seconds_total(F.when(is_play(), F.col("length"))).alias("track_seconds"),
         F.min(position)["page"].alias("entry_page"),
         F.max(position)["page"].alias("exit_page"),
     )
+    return Groups.of(requests, SESSION).distinct().aggregate([], *figures).rows()
 
 
 def daily_peaks(events: DataFrame) -> DataFrame:
@@ -39,20 +40,23 @@ def daily_peaks(events: DataFrame) -> DataFrame:
     Each session adds one where it opens and takes one away just after it closes; the running sum of these
     changes is the number that are open.
     """
-    spans = _dated(events, *SESSION).groupBy(*SESSION, "event_date").agg(*span())
+    spans = _dated(events, *SESSION).groupBy(*SESSION, "event_date").agg(*_span())
     edges = F.array(
         F.struct(F.col("start_ts").alias("ts"), F.lit(1).alias("change")),
         F.struct((F.col("end_ts") + 1).alias("ts"), F.lit(-1).alias("change")),
     )
     changes = spans.select("event_date", F.inline(edges))
-    dates = OrderedGroups(["event_date"], _dated(events))
-    moments = dates.gather(changes).groupBy("event_date", "ts")
-    moments = moments.agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("opened"))
-    swept = dates.scan(moments, ["ts"], {"open_before": sum_before(F.col("change"))})
+    moments = Groups.of(changes, ["event_date"], like=_dated(events)).aggregate(
+        ["ts"], F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("opened")
+    )
+    swept = moments.scan(["ts"], {"open_before": sum_before(F.col("change"))})
     peak = F.max(F.struct((F.col("open_before") + F.col("change")).alias("open"), (-F.col("ts")).alias("earliness")))
-    return swept.groupBy("event_date").agg(
-        F.sum("opened").alias("sessions"), peak["open"].alias("peak_sessions"), (-peak["earliness"]).alias("peak_ts")
+    figures = (
+        F.sum("opened").alias("sessions"),
+        peak["open"].alias("peak_sessions"),
+        (-peak["earliness"]).alias("peak_ts"),
     )
+    return swept.aggregate([], *figures).rows()
 
 
 def location_clashes(events: DataFrame) -> DataFrame:
@@ -64,21 +68,21 @@ def location_clashes(events: DataFrame) -> DataFrame:
     furthest-reaching span before it, where that one is elsewhere.
     """
     rows = _dated(events, *SESSION, "location")
-    days = OrderedGroups(["user_id", "event_date"], rows)
-    spans = rows.groupBy(*SESSION, "event_date", "location").agg(*span())
+    spans = rows.groupBy(*SESSION, "event_date", "location").agg(*_span())
 
     contested = F.when(F.col("furthest.location") != F.col("location"), F.least("furthest.end_ts", "end_ts"))
     moved = F.when(F.col("before.location") != F.col("location"), F.col("start_ts"))
-    swept = days.scan(
+    swept = Groups.of(spans, ["user_id", "event_date"], like=rows).scan(
         spans,
         ["start_ts", "session_id", "location"],
         {"furthest": max_before(F.struct("end_ts", "location")), "before": previous("location")},
         {"contested_until": max_before(contested), "next_move": min_after(moved)},
     )
     clashes = (F.greatest(contested, "contested_until") >= F.col("start_ts")) | (F.col("next_move") <= F.col("end_ts"))
-    counted = swept.groupBy("user_id", "event_date").agg(
+    counted = swept.aggregate(
+        [],
         F.count("*").alias("spans"),
         F.count_if(clashes).alias("clashing_spans"),
         F.count_distinct(F.when(clashes, F.col("location"))).alias("clashing_locations"),
     )
-    return counted.where(F.col("clashing_spans") > 0)
+    return counted.rows().where(F.col("clashing_spans") > 0)

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from starmart.functions import clock
 from starmart.operators.frames import filled
+from starmart.operators.groups import Groups
 from starmart.operators.skew import HotKeys
 from starmart.star.log import (
     FREE,
     OFFER_PAGE,
     PAID,
     UPGRADE_PAGE,
-    distinct_plays,
+    identified,
     is_paid,
     is_play,
+    play_events,
     seconds_total,
 )
 
@@ -114,7 +116,11 @@ def subscriber_base(events: DataFrame) -> DataFrame:
 
 def listening_profiles(events: DataFrame) -> DataFrame:
     """One row per listener: volume, regularity, breadth, favourite artist and the share played as a subscriber."""
-    plays = distinct_plays(events, "artist", "length", "level")
+    plays = identified(play_events(events), "artist", "length", "level")
+    return Groups.of(plays, ["user_id"]).distinct().transform(_profiles).rows()
+
+
+def _profiles(plays: DataFrame) -> DataFrame:
     days = plays.groupBy("user_id", clock.epoch_day("ts").alias("day")).agg(
         F.count("*").alias("plays"),
         seconds_total(F.col("length")).alias("seconds"),
@@ -122,7 +128,8 @@ def listening_profiles(events: DataFrame) -> DataFrame:
     )
     calendar = Window.partitionBy("user_id").orderBy("day")
     resumed = F.when(~F.lag("day").over(calendar).eqNullSafe(F.col("day") - 1), F.col("day"))
-    streaks = days.withColumn("resumed", resumed).withColumn("streak", F.col("day") - F.max("resumed").over(calendar) + 1)
+    streak = F.col("day") - F.max("resumed").over(calendar) + 1
+    streaks = days.withColumn("resumed", resumed).withColumn("streak", streak)
     volume = streaks.groupBy("user_id").agg(
         F.sum("plays").alias("plays"),
         F.sum("seconds").alias("track_seconds"),

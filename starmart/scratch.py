@@ -41,24 +41,36 @@ def remove_run_folder(spark: SparkSession) -> None:
 
 
 class Scratch:
-    """A fresh folder for intermediate tables. Used in a ``with`` block, it is removed when the block ends."""
+    """A fresh folder for intermediate tables. Used in a ``with`` block, it is removed when the block ends.
 
-    def __init__(self, spark: SparkSession):
+    It lies in the run folder, unless its files are to be renamed into place and need a ``parent`` near that place.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str | None = None):
         self._spark = spark
-        self._folder = new_folder(spark)
+        self._kept = False
+        self.folder = f"{parent}/{uuid.uuid4().hex}" if parent else new_folder(spark)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now and return them as read back from storage."""
-        location = f"{self._folder}/{uuid.uuid4().hex[:12]}"
+        location = f"{self.folder}/{uuid.uuid4().hex[:12]}"
         rows.write.parquet(location)
         return self._spark.read.schema(rows.schema).parquet(location)
 
+    @contextmanager
+    def kept_on_failure(self) -> Iterator[None]:
+        """If this block fails, leave the folder for the run that finishes the work."""
+        self._kept = True
+        yield
+        self._kept = False
+
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        system, path = files.resolve(self._spark, self._folder)
-        system.delete(path, True)
+        if not self._kept:
+            system, path = files.resolve(self._spark, self.folder)
+            system.delete(path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

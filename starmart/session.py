@@ -10,15 +10,23 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS_SETTING = "spark.starmart.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 100_000
+DEFAULT_MAX_GROUP_ROWS = 50_000
+
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads, streams and iterations run the same stages again and again, more of them than the default keeps.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. No result of the library depends on a setting made here."""
-    builder = SparkSession.builder.appName("starmart").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("starmart")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -28,7 +36,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def max_group_rows(spark: SparkSession) -> int:
-    """The number of rows above which one key is spread over several tasks."""
+    """The number of rows that one key may have in one task, however small the rest of the table is."""
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 

@@ -13,7 +13,7 @@ from starmart.warehouse import Warehouse
 def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of listeners per artist and date, and estimate each month's audience from those alone."""
     daily = Warehouse.temporary(spark).table(audiences.DAILY_LISTENERS)
-    daily.overwrite(audiences.daily_listener_sketches(Dataset(spark, data_dir).songplays))
+    daily.replace(audiences.daily_listener_sketches(Dataset(spark, data_dir).songplays))
     return audiences.combined_listeners(daily.read(), F.trunc("play_date", "month").alias("month_start"))
 
 

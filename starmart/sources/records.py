@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from starmart.functions import strict_json
+from starmart.operators.frames import spread
 from starmart.schema import CATALOG_FIELDS, LOG_FIELDS, STRING, Field
 from starmart.sources.path_map import JsonPath
 
@@ -29,7 +30,7 @@ def is_bad() -> Column:
 
 def parse_log(lines: DataFrame, paths: Sequence[JsonPath]) -> DataFrame:
     """Type log lines through a path map. A line that is empty or all spaces is no record."""
-    return parse_records(lines.where(F.ltrim("body") != ""), LOG_FIELDS, paths)
+    return parse_records(spread(lines).where(F.ltrim("body") != ""), LOG_FIELDS, paths)
 
 
 def parse_catalog(song_files: DataFrame, fields: Sequence[Field] = CATALOG_FIELDS) -> DataFrame:

@@ -51,3 +51,8 @@ def songplay_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def with_songplay_ids(rows: DataFrame, start: int = 0) -> DataFrame:
     return with_dense_ids(rows, SONGPLAYS.key, start)
+
+
+def numbered_songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The whole fact table, numbered from 0."""
+    return with_songplay_ids(songplay_rows(events, catalog))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.schema import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, TableSpec
-from starmart.scratch import materialize
 from starmart.sources.dataset import Dataset
 from starmart.star import dimensions, fact, view
 from starmart.warehouse import Warehouse
@@ -20,7 +19,7 @@ def _stored(spec: TableSpec, rows: DataFrame) -> DataFrame:
 def build_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table: distinct plays matched to the catalogue, numbered from 0."""
     data = Dataset(spark, data_dir)
-    return _stored(SONGPLAYS, fact.with_songplay_ids(fact.songplay_rows(data.events, data.catalog)))
+    return _stored(SONGPLAYS, fact.numbered_songplays(data.events, data.catalog))
 
 
 def build_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,4 +55,4 @@ def canonical_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact with all four dimensions as one wide table that multiplies no play."""
     data = Dataset(spark, data_dir)
-    return view.wide_songplays(materialize(data.songplays), data.events, data.catalog)
+    return view.wide_songplays(data.songplays, data.events, data.catalog)

@@ -6,26 +6,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import clock
-from starmart.operators.skew import skew_join
+from starmart.operators.frames import filled
+from starmart.operators.skew import skew_join, will_broadcast
 from starmart.schema import SONGPLAY_COLUMNS
+from starmart.scratch import materialize
 from starmart.star.dimensions import current_artist_names, current_songs, current_users
+from starmart.star.fact import SONG_IDS
+from starmart.star.log import play_events
+
+_COLUMNS = [
+    *SONGPLAY_COLUMNS,
+    *("first_name", "last_name", "current_level"),
+    *("title", "duration", "artist_name"),
+    *("hour", "week", "weekday"),
+]
 
 
 def wide_songplays(songplays: DataFrame, events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Exactly one row per songplay, with the current description of its user, song and artist, and its time.
 
-    Pass a stored fact: each lookup that is too large to broadcast first scans one of its key columns. The time
-    dimension is a function of its key, so it is computed rather than joined.
+    Songs and artists are joined to each other first, which spares the fact a shuffle. Both lookups are stored, so
+    that their real size decides whether they are broadcast. The time dimension is a function of its key, so it is
+    computed rather than joined.
     """
-    users = current_users(events).select("user_id", "first_name", "last_name", F.col("level").alias("current_level"))
-    lookups = {
-        "user_id": users,
-        "song_id": current_songs(catalog).select("song_id", "title", "duration"),
-        "artist_id": current_artist_names(catalog),
-    }
-    wide, described = songplays, []
-    for key, lookup in lookups.items():
-        wide = skew_join(wide, lookup, [key], "left", like=songplays)
-        described += lookup.drop(key).columns
-    units = clock.calendar_units(clock.event_time("start_time"))
-    return wide.withColumns(units).select(*SONGPLAY_COLUMNS, *described, "hour", "week", "weekday")
+    users = materialize(current_users(events).drop("gender").withColumnRenamed("level", "current_level"))
+    songs = materialize(_described_songs(catalog))
+    if not will_broadcast(songs):
+        # The fact will be read twice, the first time to find its hot songs.
+        songplays = materialize(songplays)
+    wide = skew_join(songplays, songs, SONG_IDS, "left")
+    wide = skew_join(wide, users, ["user_id"], "left", like=play_events(events))
+    return wide.withColumns(clock.calendar_units(clock.event_time("start_time"))).select(_COLUMNS)
+
+
+def _described_songs(catalog: DataFrame) -> DataFrame:
+    """Each listed (song_id, artist_id) with the song's current title and duration and the artist's current name."""
+    listed = catalog.where(filled(*SONG_IDS)).select(*SONG_IDS)
+    titles = current_songs(catalog).select("song_id", "title", "duration")
+    titled = skew_join(listed.distinct(), titles, ["song_id"], like=listed)
+    return skew_join(titled, current_artist_names(catalog), ["artist_id"], like=listed)

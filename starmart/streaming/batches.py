@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions import clock
-from starmart.operators.frames import missing_rows
+from starmart.operators.arrivals import Arrivals
+from starmart.operators.frames import new_rows
 from starmart.schema import BIGINT, DATE, Field, TableSpec
 from starmart.star.log import REQUEST_IDENTITY
 from starmart.warehouse import Table, Warehouse
@@ -19,19 +19,23 @@ WEEK = "week_start"
 IDENTITY_FIELDS = tuple(Field(name, BIGINT) for name in REQUEST_IDENTITY)
 
 
-def weekly_table(name: str, *fields: Field, key: str | None = None) -> TableSpec:
+def weekly_table(name: str, *fields: Field) -> TableSpec:
     """A table with one partition per week. Late rows reach back for weeks, so smaller ones would save little."""
-    return TableSpec(name, (*fields, Field(WEEK, DATE)), key, partition_by=WEEK)
+    return TableSpec(name, (*fields, Field(WEEK, DATE)), partition_by=WEEK)
 
 
 def with_week(rows: DataFrame, ts: str = "ts") -> DataFrame:
     return rows.withColumn(WEEK, clock.week_start(ts))
 
 
-def absorb(table: Table, rows: DataFrame, weeks: Sequence[date], on: Sequence[str] = REQUEST_IDENTITY) -> None:
-    """Append to a weekly table the distinct ``rows`` that it lacks. They must all fall in ``weeks``."""
-    rows = rows.select(table.spec.columns).distinct()
-    table.append(rows if table.is_empty() else missing_rows(rows, table.read_partitions(weeks), on))
+def stored_near(table: Table, arrivals: Arrivals) -> DataFrame:
+    """The part of a weekly table that these arrivals could repeat."""
+    return table.read().limit(0) if table.is_empty() else arrivals.narrow(table.read_partitions(arrivals.weeks))
+
+
+def absorb(table: Table, rows: DataFrame, arrivals: Arrivals) -> None:
+    """Append to a weekly table those of the ``rows`` described by ``arrivals`` that it lacks, once each."""
+    table.append(new_rows(rows, stored_near(table, arrivals)))
 
 
 @dataclass(frozen=True)
@@ -47,7 +51,7 @@ class StreamJob:
         """Continue from the job's checkpoint in the warehouse: at an interval, or else until it has caught up."""
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            self.apply(warehouse.in_session(batch.sparkSession), batch, batch_id)
+            self.apply(warehouse.reopened(batch.sparkSession), batch, batch_id)
 
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(apply)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -56,5 +60,5 @@ class StreamJob:
     def catch_up(self, warehouse: Warehouse) -> DataFrame:
         """Process every file that has landed so far. Returns the result table, without its partition column."""
         self.start(warehouse).awaitTermination()
-        rows = warehouse.table(self.result).read()
+        rows = warehouse.reopened().table(self.result).read()
         return rows.drop(self.result.partition_by) if self.result.partition_by else rows

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import clock
-from starmart.functions.hashing import FINGERPRINT_COLUMNS
-from starmart.operators.frames import distinct_dates, filled, missing_rows
+from starmart.operators.arrivals import Arrivals
+from starmart.operators.frames import filled, union_all
 from starmart.operators.ranking import top_per_group
-from starmart.schema import BIGINT, DELIVERY_DATE, INT, LOG_COLUMNS, LOG_FIELDS, STRING, TIMESTAMP, Field
-from starmart.star.log import REQUEST_IDENTITY, identified, play_events, seconds_total
-from starmart.streaming.batches import IDENTITY_FIELDS, WEEK, StreamJob, absorb, weekly_table, with_week
+from starmart.schema import BIGINT, DELIVERY_DATE, INT, STRING, TIMESTAMP, WHOLE_DECIMAL, Field
+from starmart.scratch import cached
+from starmart.star.log import identified, play_events, seconds_total
+from starmart.streaming.batches import IDENTITY_FIELDS, WEEK, StreamJob, absorb, stored_near, weekly_table, with_week
 from starmart.warehouse import Warehouse
 
 LATE_AFTER_DAYS = 2
@@ -22,9 +23,12 @@ SLIDE_HOURS = 6
 CHART_PLACES = 10
 
 _LEVEL, _ARTIST, _PLAYS = Field("level", STRING), Field("artist", STRING), Field("plays", BIGINT)
+_PLAY_FIELDS = (*IDENTITY_FIELDS, _ARTIST, Field("song", STRING), _LEVEL, Field("length", WHOLE_DECIMAL))
+_PLAY_COLUMNS = [field.name for field in _PLAY_FIELDS]
 
-TIMELY_PLAYS = weekly_table("timely_plays", *IDENTITY_FIELDS, _LEVEL, Field("length", BIGINT))
-LATE_PLAYS = weekly_table("late_plays", *LOG_FIELDS, DELIVERY_DATE, *(Field(n, BIGINT) for n in FINGERPRINT_COLUMNS))
+# What each play added to the counts of timely and late plays, and when it had first been delivered by then.
+PLAY_LEDGER = weekly_table("play_ledger", *_PLAY_FIELDS, DELIVERY_DATE, Field("timely", INT), Field("late", INT))
+LATE_PLAYS = weekly_table("late_plays", *_PLAY_FIELDS, DELIVERY_DATE)
 HOURLY_PLAYS = weekly_table(
     "hourly_plays",
     Field("hour_start", TIMESTAMP),
@@ -42,39 +46,44 @@ TRENDING_ARTISTS = weekly_table(
 def hourly_plays_job(events: DataFrame) -> StreamJob:
     """Keep ``hourly_plays`` per hour and level, with plays first delivered over two days late counted apart.
 
-    Those are also kept in full in ``late_plays``.
+    Those are also listed in ``late_plays``.
     """
-    plays = identified(play_events(events), *LOG_COLUMNS, "delivery_date")
+    plays = identified(play_events(events), *_PLAY_COLUMNS, "delivery_date")
     return StreamJob(HOURLY_PLAYS, with_week(plays), _update_hours)
 
 
 def _update_hours(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
-    timely, late, hourly = (warehouse.table(spec) for spec in (TIMELY_PLAYS, LATE_PLAYS, HOURLY_PLAYS))
-    weeks = distinct_dates(batch, WEEK)
-    is_late = F.date_diff("delivery_date", clock.event_date("ts")) > LATE_AFTER_DAYS
-    absorb(timely, batch.where(~is_late), weeks)
-    on_time = timely.read_partitions(weeks)
-
-    if not late.is_empty():
-        # Only if deliveries land out of order can a play that seemed late turn out to have come in time.
-        excused = late.read_partitions(weeks).join(on_time, list(REQUEST_IDENTITY), "left_semi")
-        if revised := distinct_dates(excused, WEEK):
-            late.rewrite(missing_rows(late.read_partitions(revised), on_time, REQUEST_IDENTITY), revised)
-    copies = batch.where(is_late).groupBy(batch.drop("delivery_date").columns)
-    firsts = copies.agg(F.min("delivery_date").alias("delivery_date"))
-    absorb(late, missing_rows(firsts, on_time, REQUEST_IDENTITY), weeks)
-
-    plays = on_time.select(WEEK, "ts", "level", "length", F.lit(False).alias("late")).unionByName(
-        late.read_partitions(weeks).select(WEEK, "ts", "level", F.lit(True).alias("late")), allowMissingColumns=True
-    )
-    hours = plays.groupBy(WEEK, clock.timestamp_of_hour(clock.epoch_hour("ts")).alias("hour_start"), "level")
-    hourly.overwrite(
-        hours.agg(
-            F.count_if(~F.col("late")).alias("plays"),
-            seconds_total(F.col("length")).alias("track_seconds"),
-            F.count_if("late").alias("late_plays"),
-        )
+    ledger, late, hourly = (warehouse.table(spec) for spec in (PLAY_LEDGER, LATE_PLAYS, HOURLY_PLAYS))
+    with cached(batch):
+        arrivals = Arrivals(batch)
+        weeks = arrivals.weeks
+        ledger.append(_ledger_entries(batch, stored_near(ledger, arrivals)))
+    entries = ledger.read_partitions(weeks)
+
+    ever_late = entries.where(F.col("late") != 0).groupBy(WEEK, *_PLAY_COLUMNS)
+    balances = ever_late.agg(F.min("delivery_date").alias("delivery_date"), F.sum("late").alias("late"))
+    late.replace_partitions(balances.where(F.col("late") > 0), weeks)
+
+    hours = entries.groupBy(WEEK, clock.timestamp_of_hour(clock.epoch_hour("ts")).alias("hour_start"), "level").agg(
+        F.sum("timely").alias("plays"),
+        seconds_total(F.when(F.col("timely") > 0, F.col("length"))).alias("track_seconds"),
+        F.sum("late").alias("late_plays"),
     )
+    hourly.replace_partitions(hours)
+
+
+def _ledger_entries(plays: DataFrame, booked: DataFrame) -> DataFrame:
+    """The entries that make the ledger count each of these plays exactly once, as timely or as late.
+
+    A copy needs none. If deliveries land out of order, a play that seemed late may turn out to have come in time;
+    its second entry then takes it off the late count.
+    """
+    known = union_all([plays, booked]).groupBy(WEEK, *_PLAY_COLUMNS)
+    so_far = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("timely", "late"))
+    totals = known.agg(F.min("delivery_date").alias("delivery_date"), *so_far)
+    is_late = (F.date_diff("delivery_date", clock.event_date("ts")) > LATE_AFTER_DAYS).cast("int")
+    owed = totals.withColumns({"timely": 1 - is_late - F.col("timely"), "late": is_late - F.col("late")})
+    return owed.where((F.col("timely") != 0) | (F.col("late") != 0))
 
 
 def trending_job(events: DataFrame) -> StreamJob:
@@ -85,12 +94,14 @@ def trending_job(events: DataFrame) -> StreamJob:
 
 def _update_chart(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
     plays, chart = warehouse.table(ARTIST_PLAYS), warehouse.table(TRENDING_ARTISTS)
-    days = distinct_dates(batch, clock.event_date("ts"))
-    absorb(plays, batch, _weeks_around(days, 0))
+    with cached(batch):
+        arrivals = Arrivals(batch)
+        days = arrivals.dates
+        absorb(plays, batch, arrivals)
     # A play counts in windows that start up to a day before it, and lowers the gain of those up to a day after.
     changed = _weeks_around(days, 1)
     evidence = plays.read_partitions(_weeks_around(changed, 7))
-    chart.overwrite(trending_chart(evidence).where(F.col(WEEK).isin(changed)))
+    chart.replace_partitions(trending_chart(evidence).where(F.col(WEEK).isin(changed)))
 
 
 def _weeks_around(days: list[date], reach: int) -> list[date]:
@@ -103,11 +114,11 @@ def trending_chart(plays: DataFrame) -> DataFrame:
     """The chart of every window in which one of these distinct plays falls.
 
     Plays are counted per artist and slide first; each count then goes to the windows that hold it and, as their
-    past, to the windows a day later.
+    past, to the windows a day later. An artist has one count per slide, so its counts can be gathered beforehand.
     """
     slides = WINDOW_HOURS // SLIDE_HOURS
     counts = plays.groupBy("artist", clock.floor_div(clock.epoch_hour("ts"), SLIDE_HOURS).alias("slide")).count()
-    spread = counts.withColumn("ahead", F.explode(F.sequence(F.lit(1 - slides), F.lit(slides))))
+    spread = counts.repartition("artist").withColumn("ahead", F.explode(F.sequence(F.lit(1 - slides), F.lit(slides))))
     inside = F.col("ahead") <= 0
     window_start = clock.timestamp_of_hour((F.col("slide") + F.col("ahead")) * SLIDE_HOURS).alias("window_start")
     windows = spread.groupBy(window_start, "artist").agg(

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.plans.deliveries import LOG_QUARANTINE, quarantine, with_bad_bodies_only
+from starmart.plans.deliveries import LOG_QUARANTINE, with_bad_bodies_only
 from starmart.schema import BIGINT, FILE_PATH, LINE_NO, STAGING_EVENTS, Field, TableSpec
 from starmart.scratch import cached
 from starmart.sources.path_map import JsonPath
-from starmart.sources.records import is_good, parse_log
+from starmart.sources.records import is_bad, is_good, parse_log
 from starmart.streaming.batches import StreamJob
 from starmart.warehouse import Warehouse
 
@@ -32,5 +32,5 @@ def ingest_job(lines: DataFrame, paths: Sequence[JsonPath]) -> StreamJob:
 def _store(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     with cached(batch) as records:
         records = records.withColumn("batch_id", F.lit(batch_id))
-        warehouse.table(STREAMED_EVENTS).overwrite(records.where(is_good()), regroup=False)
-        quarantine(warehouse.table(STREAMED_QUARANTINE), records)
+        warehouse.table(STREAMED_EVENTS).replace_partitions(records.where(is_good()), regroup=False)
+        warehouse.table(STREAMED_QUARANTINE).replace_partitions(records.where(is_bad()))

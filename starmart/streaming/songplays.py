@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import clock
-from starmart.operators.frames import distinct_dates, filled, union_all
+from starmart.operators.arrivals import Arrivals
+from starmart.operators.frames import filled, union_all
 from starmart.operators.skew import skew_join
-from starmart.plans.facts import add_songplays
+from starmart.plans.facts import add_plays
 from starmart.schema import DATE, DELIVERY_DATE, SONGPLAY_COLUMNS, SONGPLAY_FIELDS, SONGPLAYS, STRING, Field, TableSpec
-from starmart.scratch import Scratch
+from starmart.scratch import Scratch, cached
 from starmart.star import fact
-from starmart.star.log import TRACK
+from starmart.star.log import TRACK, play_events
 from starmart.streaming.batches import WEEK, StreamJob, absorb, weekly_table, with_week
 from starmart.warehouse import Warehouse
 
@@ -25,7 +26,7 @@ _TRACK_FIELDS = tuple(Field(name, STRING) for name in TRACK)
 _PLAY_FIELDS = tuple(field for field in SONGPLAY_FIELDS if field.name in fact.PLAY_COLUMNS)
 _ID_FIELDS = tuple(field for field in SONGPLAY_FIELDS if field.name in fact.SONG_IDS)
 
-STREAMED_SONGPLAYS = weekly_table("streamed_songplays", *SONGPLAYS.fields, key=SONGPLAYS.key)
+STREAMED_SONGPLAYS = SONGPLAYS.variant("streamed_songplays")
 TIMELY_SONGPLAYS = weekly_table("timely_songplays", *SONGPLAY_FIELDS)
 KNOWN_TRACKS = TableSpec("known_tracks", (*_TRACK_FIELDS, *_ID_FIELDS, Field("catalog_date", DATE)))
 # Partitioned by the week of delivery, since that decides whether a play is still waiting.
@@ -36,9 +37,11 @@ def songplays_job(events: DataFrame, catalog: DataFrame) -> StreamJob:
     """Match arriving plays to a fixed catalogue and append the new ones to ``streamed_songplays``."""
 
     def add(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
-        add_songplays(warehouse.table(STREAMED_SONGPLAYS), with_week(fact.songplay_rows(batch, catalog), "start_time"))
+        add_plays(warehouse.table(STREAMED_SONGPLAYS), batch, catalog)
 
-    return StreamJob(STREAMED_SONGPLAYS, events, add)
+    # A batch is computed before the job sees it, so the columns that it doesn't need are dropped here.
+    needed = [name for name in events.columns if name in ("page", "ts", *TRACK, *fact.PLAY_COLUMNS)]
+    return StreamJob(STREAMED_SONGPLAYS, play_events(events).select(needed), add)
 
 
 def two_feed_job(events: DataFrame, catalog: DataFrame, max_wait_days: int = MAX_WAIT_DAYS) -> StreamJob:
@@ -54,22 +57,25 @@ def two_feed_job(events: DataFrame, catalog: DataFrame, max_wait_days: int = MAX
 
 def _match_feeds(warehouse: Warehouse, batch: DataFrame, _: int, max_wait_days: int) -> None:
     known, waiting, matched = (warehouse.table(spec) for spec in (KNOWN_TRACKS, WAITING_PLAYS, TIMELY_SONGPLAYS))
-    new_plays = batch.where(filled("delivery_date")).withColumn(WEEK, clock.monday_of(F.col("delivery_date")))
-    new_plays = new_plays.select(WAITING_PLAYS.columns)
-
-    def in_time(plays: DataFrame, tracks: DataFrame) -> DataFrame:
-        earliest = tracks.groupBy(*TRACK, *fact.SONG_IDS).agg(F.min("catalog_date").alias("catalog_date"))
-        paired = skew_join(plays, earliest, TRACK)
-        return paired.where(F.date_diff("catalog_date", "delivery_date") <= max_wait_days).select(SONGPLAY_COLUMNS)
-
-    with Scratch(warehouse.spark) as scratch:
-        new_tracks = scratch.store(batch.where(filled("catalog_date")).select(KNOWN_TRACKS.columns))
+    with cached(batch), Scratch(warehouse.spark) as scratch:
+        new_plays = batch.where(filled("delivery_date")).withColumn(WEEK, clock.monday_of(F.col("delivery_date")))
+        new_plays = new_plays.select(WAITING_PLAYS.columns)
+        new_tracks = batch.where(filled("catalog_date")).select(KNOWN_TRACKS.columns)
         # A replayed batch repeats rows in the two side tables, which yields no further match.
         known.append(new_tracks)
-        found = [in_time(new_plays, known.read())]
-        if not waiting.is_empty() and (arrivals := distinct_dates(new_tracks, "catalog_date")):
-            oldest_week = clock.monday_of(F.lit(min(arrivals) - timedelta(days=max_wait_days)))
-            found.append(in_time(waiting.read().where(F.col(WEEK) >= oldest_week), new_tracks))
-        songplays = scratch.store(with_week(union_all(found), "start_time"))
-        absorb(matched, songplays, distinct_dates(songplays, WEEK), SONGPLAY_COLUMNS)
-    waiting.append(new_plays)
+        found = _matched_in_time(new_plays, known.read(), max_wait_days)
+        if not waiting.is_empty():
+            new_tracks = scratch.store(new_tracks)
+            if earliest := new_tracks.agg(F.min("catalog_date")).first()[0]:
+                oldest_week = clock.monday_of(F.lit(earliest - timedelta(days=max_wait_days)))
+                still_waiting = waiting.read().where(F.col(WEEK) >= oldest_week)
+                found = found.unionByName(_matched_in_time(still_waiting, new_tracks, max_wait_days))
+            found = scratch.store(found)
+        absorb(matched, with_week(found, "start_time"), Arrivals(found, "start_time"))
+        waiting.append(new_plays, regroup=False)
+
+
+def _matched_in_time(plays: DataFrame, tracks: DataFrame, max_wait_days: int) -> DataFrame:
+    earliest = tracks.groupBy(*TRACK, *fact.SONG_IDS).agg(F.min("catalog_date").alias("catalog_date"))
+    paired = skew_join(plays, earliest, TRACK)
+    return paired.where(F.date_diff("catalog_date", "delivery_date") <= max_wait_days).select(SONGPLAY_COLUMNS)

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import clock
-from starmart.operators.frames import distinct_dates, filled
+from starmart.operators.arrivals import Arrivals
+from starmart.operators.frames import filled, union_all
 from starmart.operators.ranking import greatest_row
 from starmart.schema import BIGINT, BOOLEAN, STRING, Field, TableSpec
-from starmart.scratch import Scratch
+from starmart.scratch import Scratch, cached
 from starmart.star.log import identified, is_play
 from starmart.streaming.batches import IDENTITY_FIELDS, WEEK, StreamJob, absorb, weekly_table, with_week
 from starmart.warehouse import Warehouse
@@ -61,7 +62,7 @@ def _upsert_states(warehouse: Warehouse, changed: DataFrame, _: int) -> None:
     table = warehouse.table(USER_STATE)
     # The count of rows only grows, so the newer of two states is the one that has seen more.
     newest_first = ["rows_seen", *changed.drop("user_id", "rows_seen").columns]
-    table.rewrite(greatest_row(changed.unionByName(table.read()), ["user_id"], newest_first))
+    table.replace(greatest_row(changed.unionByName(table.read()), ["user_id"], newest_first))
 
 
 def visits_job(events: DataFrame) -> StreamJob:
@@ -72,18 +73,16 @@ def visits_job(events: DataFrame) -> StreamJob:
 
 def _update_visits(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
     requests, ends, visits = (warehouse.table(spec) for spec in (VISIT_REQUESTS, VISIT_ENDS, VISITS))
-    weeks = distinct_dates(batch, WEEK)
-    absorb(requests, batch, weeks)
+    with cached(batch):
+        arrivals = Arrivals(batch)
+        weeks = arrivals.weeks
+        absorb(requests, batch, arrivals)
     with Scratch(warehouse.spark) as scratch:
         parts = scratch.store(_visits_within_weeks(requests.read_partitions(weeks)))
         inner = clock.week_start(F.col("start_ts") - IDLE_MS) == clock.week_start(F.col("end_ts") + IDLE_MS)
-        if not visits.is_empty():
-            # A late row can join a week's only inner visit to an end. No row would then replace the stored one.
-            for week in set(weeks) - set(distinct_dates(parts.where(inner), WEEK)):
-                visits.clear_partition(week)
-        ends.overwrite(parts.where(~inner))
+        ends.replace_partitions(parts.where(~inner))
         # A user has at most two ends a week, a tiny fraction of the visits.
-        visits.overwrite(parts.where(inner).unionByName(_joined(ends.read(), ["user_id"]), allowMissingColumns=True))
+        visits.replace_partitions(union_all([parts.where(inner), _joined(ends.read(), ["user_id"])]), weeks)
 
 
 def _visits_within_weeks(requests: DataFrame) -> DataFrame:

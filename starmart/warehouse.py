@@ -1,6 +1,6 @@
-"""A warehouse: one Spark database of Parquet tables under one location.
+"""A warehouse: one Spark database of Parquet tables under one location, with one writing job at a time.
 
-Tables are created, filled, replaced and dropped through Spark's catalog, so they can be queried in SQL. The
+Tables are created, replaced and dropped by statements to Spark's catalog, so they can be queried in SQL. The
 warehouse keeps one small marker file per table it created. The marker lets a session without a lasting
 metastore find the table again, and keeps the warehouse from ever taking over a folder that isn't its own.
 """
@@ -8,18 +8,24 @@ metastore find the table again, and keeps the warehouse from ever taking over a
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Collection
-from dataclasses import dataclass, replace
+import io
+import time
+import uuid
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import files, scratch
+from starmart.operators.frames import arrow_table, small_frame
 from starmart.schema import TableSpec
+from starmart.session import overridden
 
 _READY = "ready"
-_REWRITING = "rewriting"
+_REPLACING = "replacing"
 _SCRATCH_DATABASES = f"starmart_scratch_{scratch.RUN_ID}_"
 
 
@@ -36,11 +42,14 @@ def holds_table(spark: SparkSession, location: str, spec: TableSpec) -> bool:
     return files.exists(spark, _marker(location, spec))
 
 
-@dataclass(frozen=True)
 class Warehouse:
-    spark: SparkSession
-    location: str
-    database: str
+    """A job's handle on a warehouse. Each table is looked up afresh the first time that the job opens it."""
+
+    def __init__(self, spark: SparkSession, location: str, database: str):
+        self.spark = spark
+        self.location = location
+        self.database = database
+        self._opened: set[str] = set()
 
     @classmethod
     def open(cls, spark: SparkSession, location: str, database: str | None = None) -> Warehouse:
@@ -59,14 +68,15 @@ class Warehouse:
         location = scratch.new_folder(spark)
         return cls.open(spark, location, _SCRATCH_DATABASES + location.rpartition("/")[2])
 
-    def in_session(self, spark: SparkSession) -> Warehouse:
-        """This warehouse as seen from another session, such as that of a streaming batch."""
-        return replace(self, spark=spark)
+    def reopened(self, spark: SparkSession | None = None) -> Warehouse:
+        """A new handle, which sees what other sessions have written. It may belong to another session itself."""
+        return Warehouse(spark or self.spark, self.location, self.database)
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table, creating it with its declared schema if it is absent."""
         table = Table(self, spec)
-        table.ensure()
+        table.ensure(refresh=spec.name not in self._opened)
+        self._opened.add(spec.name)
         return table
 
     def drop(self, spec: TableSpec) -> None:
@@ -82,7 +92,7 @@ def drop_temporary_warehouses(spark: SparkSession) -> None:
 
 
 class Table:
-    """One table of a warehouse. Each write is one Spark job and one commit."""
+    """One table of a warehouse. Each write is a commit of its own."""
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
         self.warehouse = warehouse
@@ -90,116 +100,162 @@ class Table:
         self.spec = spec
         self.name = f"`{warehouse.database}`.`{spec.name}`"
         self.location = f"{warehouse.location}/{spec.name}"
-        self._marker = _marker(warehouse.location, spec)
-
-    def ensure(self) -> None:
-        """Create the table or find it again, and finish a rewrite that was cut short."""
-        state = files.read_text(self.spark, self._marker)
-        if self.spark.catalog.tableExists(self.name):
-            self.spark.catalog.refreshTable(self.name)
-        elif state is not None and files.exists(self.spark, self.location):
-            self._reattach()
-        else:
-            self._create()
-            files.write_text(self.spark, self._marker, state or _READY)
-        if state and state.startswith(_REWRITING):
-            self._publish_pending([date.fromisoformat(value) for value in state.split()[1:]])
-
-    def drop(self) -> None:
-        catalog = self.spark.catalog
-        state = files.read_text(self.spark, self._marker)
-        own = state is not None
-        if own and state != _READY:
-            files.write_text(self.spark, self._marker, _READY)
-            self._pending().drop()
-        if not catalog.tableExists(self.name):
-            if not (own and files.exists(self.spark, self.location)):
-                return
-            self._reattach()
-        if own and catalog.getTable(self.name).tableType == "EXTERNAL":
-            # The catalog would keep the rows of a table that was found again, so it is emptied first.
-            writer = self.read().limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.parquet(self.location, partitionBy=self.spec.partition_by)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self._pending_spec = replace(spec, name=f"{spec.name}_pending")
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def is_empty(self) -> bool:
-        """True if nothing has been written yet. It looks at the folder only, and starts no job."""
-        return not files.has_data(self.spark, self.location)
-
     def read_partitions(self, values: Collection[date]) -> DataFrame:
         """The rows of some partitions; the files of the others are not listed."""
         return self.read().where(F.col(self.spec.partition_by).isin(list(values)))
 
+    def is_empty(self) -> bool:
+        """True if nothing has been written yet. It looks at the folder only, and starts no job."""
+        return not any(files.visible_names(self.spark, self.location))
+
     def greatest(self, column: str) -> int | None:
-        """The greatest value of an integer column, taken from Parquet footers without reading any row."""
+        """The greatest value of a bigint column, taken from Parquet footers without reading any row."""
+        if self.is_empty():
+            return None
         footers = self.spark.newSession()
         footers.conf.set("spark.sql.sources.useV1SourceList", "")
         footers.conf.set("spark.sql.parquet.aggregatePushdown", "true")
         reader = footers.read.schema(f"`{column}` bigint").option("recursiveFileLookup", "true")
         return reader.parquet(self.location).agg(F.max(column)).first()[0]
 
-    def append(self, rows: DataFrame) -> None:
-        self._laid_out(rows).write.insertInto(self.name)
+    def append(self, rows: DataFrame, regroup: bool = True) -> None:
+        """Add rows. Those that already lie together by partition need no ``regroup``, which saves a shuffle."""
+        # Hadoop would commit a killed job's finished tasks along with ours, if both had the same attempt number.
+        fresh_attempt = {"mapreduce.job.application.attempt.id": str(time.time_ns() % 2**31)}
+        with overridden(self.spark, fresh_attempt if self._has_unfinished_write() else {}):
+            self._laid_out(rows, regroup).write.insertInto(self.name)
+
+    def append_values(self, rows: Iterable[Sequence[object]]) -> None:
+        """Add a handful of rows, such as journal entries, as one file and without starting a job."""
+        content = io.BytesIO()
+        pq.write_table(arrow_table(rows, self.spec.schema), content)
+        name = f"part-{uuid.uuid4()}.parquet"
+        files.write_bytes(self.spark, f"{self.location}/_{name}", content.getvalue())
+        files.move(self.spark, f"{self.location}/_{name}", f"{self.location}/{name}")
+        self.spark.catalog.refreshTable(self.name)
+
+    def move_in(self, folder: str, values: Collection[date]) -> None:
+        """Add these partitions of a folder that is laid out like the table. A repeated call moves what is left."""
+        if not values:
+            return
+        for partition in map(self._partition_folder, values):
+            files.move(self.spark, f"{folder}/{partition}", f"{self.location}/{partition}")
+        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(self._partition_clause, values))}")
 
-    def overwrite(self, rows: DataFrame, regroup: bool = True) -> None:
-        """Replace the table's rows or, if it is partitioned, those of the partitions that ``rows`` fill.
+    def replace(self, rows: DataFrame) -> None:
+        """Replace all rows, with rows that may be computed from the table itself.
 
-        Rows that all belong to one partition need no ``regroup``, which saves a shuffle.
+        They are first stored in full beside the table. If the job stops after that, the next one to open the
+        table finishes the exchange, so either the old or the new rows always survive.
         """
-        rows = self._laid_out(rows) if regroup else rows.select(self.spec.columns)
-        rows.write.insertInto(self.name, overwrite=True)
+        if self.is_empty():
+            self.append(rows)
+            return
+        self.warehouse.drop(self._pending_spec)
+        self.warehouse.table(self._pending_spec).append(rows)
+        self._mark(_REPLACING)
+        self._publish_pending()
+
+    def replace_partitions(self, rows: DataFrame, values: Collection[date] = (), regroup: bool = True) -> None:
+        """Replace the partitions that ``rows`` fall in, and empty those of ``values`` in which none falls."""
+        old_files = {value: self._a_file_of(value) for value in values}
+        self._laid_out(rows, regroup).write.insertInto(self.name, overwrite=True)
+        for value, old_file in old_files.items():
+            if old_file and files.exists(self.spark, old_file):
+                nothing = f"SELECT * EXCEPT (`{self.spec.partition_by}`) FROM {self.name} WHERE false"
+                self.spark.sql(f"INSERT OVERWRITE {self.name} {self._partition_clause(value)} {nothing}")
+
+    def ensure(self, refresh: bool = True) -> None:
+        """Create the table or find it again, and finish a replacement that was cut short."""
+        state = self._state()
+        if self.spark.catalog.tableExists(self.name):
+            if refresh:
+                self.spark.catalog.refreshTable(self.name)
+        elif state is not None and files.exists(self.spark, self.location):
+            self._create(found=True)
+        else:
+            self._create()
+            self._mark(state or _READY)
+        if state == _REPLACING:
+            self._publish_pending()
 
-    def clear_partition(self, value: date) -> None:
-        columns = ", ".join(f"`{column}`" for column in self.spec.columns[:-1])
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.name} PARTITION (`{self.spec.partition_by}` = DATE '{value.isoformat()}') "
-            f"SELECT {columns} FROM {self.name} WHERE false"
-        )
+    def drop(self) -> None:
+        state = self._state()
+        if state == _REPLACING:
+            self._mark(_READY)
+            self.warehouse.drop(self._pending_spec)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        if state is not None:
+            self._empty_if_kept()
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[date] = ()) -> None:
-        """Overwrite the table, or these ``partitions`` of it, with rows that were computed from it.
+    def _publish_pending(self) -> None:
+        """Put the pending table in this one's place. It can be run again from wherever it was cut short."""
+        if not files.exists(self.spark, f"{self.warehouse.location}/{self._pending_spec.name}"):
+            self._mark(_READY)
+            return
+        pending = self.warehouse.table(self._pending_spec)
+        renamable = all(self.spark.catalog.getTable(table.name).tableType == "MANAGED" for table in (self, pending))
+        self.spark.sql(f"DROP TABLE {self.name}")
+        if renamable:
+            self.spark.sql(f"ALTER TABLE {pending.name} RENAME TO {self.name}")
+        else:
+            self._empty_if_kept()
+            self._create(found=files.exists(self.spark, self.location))
+            self.append(pending.read())
+        self._mark(_READY)
+        pending.drop()
 
-        The new rows are first stored in full beside the table. If the job stops after that, the next one to
-        open the table finishes the rewrite, so either the old or the new rows always survive.
-        """
+    def _empty_if_kept(self) -> None:
+        """The catalog keeps the rows of a dropped table that it had only found again. Overwrite them with none."""
         if self.is_empty():
-            self.append(rows)
             return
-        self._pending().overwrite(rows)
-        files.write_text(self.spark, self._marker, " ".join([_REWRITING, *map(date.isoformat, partitions)]))
-        self._publish_pending(partitions)
+        self._create(found=True, overwrite_mode="static")
+        small_frame(self.spark, [], self.spec.schema).write.insertInto(self.name, overwrite=True)
+        self.spark.sql(f"DROP TABLE {self.name}")
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _create(self, found: bool = False, overwrite_mode: str = "dynamic") -> None:
+        """Declare the table to the catalog: as a new one, or as one that was ``found`` at its location."""
+        columns = ", ".join(f"`{field.name}` {field.data_type.simpleString()}" for field in self.spec.fields)
+        clauses = [f"OPTIONS (partitionOverwriteMode '{overwrite_mode}')"]
+        if self.spec.partition_by:
+            clauses.append(f"PARTITIONED BY (`{self.spec.partition_by}`)")
+        if self.spec.bucket_by:
+            buckets, *keys = self.spec.bucket_by
+            clauses.append(f"CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS")
+        if found:
+            clauses.append(f"LOCATION {_sql_text(self.location)}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {' '.join(clauses)}")
+        if found and self.spec.partition_by:
+            self.spark.catalog.recoverPartitions(self.name)
+
+    def _laid_out(self, rows: DataFrame, regroup: bool) -> DataFrame:
         """The table's columns, regrouped so that a bucket or a small partition gets one file, a large one several."""
         rows = rows.select(self.spec.columns)
         if self.spec.bucket_by:
             return rows.repartition(*self.spec.bucket_by)
-        return rows.hint("rebalance", self.spec.partition_by) if self.spec.partition_by else rows
+        return rows.hint("rebalance", self.spec.partition_by) if regroup and self.spec.partition_by else rows
 
-    def _pending(self) -> Table:
-        return self.warehouse.table(self.spec.variant(f"{self.spec.name}_pending"))
+    def _has_unfinished_write(self) -> bool:
+        return files.exists(self.spark, f"{self.location}/_temporary")
 
-    def _publish_pending(self, partitions: Collection[date]) -> None:
-        pending = self._pending()
-        for value in partitions:
-            self.clear_partition(value)
-        self.overwrite(pending.read())
-        files.write_text(self.spark, self._marker, _READY)
-        pending.drop()
+    def _a_file_of(self, value: date) -> str | None:
+        folder = f"{self.location}/{self._partition_folder(value)}"
+        return next((f"{folder}/{name}" for name in files.visible_names(self.spark, folder)), None)
 
-    def _create(self, clause: str = "") -> None:
-        if self.spec.partition_by:
-            clause += f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (`{self.spec.partition_by}`)"
-        if self.spec.bucket_by:
-            buckets, *keys = self.spec.bucket_by
-            clause += f" CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS"
-        columns = ", ".join(f"`{field.name}` {field.data_type.simpleString()}" for field in self.spec.fields)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {clause}")
+    def _partition_folder(self, value: date) -> str:
+        return f"{self.spec.partition_by}={value.isoformat()}"
 
-    def _reattach(self) -> None:
-        self._create(f"LOCATION {_sql_text(self.location)}")
-        if self.spec.partition_by:
-            self.spark.catalog.recoverPartitions(self.name)
+    def _partition_clause(self, value: date) -> str:
+        return f"PARTITION (`{self.spec.partition_by}` = DATE '{value.isoformat()}')"
+
+    def _state(self) -> str | None:
+        """What the marker says, or None if this warehouse never created the table."""
+        return files.read_text(self.spark, _marker(self.warehouse.location, self.spec))
+
+    def _mark(self, state: str) -> None:
+        files.write_bytes(self.spark, _marker(self.warehouse.location, self.spec), state.encode())
