@@ -19,8 +19,8 @@ def _period_starts(day: Column) -> list[Column]:
 def _new_periods(day: Column, day_before: Column) -> Column:
     """In how many grains, from the finest up, a day lies in another period than the one before it, if any."""
     starts = zip(_period_starts(day), _period_starts(day_before))
-    shared = (F.when(start == start_before, grain_no) for grain_no, (start, start_before) in enumerate(starts))
-    return F.coalesce(*shared, F.lit(len(_GRAINS)))
+    shared = (F.when(start.eqNullSafe(before), grain_no) for grain_no, (start, before) in enumerate(starts))
+    return F.when(day_before.isNull(), len(_GRAINS)).otherwise(F.coalesce(*shared))
 
 
 def calendar_rollup(songplays: DataFrame) -> DataFrame:

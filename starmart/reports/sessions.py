@@ -73,7 +73,6 @@ def location_clashes(events: DataFrame) -> DataFrame:
     contested = F.when(F.col("furthest.location") != F.col("location"), F.least("furthest.end_ts", "end_ts"))
     moved = F.when(F.col("before.location") != F.col("location"), F.col("start_ts"))
     swept = Groups.of(spans, ["user_id", "event_date"], like=rows).scan(
-        spans,
         ["start_ts", "session_id", "location"],
         {"furthest": max_before(F.struct("end_ts", "location")), "before": previous("location")},
         {"contested_until": max_before(contested), "next_move": min_after(moved)},
