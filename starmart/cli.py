@@ -14,14 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.config import ConfigError, JobConfig
 from starmart.plans import builds, deliveries, etl, facts, inventory, merges
 from starmart.quality import constraints
+from starmart.quality.audit import differences
 from starmart.quality.feeds import delivery_verdicts
 from starmart.registry import named_queries
 from starmart.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, WAREHOUSE_TABLES, TableSpec
+from starmart.scratch import materialize
 from starmart.session import build_session
 from starmart.sources.dataset import Dataset, loads
 from starmart.sources.feeds import read_log, stream_log
 from starmart.sources.path_map import read_path_map
 from starmart.sources.records import parse_catalog, parse_log
+from starmart.star.dimensions import star_rows
 from starmart.streaming import counts, ingest, songplays, users
 from starmart.streaming.batches import StreamJob
 from starmart.warehouse import Warehouse, drop_temporary_warehouses
@@ -107,23 +110,35 @@ class Jobs:
     def validate(self) -> None:
         """Tell which log deliveries a strict load would accept, without loading any."""
         lines = read_log(self.spark, self.config.required("log"), self.config.undated_delivery)
-        _show(delivery_verdicts(lines, read_path_map(self.spark, self.config.required("path_map"))).sort("delivery_date"))
+        paths = read_path_map(self.spark, self.config.required("path_map"))
+        _show(delivery_verdicts(lines, paths).sort("delivery_date"))
 
     def quarantine(self) -> None:
         """Store every bad record of both feeds, with its reason, in log_quarantine and catalog_quarantine."""
         feeds = self.config.feeds.open(self.spark, numbered=True)
-        specs = (deliveries.LOG_QUARANTINE, deliveries.CATALOG_QUARANTINE)
-        for spec, records in zip(specs, (parse_log(feeds.log_lines, feeds.log_paths), parse_catalog(feeds.song_files))):
+        parsed = {
+            deliveries.LOG_QUARANTINE: parse_log(feeds.log_lines, feeds.log_paths),
+            deliveries.CATALOG_QUARANTINE: parse_catalog(feeds.song_files),
+        }
+        for spec, records in parsed.items():
             deliveries.quarantine(self._warehouse.table(spec), records)
-        self._show_sizes(specs)
+        self._show_sizes(list(parsed))
 
     def check(self) -> None:
         """Check the stored star's required columns, primary keys and foreign keys."""
-        star, enforced = {spec: self._warehouse.table(spec).read() for spec in STAR_TABLES}, self.options.enforce
+        star, enforced = self._warehouse.read(STAR_TABLES), self.options.enforce
         _show(constraints.null_counts(star, "required" in enforced))
         _show(constraints.repeated_keys(star, "primary" in enforced))
         _show(constraints.orphans(star, star, "foreign" in enforced))
 
+    def audit(self) -> None:
+        """Compare the stored star with a rebuild from staging, and fail if they differ."""
+        rebuilt = star_rows(self._staged.events, self._staged.catalog)
+        report = materialize(differences(self._warehouse.read(STAR_TABLES), rebuilt))
+        _show(report)
+        if not report.where("missing_rows + surplus_rows > 0").isEmpty():
+            raise JobFailed("the star differs from a rebuild; the job 'refresh' replaces it")
+
     def ingest(self) -> None:
         """Type raw log files as they land, into streamed_events and streamed_quarantine."""
         lines = stream_log(self.spark, self.config.required("log"), self.config.undated_delivery)

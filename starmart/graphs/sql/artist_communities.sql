@@ -1,7 +1,9 @@
 WITH RECURSIVE members AS (
     SELECT DISTINCT artist_id FROM ${star/songplay_rows} WHERE session_id IS NOT NULL
 ), ballots AS MATERIALIZED (
-    SELECT artist_id, similar_artist_id AS voter FROM ${graphs/similar_artists} UNION ALL SELECT artist_id, artist_id FROM members
+    SELECT artist_id, similar_artist_id AS voter FROM ${graphs/similar_artists}
+    UNION ALL
+    SELECT artist_id, artist_id FROM members
 ), labels(step, artist_id, label) AS (
     SELECT 0, artist_id, artist_id FROM members
     UNION ALL

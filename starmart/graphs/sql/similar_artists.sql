@@ -9,7 +9,8 @@ WITH heard AS (
     GROUP BY a.artist_id, b.artist_id, a.sessions, b.sessions
     HAVING count(*) >= 2
 )
-SELECT artist_id, (row_number() OVER (PARTITION BY artist_id ORDER BY jaccard DESC, similar_artist_id))::INTEGER AS place,
+SELECT artist_id,
+       (row_number() OVER (PARTITION BY artist_id ORDER BY jaccard DESC, similar_artist_id))::INTEGER AS place,
        similar_artist_id, shared_sessions, jaccard
 FROM pairs
 QUALIFY place <= 10

@@ -25,7 +25,9 @@ from starmart.operators.skew import skew_join
 from starmart.scratch import materialize
 from starmart.star.log import TRACK, distinct_plays
 
-SAME_TAKE_SECONDS = 10
+# Reissues of one take differ by their fades and silences, other takes by a minute or more.
+SAME_TAKE_SECONDS = 30
+SAME_LENGTH_SECONDS = 10
 CHARACTERS_PER_TYPO = 4
 
 _WORK = ["act", "base"]
@@ -90,7 +92,7 @@ def _placed(tracks: DataFrame, versions: DataFrame, acts: DataFrame) -> DataFram
     choices = with_length_key(choices).drop("seconds")
     placed = skew_join(tracks, choices, [*_WORK, "length_key"], "left")
     # A name that is merely similar must be borne out by the length, if that is known.
-    refuted = (F.col("evidence") != "same_name") & (F.col("gap") > SAME_TAKE_SECONDS)
+    refuted = (F.col("evidence") != "same_name") & (F.col("gap") > SAME_LENGTH_SECONDS)
     upheld = {name: F.when(refuted, None).otherwise(F.col(name)) for name in ("recording_id", "evidence")}
     return placed.withColumns(upheld)
 
@@ -123,8 +125,10 @@ def _corrections(unknown: DataFrame, known: DataFrame, block: str, text: str) ->
 
     It doesn't if the text is very short, or if the digits differ: "No. 2" is no misspelling of "No. 3".
     """
-    probes = unknown.select(block, text).distinct().toDF("block", "probe")
-    close = close_texts(probes, known.select(block, text).distinct().toDF("block", "text"))
-    digits = [F.regexp_replace(column, r"\D", "") for column in ("probe", "text")]
-    typos = close.where((F.col("distance") * CHARACTERS_PER_TYPO <= F.length("text")) & (digits[0] == digits[1]))
-    return least_row(typos, ["block", "probe"], ["distance", "text"]).drop("distance").toDF(block, text, "correction")
+    digits = F.regexp_replace(text, r"\D++", "").alias("digits")
+    blocked = [F.struct(block, digits), text]
+    probes, texts = unknown.select(block, text).distinct(), known.select(block, text).distinct()
+    close = close_texts(probes.select(blocked).toDF("block", "probe"), texts.select(blocked).toDF("block", "text"))
+    typos = close.where(F.col("distance") * CHARACTERS_PER_TYPO <= F.length("text"))
+    nearest = least_row(typos, ["block", "probe"], ["distance", "text"])
+    return nearest.select(f"block.{block}", F.col("probe").alias(text), F.col("text").alias("correction"))

@@ -38,7 +38,7 @@ def jaccard_neighbours(
     times and should be a stored table.
     """
     group = list(group)
-    sizes = memberships.groupBy("item").agg(F.count("*").alias("size"))
+    sizes = memberships.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
     members = skew_join(memberships, sizes, ["item"])
     large = memberships.groupBy(*group).agg(F.count("*").alias("crowd")).where(F.col("crowd") > max_paired_group)
     if large.isEmpty():

@@ -36,7 +36,7 @@ def new_rows(rows: DataFrame, stored: DataFrame, *aggregates: Column) -> DataFra
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows over all cores if their files would keep most of them idle, as a few compressed ones do."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.isStreaming or 2 * rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+    return rows if 2 * rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
 def arrow_table(rows: Iterable[Sequence[object]], schema: StructType) -> pa.Table:

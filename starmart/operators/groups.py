@@ -126,7 +126,7 @@ class Groups:
     def scan(self, order: Sequence[str], *passes: Pass) -> Groups:
         """Add running columns in ascending ``order``, nulls first. A pass may use the columns of earlier ones.
 
-        No two rows of a group may be equal on ``order``.
+        Rows of a group that are equal on ``order`` follow each other in no fixed order.
         """
         hot = None if self.hot is None else _scan_in_blocks(self.hot, self.keys, order, passes, self.hot_blocks)
         return replace(self, ordinary=_scan_whole(self.ordinary, self.keys, order, passes), hot=hot)

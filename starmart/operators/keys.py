@@ -2,28 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.session import shuffle_partitions
-
-_BUCKETS_PER_PARTITION = 128
-_MAX_BUCKETS = 1 << 20
+from starmart.scratch import Scratch
 
 
-def with_dense_ids(rows: DataFrame, name: str, start: int = 0) -> DataFrame:
-    """Number distinct rows ``start``, ``start + 1``, ... in a new first column.
+@contextmanager
+def numbered(rows: DataFrame, name: str, start: int = 0) -> Iterator[DataFrame]:
+    """For the length of a block, the rows numbered ``start``, ``start + 1``, ... in a new first column.
 
-    Rows are hashed into buckets and numbered within each; a bucket's numbers begin where those of the buckets
-    before it end. An id depends only on the set of rows, so a retried task assigns the same ids again.
+    The rows are stored, and each takes its position in its file plus the rows of the files before. That needs
+    neither a sort nor a shuffle, and as the files fix the ids, a retried task assigns the same ones again.
     """
-    buckets = min(_MAX_BUCKETS, _BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*rows.columns), F.lit(buckets)))
-
-    # One row per bucket, so both the single window and the broadcast are bounded by _MAX_BUCKETS.
-    first_id = F.sum("count").over(Window.orderBy("_bucket")) - F.col("count") + start
-    offsets = bucketed.groupBy("_bucket").count().select("_bucket", first_id.alias("_first_id"))
-
-    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(*rows.columns))
-    ranked = bucketed.withColumn("_rank", rank).join(F.broadcast(offsets), "_bucket", "left")
-    return ranked.select((F.col("_first_id") + F.col("_rank") - 1).alias(name), *rows.columns)
+    with Scratch(rows.sparkSession) as scratch:
+        placed = scratch.store(rows).select("*", "_metadata.file_name", "_metadata.row_index")
+        # One row per file, so the window and the broadcast hold less than the list of files that Spark plans with.
+        first_id = F.sum("count").over(Window.orderBy("file_name")) - F.col("count") + start
+        offsets = placed.groupBy("file_name").count().select("file_name", first_id.alias("first_id"))
+        ids = (F.col("first_id") + F.col("row_index")).alias(name)
+        yield placed.join(F.broadcast(offsets), "file_name", "left").select(ids, *rows.columns)

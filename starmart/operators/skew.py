@@ -31,6 +31,7 @@ class HotKeys:
 
     keys: tuple[str, ...]
     pieces: dict[int, int]
+    by_broadcast: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -50,8 +51,8 @@ class HotKeys:
 
     @classmethod
     def for_join(cls, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """The hot keys of ``left``. None are looked for if Spark will broadcast ``right`` anyway."""
-        return cls(tuple(keys), {}) if will_broadcast(right) else cls.of(left, keys)
+        """The hot keys of ``left``. None are looked for if ``right`` is small enough to be broadcast."""
+        return cls(tuple(keys), {}, by_broadcast=True) if is_small(right) else cls.of(left, keys)
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -67,6 +68,9 @@ class HotKeys:
         A hot key's left rows are dealt over its pieces and its right rows are copied to each piece. Rows are
         dealt by input partition, which parts even identical copies and is the same when a task is retried.
         """
+        if self.by_broadcast:
+            # Without the hint, adaptive execution may change to a shuffle join, which nothing has salted.
+            return left.join(F.broadcast(right), list(self.keys), how)
         if not self:
             return left.join(right, list(self.keys), how)
         if how in ("inner", "left_semi"):
@@ -97,7 +101,7 @@ def skew_join(
     return HotKeys.for_join(left if like is None else like, right, keys).join(left, right, how)
 
 
-def will_broadcast(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
     """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

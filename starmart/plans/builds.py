@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from starmart.operators.frames import new_rows
+from starmart.operators.keys import numbered
 from starmart.plans.facts import add_deliveries, append_numbered
-from starmart.schema import INT, SONGPLAYS, STAR_TABLES, STRING, Field, TableSpec
+from starmart.schema import INT, SONGPLAYS, STRING, Field, TableSpec
 from starmart.session import concurrently
 from starmart.star import fact
-from starmart.star.dimensions import dimension_rows
+from starmart.star.dimensions import dimension_rows, star_rows
 from starmart.warehouse import Table, Warehouse
 
 # One row when a build begins (without a table name) and one for each table that it has committed.
@@ -87,12 +89,11 @@ def _latest_run(journal: Table) -> _Run:
 def _write_star(
     journal: Table, run: _Run, events: DataFrame, catalog: DataFrame, stop_after: str | None = None
 ) -> list[str]:
-    dimensions = dimension_rows(events, catalog)
     written = []
-    for spec in STAR_TABLES:
+    for spec, rows in star_rows(events, catalog).items():
         if spec.name not in run.finished:
-            rows = fact.numbered_songplays(events, catalog) if spec == SONGPLAYS else dimensions[spec]
-            journal.warehouse.table(spec).replace(rows)
+            with numbered(rows, spec.key) if spec == SONGPLAYS else nullcontext(rows) as keyed:
+                journal.warehouse.table(spec).replace(keyed)
             journal.append_values([(run.build_no, run.run_no, spec.name)])
             written.append(spec.name)
         if spec.name == stop_after:

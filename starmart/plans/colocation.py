@@ -8,7 +8,8 @@ have a copy; ``replica`` is 0 for the originals.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -56,22 +57,25 @@ class ColocatedStaging:
         copied = sharded(tracks, copies).withColumnsRenamed({new: old for old, new in _AS_TRACK.items()})
         concurrently(self.spark, lambda: self.events.replace(dealt), lambda: self.catalog.replace(copied))
 
-    def match(self, reduce_pairs: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Pair plays with their catalogue rows bucket by bucket, and store what ``reduce_pairs`` makes of them.
+    @contextmanager
+    def matched(self) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The plays of listed tracks, each with its number of ``listings``, and the catalogue rows of played tracks.
 
-        The result is computed here because Spark joins on more columns than the tables are bucketed by without
-        a shuffle only under a setting that shouldn't outlast the job.
+        Both are found bucket by bucket, and no play is paired with each of its listings. They must be computed
+        inside the block: only under its setting does Spark join on more columns than the tables are bucketed by
+        without a shuffle.
         """
-        plays = self.events.read().where(is_play())
-        tracks = self.catalog.read().withColumnsRenamed({**_AS_TRACK, "delivery_date": "catalog_date"})
+        keys = ["artist", "shard", "song"]
+        plays, tracks = self.events.read().where(is_play()), self.catalog.read().withColumnsRenamed(_AS_TRACK)
+        listed = tracks.groupBy(keys).agg(F.count("*").alias("listings"))
+        played = plays.select(keys).distinct()
         with overridden(self.spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
-            return materialize(reduce_pairs(plays.join(tracks.hint("merge"), ["artist", "shard", "song"])))
-
-
-def pairs_per_artist(pairs: DataFrame) -> DataFrame:
-    """Per artist: the number of (play, catalogue row) pairs, and their distinct songs and listeners."""
-    return pairs.groupBy("artist").agg(
-        F.count("*").alias("pairs"),
-        F.count_distinct("song_id").alias("song_ids"),
-        F.count_distinct("user_id").alias("listeners"),
-    )
+            yield plays.join(listed.hint("merge"), keys), tracks.join(played.hint("merge"), keys)
+
+    def totals_per_artist(self) -> DataFrame:
+        """Per artist: the number of (play, catalogue row) pairs, and their distinct songs and listeners."""
+        with self.matched() as (plays, tracks):
+            both = union_all([plays.select("artist", "user_id", "listings"), tracks.select("artist", "song_id")])
+            once_each = both.groupBy("artist", "user_id", "song_id").agg(F.sum("listings").alias("pairs"))
+            totals = once_each.groupBy("artist").agg(F.sum("pairs"), F.count("song_id"), F.count("user_id"))
+            return materialize(totals.toDF("artist", "pairs", "song_ids", "listeners"))

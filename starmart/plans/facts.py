@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from starmart.functions import clock
 from starmart.operators.arrivals import Arrivals
 from starmart.operators.frames import new_rows
-from starmart.operators.skew import skew_join, will_broadcast
+from starmart.operators.keys import numbered
+from starmart.operators.skew import is_small, skew_join
 from starmart.schema import DATE, INT, SONGPLAY_COLUMNS, SONGPLAYS, Field
 from starmart.scratch import materialize
 from starmart.star import fact
@@ -29,8 +30,8 @@ def append_numbered(songplays: Table, rows: DataFrame, **further: Column) -> Non
     ``further`` gives the columns that this table has beyond those of ``songplays``.
     """
     greatest = songplays.greatest(SONGPLAYS.key)
-    numbered = fact.with_songplay_ids(rows, 0 if greatest is None else greatest + 1)
-    songplays.append(numbered.withColumns(further))
+    with numbered(rows, SONGPLAYS.key, 0 if greatest is None else greatest + 1) as with_ids:
+        songplays.append(with_ids.withColumns(further))
 
 
 def add_plays(songplays: Table, events: DataFrame, catalog: DataFrame, **further: Column) -> None:
@@ -80,5 +81,7 @@ def _stored_near(songplays: Table, events: DataFrame) -> DataFrame:
 
 def _stored_of_songs(songplays: Table, catalog: DataFrame) -> DataFrame:
     """The stored plays of these catalogue rows' songs, or all of them if the songs are too many to broadcast."""
-    stored, songs = songplays.read(), catalog.select("song_id")
-    return (stored.join(songs, "song_id", "left_semi") if will_broadcast(songs) else stored).select(SONGPLAY_COLUMNS)
+    stored, songs = songplays.read().select(SONGPLAY_COLUMNS), catalog.select("song_id")
+    if not is_small(songs):
+        return stored
+    return stored.join(F.broadcast(songs), "song_id", "left_semi").select(SONGPLAY_COLUMNS)

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import filled, new_rows, union_all
-from starmart.operators.groups import Groups, following, previous, sum_before
 from starmart.operators.skew import HotKeys
 from starmart.schema import BIGINT, DELIVERY_DATE, INT, SONGS, STAGING_SONGS, STRING, USERS, Field, TableSpec
 from starmart.scratch import materialize
 from starmart.star.dimensions import SONG_RECENCY, USER_RECENCY
+from starmart.star.history import level_periods, level_sightings
 from starmart.warehouse import Table, Warehouse
 
 # What the latest merge did to a row: 'inserted', 'updated' or 'unchanged'.
@@ -63,23 +63,6 @@ def _merge_latest(target: Table, rows: DataFrame, recency: Sequence[str], compar
     target.replace(merged.select(key, "new.*", action.alias("action")))
 
 
-def level_periods(sightings: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Each user's unbroken runs of one level, from rows of (user_id, ts, level).
-
-    Of several levels at one ts the greatest counts. A period ends, exclusively, where the next begins.
-    """
-    levels = Groups.of(sightings, ["user_id"], like).aggregate(["ts"], F.max("level").alias("level"))
-    changes = levels.scan(["ts"], {"before": previous("level")}).where(~F.equal_null("before.level", "level"))
-    periods = changes.scan(["ts"], {"earlier": sum_before(F.lit(1)), "next": following("ts")}).rows()
-    return periods.select(
-        "user_id",
-        (F.col("earlier") + 1).cast("int").alias("version"),
-        "level",
-        F.col("ts").alias("valid_from"),
-        F.col("next.ts").alias("valid_to"),
-    )
-
-
 def merge_level_history(warehouse: Warehouse, events: DataFrame) -> Table:
     """Merge events into ``level_history``, closing, moving or splitting periods.
 
@@ -88,7 +71,7 @@ def merge_level_history(warehouse: Warehouse, events: DataFrame) -> Table:
     for users without new events, the stored periods stand.
     """
     history, sightings = warehouse.table(LEVEL_HISTORY), warehouse.table(LEVEL_SIGHTINGS)
-    arrived = events.where(filled(*LEVEL_SIGHTINGS.columns)).select(LEVEL_SIGHTINGS.columns)
+    arrived = level_sightings(events)
     sightings.append(arrived)
     seen = sightings.read()
     if history.is_empty():

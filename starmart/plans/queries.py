@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.frames import small_frame, union_all
 from starmart.plans import builds, deliveries, etl, facts, inventory, merges
-from starmart.plans.colocation import ColocatedStaging, pairs_per_artist
+from starmart.plans.colocation import ColocatedStaging
 from starmart.schema import (
     BIGINT,
     DATE,
@@ -185,4 +185,4 @@ def colocated_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     staging = ColocatedStaging(Warehouse.temporary(spark), shuffle_partitions(spark))
     staging.store(data.events, data.catalog)
-    return staging.match(pairs_per_artist)
+    return staging.totals_per_artist()

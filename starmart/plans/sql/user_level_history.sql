@@ -1,4 +1,5 @@
-SELECT user_id, (row_number() OVER history)::INTEGER AS version, level, ts AS valid_from, lead(ts) OVER history AS valid_to
+SELECT user_id, (row_number() OVER history)::INTEGER AS version, level, ts AS valid_from,
+       lead(ts) OVER history AS valid_to
 FROM (
     SELECT user_id, ts, max(level) AS level
     FROM staged_events

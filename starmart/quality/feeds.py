@@ -33,12 +33,12 @@ def delivery_verdicts(lines: DataFrame, paths: Sequence[JsonPath]) -> DataFrame:
 
 def key_drift(feeds: Feeds) -> DataFrame:
     """Every top-level key and JSON type found in each feed, when it was seen, and whether the load reads it."""
-    log = _key_usage(spread(feeds.log_lines), "log", [path.key for path in feeds.log_paths])
+    log = _key_usage(feeds.log_lines, "log", [path.key for path in feeds.log_paths])
     return log.unionByName(_key_usage(feeds.song_files, "song", CATALOG_COLUMNS))
 
 
 def _key_usage(raw: DataFrame, feed: str, declared: list[str]) -> DataFrame:
-    objects = raw.withColumn("entries", F.explode(F.array(strict_json.tagged_entries(F.col("body")))))
+    objects = spread(raw).withColumn("entries", F.explode(F.array(strict_json.tagged_entries(F.col("body")))))
     entries, keys = F.col("entries"), F.col("entries.key")
     first_of_each = F.filter(entries, lambda entry, index: F.array_position(keys, entry["key"]) == index + 1)
     once_each = F.when(F.size(F.array_distinct(keys)) == F.size(entries), entries).otherwise(first_of_each)

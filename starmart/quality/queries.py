@@ -7,13 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import scratch
+from starmart.plans.builds import append_star
 from starmart.plans.deliveries import CATALOG_QUARANTINE, LOG_QUARANTINE, quarantine
-from starmart.quality import constraints, feeds, staging
-from starmart.schema import SONGPLAYS, SONGS
+from starmart.quality import audit, constraints, feeds, staging
+from starmart.schema import SONGPLAYS, SONGS, STAR_TABLES
 from starmart.sources.dataset import Dataset, loads
 from starmart.sources.folders import read_log_folder, write_log_folder
 from starmart.sources.records import parse_catalog, parse_log
-from starmart.star.dimensions import dimension_rows, song_rows
+from starmart.star.dimensions import dimension_rows, song_rows, star_rows
 from starmart.warehouse import Warehouse
 
 
@@ -38,6 +39,13 @@ def foreign_key_orphans(
     return constraints.orphans({SONGPLAYS: data.songplays, SONGS: song_rows(data.catalog)}, parents, enforce)
 
 
+def audit_star(spark: SparkSession, data_dir: str, built_before: date = date(2025, 1, 1)) -> DataFrame:
+    """Store the star of the deliveries before a date, and count the rows by which it differs from a rebuild."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    append_star(warehouse, loads(data.events, built_before)[0], loads(data.catalog, built_before)[0])
+    return audit.differences(warehouse.read(STAR_TABLES), star_rows(data.events, data.catalog))
+
+
 def event_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine and list every log line that would fail a strict load, with the reason and the column."""
     data, table = Dataset(spark, data_dir), Warehouse.temporary(spark).table(LOG_QUARANTINE)

@@ -1,4 +1,5 @@
-SELECT delivery_date, outcome, count(*) AS event_rows, count(*) / sum(count(*)) OVER (PARTITION BY delivery_date) AS share
+SELECT delivery_date, outcome, count(*) AS event_rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY delivery_date) AS share
 FROM (
     SELECT delivery_date,
            CASE WHEN page IS DISTINCT FROM 'NextSong' THEN 'other_page'

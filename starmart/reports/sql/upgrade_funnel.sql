@@ -1,5 +1,6 @@
 WITH listened AS (
-    SELECT user_id, min(ts) AS step1, min(moment) AS began FROM ${star/distinct_plays} WHERE level = 'free' GROUP BY user_id
+    SELECT user_id, min(ts) AS step1, min(moment) AS began
+    FROM ${star/distinct_plays} WHERE level = 'free' GROUP BY user_id
 ), saw_offer AS (
     SELECT *, (SELECT min(ts) FROM staged_events WHERE user_id = u.user_id AND page = 'Upgrade' AND ts > step1) AS step2
     FROM listened AS u

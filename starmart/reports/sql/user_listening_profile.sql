@@ -2,7 +2,8 @@ WITH heard AS (
     SELECT *, moment::DATE AS day, day - (dense_rank() OVER (PARTITION BY user_id ORDER BY day))::INTEGER AS streak
     FROM ${star/distinct_plays}
 ), streaks AS (
-    SELECT user_id, max(days) AS days FROM (SELECT user_id, count(DISTINCT day) AS days FROM heard GROUP BY user_id, streak)
+    SELECT user_id, max(days) AS days
+    FROM (SELECT user_id, count(DISTINCT day) AS days FROM heard GROUP BY user_id, streak)
     GROUP BY user_id
 ), favourites AS (
     SELECT DISTINCT ON (user_id) user_id, artist AS top_artist

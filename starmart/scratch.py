@@ -5,6 +5,8 @@ A written table cuts lineage, survives the loss of any executor, and gives the p
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -24,7 +26,9 @@ def run_folder(spark: SparkSession) -> str:
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
+        local_folder = tempfile.mkdtemp(prefix="starmart-")
+        atexit.register(shutil.rmtree, local_folder, ignore_errors=True)
+        context.setCheckpointDir(local_folder)
         shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/starmart-{RUN_ID}"
 

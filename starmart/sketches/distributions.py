@@ -45,7 +45,8 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], min_share: float = 0.0
     texts = rows.select(merge_group, *(F.col(name).cast("string") for name in columns))
     parts = texts.groupBy("_group").agg(F.count("*").alias("_rows"), *sketched("approx_top_k_accumulate", texts))
     # Grouped by a value that is the same for all, because Spark can't merge no sketches at all.
-    merged = parts.groupBy(F.col("_group") < 0).agg(F.sum("_rows").alias("_rows"), *sketched("approx_top_k_combine", parts))
+    whole = parts.groupBy(F.col("_group") < 0)
+    merged = whole.agg(F.sum("_rows").alias("_rows"), *sketched("approx_top_k_combine", parts))
     most = F.lit(int(2 / min_share))
     estimates = merged.select(
         "_rows", *(F.call_function("approx_top_k_estimate", F.col(name), most).alias(name) for name in columns)

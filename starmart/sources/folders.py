@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from starmart import files
+from starmart.operators.frames import small_frame
 from starmart.schema import TableSpec
 
 MAX_BATCH_BYTES = 256 << 30
@@ -31,14 +32,17 @@ def read_log_folder(
     """
     lines = spark.read.text(root, recursiveFileLookup=True)
     if not numbered:
-        return lines.select(_record_columns(spark, root, undated))
-    split_start = F.col("_metadata.file_block_start").alias("split_start")
-    return _with_line_numbers(lines.select(*_record_columns(spark, root, undated), split_start))
+        return _with_path(lines).select(_record_columns(spark, root, undated))
+    in_splits = _with_path(lines, F.col("_metadata.file_block_start").alias("split_start"))
+    return _with_line_numbers(in_splits.select(*_record_columns(spark, root, undated), "split_start"))
 
 
 def read_catalog_folder(spark: SparkSession, root: str, undated: date | None = None) -> DataFrame:
     """One row (file_path, delivery_date, body) per file under ``root``; see ``read_log_folder``."""
-    bodies = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
+    texts = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
+    # Spark lists files of no bytes but gives them no row. They are put back, since they make a delivery bad.
+    paths = ((path.replace(":///", ":/", 1),) for path in texts.inputFiles())
+    bodies = small_frame(spark, paths, "file_path string").join(_with_path(texts), "file_path", "left").fillna("")
     return bodies.select(_record_columns(spark, root, undated))
 
 
@@ -60,7 +64,7 @@ def stream_table(
 
 def stream_log_folder(spark: SparkSession, root: str, undated: date | None = None) -> DataFrame:
     """The lines of files as they land under ``root``. Their ``line_no`` is null."""
-    lines = _file_stream(spark).text(root, recursiveFileLookup=True)
+    lines = _with_path(_file_stream(spark).text(root, recursiveFileLookup=True))
     return lines.select(*_record_columns(spark, root, undated), F.lit(None).cast("bigint").alias("line_no"))
 
 
@@ -71,8 +75,12 @@ def write_log_folder(lines: DataFrame, root: str) -> None:
     dated.write.partitionBy(*folders).text(root)
 
 
+def _with_path(texts: DataFrame, *further: Column) -> DataFrame:
+    return texts.select("_metadata.file_path", "value", *further)
+
+
 def _record_columns(spark: SparkSession, root: str, undated: date | None) -> list[Column]:
-    file_path = F.col("_metadata.file_path")
+    file_path = F.col("file_path")
     # Only the part below the root is searched, so a date in the root's own name dates nothing.
     root_depth = len([part for part in files.qualified(spark, root).split("/") if part])
     below_root = F.regexp_replace(file_path, rf"^(?:[^/]+/+){{{root_depth}}}", "")

@@ -35,7 +35,7 @@ def parse_log(lines: DataFrame, paths: Sequence[JsonPath]) -> DataFrame:
 
 def parse_catalog(song_files: DataFrame, fields: Sequence[Field] = CATALOG_FIELDS) -> DataFrame:
     """Type catalogue files; each column is filled by the top-level key of exactly its name."""
-    return parse_records(song_files, fields, [JsonPath(field.name) for field in fields])
+    return parse_records(spread(song_files), fields, [JsonPath(field.name) for field in fields])
 
 
 def parse_records(raw: DataFrame, fields: Sequence[Field], paths: Sequence[JsonPath]) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from starmart.functions import clock
 from starmart.operators.frames import filled
 from starmart.operators.ranking import greatest_row
-from starmart.schema import ARTISTS, CATALOG_COLUMNS, SONGS, TIME, USERS, TableSpec
+from starmart.schema import ARTISTS, CATALOG_COLUMNS, SONGPLAYS, SONGS, TIME, USERS, TableSpec
+from starmart.star.fact import songplay_rows
 
 # The order in which versions of a row succeed each other; all after the first column only break ties.
 USER_RECENCY = ("ts", "level", "last_name", "first_name", "gender")
@@ -48,6 +49,11 @@ def dimension_rows(events: DataFrame, catalog: DataFrame) -> dict[TableSpec, Dat
     }
 
 
+def star_rows(events: DataFrame, catalog: DataFrame) -> dict[TableSpec, DataFrame]:
+    """All five tables in the order in which they are built; the fact has no generated key yet."""
+    return {SONGPLAYS: songplay_rows(events, catalog), **dimension_rows(events, catalog)}
+
+
 def current_users(events: DataFrame) -> DataFrame:
     """One row per user, with all values taken from their latest event."""
     return greatest_row(events.where(filled("user_id")), ["user_id"], USER_RECENCY).select(USERS.columns)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators.keys import numbered
 from starmart.schema import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, TableSpec
+from starmart.scratch import materialize
 from starmart.sources.dataset import Dataset
-from starmart.star import dimensions, fact, view
+from starmart.star import dimensions, fact, history, view
 from starmart.warehouse import Warehouse
 
 
@@ -19,7 +21,8 @@ def _stored(spec: TableSpec, rows: DataFrame) -> DataFrame:
 def build_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table: distinct plays matched to the catalogue, numbered from 0."""
     data = Dataset(spark, data_dir)
-    return _stored(SONGPLAYS, fact.numbered_songplays(data.events, data.catalog))
+    with numbered(fact.songplay_rows(data.events, data.catalog), SONGPLAYS.key) as rows:
+        return _stored(SONGPLAYS, rows)
 
 
 def build_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +59,10 @@ def star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact with all four dimensions as one wide table that multiplies no play."""
     data = Dataset(spark, data_dir)
     return view.wide_songplays(data.songplays, data.events, data.catalog)
+
+
+def songplay_level_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact with the free or paid period that each play fell in: a point-in-time read of the level history."""
+    data = Dataset(spark, data_dir)
+    sightings = history.level_sightings(data.events)
+    return history.with_level_period(data.songplays, materialize(history.level_periods(sightings)), like=sightings)

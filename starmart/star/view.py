@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starmart.functions import clock
 from starmart.operators.frames import filled
-from starmart.operators.skew import skew_join, will_broadcast
+from starmart.operators.skew import is_small, skew_join
 from starmart.schema import SONGPLAY_COLUMNS
 from starmart.scratch import materialize
 from starmart.star.dimensions import current_artist_names, current_songs, current_users
@@ -31,7 +30,7 @@ def wide_songplays(songplays: DataFrame, events: DataFrame, catalog: DataFrame)
     """
     users = materialize(current_users(events).drop("gender").withColumnRenamed("level", "current_level"))
     songs = materialize(_described_songs(catalog))
-    if not will_broadcast(songs):
+    if not is_small(songs):
         # The fact will be read twice, the first time to find its hot songs.
         songplays = materialize(songplays)
     wide = skew_join(songplays, songs, SONG_IDS, "left")

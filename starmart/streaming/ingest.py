@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +27,11 @@ def ingest_job(lines: DataFrame, paths: Sequence[JsonPath]) -> StreamJob:
 
     Each batch owns one partition of both tables, which it replaces if it is run again.
     """
-    return StreamJob(STREAMED_EVENTS, with_bad_bodies_only(parse_log(lines, paths)), _store)
+    return StreamJob(STREAMED_EVENTS, lines, partial(_store, paths=paths))
 
 
-def _store(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    with cached(batch) as records:
+def _store(warehouse: Warehouse, lines: DataFrame, batch_id: int, paths: Sequence[JsonPath]) -> None:
+    with cached(with_bad_bodies_only(parse_log(lines, paths))) as records:
         records = records.withColumn("batch_id", F.lit(batch_id))
         warehouse.table(STREAMED_EVENTS).replace_partitions(records.where(is_good()), regroup=False)
         warehouse.table(STREAMED_QUARANTINE).replace_partitions(records.where(is_bad()))

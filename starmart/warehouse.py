@@ -79,6 +79,9 @@ class Warehouse:
         self._opened.add(spec.name)
         return table
 
+    def read(self, specs: Iterable[TableSpec]) -> dict[TableSpec, DataFrame]:
+        return {spec: self.table(spec).read() for spec in specs}
+
     def drop(self, spec: TableSpec) -> None:
         """Drop a table with its rows, if it is present."""
         Table(self, spec).drop()
@@ -165,9 +168,9 @@ class Table:
         """Replace the partitions that ``rows`` fall in, and empty those of ``values`` in which none falls."""
         old_files = {value: self._a_file_of(value) for value in values}
         self._laid_out(rows, regroup).write.insertInto(self.name, overwrite=True)
+        nothing = f"SELECT {', '.join('NULL' for _ in self.spec.fields[:-1])} WHERE false"
         for value, old_file in old_files.items():
             if old_file and files.exists(self.spark, old_file):
-                nothing = f"SELECT * EXCEPT (`{self.spec.partition_by}`) FROM {self.name} WHERE false"
                 self.spark.sql(f"INSERT OVERWRITE {self.name} {self._partition_clause(value)} {nothing}")
 
     def ensure(self, refresh: bool = True) -> None:
