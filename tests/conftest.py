@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,16 +13,19 @@ from tests.helpers import AS_IF_HUGE
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        # Thousands of tiny jobs gain nothing from the optimizing compiler or from large memory pages.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Far from UTC and with daylight saving time, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -55,3 +59,19 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def as_if_huge(spark):
     with overridden(spark, AS_IF_HUGE):
         yield
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Start ``run(**parameters)`` for every selected case of a test. Returns their futures by case.
+
+    A query over a few rows keeps about one core busy, so running several at once shortens the suite severalfold.
+    """
+    with ThreadPoolExecutor(min(6, os.cpu_count())) as pool:
+
+        def start(test, run):
+            cases = [item for item in request.session.items if item.function is test]
+            return {case.nodeid: pool.submit(run, **case.callspec.params) for case in cases}
+
+        yield start
+        pool.shutdown(cancel_futures=True)

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType
 
 from starmart.operators.frames import small_frame
+from starmart.registry import expanded
 from starmart.schema import STAGING_EVENTS, STAGING_SONGS, TableSpec
 
 INPUT_TABLES = ("staged_events", "staged_songs", "log_lines", "song_files", "log_paths")
@@ -27,6 +30,14 @@ AS_IF_HUGE = {
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+def huge_session(spark: SparkSession) -> SparkSession:
+    """A session of its own with the ``AS_IF_HUGE`` settings, for work that runs beside other tests."""
+    session = spark.newSession()
+    for name, value in AS_IF_HUGE.items():
+        session.conf.set(name, value)
+    return session
+
+
 def as_values(spec: TableSpec, row: dict) -> tuple:
     """A row given by name as the table's values; columns that aren't named are null."""
     values = ((field, row.get(field.name)) for field in spec.fields)
@@ -81,6 +92,12 @@ def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(statement: str, folder: str | Path) -> list[tuple]:
+    """The rows of a statement over a folder's input tables. It may include the library's SQL files."""
+    with duckdb_over(folder) as connection:
+        return connection.sql(expanded(statement)).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, statement: str, folder: str | Path) -> None:
     """The result has the statement's columns, types and rows, and its generated key, if any, has no gap."""
     if "songplay_id" in result.columns:
@@ -103,3 +120,24 @@ def data_files(location: str) -> dict[str, int]:
     """The Parquet files under a local folder, with the times at which they were written."""
     root = Path(location.removeprefix("file:"))
     return {str(path.relative_to(root)): path.stat().st_mtime_ns for path in root.rglob("part-*.parquet")}
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at(owner: object, step: str, after: bool = False, when: Callable = lambda *_: True) -> Iterator[None]:
+    """Expect the block's job to be killed just before, or ``after``, a call of ``owner.step``."""
+    original = getattr(owner, step)
+
+    def stopping(*arguments):
+        if not when(*arguments):
+            return original(*arguments)
+        if after:
+            original(*arguments)
+        raise Stopped
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(owner, step, stopping)
+        yield

@@ -24,7 +24,7 @@ NAMES = ["Band", "band", "Bänd", "Bänd", "", "The  Duo", "Trio feat. Band", "
 TITLES = ["Tune", "Tuen", " tune ", "Tunes", "Café", "Café", "", "a", "Long Way Home", "Long Way Hom", "Ода"]
 PAGES = ["NextSong"] * 9 + ["Home", "Upgrade", "Submit Upgrade", "nextsong", "NextSong ", ""]
 AGENTS = ["App/1 (Phone; X)", '"App/2 (Phone)"', " Web /3 ( TV", "", "plain", "/ ()", "A (b/c) (d)"]
-DAYS = [date(2024, 11, 30), date(2024, 12, 2), date(2024, 12, 9), *(date(2024, 12, 28) + timedelta(n) for n in range(11))]
+DAYS = [date(2024, 11, 30) + timedelta(days) for days in (0, 2, 9, *range(28, 39))]
 OFFSETS_MS = [-30 * MINUTE_MS, -1, 0, 1, 999, 30 * MINUTE_MS, 60 * MINUTE_MS + 1, 360 * MINUTE_MS]
 
 LOG_KEYS = [head + "".join(map(str.title, rest)) for head, *rest in (column.split("_") for column in LOG_COLUMNS)]
@@ -83,7 +83,8 @@ def _song(random: Random) -> dict:
 
 def _with_copies(random: Random, rows: list[dict]) -> list[dict]:
     copies = random.choices(rows, k=len(rows) // 8) if rows else []
-    return rows + [{**row, "delivery_date": row["delivery_date"] + timedelta(random.choice([0, 4, 40]))} for row in copies]
+    delays = (timedelta(random.choice([0, 4, 40])) for _ in copies)
+    return rows + [{**row, "delivery_date": row["delivery_date"] + delay} for row, delay in zip(copies, delays)]
 
 
 def _bodies(random: Random, records: list[dict], number: str, short_text: str) -> list[tuple[date, str]]:
@@ -106,7 +107,8 @@ def staged_rows(size: int = 1500, seed: int = 0) -> tuple[list[dict], list[dict]
 
 def write_tables(folder: Path, size: int = 1500, seed: int = 0) -> str:
     """Write all five input tables; the staged ones as folders of several files."""
-    for name, spec, rows in zip(("staged_events", "staged_songs"), (STAGING_EVENTS, STAGING_SONGS), staged_rows(size, seed)):
+    events, catalog = staged_rows(size, seed)
+    for name, spec, rows in (("staged_events", STAGING_EVENTS, events), ("staged_songs", STAGING_SONGS, catalog)):
         (folder / f"{name}.parquet").mkdir()
         for part in range(3):
             write_table(folder / f"{name}.parquet" / f"part-{part}.parquet", spec, rows[part::3])
@@ -116,7 +118,10 @@ def write_tables(folder: Path, size: int = 1500, seed: int = 0) -> str:
     lines = _bodies(random, requests, "userId", "page") + [(date(2025, 2, 1), " ")] * bool(size)
     records = [dict(zip(CATALOG_COLUMNS, _song(random).values())) for _ in range(size // 50)]
     for spec, bodies in ((LOG_LINES, lines), (SONG_FILES, _bodies(random, records, "year", "title"))):
-        rows = [{"file_path": f"f{n}", "line_no": 1, "delivery_date": day, "body": body} for n, (day, body) in enumerate(bodies)]
+        rows = [
+            {"file_path": f"f{number}", "line_no": 1, "delivery_date": day, "body": body}
+            for number, (day, body) in enumerate(bodies)
+        ]
         write_table(folder / f"{spec.name}.parquet", spec, rows)
 
     paths = [{"column_no": number, "json_path": f"$.{key}"} for number, key in enumerate(LOG_KEYS, start=1)]
