@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_MIN_TASK_BYTES = 64 << 10
+
 
 def filled(*columns: str) -> Column:
     """True where none of the columns is null. Unlike ``dropna``, it reaches the Parquet scan."""
@@ -33,10 +35,20 @@ def new_rows(rows: DataFrame, stored: DataFrame, *aggregates: Column) -> DataFra
     return grouped.where(F.col("_stored").isNull()).drop("_stored")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with: for stored rows, the share of their files that their columns take."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows over all cores if their files would keep most of them idle, as a few compressed ones do."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if 2 * rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+    """Deal delivered rows over more tasks if their files would keep most cores idle, as a few compressed ones do.
+
+    Each task gets consecutive deliveries, so that storing the rows by delivery takes few files.
+    """
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows) // _MIN_TASK_BYTES)
+    if tasks <= 2 or tasks <= 2 * rows.rdd.getNumPartitions():
+        return rows
+    return rows.repartitionByRange(tasks, "delivery_date", F.hash(*rows.columns))
 
 
 def arrow_table(rows: Iterable[Sequence[object]], schema: StructType) -> pa.Table:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import filled, small_frame
+from starmart.operators.frames import estimated_bytes, filled, small_frame
 from starmart.session import max_group_rows, shuffle_partitions
 
 _SAMPLED_ROWS_AT_LIMIT = 100
@@ -103,5 +103,4 @@ def skew_join(
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

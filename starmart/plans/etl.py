@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import filled
+from starmart.operators.frames import spread
 from starmart.plans import builds
 from starmart.plans.deliveries import DELIVERY_JOURNAL, Delivery, DeliveryJournal, stage_deliveries
 from starmart.schema import STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, WAREHOUSE_TABLES
@@ -48,11 +48,8 @@ def reset(warehouse: Warehouse) -> list[str]:
 
 
 def staged_rows(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """The stored events and catalogue.
-
-    The filter holds for every row. It makes Spark size the partitions, which it otherwise takes to be huge.
-    """
-    events, catalog = (warehouse.table(spec).read().where(filled("delivery_date")) for spec in STAGING_TABLES)
+    """The stored events and catalogue."""
+    events, catalog = (warehouse.table(spec).snapshot() for spec in STAGING_TABLES)
     return events, catalog
 
 
@@ -105,8 +102,8 @@ def append_load(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) ->
     """
     concurrently(
         warehouse.spark,
-        partial(warehouse.table(STAGING_EVENTS).append, events, regroup=False),
-        partial(warehouse.table(STAGING_SONGS).append, catalog, regroup=False),
+        partial(warehouse.table(STAGING_EVENTS).append, spread(events), regroup=False),
+        partial(warehouse.table(STAGING_SONGS).append, spread(catalog), regroup=False),
     )
     builds.append_star(warehouse, *staged_rows(warehouse))
 

@@ -48,14 +48,7 @@ def parse_records(raw: DataFrame, fields: Sequence[Field], paths: Sequence[JsonP
         raise ValueError(f"the path map has {len(paths)} paths for {len(fields)} columns")
     texts = _with_texts(raw, fields, paths)
     typed = texts.withColumns({field.name: _typed(field) for field in fields})
-    verdict = F.when(F.col("_values").isNull(), _verdict(MALFORMED, None))
-    for field in fields:
-        if field.data_type != STRING:
-            unfit = _text(field).isNotNull() & F.col(field.name).isNull()
-            verdict = verdict.when(unfit, _verdict(BAD_NUMBER, field.name))
-        elif field.max_bytes is not None:
-            verdict = verdict.when(F.octet_length(field.name) > field.max_bytes, _verdict(TOO_LONG, field.name))
-    return typed.select(*raw.columns, *(field.name for field in fields), F.inline(F.array(verdict)))
+    return typed.select(*raw.columns, *(field.name for field in fields), F.inline(F.array(_verdict(fields))))
 
 
 def _with_texts(raw: DataFrame, fields: Sequence[Field], paths: Sequence[JsonPath]) -> DataFrame:
@@ -85,13 +78,22 @@ def _with_texts(raw: DataFrame, fields: Sequence[Field], paths: Sequence[JsonPat
     )
 
 
-def _text(field: Field) -> Column:
-    return F.col(f"_text_{field.name}")
-
-
 def _typed(field: Field) -> Column:
-    return _text(field) if field.data_type == STRING else strict_json.to_number(_text(field), field.data_type)
+    text = F.col(f"_text_{field.name}")
+    return text if field.data_type == STRING else strict_json.to_number(text, field.data_type)
 
 
-def _verdict(reason: str, column_name: str | None) -> Column:
-    return F.struct(F.lit(reason).alias("reason"), F.lit(column_name).cast("string").alias("column_name"))
+def _verdict(fields: Sequence[Field]) -> Column:
+    """A struct of the reason and the column for the first check that a record fails."""
+    checks = [("_values IS NULL", MALFORMED, "NULL")]
+    for field in fields:
+        if field.data_type != STRING:
+            unreadable = f"`_text_{field.name}` IS NOT NULL AND `{field.name}` IS NULL"
+            checks.append((unreadable, BAD_NUMBER, repr(field.name)))
+        elif field.max_bytes is not None:
+            checks.append((f"octet_length(`{field.name}`) > {field.max_bytes}", TOO_LONG, repr(field.name)))
+    cases = (
+        f"WHEN {failed} THEN named_struct('reason', '{reason}', 'column_name', string({column}))"
+        for failed, reason, column in checks
+    )
+    return F.expr(f"CASE {' '.join(cases)} END")

@@ -108,6 +108,10 @@ class Table:
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
+    def snapshot(self) -> DataFrame:
+        """The rows stored now. Their files are listed once for all readers, and Spark knows their size."""
+        return self.spark.read.schema(self.spec.schema).parquet(self.location)
+
     def read_partitions(self, values: Collection[date]) -> DataFrame:
         """The rows of some partitions; the files of the others are not listed."""
         return self.read().where(F.col(self.spec.partition_by).isin(list(values)))
