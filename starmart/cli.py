@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.config import ConfigError, JobConfig
+from starmart.functions.clock import EPOCH
 from starmart.plans import builds, deliveries, etl, facts, inventory, merges
 from starmart.quality import constraints
 from starmart.quality.audit import differences
@@ -105,7 +106,8 @@ class Jobs:
 
     def backfill(self) -> None:
         """Add to the fact the plays that only late catalogue deliveries can place."""
-        _show(facts.backfill(self._warehouse.table(SONGPLAYS), self._staged.events, self._since(self._staged.catalog)))
+        early, late = loads(self._staged.catalog, self.options.since)
+        _show(facts.backfill(self._warehouse.table(SONGPLAYS), facts.Staged(self._staged.events, early), late))
 
     def validate(self) -> None:
         """Tell which log deliveries a strict load would accept, without loading any."""
@@ -157,7 +159,7 @@ class Jobs:
             _show(result)
 
     def _since(self, rows: DataFrame) -> DataFrame:
-        return loads(rows, self.options.since)[-1] if self.options.since else rows
+        return loads(rows, self.options.since)[-1]
 
     def _follow(self, job: StreamJob) -> None:
         job.start(self._warehouse, self.options.every).awaitTermination()
@@ -186,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     }
     commands.add_parser("list", help="List the named queries.")
     for name in ("merge", "backfill"):
-        jobs[name].add_argument("--since", type=date.fromisoformat, help="first delivery date to take (default: all)")
+        jobs[name].add_argument("--since", type=date.fromisoformat, default=EPOCH, help="first delivery date to take")
     for name in ("ingest", "stream"):
         jobs[name].add_argument("--every", help="keep running at this interval, such as '10 minutes'")
     jobs["stream"].add_argument("name", choices=_STREAMS)

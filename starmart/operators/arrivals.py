@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import heapq
+import operator
 from datetime import date, timedelta
-from functools import cached_property
-from itertools import accumulate
+from functools import cached_property, reduce
+from itertools import accumulate, chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from starmart.functions import clock
 
 MAX_LISTED_ROWS = 2_000_000
 
+_MAX_SPANS = 4
+
 
 class Arrivals:
     """The ``user_id`` and time, both non-null, of the rows in a load.
@@ -45,12 +49,20 @@ class Arrivals:
         """A part of ``stored`` that includes every row with the user and time of an arrival. It isn't shuffled."""
         if not self.dates:
             return stored.limit(0)
-        # A time just before a midnight prior to 1970 is cut toward zero, and so belongs to the date after it.
-        earliest = clock.midnight_ms(self.dates[0]) - clock.SECOND_MS
-        in_range = F.col(self._ts).between(earliest, clock.midnight_ms(self.dates[-1]) + clock.DAY_MS)
         # At most ``max_listed_rows`` numbers, and one more for each date.
         marks = self._rows.select(self._mark().alias("_mark")).distinct()
-        return stored.where(in_range).join(F.broadcast(marks), self._mark() == F.col("_mark"), "left_semi")
+        return stored.where(self._in_spans()).join(F.broadcast(marks), self._mark() == F.col("_mark"), "left_semi")
+
+    def _in_spans(self) -> Column:
+        """A few ranges of time that cover the arrivals, by which Parquet skips the rest of a table sorted by time.
+
+        A single range would skip nothing once one unset clock has stretched it back to 1970.
+        """
+        widest_gaps = heapq.nlargest(_MAX_SPANS - 1, pairwise(self.dates), key=lambda gap: gap[1] - gap[0])
+        edges = [clock.midnight_ms(day) for day in (self.dates[0], *chain(*sorted(widest_gaps)), self.dates[-1])]
+        # A time just before a midnight prior to 1970 is cut toward zero, and so belongs to the date after it.
+        spans = ((first - clock.SECOND_MS, last + clock.DAY_MS) for first, last in zip(edges[::2], edges[1::2]))
+        return reduce(operator.or_, (F.col(self._ts).between(*span) for span in spans))
 
     def _mark(self) -> Column:
         """A number that a row shares with its repeats: its date if that is crowded, else a hash of user and time."""

@@ -9,8 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from starmart.operators.frames import new_rows
-from starmart.operators.keys import numbered
-from starmart.plans.facts import add_deliveries, append_numbered
+from starmart.plans.facts import Staged, add_deliveries, append_numbered
 from starmart.schema import INT, SONGPLAYS, STRING, Field, TableSpec
 from starmart.session import concurrently
 from starmart.star import fact
@@ -63,14 +62,12 @@ def append_star(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) ->
     )
 
 
-def extend_star(
-    warehouse: Warehouse, old_events: DataFrame, new_events: DataFrame, catalog: DataFrame, new_catalog: DataFrame
-) -> None:
+def extend_star(warehouse: Warehouse, old: Staged, new: Staged) -> None:
     """Add what the star lacks now that staging has new rows, so that it equals a full build."""
-    dimensions = dimension_rows(new_events, new_catalog)
+    dimensions = dimension_rows(*new)
     concurrently(
         warehouse.spark,
-        partial(add_deliveries, warehouse.table(SONGPLAYS), old_events, new_events, catalog, new_catalog),
+        partial(add_deliveries, warehouse.table(SONGPLAYS), old, new),
         *(partial(_append_missing, warehouse.table(spec), rows) for spec, rows in dimensions.items()),
     )
 
@@ -92,7 +89,7 @@ def _write_star(
     written = []
     for spec, rows in star_rows(events, catalog).items():
         if spec.name not in run.finished:
-            with numbered(rows, spec.key) if spec == SONGPLAYS else nullcontext(rows) as keyed:
+            with fact.ready_to_store(rows) if spec == SONGPLAYS else nullcontext(rows) as keyed:
                 journal.warehouse.table(spec).replace(keyed)
             journal.append_values([(run.build_no, run.run_no, spec.name)])
             written.append(spec.name)

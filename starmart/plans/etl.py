@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starmart.operators.frames import spread
 from starmart.plans import builds
 from starmart.plans.deliveries import DELIVERY_JOURNAL, Delivery, DeliveryJournal, stage_deliveries
+from starmart.plans.facts import Staged
 from starmart.schema import STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, WAREHOUSE_TABLES
 from starmart.session import concurrently
 from starmart.sources.feeds import Feeds
@@ -47,10 +48,8 @@ def reset(warehouse: Warehouse) -> list[str]:
     return failed
 
 
-def staged_rows(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """The stored events and catalogue."""
-    events, catalog = (warehouse.table(spec).snapshot() for spec in STAGING_TABLES)
-    return events, catalog
+def staged_rows(warehouse: Warehouse) -> Staged:
+    return Staged(*(warehouse.table(spec).snapshot() for spec in STAGING_TABLES))
 
 
 def stage_log(
@@ -84,12 +83,12 @@ def daily_load(warehouse: Warehouse, feeds: Feeds) -> list[Delivery]:
     next one.
     """
     journal, outcomes = _stage_feeds(warehouse, feeds)
-    event_dates, catalog_dates = (list(journal.unpublished(spec)) for spec in STAGING_TABLES)
-    if event_dates or catalog_dates:
-        events, catalog = staged_rows(warehouse)
-        is_new = F.col("delivery_date").isin(event_dates)
-        new_catalog = catalog.where(F.col("delivery_date").isin(catalog_dates))
-        builds.extend_star(warehouse, events.where(~is_new), events.where(is_new), catalog, new_catalog)
+    new_dates = [list(journal.unpublished(spec)) for spec in STAGING_TABLES]
+    if any(new_dates):
+        staged, is_new = staged_rows(warehouse), [F.col("delivery_date").isin(dates) for dates in new_dates]
+        old = Staged(*(rows.where(~condition) for rows, condition in zip(staged, is_new)))
+        new = Staged(*(rows.where(condition) for rows, condition in zip(staged, is_new)))
+        builds.extend_star(warehouse, old, new)
         journal.record_published()
     return outcomes
 

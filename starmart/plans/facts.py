@@ -6,13 +6,14 @@ it failed halfway, therefore completes the table without doubling a play.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import clock
 from starmart.operators.arrivals import Arrivals
 from starmart.operators.frames import new_rows
-from starmart.operators.keys import numbered
 from starmart.operators.skew import is_small, skew_join
 from starmart.schema import DATE, INT, SONGPLAY_COLUMNS, SONGPLAYS, Field
 from starmart.scratch import materialize
@@ -24,13 +25,20 @@ SONGPLAYS_BY_LOAD = SONGPLAYS.variant("songplays_by_load", Field("load_no", INT)
 SONGPLAYS_BY_DATE = SONGPLAYS.variant("songplays_by_date", Field("play_date", DATE), partition_by="play_date")
 
 
+class Staged(NamedTuple):
+    """Typed rows of both feeds."""
+
+    events: DataFrame
+    catalog: DataFrame
+
+
 def append_numbered(songplays: Table, rows: DataFrame, **further: Column) -> None:
     """Append distinct fact rows, under ids that continue after the greatest stored one.
 
     ``further`` gives the columns that this table has beyond those of ``songplays``.
     """
     greatest = songplays.greatest(SONGPLAYS.key)
-    with numbered(rows, SONGPLAYS.key, 0 if greatest is None else greatest + 1) as with_ids:
+    with fact.ready_to_store(rows, 0 if greatest is None else greatest + 1) as with_ids:
         songplays.append(with_ids.withColumns(further))
 
 
@@ -51,23 +59,24 @@ def add_by_date(songplays: Table, events: DataFrame, catalog: DataFrame) -> None
     add_plays(songplays, events, catalog, play_date=clock.event_date("start_time"))
 
 
-def add_deliveries(
-    songplays: Table, old_events: DataFrame, new_events: DataFrame, catalog: DataFrame, new_catalog: DataFrame
-) -> None:
-    """Add what new rows of both feeds yield: new plays of the whole ``catalog``, and old plays of its new rows."""
-    matched = fact.matched_plays(new_events, catalog).unionByName(fact.matched_plays(old_events, new_catalog))
-    stored = _stored_near(songplays, new_events).unionByName(_stored_of_songs(songplays, new_catalog))
-    append_numbered(songplays, new_rows(matched, stored))
+def add_deliveries(songplays: Table, old: Staged, new: Staged) -> None:
+    """Add what new rows of both feeds yield: new plays of the whole catalogue, and old plays of its new listings."""
+    listings = materialize(fact.new_listings(old.catalog, new.catalog))
+    new_plays = fact.matched_plays(new.events, old.catalog.unionByName(new.catalog))
+    old_plays = skew_join(fact.matchable_plays(old.events), listings, TRACK).select(SONGPLAY_COLUMNS)
+    stored = _stored_near(songplays, new.events).unionByName(_stored_of_songs(songplays, listings))
+    append_numbered(songplays, new_rows(new_plays.unionByName(old_plays), stored))
 
 
-def backfill(songplays: Table, events: DataFrame, late_catalog: DataFrame) -> DataFrame:
-    """Add the plays that only newly arrived catalogue rows can place.
+def backfill(songplays: Table, old: Staged, late_catalog: DataFrame) -> DataFrame:
+    """Add to the fact of the ``old`` rows the plays that only newly arrived catalogue rows can place.
 
     Returns them, each with the ``catalog_date`` of the earliest row that yields it.
     """
-    matched = skew_join(fact.matchable_plays(events), fact.first_listings(late_catalog), TRACK)
+    listings = materialize(fact.new_listings(old.catalog, late_catalog))
+    matched = skew_join(fact.matchable_plays(old.events), listings, TRACK)
     earliest = F.min("catalog_date").alias("catalog_date")
-    recovered = materialize(new_rows(matched, _stored_of_songs(songplays, late_catalog), earliest))
+    recovered = materialize(new_rows(matched, _stored_of_songs(songplays, listings), earliest))
     append_numbered(songplays, recovered.select(SONGPLAY_COLUMNS))
     return recovered
 
@@ -79,9 +88,9 @@ def _stored_near(songplays: Table, events: DataFrame) -> DataFrame:
     return arrivals.narrow(stored).select(SONGPLAY_COLUMNS)
 
 
-def _stored_of_songs(songplays: Table, catalog: DataFrame) -> DataFrame:
-    """The stored plays of these catalogue rows' songs, or all of them if the songs are too many to broadcast."""
-    stored, songs = songplays.read().select(SONGPLAY_COLUMNS), catalog.select("song_id")
+def _stored_of_songs(songplays: Table, listings: DataFrame) -> DataFrame:
+    """The stored plays of these listings' songs, or all of them if the songs are too many to broadcast."""
+    stored, songs = songplays.read().select(SONGPLAY_COLUMNS), listings.select("song_id")
     if not is_small(songs):
         return stored
     return stored.join(F.broadcast(songs), "song_id", "left_semi").select(SONGPLAY_COLUMNS)

@@ -128,7 +128,7 @@ def backfill_late_catalog(spark: SparkSession, data_dir: str, divide: date = dat
     data, songplays = Dataset(spark, data_dir), Warehouse.temporary(spark).table(SONGPLAYS)
     early, late = loads(data.catalog, divide)
     facts.append_numbered(songplays, fact.songplay_rows(data.events, early))
-    return facts.backfill(songplays, data.events, late)
+    return facts.backfill(songplays, facts.Staged(data.events, early), late)
 
 
 def rewrite_late_days(spark: SparkSession, data_dir: str, divide: date = NEW_YEAR) -> DataFrame:

@@ -9,21 +9,21 @@ from pyspark.sql import functions as F
 
 from starmart.functions import strict_json
 from starmart.operators.frames import filled, spread
-from starmart.schema import CATALOG_COLUMNS
+from starmart.schema import CATALOG_COLUMNS, LOG_FIELDS
 from starmart.sources.feeds import Feeds
 from starmart.sources.path_map import JsonPath
-from starmart.sources.records import is_bad, is_good, parse_log
+from starmart.sources.records import is_bad, is_blank, is_good, parse_records
 
 
 def delivery_verdicts(lines: DataFrame, paths: Sequence[JsonPath]) -> DataFrame:
     """Per log delivery: its good and bad lines, the time that the good ones span, and whether it would load."""
     good_ts = F.when(is_good(), F.col("ts"))
     tallies = (
-        parse_log(lines, paths)
+        parse_records(spread(lines), LOG_FIELDS, paths)
         .groupBy("delivery_date")
         .agg(
             F.count_if(is_good()).alias("good_lines"),
-            F.count_if(is_bad()).alias("bad_lines"),
+            F.count_if(is_bad() & ~is_blank()).alias("bad_lines"),
             F.min(good_ts).alias("min_ts"),
             F.max(good_ts).alias("max_ts"),
         )

@@ -28,9 +28,13 @@ def is_bad() -> Column:
     return F.col("reason").isNotNull()
 
 
+def is_blank() -> Column:
+    return F.ltrim("body") == ""
+
+
 def parse_log(lines: DataFrame, paths: Sequence[JsonPath]) -> DataFrame:
     """Type log lines through a path map. A line that is empty or all spaces is no record."""
-    return parse_records(spread(lines).where(F.ltrim("body") != ""), LOG_FIELDS, paths)
+    return parse_records(spread(lines).where(~is_blank()), LOG_FIELDS, paths)
 
 
 def parse_catalog(song_files: DataFrame, fields: Sequence[Field] = CATALOG_FIELDS) -> DataFrame:

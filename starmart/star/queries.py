@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators.keys import numbered
 from starmart.schema import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, TableSpec
 from starmart.scratch import materialize
 from starmart.sources.dataset import Dataset
@@ -21,7 +20,7 @@ def _stored(spec: TableSpec, rows: DataFrame) -> DataFrame:
 def build_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table: distinct plays matched to the catalogue, numbered from 0."""
     data = Dataset(spark, data_dir)
-    with numbered(fact.songplay_rows(data.events, data.catalog), SONGPLAYS.key) as rows:
+    with fact.ready_to_store(fact.songplay_rows(data.events, data.catalog)) as rows:
         return _stored(SONGPLAYS, rows)
 
 

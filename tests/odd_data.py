@@ -115,7 +115,8 @@ def write_tables(folder: Path, size: int = 1500, seed: int = 0) -> str:
 
     random = Random(seed + 1)
     requests = [dict(zip(LOG_KEYS, _event(random).values())) for _ in range(size // 8)]
-    lines = _bodies(random, requests, "userId", "page") + [(date(2025, 2, 1), " ")] * bool(size)
+    blanks = [(date(2025, 2, 1), " "), (date(2025, 2, 3), "")] if size else []
+    lines = _bodies(random, requests, "userId", "page") + blanks
     records = [dict(zip(CATALOG_COLUMNS, _song(random).values())) for _ in range(size // 50)]
     for spec, bodies in ((LOG_LINES, lines), (SONG_FILES, _bodies(random, records, "year", "title"))):
         rows = [

@@ -59,6 +59,12 @@ def test_a_warehouse_is_loaded_extended_checked_queried_and_reset(job, tmp_path)
     assert not list((tmp_path / "warehouse" / "songplays").glob("*.parquet"))
 
 
+def test_typed_rows_are_appended_twice_and_the_doubled_star_is_repaired(job, odd_dir):
+    assert job("append", "--staging", odd_dir) == job("append", "--staging", odd_dir) == 0
+    assert job("audit") == 1
+    assert job("refresh") == job("resume") == job("backfill", "--since", "2025-01-01") == job("audit") == 0
+
+
 def test_a_bad_line_is_reported_quarantined_and_kept_out_of_the_stream(job, tmp_path, capsys):
     # The second line is cut off on purpose.
     (tmp_path / "log/2025/02/01/cut.json").write_text('{"ts": 5}\n{"ts": 6')

@@ -37,6 +37,13 @@ def test_a_file_is_dated_by_its_path_below_the_root(spark, tmp_path):
         read_log_folder(spark, str(root)).collect()
 
 
+@pytest.mark.parametrize("read", [read_log_folder, read_catalog_folder])
+def test_files_of_other_deliveries_are_not_opened(spark, tmp_path, read):
+    put(tmp_path / "2025/02/01/old.json.gz", b"corrupted on purpose, so that opening it would fail")
+    put(tmp_path / "2025/02/02/new.json", b"{}")
+    assert rows_of(read(spark, str(tmp_path)).where("delivery_date != '2025-02-01'").select("body")) == [("{}",)]
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     put(tmp_path / "2025-02-01.json", "\n".join(map(str, range(1, 501))).encode())
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "300"}):

@@ -53,10 +53,10 @@ def test_a_load_applied_twice_adds_nothing_and_later_loads_get_later_ids(spark,
 
 
 def test_a_second_backfill_adds_nothing(spark, warehouse):
-    songplays, events = warehouse.table(SONGPLAYS), events_of(spark, {"ts": 1})
-    facts.add_plays(songplays, events, catalog_of(spark, {}))
+    songplays, old = warehouse.table(SONGPLAYS), facts.Staged(events_of(spark, {"ts": 1}), catalog_of(spark, {}))
+    facts.add_plays(songplays, *old)
     late = catalog_of(spark, {}, {"song_id": "S2"})
-    assert [facts.backfill(songplays, events, late).count() for _ in range(2)] == [1, 0]
+    assert [facts.backfill(songplays, old, late).count() for _ in range(2)] == [1, 0]
     assert rows_of(songplays.read().select("songplay_id", "song_id")) == [(0, "S1"), (1, "S2")]
 
 

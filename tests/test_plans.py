@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import re
 
+from starmart.functions.clock import DAY_MS
+from starmart.operators.arrivals import Arrivals
 from starmart.operators.keys import numbered
 from starmart.plans.colocation import ColocatedStaging
 from starmart.reports import charts, sessions
+from starmart.session import overridden
 from starmart.sources.dataset import Dataset
 from starmart.star import dimensions
-from tests.helpers import assert_same_rows, plan_of
+from tests.helpers import assert_same_rows, events_of, plan_of
 
 
 def shuffles(plan: str) -> list[str]:
@@ -38,6 +41,13 @@ def test_numbering_shuffles_only_the_sizes_of_files(spark, as_if_huge):
         assert shuffles(plan_of(rows)) == ["file_name"]
 
 
+def test_an_unset_clock_does_not_make_a_load_read_the_years_between(spark, sample_dir):
+    load = events_of(spark, {"ts": 5}, {"ts": 20_000 * DAY_MS})
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(Arrivals(load).narrow(Dataset(spark, sample_dir).events))
+    assert f"LessThanOrEqual(ts,{DAY_MS})" in plan and f"GreaterThanOrEqual(ts,{20_000 * DAY_MS - 1000})" in plan
+
+
 def test_session_summaries_drop_repeats_and_aggregate_in_one_shuffle(spark, sample_dir):
     assert shuffles(plan_of(sessions.summaries(Dataset(spark, sample_dir).events))) == ["user_id, session_id"]
 

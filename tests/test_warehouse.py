@@ -67,6 +67,13 @@ def test_a_replacement_that_was_cut_short_is_finished_by_the_next_session(spark,
     assert rows_of(as_next_session_sees(warehouse).table(spec).read()) == [(2, TUESDAY)]
 
 
+def test_what_a_killed_write_left_behind_is_not_committed_by_the_next(spark, warehouse):
+    table = warehouse.table(PLAIN)
+    numbers(spark, (1, MONDAY)).write.parquet(f"{table.location}/_temporary/0/task_202502030000_0000_m_000009")
+    table.replace(numbers(spark, (2, TUESDAY)))
+    assert rows_of(table.read()) == [(2, TUESDAY)]
+
+
 def test_only_the_named_partitions_are_replaced_or_emptied(spark, warehouse):
     table, sunday = warehouse.table(DATED), date(2025, 2, 2)
     table.append(numbers(spark, (0, sunday), (1, MONDAY), (2, TUESDAY)))
