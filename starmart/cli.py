@@ -152,7 +152,15 @@ class Jobs:
 
     def query(self) -> None:
         """Run a named query, and show its first rows or store all of them."""
-        result = named_queries()[self.options.name](self.spark, self.config.staged_input)
+        self._deliver(named_queries()[self.options.name](self.spark, self.config.staged_input))
+
+    def sql(self) -> None:
+        """Run a Spark SQL query over the seven tables, and show its first rows or store all of them."""
+        for spec, rows in self._warehouse.read(WAREHOUSE_TABLES).items():
+            rows.createOrReplaceTempView(spec.name)
+        self._deliver(self.spark.sql(self.options.statement))
+
+    def _deliver(self, result: DataFrame) -> None:
         if self.options.output:
             result.write.parquet(self.options.output)
         else:
@@ -195,7 +203,9 @@ def _parser() -> argparse.ArgumentParser:
     rules = ("required", "primary", "foreign")
     jobs["check"].add_argument("--enforce", nargs="+", choices=rules, default=(), help="fail if these rules are broken")
     jobs["query"].add_argument("name", choices=named_queries(), metavar="NAME", help="see the job 'list'")
-    jobs["query"].add_argument("--output", help="new folder to store the result in, as Parquet")
+    jobs["sql"].add_argument("statement")
+    for name in ("query", "sql"):
+        jobs[name].add_argument("--output", help="new folder to store the result in, as Parquet")
     return parser
 
 

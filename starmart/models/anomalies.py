@@ -24,6 +24,7 @@ PLAUSIBLE = {
     "rapid_share": 0.4,
     "metronome_share": 0.2,
     "top_track_share": 0.4,
+    "top_artist_share": 0.7,
 }
 FLAG_SCORE = 0.5
 
@@ -59,7 +60,7 @@ def account_signals(events: DataFrame) -> DataFrame:
     - the most plays, clock hours with a play, and locations that they had on any one day;
     - ``rapid_share``, of plays followed by the next within 35 seconds;
     - ``metronome_share``, of plays that lie, to the second, midway between the one before and the one after;
-    - ``top_track_share``, of their most played track.
+    - ``top_track_share`` and ``top_artist_share``, of their most played track and artist.
     """
     listeners = Groups.of(identified(play_events(events), *TRACK, "location"), ["user_id"]).distinct()
     timed = listeners.scan(["ts", *FINGERPRINT_COLUMNS], {"before": previous("ts"), "after": following("ts")})
@@ -93,6 +94,12 @@ def _rhythm(plays: DataFrame) -> DataFrame:
 
 
 def _repetition(plays: DataFrame) -> DataFrame:
-    top = F.max(F.when(filled(*TRACK), F.col("count")).otherwise(0))
+    def most(*known: str) -> Column:
+        return F.max(F.when(filled(*known), F.col("count")).otherwise(0))
+
     tracks = plays.groupBy("user_id", *TRACK).count()
-    return tracks.groupBy("user_id").agg(_share(top, F.sum("count")).alias("top_track_share"))
+    artists = tracks.groupBy("user_id", "artist").agg(most(*TRACK).alias("top_track"), F.sum("count").alias("count"))
+    return artists.groupBy("user_id").agg(
+        _share(F.max("top_track"), F.sum("count")).alias("top_track_share"),
+        _share(most("artist"), F.sum("count")).alias("top_artist_share"),
+    )

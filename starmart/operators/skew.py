@@ -65,8 +65,7 @@ class HotKeys:
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join on the keys.
 
-        A hot key's left rows are dealt over its pieces and its right rows are copied to each piece. Rows are
-        dealt by input partition, which parts even identical copies and is the same when a task is retried.
+        A hot key's left rows are dealt over its pieces and its right rows are copied to each piece.
         """
         if self.by_broadcast:
             # Without the hint, adaptive execution may change to a shuffle join, which nothing has salted.
@@ -76,7 +75,7 @@ class HotKeys:
         if how in ("inner", "left_semi"):
             left = left.where(filled(*self.keys))
         pieces = F.coalesce("_pieces", F.lit(1))
-        dealt = self._salted(left, F.pmod(F.spark_partition_id(), pieces))
+        dealt = self._salted(left, piece_of(left, pieces))
         copied = self._salted(right.where(filled(*self.keys)), F.explode(F.sequence(F.lit(0), pieces - 1)))
         return dealt.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
@@ -91,6 +90,15 @@ class HotKeys:
         return self.with_pieces(rows, "_pieces").select(*rows.columns, salt.alias("_salt"))
 
 
+def piece_of(rows: DataFrame, pieces: Column) -> Column:
+    """Which of that many pieces a row is dealt to. Unlike a random one, it is the same when a task is retried.
+
+    Times and ids part the rows of one input split, and the split parts even identical copies.
+    """
+    numbers = (name for name, data_type in rows.dtypes if data_type == "bigint")
+    return F.pmod(F.hash(F.spark_partition_id(), *numbers), pieces)
+
+
 def skew_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
 ) -> DataFrame:

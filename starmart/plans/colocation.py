@@ -11,12 +11,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import filled, union_all
-from starmart.operators.skew import HotKeys
+from starmart.operators.skew import HotKeys, piece_of
 from starmart.schema import INT, STAGING_EVENTS, STAGING_SONGS, Field
 from starmart.scratch import materialize
 from starmart.session import concurrently, overridden
@@ -53,7 +54,7 @@ class ColocatedStaging:
         def copies(pieces: Column) -> Column:
             return F.explode(F.sequence(F.lit(0), F.when(filled(*TRACK), pieces - 1).otherwise(0)))
 
-        dealt = sharded(events, lambda pieces: F.pmod(F.spark_partition_id(), pieces))
+        dealt = sharded(events, partial(piece_of, events))
         copied = sharded(tracks, copies).withColumnsRenamed({new: old for old, new in _AS_TRACK.items()})
         concurrently(self.spark, lambda: self.events.replace(dealt), lambda: self.catalog.replace(copied))
 

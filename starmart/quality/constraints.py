@@ -71,7 +71,7 @@ def orphans(children: Tables, parents: Tables, enforce: bool = False) -> DataFra
             label = f"{child.name}.{column}"
             references[label] = clock.epoch_second(column) if parent == TIME else F.col(column)
             key = clock.second_of_timestamp(F.col(parent.key)) if parent == TIME else F.col(parent.key)
-            sides.append(_labelled(parents[parent], {label: key}, is_parent=True))
+            sides.append(_labelled(parents[parent].select(parent.key).distinct(), {label: key}, is_parent=True))
         if references:
             sides.append(_labelled(rows, references, is_parent=False))
     values = union_all(sides).where(filled("key_value")).groupBy("child_column", "key_value")

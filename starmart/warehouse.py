@@ -24,8 +24,11 @@ from starmart.operators.frames import arrow_table, small_frame
 from starmart.schema import TableSpec
 from starmart.session import overridden
 
+# What a marker can say: nothing is under way; new rows wait in the pending table; they wait and the old are gone.
 _READY = "ready"
 _REPLACING = "replacing"
+_EMPTIED = "emptied"
+
 _SCRATCH_DATABASES = f"starmart_scratch_{scratch.RUN_ID}_"
 
 
@@ -188,12 +191,12 @@ class Table:
         else:
             self._create()
             self._mark(state or _READY)
-        if state == _REPLACING:
+        if state in (_REPLACING, _EMPTIED):
             self._publish_pending()
 
     def drop(self) -> None:
         state = self._state()
-        if state == _REPLACING:
+        if state in (_REPLACING, _EMPTIED):
             self._mark(_READY)
             self.warehouse.drop(self._pending_spec)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
@@ -202,20 +205,30 @@ class Table:
 
     def _publish_pending(self) -> None:
         """Put the pending table in this one's place. It can be run again from wherever it was cut short."""
-        if not files.exists(self.spark, f"{self.warehouse.location}/{self._pending_spec.name}"):
-            self._mark(_READY)
-            return
-        pending = self.warehouse.table(self._pending_spec)
-        renamable = all(self.spark.catalog.getTable(table.name).tableType == "MANAGED" for table in (self, pending))
-        self.spark.sql(f"DROP TABLE {self.name}")
-        if renamable:
-            self.spark.sql(f"ALTER TABLE {pending.name} RENAME TO {self.name}")
-        else:
+        if files.exists(self.spark, f"{self.warehouse.location}/{self._pending_spec.name}"):
+            pending = self.warehouse.table(self._pending_spec)
+            if self._state() == _REPLACING and self._is_managed() and pending._is_managed():
+                self.spark.sql(f"DROP TABLE {self.name}")
+                self.spark.sql(f"ALTER TABLE {pending.name} RENAME TO {self.name}")
+            else:
+                self._take_files_of(pending)
+        self._mark(_READY)
+        self.warehouse.drop(self._pending_spec)
+
+    def _take_files_of(self, pending: Table) -> None:
+        """The catalog doesn't move the folder of a table that it only found again, so the files move one by one."""
+        if self._state() == _REPLACING:
+            self.spark.sql(f"DROP TABLE {self.name}")
             self._empty_if_kept()
             self._create(found=files.exists(self.spark, self.location))
-            self.append(pending.read())
-        self._mark(_READY)
-        pending.drop()
+            self._mark(_EMPTIED)
+        files.move(self.spark, pending.location, self.location)
+        if self.spec.partition_by:
+            self.spark.catalog.recoverPartitions(self.name)
+        self.spark.catalog.refreshTable(self.name)
+
+    def _is_managed(self) -> bool:
+        return self.spark.catalog.getTable(self.name).tableType == "MANAGED"
 
     def _empty_if_kept(self) -> None:
         """The catalog keeps the rows of a dropped table that it had only found again. Overwrite them with none."""

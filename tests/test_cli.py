@@ -54,6 +54,8 @@ def test_a_warehouse_is_loaded_extended_checked_queried_and_reset(job, tmp_path)
     assert job("query", "weekly_song_chart", "--output", str(tmp_path / "chart")) == 0
     chart = pq.read_table(tmp_path / "chart").sort_by("place")
     assert chart["song_id"].to_pylist() == ["S-Tune", "S-Late"]
+    assert job("sql", "SELECT DISTINCT weekday FROM time", "--output", str(tmp_path / "days")) == 0
+    assert pq.read_table(tmp_path / "days").to_pydict() == {"weekday": ["4"]}
 
     assert job("reset") == 0
     assert not list((tmp_path / "warehouse" / "songplays").glob("*.parquet"))

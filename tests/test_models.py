@@ -170,19 +170,21 @@ def test_sample_songs_that_share_sessions_lie_closer_than_others(spark, large_sa
 def test_scripts_are_flagged_for_the_right_reasons_and_people_are_not(spark):
     random = Random(2)
 
-    def account(user_id: int, pauses: list[int], songs: int = 50) -> list[dict]:
-        times = (CUTOFF_MS + second * SECOND_MS for second in accumulate(pauses))
-        return [{"user_id": user_id, "ts": ts, "song": f"Tune {random.randrange(songs)}"} for ts in times]
+    def account(user_id: int, pauses: list[int], songs: int = 50, artists: int = 10) -> list[dict]:
+        plays = ((CUTOFF_MS + second * SECOND_MS, random.randrange(songs)) for second in accumulate(pauses))
+        return [{"user_id": user_id, "ts": ts, "song": str(song), "artist": str(song % artists)} for ts, song in plays]
 
     def human_pauses() -> list[int]:
         return [random.randint(5, 300) if random.random() < 0.9 else 40_000 for _ in range(80)]
 
     people = [play for user_id in range(10, 50) for play in account(user_id, human_pauses())]
     scripts = account(2, [31] * 300) + account(3, [random.randint(100, 300) for _ in range(900)])
+    scripts += account(6, human_pauses() * 8, artists=1)
     repeater, newcomer = account(4, human_pauses(), songs=1), account(5, [10, 10, 10], songs=1)
     scores = anomalies.account_scores(events_of(spark, *people * 2, *scripts, *repeater, *newcomer, *ODD_EVENTS))
     assert dict(scores.where("flagged").select("user_id", "reasons").collect()) == {
         2: "rapid_share,metronome_share",
         3: "peak_day_plays,peak_day_hours",
-        4: "top_track_share",
+        4: "top_track_share,top_artist_share",
+        6: "top_artist_share",
     }

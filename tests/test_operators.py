@@ -48,7 +48,7 @@ def test_a_salted_join_equals_a_plain_one(spark, as_if_huge, how):
 
 
 def test_no_task_joins_or_scans_a_hot_key_alone(spark, as_if_huge):
-    rows = spark.range(2000, numPartitions=16).selectExpr("id div 2000 as key", "id")
+    rows = spark.range(2000, numPartitions=1).selectExpr("id div 2000 as key", "id")
     assert largest_task(skew_join(rows, spark.range(3).toDF("key"), ["key"])) <= 1000
     assert largest_task(Groups.of(rows, ["key"]).scan(["id"], {"before": previous("id")}).rows()) <= 1000
 

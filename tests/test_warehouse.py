@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from starmart import scratch
+from starmart import files, scratch
 from starmart.operators.frames import small_frame
 from starmart.schema import BIGINT, DELIVERY_DATE, Field, TableSpec
 from starmart.warehouse import Table, Warehouse
@@ -59,12 +59,15 @@ def test_a_failed_replacement_keeps_the_old_rows(spark, warehouse, spec):
 
 
 @both_layouts
-def test_a_replacement_that_was_cut_short_is_finished_by_the_next_session(spark, warehouse, spec):
+def test_a_replacement_that_was_cut_short_twice_is_finished_by_a_later_session(spark, warehouse, spec):
     table = warehouse.table(spec)
     table.append(numbers(spark, (1, MONDAY)))
     with stopped_at(Table, "_publish_pending"):
-        table.replace(numbers(spark, (2, TUESDAY)))
-    assert rows_of(as_next_session_sees(warehouse).table(spec).read()) == [(2, TUESDAY)]
+        table.replace(numbers(spark, (2, MONDAY), (3, TUESDAY)))
+    second = as_next_session_sees(warehouse)
+    with stopped_at(files, "move", after=True):
+        second.table(spec)
+    assert rows_of(as_next_session_sees(second).table(spec).read()) == [(2, MONDAY), (3, TUESDAY)]
 
 
 def test_what_a_killed_write_left_behind_is_not_committed_by_the_next(spark, warehouse):
