@@ -25,7 +25,6 @@ from starmart.sources.dataset import Dataset, loads
 from starmart.sources.feeds import read_log, stream_log
 from starmart.sources.path_map import read_path_map
 from starmart.sources.records import parse_catalog, parse_log
-from starmart.star.dimensions import star_rows
 from starmart.streaming import counts, ingest, songplays, users
 from starmart.streaming.batches import StreamJob
 from starmart.warehouse import Warehouse, drop_temporary_warehouses
@@ -135,7 +134,7 @@ class Jobs:
 
     def audit(self) -> None:
         """Compare the stored star with a rebuild from staging, and fail if they differ."""
-        rebuilt = star_rows(self._staged.events, self._staged.catalog)
+        rebuilt = builds.star_rows(self._staged.events, self._staged.catalog)
         report = materialize(differences(self._warehouse.read(STAR_TABLES), rebuilt))
         _show(report)
         if not report.where("missing_rows + surplus_rows > 0").isEmpty():

@@ -27,6 +27,7 @@ class JobConfig:
     log: str | None = _setting("raw event log: a folder of JSON lines, or a .parquet table of lines")
     path_map: str | None = _setting("the log's path map: a .json file or a .parquet table")
     catalog: str | None = _setting("raw catalogue: a folder of JSON files, or a .parquet table of files")
+    catalog_framing: str | None = _setting("what holds one catalogue record: a 'file' (default) or a 'line'")
     undated: str | None = _setting("delivery date of raw files that have none in their path")
     staging: str | None = _setting("typed input: a folder of exported tables or a warehouse (default: the warehouse)")
 
@@ -54,4 +55,7 @@ class JobConfig:
 
     @property
     def feeds(self) -> FeedLocations:
-        return FeedLocations(*map(self.required, ("log", "path_map", "catalog")), self.undated_delivery)
+        if self.catalog_framing not in (None, "file", "line"):
+            raise ConfigError("catalog_framing must be 'file' or 'line'")
+        locations = map(self.required, ("log", "path_map", "catalog"))
+        return FeedLocations(*locations, self.undated_delivery, self.catalog_framing == "line")

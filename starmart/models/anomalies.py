@@ -62,7 +62,9 @@ def account_signals(events: DataFrame) -> DataFrame:
     - ``metronome_share``, of plays that lie, to the second, midway between the one before and the one after;
     - ``top_track_share`` and ``top_artist_share``, of their most played track and artist.
     """
-    listeners = Groups.of(identified(play_events(events), *TRACK, "location"), ["user_id"]).distinct()
+    # Names only have to be told apart, so their hashes are shuffled in their place.
+    names = {name: F.when(filled(name), F.xxhash64(name)) for name in (*TRACK, "location")}
+    listeners = Groups.of(identified(play_events(events), *names).withColumns(names), ["user_id"]).distinct()
     timed = listeners.scan(["ts", *FINGERPRINT_COLUMNS], {"before": previous("ts"), "after": following("ts")})
     return materialize(timed.transform(_signals).rows())
 

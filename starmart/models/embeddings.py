@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import filled
@@ -27,7 +27,7 @@ def song_vectors(songplays: DataFrame, dimensions: int = 32, min_sessions: int =
         heard = scratch.store(songplays.where(filled("session_id")).select(*SESSION, "song_id").distinct())
         sessions = Groups.of(heard, SESSION)
         sizes = heard.groupBy("song_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_sessions)
-        songs = scratch.store(sizes.selectExpr("*", *(f"float({_noise(axis)}) AS {axis}" for axis in axes)))
+        songs = scratch.store(_along_axes(sizes, _noise(dimensions), axes))
         hits = HotKeys.for_join(heard, songs, ["song_id"])
         for step in range(1, steps + 1):
             # A song that is in every session says little about any of them.
@@ -44,24 +44,28 @@ def _with_session_vectors(heard: DataFrame, songs: DataFrame, hits: HotKeys, axe
     return heard.join(vectors, list(SESSION))
 
 
-def _noise(axis: str) -> str:
-    """SQL for a number between -1 and 1 that depends only on the song and the axis."""
-    return f"xxhash64('{axis}', song_id) / {2**63}D"
+def _noise(dimensions: int) -> Column:
+    """An array of numbers between -1 and 1 that depend only on the song."""
+    return F.transform(F.lit(list(range(dimensions))), lambda axis: F.xxhash64(axis, "song_id") / 2.0**63)
 
 
 def _directions(rows: DataFrame, keys: Sequence[str], axes: list[str]) -> DataFrame:
     """Per key, the number of vectors and the unit vector along their sum."""
     sums = rows.groupBy(*keys).agg(F.count("*").alias("size"), *(F.expr(f"sum({axis}) AS {axis}") for axis in axes))
-    return _unit(sums, axes)
-
-
-def _unit(rows: DataFrame, axes: list[str]) -> DataFrame:
-    measured = rows.selectExpr("*", f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}) + 1e-300 AS norm")
-    return measured.selectExpr(*rows.drop(*axes).columns, *(f"float({axis} / norm) AS {axis}" for axis in axes))
+    measured = sums.selectExpr("*", f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}) + 1e-300 AS norm")
+    return measured.selectExpr(*keys, "size", *(f"float({axis} / norm) AS {axis}" for axis in axes))
 
 
 def _centred(songs: DataFrame, axes: list[str]) -> DataFrame:
     """Remove what all songs have in common. A trace of noise leaves a direction even if that is everything."""
     means = songs.selectExpr(*(f"coalesce(avg({axis}), 0)" for axis in axes)).first()
-    shifted = (f"{axis} - ({mean!r}D) + 1e-4 * {_noise(axis)} AS {axis}" for axis, mean in zip(axes, means))
-    return _unit(songs.selectExpr("song_id", "size", *shifted), axes)
+    common = F.zip_with(F.lit(list(means)), _noise(len(axes)), lambda mean, noise: mean - 1e-4 * noise)
+    return _along_axes(songs, F.zip_with(F.array(axes), common, lambda value, shared: value - shared), axes)
+
+
+def _along_axes(songs: DataFrame, vector: Column, axes: list[str]) -> DataFrame:
+    """Each song with the direction of ``vector`` in one column per axis, which Spark can sum in place."""
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
+    measured = songs.withColumn("vector", vector).withColumn("norm", norm)
+    unit = measured.withColumn("vector", F.transform("vector", lambda value: (value / F.col("norm")).cast("float")))
+    return unit.selectExpr("song_id", "size", *(f"vector[{place}] AS {axis}" for place, axis in enumerate(axes)))

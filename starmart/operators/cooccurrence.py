@@ -20,7 +20,8 @@ from starmart.operators.skew import skew_join
 from starmart.scratch import materialize
 from starmart.session import shuffle_partitions
 
-MAX_PAIRED_GROUP = 256
+# Up to this size a group's pairs, half a million at most, cost less than the joins that would avoid them.
+MAX_PAIRED_GROUP = 1024
 
 _AS_OTHER = {"item": "other", "size": "other_size", "profile": "other_profile"}
 

@@ -46,7 +46,7 @@ def spread(rows: DataFrame) -> DataFrame:
     Each task gets consecutive deliveries, so that storing the rows by delivery takes few files.
     """
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows) // _MIN_TASK_BYTES)
-    if tasks <= 2 or tasks <= 2 * rows.rdd.getNumPartitions():
+    if tasks <= 2 * max(1, len(rows._jdf.inputFiles())) or tasks <= 2 * rows.rdd.getNumPartitions():
         return rows
     return rows.repartitionByRange(tasks, "delivery_date", F.hash(*rows.columns))
 

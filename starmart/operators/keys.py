@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.frames import small_frame
 from starmart.scratch import Scratch
 
 
@@ -20,8 +22,9 @@ def numbered(rows: DataFrame, name: str, start: int = 0) -> Iterator[DataFrame]:
     """
     with Scratch(rows.sparkSession) as scratch:
         placed = scratch.store(rows).select("*", "_metadata.file_name", "_metadata.row_index")
-        # One row per file, so the window and the broadcast hold less than the list of files that Spark plans with.
-        first_id = F.sum("count").over(Window.orderBy("file_name")) - F.col("count") + start
-        offsets = placed.groupBy("file_name").count().select("file_name", first_id.alias("first_id"))
+        # One row per file, so no more is collected or broadcast than the list of files that Spark plans with.
+        sizes = dict(sorted(placed.groupBy("file_name").count().collect()))
+        first_ids = zip(sizes, accumulate(sizes.values(), initial=start))
+        offsets = small_frame(rows.sparkSession, first_ids, "file_name string, first_id bigint")
         ids = (F.col("first_id") + F.col("row_index")).alias(name)
         yield placed.join(F.broadcast(offsets), "file_name", "left").select(ids, *rows.columns)

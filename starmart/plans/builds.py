@@ -13,7 +13,7 @@ from starmart.plans.facts import Staged, add_deliveries, append_numbered
 from starmart.schema import INT, SONGPLAYS, STRING, Field, TableSpec
 from starmart.session import concurrently
 from starmart.star import fact
-from starmart.star.dimensions import dimension_rows, star_rows
+from starmart.star.dimensions import dimension_rows
 from starmart.warehouse import Table, Warehouse
 
 # One row when a build begins (without a table name) and one for each table that it has committed.
@@ -29,6 +29,11 @@ class _Run:
     finished: frozenset[str] = frozenset()
 
 
+def star_rows(events: DataFrame, catalog: DataFrame) -> dict[TableSpec, DataFrame]:
+    """All five tables in the order in which they are built; the fact has no generated key yet."""
+    return {SONGPLAYS: fact.songplay_rows(events, catalog), **dimension_rows(events, catalog)}
+
+
 def refresh(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, stop_after: str | None = None) -> list[str]:
     """Begin a new build, which replaces each star table in its own commit. Returns the tables written.
 

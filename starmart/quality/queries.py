@@ -7,14 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import scratch
-from starmart.plans.builds import append_star
+from starmart.plans.builds import append_star, star_rows
 from starmart.plans.deliveries import CATALOG_QUARANTINE, LOG_QUARANTINE, quarantine
 from starmart.quality import audit, constraints, feeds, staging
 from starmart.schema import SONGPLAYS, SONGS, STAR_TABLES
 from starmart.sources.dataset import Dataset, loads
-from starmart.sources.folders import read_log_folder, write_log_folder
+from starmart.sources.folders import read_lines, write_lines
 from starmart.sources.records import parse_catalog, parse_log
-from starmart.star.dimensions import dimension_rows, song_rows, star_rows
+from starmart.star.dimensions import dimension_rows, song_rows
 from starmart.warehouse import Warehouse
 
 
@@ -63,8 +63,8 @@ def song_catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_log_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the log out as files in dated folders and tell from those alone which deliveries would load."""
     data, root = Dataset(spark, data_dir), scratch.new_folder(spark)
-    write_log_folder(data.log_lines, root)
-    return feeds.delivery_verdicts(read_log_folder(spark, root), data.log_paths)
+    write_lines(data.log_lines, root)
+    return feeds.delivery_verdicts(read_lines(spark, root), data.log_paths)
 
 
 def feed_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.schema import BODY, DELIVERY_DATE, FILE_PATH, LINE_NO, TableSpec
-from starmart.sources.folders import read_catalog_folder, read_log_folder, stream_log_folder, stream_table
+from starmart.sources.folders import read_lines, read_whole_files, stream_lines, stream_table
 from starmart.sources.path_map import JsonPath, read_path_map
+from starmart.sources.records import is_blank
 
 LOG_LINES = TableSpec("log_lines", (FILE_PATH, LINE_NO, DELIVERY_DATE, BODY))
 SONG_FILES = TableSpec("song_files", (FILE_PATH, DELIVERY_DATE, BODY))
@@ -25,19 +26,22 @@ def _is_table(location: str) -> bool:
 def read_log(spark: SparkSession, location: str, undated: date | None = None, numbered: bool = False) -> DataFrame:
     if _is_table(location):
         return spark.read.schema(LOG_LINES.schema).parquet(location)
-    return read_log_folder(spark, location, undated, numbered)
+    return read_lines(spark, location, undated, numbered)
 
 
 def stream_log(spark: SparkSession, location: str, undated: date | None = None) -> DataFrame:
     if _is_table(location):
         return stream_table(spark, location, LOG_LINES)
-    return stream_log_folder(spark, location, undated)
+    return stream_lines(spark, location, undated)
 
 
-def read_catalog(spark: SparkSession, location: str, undated: date | None = None) -> DataFrame:
+def read_catalog(spark: SparkSession, location: str, undated: date | None = None, per_line: bool = False) -> DataFrame:
+    """The catalogue's records: one per file, or ``per_line`` where many songs are packed into each file."""
     if _is_table(location):
         return spark.read.schema(SONG_FILES.schema).parquet(location)
-    return read_catalog_folder(spark, location, undated)
+    if per_line:
+        return read_lines(spark, location, undated).where(~is_blank())
+    return read_whole_files(spark, location, undated)
 
 
 @dataclass(frozen=True)
@@ -55,8 +59,10 @@ class FeedLocations:
     path_map: str
     catalog: str
     undated: date | None = None
+    catalog_per_line: bool = False
 
     def open(self, spark: SparkSession, numbered: bool = False) -> Feeds:
         """Open both feeds; ``numbered`` makes sure that log lines have their ``line_no``."""
         lines = read_log(spark, self.log, self.undated, numbered)
-        return Feeds(lines, read_path_map(spark, self.path_map), read_catalog(spark, self.catalog, self.undated))
+        records = read_catalog(spark, self.catalog, self.undated, self.catalog_per_line)
+        return Feeds(lines, read_path_map(spark, self.path_map), records)

@@ -22,9 +22,7 @@ MAX_BATCH_BYTES = 256 << 30
 _DATE_IN_PATH = r"^.*(?<!\d)(\d{4})[/-](?:month=)?(\d\d?)[/-](?:day=)?(\d\d?)(?!\d).*$"
 
 
-def read_log_folder(
-    spark: SparkSession, root: str, undated: date | None = None, numbered: bool = False
-) -> DataFrame:
+def read_lines(spark: SparkSession, root: str, undated: date | None = None, numbered: bool = False) -> DataFrame:
     """One row (file_path, delivery_date, body) per line of every file under ``root``.
 
     Files without a date in their path belong to the delivery ``undated``, and fail the job if there is none.
@@ -37,8 +35,8 @@ def read_log_folder(
     return _with_line_numbers(in_splits.select(*_record_columns(spark, root, undated), "split_start"))
 
 
-def read_catalog_folder(spark: SparkSession, root: str, undated: date | None = None) -> DataFrame:
-    """One row (file_path, delivery_date, body) per file under ``root``; see ``read_log_folder``."""
+def read_whole_files(spark: SparkSession, root: str, undated: date | None = None) -> DataFrame:
+    """One row (file_path, delivery_date, body) per file under ``root``; see ``read_lines``."""
     texts = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
     # Spark lists files of no bytes but gives them no row. They are put back, since they make a delivery bad.
     paths = ((path.replace(":///", ":/", 1),) for path in texts.inputFiles())
@@ -62,13 +60,13 @@ def stream_table(
     return _file_stream(spark, max_batch_bytes).schema(spec.schema).parquet(location)
 
 
-def stream_log_folder(spark: SparkSession, root: str, undated: date | None = None) -> DataFrame:
+def stream_lines(spark: SparkSession, root: str, undated: date | None = None) -> DataFrame:
     """The lines of files as they land under ``root``. Their ``line_no`` is null."""
     lines = _with_path(_file_stream(spark).text(root, recursiveFileLookup=True))
     return lines.select(*_record_columns(spark, root, undated), F.lit(None).cast("bigint").alias("line_no"))
 
 
-def write_log_folder(lines: DataFrame, root: str) -> None:
+def write_lines(lines: DataFrame, root: str) -> None:
     """Lay log lines out, unchanged, as text files in year/month/day folders of their delivery."""
     folders = {"year": "yyyy", "month": "MM", "day": "dd"}
     dated = lines.select("body", *(F.date_format("delivery_date", form).alias(name) for name, form in folders.items()))

@@ -112,7 +112,7 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str | Path) ->
 
 
 def plan_of(result: DataFrame) -> str:
-    """The physical plan with which Spark would start."""
+    """The physical plan with which Spark would start or, once the result was collected, with which it ended."""
     return result._jdf.queryExecution().executedPlan().toString()
 
 

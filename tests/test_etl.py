@@ -24,7 +24,7 @@ from starmart.schema import (
 )
 from starmart.sources.feeds import LOG_LINES, SONG_FILES, Feeds
 from starmart.sources.path_map import JsonPath
-from starmart.star.dimensions import dimension_rows, star_rows
+from starmart.star.dimensions import dimension_rows
 from starmart.star.fact import songplay_rows
 from starmart.warehouse import Table
 from tests.helpers import assert_same_rows, catalog_of, data_files, events_of, frame, rows_of, stopped_at
@@ -126,7 +126,8 @@ def test_an_audit_finds_doubled_and_missing_rows(spark, warehouse):
     play, catalog = {"ts": 1000, "level": None}, catalog_of(spark, {})
     for _ in range(2):
         builds.append_star(warehouse, events_of(spark, play), catalog)
-    report = audit.differences(warehouse.read(STAR_TABLES), star_rows(events_of(spark, play, {"ts": 1001}), catalog))
+    rebuilt = builds.star_rows(events_of(spark, play, {"ts": 1001}), catalog)
+    report = audit.differences(warehouse.read(STAR_TABLES), rebuilt)
     doubled = [(name, 2, 0, 1) for name in ("songs", "artists", "time")]
     assert_same_rows(report, [("songplays", 2, 1, 1), ("users", 2, 1, 1), *doubled])
 

@@ -11,7 +11,8 @@ from pyspark.errors import PySparkException
 
 from starmart.session import overridden
 from starmart.sources.dataset import Dataset
-from starmart.sources.folders import read_catalog_folder, read_log_folder, write_log_folder
+from starmart.sources.feeds import read_catalog
+from starmart.sources.folders import read_lines, read_whole_files, write_lines
 from tests.helpers import assert_same_rows, rows_of
 
 
@@ -22,8 +23,8 @@ def put(path: Path, content: bytes) -> None:
 
 def test_lines_survive_a_round_trip_through_folders(spark, odd_dir, tmp_path):
     lines, root = Dataset(spark, odd_dir).log_lines.select("delivery_date", "body"), str(tmp_path / "log")
-    write_log_folder(lines, root)
-    assert_same_rows(read_log_folder(spark, root).select(lines.columns), lines)
+    write_lines(lines, root)
+    assert_same_rows(read_lines(spark, root).select(lines.columns), lines)
 
 
 def test_a_file_is_dated_by_its_path_below_the_root(spark, tmp_path):
@@ -31,13 +32,13 @@ def test_a_file_is_dated_by_its_path_below_the_root(spark, tmp_path):
     put(root / "2025/02/01/deep/er/a.json", b"slashes\n")
     put(root / "2025/02/2025-02-02-events.json.gz", gzip.compress(b"name\r\n"))
     put(root / "loose.json", b"undated")
-    lines = read_log_folder(spark, str(root), undated=date(2025, 3, 1)).select("body", "delivery_date")
+    lines = read_lines(spark, str(root), undated=date(2025, 3, 1)).select("body", "delivery_date")
     assert dict(lines.collect()) == {"slashes": date(2025, 2, 1), "name": date(2025, 2, 2), "undated": date(2025, 3, 1)}
     with pytest.raises(PySparkException, match="no delivery date in .*loose.json"):
-        read_log_folder(spark, str(root)).collect()
+        read_lines(spark, str(root)).collect()
 
 
-@pytest.mark.parametrize("read", [read_log_folder, read_catalog_folder])
+@pytest.mark.parametrize("read", [read_lines, read_whole_files])
 def test_files_of_other_deliveries_are_not_opened(spark, tmp_path, read):
     put(tmp_path / "2025/02/01/old.json.gz", b"corrupted on purpose, so that opening it would fail")
     put(tmp_path / "2025/02/02/new.json", b"{}")
@@ -47,11 +48,17 @@ def test_files_of_other_deliveries_are_not_opened(spark, tmp_path, read):
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     put(tmp_path / "2025-02-01.json", "\n".join(map(str, range(1, 501))).encode())
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        lines = read_log_folder(spark, str(tmp_path), numbered=True).collect()
+        lines = read_lines(spark, str(tmp_path), numbered=True).collect()
     assert sorted((row.line_no, int(row.body)) for row in lines) == [(number, number) for number in range(1, 501)]
 
 
 def test_a_catalogue_file_is_one_record_however_many_lines_it_has(spark, tmp_path):
     put(tmp_path / "2025-02-01/A/B é/100% one.json", b'{\n  "year": 1999\n}\n')
     put(tmp_path / "2025-02-01/A/empty.json", b"")
-    assert rows_of(read_catalog_folder(spark, str(tmp_path)).select("body")) == [("",), ('{\n  "year": 1999\n}\n',)]
+    assert rows_of(read_whole_files(spark, str(tmp_path)).select("body")) == [("",), ('{\n  "year": 1999\n}\n',)]
+
+
+def test_a_catalogue_may_hold_one_record_per_line_instead(spark, tmp_path):
+    put(tmp_path / "2025-02-01/packed.json", b'{"year": 1}\n\n{"year": 2}\n')
+    records = read_catalog(spark, str(tmp_path), per_line=True)
+    assert rows_of(records.select("body")) == [('{"year": 1}',), ('{"year": 2}',)]

@@ -5,13 +5,16 @@ from __future__ import annotations
 import re
 
 from starmart.functions.clock import DAY_MS
+from starmart.matching.inexact import unmatched_tracks
 from starmart.operators.arrivals import Arrivals
+from starmart.operators.frames import estimated_bytes
 from starmart.operators.keys import numbered
 from starmart.plans.colocation import ColocatedStaging
 from starmart.reports import charts, sessions
 from starmart.session import overridden
 from starmart.sources.dataset import Dataset
 from starmart.star import dimensions
+from starmart.star.fact import as_tracks
 from tests.helpers import assert_same_rows, events_of, plan_of
 
 
@@ -36,9 +39,18 @@ def test_a_large_catalogue_is_not_broadcast_and_its_hits_are_salted(spark, odd_d
     assert shuffles(plan_of(Dataset(spark, odd_dir).songplays)).count("artist, song, _salt") == 2
 
 
-def test_numbering_shuffles_only_the_sizes_of_files(spark, as_if_huge):
+def test_a_lookup_that_was_not_salted_stays_a_broadcast_when_it_turns_out_larger(spark, sample_dir):
+    data = Dataset(spark, sample_dir)
+    barely_enough = estimated_bytes(as_tracks(data.catalog).distinct())
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": str(barely_enough)}):
+        tracks = unmatched_tracks(data.events, data.catalog)
+        tracks.collect()
+    assert "isFinalPlan=true" in plan_of(tracks) and "SortMergeJoin" not in plan_of(tracks)
+
+
+def test_numbering_neither_shuffles_nor_sorts(spark, as_if_huge):
     with numbered(spark.range(10), "key") as rows:
-        assert shuffles(plan_of(rows)) == ["file_name"]
+        assert not shuffles(plan_of(rows)) and "Sort" not in plan_of(rows)
 
 
 def test_an_unset_clock_does_not_make_a_load_read_the_years_between(spark, sample_dir):
