@@ -46,7 +46,7 @@ def recording_identities(events: DataFrame, catalog: DataFrame) -> DataFrame:
     versions = materialize(_spelt_plainly(versions.withColumnRenamed("artist_name", "artist")))
     names = versions.where(filled("lead")).select(F.col("lead").alias("node"), F.col("artist_id").alias("link"))
     acts = materialize(linked_groups(names).select("node", "group").toDF("lead", "act"))
-    versions = skew_join(versions.drop("artist_id").distinct(), acts, ["lead"], "left", like=versions)
+    versions = skew_join(_named_by_artist_id(versions).distinct(), acts, ["lead"], "left", like=versions)
     versions = materialize(_with_recordings(materialize(versions)))
 
     plays = distinct_plays(events.where(filled(*TRACK)), *TRACK, "length").withColumnRenamed("song", "title")
@@ -65,6 +65,13 @@ def _spelt_plainly(rows: DataFrame) -> DataFrame:
     return plain.withColumns({name: F.nullif(name, F.lit("")) for name in _SPELLING})
 
 
+def _named_by_artist_id(versions: DataFrame) -> DataFrame:
+    """Drop ``artist_id``, once it has lent a version without a name that of the artist's other versions."""
+    known_as = versions.groupBy("artist_id").agg(F.min("lead").alias("known_as"))
+    named = skew_join(versions, known_as, ["artist_id"], "left")
+    return named.withColumn("lead", F.coalesce("lead", "known_as")).drop("artist_id", "known_as")
+
+
 def _with_recordings(versions: DataFrame) -> DataFrame:
     """Add ``recording_id``. A version of unknown duration counts to the shortest take of its title."""
     named = versions.where(filled(*_WORK))

@@ -58,7 +58,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _lowest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
     """(node, into, rank): the lowest-hashing node that each reaches through the edges that a task holds."""
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def merge_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         while held := list(islice(batches, _BATCHES_AT_ONCE)):
             part = pd.concat(held)
             codes, nodes = pd.factorize(np.concatenate([part["a"], part["b"]]))
@@ -76,7 +76,7 @@ def _lowest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
 
     node_type = edges.schema["a"].dataType.simpleString()
     ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
-    return ranked.mapInPandas(contract, f"node {node_type}, `into` {node_type}, rank bigint")
+    return ranked.mapInPandas(merge_locally, f"node {node_type}, `into` {node_type}, rank bigint")
 
 
 def linked_groups(links: DataFrame) -> DataFrame:

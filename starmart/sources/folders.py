@@ -19,7 +19,7 @@ from starmart.schema import TableSpec
 
 MAX_BATCH_BYTES = 256 << 30
 
-_DATE_IN_PATH = r"^.*(?<!\d)(\d{4})[/-](?:month=)?(\d\d?)[/-](?:day=)?(\d\d?)(?!\d).*$"
+_LAST_DATE = r".*(?<!\d)(\d{4})[/-](?:month=)?(\d\d?)[/-](?:day=)?(\d\d?)(?!\d).*$"
 
 
 def read_lines(spark: SparkSession, root: str, undated: date | None = None, numbered: bool = False) -> DataFrame:
@@ -80,12 +80,12 @@ def _with_path(texts: DataFrame, *further: Column) -> DataFrame:
 def _record_columns(spark: SparkSession, root: str, undated: date | None) -> list[Column]:
     file_path = F.col("file_path")
     # Only the part below the root is searched, so a date in the root's own name dates nothing.
-    root_depth = len([part for part in files.qualified(spark, root).split("/") if part])
-    below_root = F.regexp_replace(file_path, rf"^(?:[^/]+/+){{{root_depth}}}", "")
-    dated = F.when(below_root.rlike(_DATE_IN_PATH), F.regexp_replace(below_root, _DATE_IN_PATH, "$1-$2-$3"))
+    depth = len([part for part in files.qualified(spark, root).split("/") if part])
+    folders = depth - 1 if files.is_file(spark, root) else depth
+    dated = F.regexp_replace(file_path, rf"^(?:[^/]++/++){{{folders}}}{_LAST_DATE}", "$1-$2-$3")
     otherwise = F.lit(undated) if undated else F.raise_error(F.concat(F.lit("no delivery date in "), file_path))
     delivery_date = F.coalesce(dated.try_cast("date"), otherwise)
-    return [file_path.alias("file_path"), delivery_date.alias("delivery_date"), F.col("value").alias("body")]
+    return [file_path, delivery_date.alias("delivery_date"), F.col("value").alias("body")]
 
 
 def _with_line_numbers(lines: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def test_files_of_other_deliveries_are_not_opened(spark, tmp_path, read):
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     put(tmp_path / "2025-02-01.json", "\n".join(map(str, range(1, 501))).encode())
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        lines = read_lines(spark, str(tmp_path), numbered=True).collect()
+        lines = read_lines(spark, str(tmp_path / "2025-02-01.json"), numbered=True).collect()
     assert sorted((row.line_no, int(row.body)) for row in lines) == [(number, number) for number in range(1, 501)]
 
 

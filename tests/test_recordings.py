@@ -20,6 +20,7 @@ LISTED = {
     "extended version": (("S7", "A1", "The Lanterns", "Long Way Home", 420), "S7"),
     "cover": (("S8", "A3", "Somebody Else", "Long Way Home", 200), "S8"),
     "numbered piece": (("S9", "A1", "The Lanterns", "Nocturne No. 2", 100), "S9"),
+    "artist known by id only": (("S0", "A3", None, "Unsigned", 90), "S0"),
     "nothing known": ((None, None, None, None, None), None),
 }
 
@@ -28,6 +29,7 @@ LOGGED = {
     "as listed": (("The Lanterns", "Long Way Home", 200), "S1", "same_name"),
     "told apart by length": (("The Lanterns", "Long Way Home", 415), "S7", "same_name"),
     "other case and spaces": ((" LANTERN  CLUB", "Long Way Home (Remastered)", None), "S1", "same_name"),
+    "listed without a name": (("Somebody Else", "Unsigned", 90), "S0", "same_name"),
     "typo in the title": (("The Lanterns", "Lnog Way Home", 200), "S1", "title_typo"),
     "typo in the name": (("Somebody Els", "Long Way Home", 200), "S8", "artist_typo"),
     "similar title, other length": (("The Lanterns", "Long Way Hope", 300), None, None),
