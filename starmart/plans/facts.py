@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import clock
 from starmart.operators.arrivals import Arrivals
+from starmart.operators.bloom import possibly_in
 from starmart.operators.frames import new_rows
 from starmart.operators.skew import is_small, skew_join
 from starmart.schema import DATE, INT, SONGPLAY_COLUMNS, SONGPLAYS, Field
@@ -63,7 +64,7 @@ def add_deliveries(songplays: Table, old: Staged, new: Staged) -> None:
     """Add what new rows of both feeds yield: new plays of the whole catalogue, and old plays of its new listings."""
     listings = materialize(fact.new_listings(old.catalog, new.catalog))
     new_plays = fact.matched_plays(new.events, old.catalog.unionByName(new.catalog))
-    old_plays = skew_join(fact.matchable_plays(old.events), listings, TRACK).select(SONGPLAY_COLUMNS)
+    old_plays = _plays_of(old.events, listings).select(SONGPLAY_COLUMNS)
     stored = _stored_near(songplays, new.events).unionByName(_stored_of_songs(songplays, listings))
     append_numbered(songplays, new_rows(new_plays.unionByName(old_plays), stored))
 
@@ -74,13 +75,19 @@ def backfill(songplays: Table, old: Staged, late_catalog: DataFrame) -> DataFram
     Returns them, each with the ``catalog_date`` of the earliest row that yields it.
     """
     listings = materialize(fact.new_listings(old.catalog, late_catalog))
-    matched = skew_join(fact.matchable_plays(old.events), listings, TRACK)
+    matched = _plays_of(old.events, listings)
     earliest = F.min("catalog_date").alias("catalog_date")
     recovered = materialize(new_rows(matched, _stored_of_songs(songplays, listings), earliest))
     append_numbered(songplays, recovered.select(SONGPLAY_COLUMNS))
     return recovered
 
 
+def _plays_of(events: DataFrame, listings: DataFrame) -> DataFrame:
+    """The plays of a small part of the catalogue, matched without shuffling all the others."""
+    plays = fact.matchable_plays(events)
+    return skew_join(plays if is_small(listings) else possibly_in(plays, listings, TRACK), listings, TRACK)
+
+
 def _stored_near(songplays: Table, events: DataFrame) -> DataFrame:
     """The part of the stored fact that plays among these events could repeat."""
     arrivals = Arrivals(fact.matchable_plays(events), "start_time")
@@ -89,8 +96,5 @@ def _stored_near(songplays: Table, events: DataFrame) -> DataFrame:
 
 
 def _stored_of_songs(songplays: Table, listings: DataFrame) -> DataFrame:
-    """The stored plays of these listings' songs, or all of them if the songs are too many to broadcast."""
-    stored, songs = songplays.read().select(SONGPLAY_COLUMNS), listings.select("song_id")
-    if not is_small(songs):
-        return stored
-    return stored.join(F.broadcast(songs), "song_id", "left_semi").select(SONGPLAY_COLUMNS)
+    """A part of the stored fact that includes every play of these listings' songs."""
+    return possibly_in(songplays.read().select(SONGPLAY_COLUMNS), listings, ["song_id"])

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import graph
+from starmart.operators.bloom import possibly_in
 from starmart.operators.cooccurrence import jaccard_neighbours
 from starmart.operators.edit_distance import close_texts
 from starmart.operators.frames import new_rows, small_frame
@@ -39,6 +40,12 @@ def test_new_rows_count_nulls_as_equal(spark):
     assert rows_of(new_rows(rows, small_frame(spark, [(None, None), (2, None)], rows.schema))) == [(1, None), (2, "")]
 
 
+@pytest.mark.parametrize(("words", "most_kept"), [(1, 20_000), (256, 1500)], ids=["overfull", "roomy"])
+def test_a_bloom_filter_keeps_every_match_and_few_strangers(spark, words, most_kept):
+    kept = [row.id for row in possibly_in(spark.range(20_000), spark.range(1000), ["id"], words).collect()]
+    assert set(range(1000)) <= set(kept) and len(set(kept)) == len(kept) <= most_kept
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_huge, how):
     left = spark.range(900, numPartitions=8).selectExpr("case id % 3 when 0 then 7 when 1 then id end as key")
