@@ -72,3 +72,10 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.write(content)
     finally:
         stream.close()
+
+
+def publish_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a new small file that readers see whole or not at all."""
+    folder, _, name = location.rpartition("/")
+    write_bytes(spark, f"{folder}/_{name}", content)
+    move(spark, f"{folder}/_{name}", location)

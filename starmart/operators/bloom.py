@@ -15,7 +15,14 @@ _BIT_CHOICES = (46, 52, 58)
 
 
 def possibly_in(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], words: int = WORDS) -> DataFrame:
-    """All rows whose keys occur in ``lookup``, and a few others. The keys must have the same types in both.
+    """All rows whose keys occur in ``lookup``, and a few others. The keys must have the same types in both."""
+    return split_by_presence(rows, lookup, keys, words)[0]
+
+
+def split_by_presence(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], words: int = WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may occur in ``lookup``, and the rows whose keys surely don't.
 
     The lookup is folded into a blocked Bloom filter (Putze, Sanders and Singler, 2007): a key sets three bits of
     one word. What is broadcast has at most ``words`` rows of two numbers, however many keys there are.
@@ -27,4 +34,4 @@ def possibly_in(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], words:
     mask = reduce(lambda earlier, bit: earlier.bitwiseOR(bit), bits)
     folded = lookup.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(folded), is_set, "left_semi")
+    return rows.join(F.broadcast(folded), is_set, "left_semi"), rows.join(F.broadcast(folded), is_set, "left_anti")

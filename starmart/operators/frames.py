@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -9,9 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 _MIN_TASK_BYTES = 64 << 10
+_SLOT_BYTES = 8
 
 
 def filled(*columns: str) -> Column:
@@ -40,6 +42,26 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """The size that the rows have in memory, found by reading them. Compressed files can be a thousandth of it."""
+    return rows.agg(F.sum(_value_bytes(F.struct("*"), rows.schema))).first()[0] or 0
+
+
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    slot = F.lit(_SLOT_BYTES).cast("bigint")
+    if isinstance(data_type, StructType):
+        return reduce(operator.add, (_value_bytes(value[field.name], field.dataType) for field in data_type))
+    if isinstance(data_type, MapType):
+        entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        return _value_bytes(F.map_entries(value), ArrayType(entry))
+    if isinstance(data_type, ArrayType):
+        items = F.aggregate(value, slot, lambda total, item: total + _value_bytes(item, data_type.elementType))
+        return F.coalesce(items, slot)
+    if isinstance(data_type, (StringType, BinaryType)):
+        return F.coalesce(slot + F.octet_length(value), slot)
+    return slot
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal delivered rows over more tasks if their files would keep most cores idle, as a few compressed ones do.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starmart.operators.frames import filled, union_all
 from starmart.operators.skew import HotKeys, skew_join
 from starmart.scratch import Scratch, materialize
+from starmart.session import max_group_rows
 
 # Steps within one plan share the shuffle of the edges, but planning slows down as a plan grows.
 STEPS_PER_PLAN = 5
@@ -39,9 +40,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for step in count():
             ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             edges = stored = scratch.store(ordered.where(F.col("a") != F.col("b")).distinct())
-            if merges and stored.isEmpty():
+            remaining = stored.count()
+            if merges and not remaining:
                 break
-            proposals = _lowest_in_reach(stored, step).groupBy("node")
+            # A task merges all that its own edges connect, so nearly empty tasks would only add steps.
+            tasks = 1 + remaining // max_group_rows(stored.sparkSession)
+            proposals = _lowest_in_reach(stored.coalesce(tasks), step).groupBy("node")
             merged = scratch.store(proposals.agg(F.min_by("into", "rank").alias("into")))
             merges.append(merged)
             for end in "ab":
@@ -65,13 +69,7 @@ def _lowest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
             ranks = np.empty(len(nodes), np.int64)
             ranks[codes] = np.concatenate([part["rank_a"], part["rank_b"]])
             by_rank = np.argsort(ranks)
-            ends = np.argsort(by_rank)[codes].reshape(2, -1)
-            # Hook the higher root of each edge under the lower one, then flatten the trees, until all edges agree.
-            root = np.arange(len(nodes))
-            while (root[ends[0]] != root[ends[1]]).any():
-                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-                while (root != root[root]).any():
-                    root = root[root]
+            root = local_roots(np.argsort(by_rank)[codes].reshape(2, -1), len(nodes))
             yield pd.DataFrame({"node": nodes[by_rank], "into": nodes[by_rank[root]], "rank": ranks[by_rank[root]]})
 
     node_type = edges.schema["a"].dataType.simpleString()
@@ -79,6 +77,17 @@ def _lowest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
     return ranked.mapInPandas(merge_locally, f"node {node_type}, `into` {node_type}, rank bigint")
 
 
+def local_roots(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node number, the lowest one that it is connected to by the edges in the two rows of ``ends``."""
+    root = np.arange(nodes)
+    # Hook the higher root of each edge under the lower one, then flatten the trees, until all edges agree.
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def linked_groups(links: DataFrame) -> DataFrame:
     """(node, group, size) from rows of (node, link): nodes that share a link, directly or in a chain, form a group.
 

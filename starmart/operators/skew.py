@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import estimated_bytes, filled, small_frame
+from starmart.operators.frames import estimated_bytes, filled, measured_bytes, small_frame
 from starmart.session import max_group_rows, shuffle_partitions
 
 _SAMPLED_ROWS_AT_LIMIT = 100
@@ -26,12 +26,12 @@ class HotKeys:
 
     A key is hot if it has more rows than an average shuffle partition, so there are fewer hot keys than
     partitions, and more than ``spark.starmart.maxGroupRows``. Which keys count as hot affects only how work is
-    spread, never a result, so a sample is enough to find them.
+    spread, never a result, so a sample is enough to find them. ``strategy`` is a join hint for the right side.
     """
 
     keys: tuple[str, ...]
     pieces: dict[int, int]
-    by_broadcast: bool = False
+    strategy: str | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -52,7 +52,12 @@ class HotKeys:
     @classmethod
     def for_join(cls, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> HotKeys:
         """The hot keys of ``left``. None are looked for if ``right`` is small enough to be broadcast."""
-        return cls(tuple(keys), {}, by_broadcast=True) if is_small(right) else cls.of(left, keys)
+        if is_small(right):
+            # Without the hint, adaptive execution may change to a shuffle join, which nothing has salted.
+            return cls(tuple(keys), {}, "broadcast")
+        hot_keys = cls.of(left, keys)
+        # Left alone, the planner would broadcast a side that only its compressed files make look small.
+        return replace(hot_keys, strategy="merge") if _looks_small(right) else hot_keys
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -67,17 +72,14 @@ class HotKeys:
 
         A hot key's left rows are dealt over its pieces and its right rows are copied to each piece.
         """
-        if self.by_broadcast:
-            # Without the hint, adaptive execution may change to a shuffle join, which nothing has salted.
-            return left.join(F.broadcast(right), list(self.keys), how)
         if not self:
-            return left.join(right, list(self.keys), how)
+            return left.join(self._hinted(right), list(self.keys), how)
         if how in ("inner", "left_semi"):
             left = left.where(filled(*self.keys))
         pieces = F.coalesce("_pieces", F.lit(1))
         dealt = self._salted(left, piece_of(left, pieces))
         copied = self._salted(right.where(filled(*self.keys)), F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return dealt.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+        return dealt.join(self._hinted(copied), [*self.keys, "_salt"], how).drop("_salt")
 
     def with_pieces(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a column with the number of pieces of each row's key, null if the key isn't hot."""
@@ -86,6 +88,9 @@ class HotKeys:
         table = small_frame(rows.sparkSession, self.pieces.items(), f"_key_hash bigint, {name} int")
         return rows.join(F.broadcast(table), F.xxhash64(*self.keys) == F.col("_key_hash"), "left").drop("_key_hash")
 
+    def _hinted(self, right: DataFrame) -> DataFrame:
+        return right.hint(self.strategy) if self.strategy else right
+
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
         return self.with_pieces(rows, "_pieces").select(*rows.columns, salt.alias("_salt"))
 
@@ -110,5 +115,16 @@ def skew_join(
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether the rows take no more memory than ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The planner's estimate rules out large tables for free. What it takes to be small is read and measured.
+    """
+    return _looks_small(rows) and measured_bytes(rows) <= _broadcast_limit(rows)
+
+
+def _looks_small(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -32,7 +32,8 @@ _EMPTIED = "emptied"
 _SCRATCH_DATABASES = f"starmart_scratch_{scratch.RUN_ID}_"
 
 
-def _sql_text(value: str) -> str:
+def sql_text(value: str) -> str:
+    """The value as a string literal of Spark SQL."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -60,7 +61,7 @@ class Warehouse:
         location = files.qualified(spark, location)
         database = database or f"starmart_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
         if not spark.catalog.databaseExists(database):
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_sql_text(location)}")
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {sql_text(location)}")
         elif files.qualified(spark, spark.catalog.getDatabase(database).locationUri) != location:
             raise ValueError(f"database {database} exists already, and not at {location}")
         return cls(spark, location, database)
@@ -144,9 +145,7 @@ class Table:
         """Add a handful of rows, such as journal entries, as one file and without starting a job."""
         content = io.BytesIO()
         pq.write_table(arrow_table(rows, self.spec.schema), content)
-        name = f"part-{uuid.uuid4()}.parquet"
-        files.write_bytes(self.spark, f"{self.location}/_{name}", content.getvalue())
-        files.move(self.spark, f"{self.location}/_{name}", f"{self.location}/{name}")
+        files.publish_bytes(self.spark, f"{self.location}/part-{uuid.uuid4()}.parquet", content.getvalue())
         self.spark.catalog.refreshTable(self.name)
 
     def move_in(self, folder: str, values: Collection[date]) -> None:
@@ -248,7 +247,7 @@ class Table:
             buckets, *keys = self.spec.bucket_by
             clauses.append(f"CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS")
         if found:
-            clauses.append(f"LOCATION {_sql_text(self.location)}")
+            clauses.append(f"LOCATION {sql_text(self.location)}")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {' '.join(clauses)}")
         if found and self.spec.partition_by:
             self.spark.catalog.recoverPartitions(self.name)

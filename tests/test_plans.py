@@ -7,10 +7,12 @@ import re
 from starmart.functions.clock import DAY_MS
 from starmart.matching.inexact import unmatched_tracks
 from starmart.operators.arrivals import Arrivals
-from starmart.operators.frames import estimated_bytes
+from starmart.operators.frames import estimated_bytes, measured_bytes
 from starmart.operators.keys import numbered
+from starmart.operators.skew import skew_join
 from starmart.plans.colocation import ColocatedStaging
 from starmart.reports import charts, sessions
+from starmart.scratch import materialize
 from starmart.session import overridden
 from starmart.sources.dataset import Dataset
 from starmart.star import dimensions
@@ -39,9 +41,26 @@ def test_a_large_catalogue_is_not_broadcast_and_its_hits_are_salted(spark, odd_d
     assert shuffles(plan_of(Dataset(spark, odd_dir).songplays)).count("artist, song, _salt") == 2
 
 
-def test_a_lookup_that_was_not_salted_stays_a_broadcast_when_it_turns_out_larger(spark, sample_dir):
+def test_a_lookup_that_only_looks_small_in_its_files_is_salted(spark):
+    session = spark.newSession()
+    session.conf.set("spark.starmart.maxGroupRows", "12")
+    lookup = materialize(session.range(2000).select("id", F.lit("long name " * 1500).alias("artist")))
+    assert estimated_bytes(lookup) < 1 << 20 < 10 << 20 < measured_bytes(lookup)
+    even = session.range(2000)
+    skewed = even.select(F.least("id", F.lit(500)).alias("id"))
+    assert shuffles(plan_of(skew_join(skewed, lookup, ["id"], "left"))) == ["id, _salt"] * 2
+    assert "Broadcast" not in plan_of(skew_join(even, lookup, ["id"], "left"))
+
+
+def test_sizes_are_measured_inside_nested_values(spark):
+    nested = spark.sql("SELECT array(named_struct('a', 'xyz', 'b', 1), NULL) AS items, map('k', 'vw') AS pairs")
+    assert measured_bytes(nested) == (8 + 11 + 8 + 8 + 8) + (8 + 9 + 10)
+    assert measured_bytes(nested.limit(0)) == 0
+
+
+def test_a_lookup_that_was_measured_and_not_salted_stays_a_broadcast(spark, sample_dir):
     data = Dataset(spark, sample_dir)
-    barely_enough = estimated_bytes(as_tracks(data.catalog).distinct())
+    barely_enough = measured_bytes(as_tracks(data.catalog).distinct())
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": str(barely_enough)}):
         tracks = unmatched_tracks(data.events, data.catalog)
         tracks.collect()
