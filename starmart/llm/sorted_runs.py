@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart import files
 from starmart.operators.frames import union_all
@@ -69,11 +70,14 @@ class SortedRuns:
 
     def merged(self, runs: Sequence[Run] | None = None) -> DataFrame:
         """One row per key of these runs, or of all."""
-        tables = (self._spark.table(run.name) for run in runs or self.runs)
+        # Spark 4.1 plans a union of bucketed tables as bucketed, but lines their buckets up only if it runs row
+        # by row. The filter, which passes every row, sees to that.
+        has_key = F.coalesce(*self._keys).isNotNull()
+        tables = (self._spark.table(run.name).where(has_key) for run in runs or self.runs)
         return union_all(tables).groupBy(self._keys).agg(*self._merges)
 
     def append(self, rows: DataFrame) -> None:
-        """Add a batch with one row per key, and compact every level that it fills."""
+        """Add a batch with one row per non-null key, and compact every level that it fills."""
         self.runs.append(self._write(rows, self.batches, self.batches, 0))
         while len(full := self.runs[-self._fanout :]) == self._fanout and full[0].level == full[-1].level:
             compacted = self._write(self.merged(full), full[0].first, full[-1].last, full[0].level + 1)

@@ -44,9 +44,9 @@ def unboxed(rows: DataFrame, results: Mapping[str, Column] | None = None) -> Dat
     """The input columns of ``boxed`` rows, followed by ``results``, which replace input columns of their names."""
     results = results or {}
     names = (name for name in rows.schema["row"].dataType.names if name.lower() not in results)
-    return rows.select(
-        *(F.col("row")[name].alias(name) for name in names), *(value.alias(name) for name, value in results.items())
-    )
+    # In a single select, Spark could resolve a working column in a result to the input column of the same name.
+    finished = rows.select("row", *(value.alias(name) for name, value in results.items()))
+    return finished.select(*(finished["row"][name].alias(name) for name in names), *results)
 
 
 def with_findings(rows: DataFrame, findings: DataFrame, like: DataFrame | None = None) -> DataFrame:
