@@ -93,7 +93,8 @@ def _ship_library(spark: SparkSession) -> None:
             with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as sources:
                 for source in package.rglob("*.py"):
                     sources.write(source, source.relative_to(package.parent))
-            location = f"{run_folder(spark)}/{package.name}-{uuid.uuid4().hex[:12]}.zip"
+            # It lies beside the run's folder, as an executor that joins late needs it even after that is removed.
+            location = f"{run_folder(spark)}-{uuid.uuid4().hex[:8]}.zip"
             files.write_bytes(spark, location, archive.getvalue())
             context.addPyFile(files.qualified(spark, location))
         _shipped_to.add(context.applicationId)
