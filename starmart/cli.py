@@ -5,15 +5,17 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
-from datetime import date
+from dataclasses import dataclass, fields, replace
+from datetime import UTC, date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.config import ConfigError, JobConfig
 from starmart.functions.clock import EPOCH
-from starmart.plans import builds, deliveries, etl, facts, inventory, merges
+from starmart.plans import builds, deliveries, etl, evolution, facts, inventory, merges, removals
+from starmart.plans.colocation import ColocatedStaging
 from starmart.quality import constraints
 from starmart.quality.audit import differences
 from starmart.quality.feeds import delivery_verdicts
@@ -27,7 +29,7 @@ from starmart.sources.path_map import read_path_map
 from starmart.sources.records import parse_catalog, parse_log
 from starmart.streaming import counts, ingest, songplays, users
 from starmart.streaming.batches import StreamJob
-from starmart.warehouse import Warehouse, drop_temporary_warehouses
+from starmart.warehouse import Warehouse, drop_temporary_warehouses, holds_table
 
 logger = logging.getLogger("starmart")
 
@@ -41,6 +43,7 @@ _STREAMS = {
     "hourly-plays": lambda events, _: counts.hourly_plays_job(events),
     "trending": lambda events, _: counts.trending_job(events),
 }
+_LIVE_TABLES = (users.USER_STATE, users.VISITS, counts.HOURLY_PLAYS, counts.LATE_PLAYS, counts.TRENDING_ARTISTS)
 
 
 class JobFailed(Exception):
@@ -74,10 +77,37 @@ class Jobs:
         self._show_sizes(WAREHOUSE_TABLES)
 
     def daily(self) -> None:
-        """Load the deliveries that are new and add to the star only what they bring."""
+        """Load the files that are new and add to the star only what they bring."""
         etl.daily_load(self._warehouse, self.config.feeds.open(self.spark))
         self._show_sizes(WAREHOUSE_TABLES)
 
+    def reload(self) -> None:
+        """Like daily, for feeds without dates: each feed's new files are one delivery, dated today."""
+        today = datetime.now(UTC).date()
+        feeds = replace(self.config.feeds, undated=today).open(self.spark)
+        etl.daily_load(self._warehouse, feeds.as_delivery_of(today))
+        self._show_sizes(WAREHOUSE_TABLES)
+
+    def colocated(self) -> None:
+        """Like etl, through staging tables that are distributed by artist name and matched without a shuffle."""
+        staging = ColocatedStaging(self._warehouse, self.options.buckets)
+        etl.colocated_load(staging, self.config.feeds.open(self.spark))
+        self._show_sizes(STAR_TABLES)
+
+    def retract(self) -> None:
+        """Take deliveries that were loaded by mistake out of staging and the star."""
+        _show(removals.retract(self._warehouse, self.options.deliveries))
+
+    def erase(self) -> None:
+        """Erase the users who have had no event since a date, keeping their requests without personal columns."""
+        _show(removals.erase_inactive(self._warehouse, self.options.inactive_since))
+
+    def widen(self) -> None:
+        """Add new fields of the log to staging_events, and fill them for the loaded rows from the raw lines."""
+        lines = read_log(self.spark, self.config.required("log"), self.config.undated_delivery or EPOCH)
+        paths = read_path_map(self.spark, self.config.required("path_map"))
+        evolution.add_log_fields(self._warehouse, lines, paths, dict(self.options.field))
+
     def append(self) -> None:
         """Append typed rows to staging, and the star of all of staging to the star tables."""
         data = Dataset(self.spark, self.config.required("staging"))
@@ -141,7 +171,7 @@ class Jobs:
             raise JobFailed("the star differs from a rebuild; the job 'refresh' replaces it")
 
     def ingest(self) -> None:
-        """Type raw log files as they land, into streamed_events and streamed_quarantine."""
+        """Type raw log files as they land, into staging_events and streamed_quarantine."""
         lines = stream_log(self.spark, self.config.required("log"), self.config.undated_delivery)
         self._follow(ingest.ingest_job(lines, read_path_map(self.spark, self.config.required("path_map"))))
 
@@ -154,9 +184,12 @@ class Jobs:
         self._deliver(named_queries()[self.options.name](self.spark, self.config.staged_input))
 
     def sql(self) -> None:
-        """Run a Spark SQL query over the seven tables, and show its first rows or store all of them."""
+        """Run a Spark SQL query over the seven tables and the live ones, and show or store its rows."""
         for spec, rows in self._warehouse.read(WAREHOUSE_TABLES).items():
             rows.createOrReplaceTempView(spec.name)
+        for live in _LIVE_TABLES:
+            if holds_table(self.spark, self._warehouse.location, live.spec):
+                live.read(self._warehouse).createOrReplaceTempView(live.name)
         self._deliver(self.spark.sql(self.options.statement))
 
     def _deliver(self, result: DataFrame) -> None:
@@ -170,7 +203,7 @@ class Jobs:
 
     def _follow(self, job: StreamJob) -> None:
         job.start(self._warehouse, self.options.every).awaitTermination()
-        self._show_sizes([job.result])
+        _show(job.read(self._warehouse).groupBy(F.lit(job.result.name).alias("table_name")).count())
 
     def _show_sizes(self, specs: Sequence[TableSpec]) -> None:
         _show(inventory.measure(self._warehouse, specs, row_count=inventory.rows))
@@ -199,6 +232,10 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("ingest", "stream"):
         jobs[name].add_argument("--every", help="keep running at this interval, such as '10 minutes'")
     jobs["stream"].add_argument("name", choices=_STREAMS)
+    jobs["colocated"].add_argument("--buckets", type=int, required=True, help="the same number in every run")
+    jobs["retract"].add_argument("deliveries", nargs="+", type=date.fromisoformat, metavar="DATE")
+    jobs["erase"].add_argument("--inactive-since", type=date.fromisoformat, required=True, metavar="DATE")
+    jobs["widen"].add_argument("--field", nargs=2, action="append", required=True, metavar=("COLUMN", "JSON_PATH"))
     rules = ("required", "primary", "foreign")
     jobs["check"].add_argument("--enforce", nargs="+", choices=rules, default=(), help="fail if these rules are broken")
     jobs["query"].add_argument("name", choices=named_queries(), metavar="NAME", help="see the job 'list'")
@@ -220,7 +257,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         overrides = {setting.name: getattr(options, setting.name) for setting in fields(JobConfig)}
         getattr(Jobs(spark, JobConfig.load(options.config, **overrides), options), options.job)()
-    except (ConfigError, JobFailed, constraints.ConstraintViolation) as error:
+    except (ConfigError, JobFailed, constraints.ConstraintViolation, removals.ErasureFailed) as error:
         logger.error("%s", error)
         return 1
     finally:

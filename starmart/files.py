@@ -79,3 +79,9 @@ def publish_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     folder, _, name = location.rpartition("/")
     write_bytes(spark, f"{folder}/_{name}", content)
     move(spark, f"{folder}/_{name}", location)
+
+
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files at any depth under a folder, hidden ones included."""
+    system, path = resolve(spark, location)
+    return system.getContentSummary(path).getLength()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,13 @@ from starmart.operators.frames import small_frame
 from starmart.scratch import Scratch
 
 
+class Numbered(NamedTuple):
+    rows: DataFrame
+    next_number: int
+
+
 @contextmanager
-def numbered(rows: DataFrame, name: str, start: int = 0) -> Iterator[DataFrame]:
+def numbered(rows: DataFrame, name: str, start: int = 0) -> Iterator[Numbered]:
     """For the length of a block, the rows numbered ``start``, ``start + 1``, ... in a new first column.
 
     The rows are stored, and each takes its position in its file plus the rows of the files before. That needs
@@ -27,4 +33,5 @@ def numbered(rows: DataFrame, name: str, start: int = 0) -> Iterator[DataFrame]:
         first_ids = zip(sizes, accumulate(sizes.values(), initial=start))
         offsets = small_frame(rows.sparkSession, first_ids, "file_name string, first_id bigint")
         ids = (F.col("first_id") + F.col("row_index")).alias(name)
-        yield placed.join(F.broadcast(offsets), "file_name", "left").select(ids, *rows.columns)
+        with_ids = placed.join(F.broadcast(offsets), "file_name", "left").select(ids, *rows.columns)
+        yield Numbered(with_ids, start + sum(sizes.values()))

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import estimated_bytes, filled, measured_bytes, small_frame
+from starmart.operators.frames import estimated_bytes, filled, measured_bytes
 from starmart.session import max_group_rows, shuffle_partitions
 
 _SAMPLED_ROWS_AT_LIMIT = 100
@@ -85,7 +85,8 @@ class HotKeys:
         """Add a column with the number of pieces of each row's key, null if the key isn't hot."""
         if not self:
             return rows.withColumn(name, F.lit(None).cast("int"))
-        table = small_frame(rows.sparkSession, self.pieces.items(), f"_key_hash bigint, {name} int")
+        values = ", ".join(f"({key_hash}L, {pieces})" for key_hash, pieces in self.pieces.items())
+        table = rows.sparkSession.sql(f"VALUES {values} AS hot_keys(_key_hash, {name})")
         return rows.join(F.broadcast(table), F.xxhash64(*self.keys) == F.col("_key_hash"), "left").drop("_key_hash")
 
     def _hinted(self, right: DataFrame) -> DataFrame:

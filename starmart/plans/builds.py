@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from starmart.functions import clock
+from starmart.operators.bloom import possibly_in
 from starmart.operators.frames import new_rows
-from starmart.plans.facts import Staged, add_deliveries, append_numbered
-from starmart.schema import INT, SONGPLAYS, STRING, Field, TableSpec
+from starmart.plans.facts import Staged, add_deliveries, deliveries_playing
+from starmart.schema import INT, SONGPLAYS, STAGING_EVENTS, STRING, TIME, Field, TableSpec
+from starmart.scratch import cached
 from starmart.session import concurrently
 from starmart.star import fact
 from starmart.star.dimensions import dimension_rows
@@ -40,10 +43,15 @@ def refresh(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, stop_af
     A failed write ends the run and leaves the earlier commits; ``stop_after`` ends it on purpose after the
     named table. Either way ``resume`` finishes the build.
     """
+    return store_star(warehouse, star_rows(events, catalog), stop_after)
+
+
+def store_star(warehouse: Warehouse, star: dict[TableSpec, DataFrame], stop_after: str | None = None) -> list[str]:
+    """Like ``refresh``, with the rows of the five tables given."""
     journal = warehouse.table(BUILD_JOURNAL)
     run = _Run(_latest_run(journal).build_no + 1, 1)
     journal.append_values([(run.build_no, run.run_no, None)])
-    return _write_star(journal, run, events, catalog, stop_after)
+    return _write_star(journal, run, star, stop_after)
 
 
 def resume(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> list[str]:
@@ -55,30 +63,38 @@ def resume(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> list[
     latest = _latest_run(journal)
     if not latest.build_no:
         return refresh(warehouse, events, catalog)
-    return _write_star(journal, _Run(latest.build_no, latest.run_no + 1, latest.finished), events, catalog)
+    return _write_star(journal, _Run(latest.build_no, latest.run_no + 1, latest.finished), star_rows(events, catalog))
 
 
 def append_star(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> None:
     """Append the whole star of these staged rows to the tables, whatever they hold. Fact keys carry on."""
-    concurrently(
-        warehouse.spark,
-        partial(append_numbered, warehouse.table(SONGPLAYS), fact.songplay_rows(events, catalog)),
-        *(partial(warehouse.table(spec).append, rows) for spec, rows in dimension_rows(events, catalog).items()),
-    )
+    appends = (partial(warehouse.table(spec).append, rows) for spec, rows in star_rows(events, catalog).items())
+    concurrently(warehouse.spark, *appends)
 
 
 def extend_star(warehouse: Warehouse, old: Staged, new: Staged) -> None:
-    """Add what the star lacks now that staging has new rows, so that it equals a full build."""
-    dimensions = dimension_rows(*new)
+    """Add what the star lacks now that the warehouse's staging has new rows, so that it equals a full build."""
+    played_in = partial(deliveries_playing, warehouse.table(STAGING_EVENTS))
     concurrently(
         warehouse.spark,
-        partial(add_deliveries, warehouse.table(SONGPLAYS), old, new),
-        *(partial(_append_missing, warehouse.table(spec), rows) for spec, rows in dimensions.items()),
+        partial(add_deliveries, warehouse.table(SONGPLAYS), old, new, played_in),
+        *(partial(_append_missing, warehouse.table(spec), rows) for spec, rows in dimension_rows(*new).items()),
     )
 
 
-def _append_missing(table: Table, rows: DataFrame) -> None:
-    table.append(new_rows(rows, table.read()))
+def missing_rows(dimension: Table, rows: DataFrame) -> DataFrame:
+    """Those of these rows that a dimension lacks. Of its own rows, little more than their keys' are shuffled."""
+    key = dimension.spec.key
+    if dimension.spec != TIME:
+        return new_rows(rows, possibly_in(dimension.read(), rows, [key]))
+    # All other columns follow from the second, and only the folders of these seconds can hold them.
+    stored = dimension.read_partitions(dimension.weeks_of(rows)).select(key)
+    return new_rows(rows.select(key), possibly_in(stored, rows, [key])).withColumns(clock.calendar_units(F.col(key)))
+
+
+def _append_missing(dimension: Table, rows: DataFrame) -> None:
+    with cached(rows):
+        dimension.append(rows if dimension.is_empty() else missing_rows(dimension, rows))
 
 
 def _latest_run(journal: Table) -> _Run:
@@ -89,13 +105,12 @@ def _latest_run(journal: Table) -> _Run:
 
 
 def _write_star(
-    journal: Table, run: _Run, events: DataFrame, catalog: DataFrame, stop_after: str | None = None
+    journal: Table, run: _Run, star: dict[TableSpec, DataFrame], stop_after: str | None = None
 ) -> list[str]:
     written = []
-    for spec, rows in star_rows(events, catalog).items():
+    for spec, rows in star.items():
         if spec.name not in run.finished:
-            with fact.ready_to_store(rows) if spec == SONGPLAYS else nullcontext(rows) as keyed:
-                journal.warehouse.table(spec).replace(keyed)
+            journal.warehouse.table(spec).replace(rows)
             journal.append_values([(run.build_no, run.run_no, spec.name)])
             written.append(spec.name)
         if spec.name == stop_after:

@@ -3,30 +3,89 @@
 Bucketing by the name alone would put a dominant artist, and all rows without one, into a single bucket. Both
 tables are therefore bucketed by name and ``shard``, which is 0 for every ordinary artist. A hot artist's rows are
 sharded by title. The events of a hot title are dealt over further shards, in each of which its catalogue rows
-have a copy; ``replica`` is 0 for the originals.
+have a copy; ``replica`` is 0 for the originals. Which artists and titles are hot is settled when the tables are
+first filled or stored anew, and kept with them, so that the rows of later loads meet the earlier ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import filled, union_all
+from starmart import files
+from starmart.operators.frames import filled, small_frame, union_all
 from starmart.operators.skew import HotKeys, piece_of
-from starmart.schema import INT, STAGING_EVENTS, STAGING_SONGS, Field
+from starmart.plans.facts import Staged
+from starmart.schema import INT, SONGPLAY_COLUMNS, STAGING_EVENTS, STAGING_SONGS, STRING, Field, TableSpec
 from starmart.scratch import materialize
 from starmart.session import concurrently, overridden
+from starmart.star import fact
 from starmart.star.log import TRACK, is_play
-from starmart.warehouse import Warehouse
+from starmart.warehouse import Table, Warehouse
 
 _SHARD = Field("shard", INT)
 _TITLE_SHARDS = 1 << 20
 _AS_TRACK = {"artist_name": "artist", "title": "song"}
+_MATCH_KEYS = ["artist", "shard", "song"]
+# Only under this setting does Spark join on more columns than the tables are bucketed by without a shuffle.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """The artists and the tracks whose rows are spread over several shards."""
+
+    artists: HotKeys
+    tracks: HotKeys
+
+    @classmethod
+    def of(cls, events: DataFrame, catalog: DataFrame) -> _Layout:
+        artists = HotKeys.of(events.select("artist").union(catalog.select("artist_name")), ["artist"])
+        return cls(artists, HotKeys.of(events, TRACK) if artists else HotKeys(TRACK, {}))
+
+    @classmethod
+    def from_json(cls, text: str) -> _Layout:
+        return cls(*(HotKeys(tuple(keys), dict(pieces)) for keys, pieces in json.loads(text)))
+
+    def to_json(self) -> str:
+        return json.dumps([(hot.keys, list(hot.pieces.items())) for hot in (self.artists, self.tracks)])
+
+    def dealt(self, events: DataFrame) -> DataFrame:
+        return self._sharded(events, partial(piece_of, events))
+
+    def copied(self, catalog: DataFrame) -> DataFrame:
+        def copies(pieces: Column) -> Column:
+            return F.explode(F.sequence(F.lit(0), F.when(filled(*TRACK), pieces - 1).otherwise(0)))
+
+        sharded = self._sharded(catalog.withColumnsRenamed(_AS_TRACK), copies)
+        return sharded.withColumnsRenamed({new: old for old, new in _AS_TRACK.items()})
+
+    def _sharded(self, rows: DataFrame, replica: Callable[[Column], Column]) -> DataFrame:
+        rows = self.tracks.with_pieces(self.artists.with_pieces(rows, "artist_pieces"), "track_pieces")
+        by_title = F.when(filled("artist_pieces"), F.pmod(F.hash("song"), F.lit(_TITLE_SHARDS))).otherwise(0)
+        rows = rows.withColumn("replica", replica(F.coalesce("track_pieces", F.lit(1))))
+        return rows.withColumn("shard", by_title + F.col("replica"))
+
+
+class _ShardedTable(Table):
+    """A bucketed staging table. Landed deliveries can't be renamed into it, so they are dealt to its buckets."""
+
+    def __init__(self, warehouse: Warehouse, spec: TableSpec, shard: Callable[[DataFrame], DataFrame]):
+        super().__init__(warehouse, spec)
+        self._shard = shard
+        self.ensure()
+
+    def move_in(self, folder: str, values: Collection[date]) -> None:
+        if self.notes.get("landing") != folder and files.exists(self.spark, folder):
+            landed = self.spark.read.parquet(folder).where(F.col("delivery_date").isin(list(values)))
+            self.append(self._shard(landed), landing=folder)
 
 
 class ColocatedStaging:
@@ -36,42 +95,68 @@ class ColocatedStaging:
         events = STAGING_EVENTS.variant(f"events_in_{buckets}_buckets", _SHARD)
         songs = STAGING_SONGS.variant(f"songs_in_{buckets}_buckets", _SHARD, Field("replica", INT))
         self.spark = warehouse.spark
-        self.events = warehouse.table(replace(events, bucket_by=(buckets, "artist", "shard")))
-        self.catalog = warehouse.table(replace(songs, bucket_by=(buckets, "artist_name", "shard")))
+        self.events = _ShardedTable(warehouse, replace(events, bucket_by=(buckets, "artist", "shard")), self._dealt)
+        songs = replace(songs, bucket_by=(buckets, "artist_name", "shard"))
+        self.catalog = _ShardedTable(warehouse, songs, self._copied)
+        self._stored_layout = warehouse.table(TableSpec(f"layout_of_{buckets}_buckets", (Field("hot_keys", STRING),)))
 
-    def store(self, events: DataFrame, catalog: DataFrame) -> None:
-        """Replace both tables. Every row is kept, also without a name."""
-        tracks = catalog.withColumnsRenamed(_AS_TRACK)
-        hot_artists = HotKeys.of(union_all([events.select("artist"), tracks.select("artist")]), ["artist"])
-        hot_tracks = HotKeys.of(events, TRACK) if hot_artists else HotKeys(TRACK, {})
+    def rows(self) -> Staged:
+        """The staged rows of both feeds, each once and without their shards."""
+        originals = self.catalog.read().where(F.col("replica") == 0)
+        return Staged(self.events.read().drop("shard"), originals.drop("shard", "replica"))
 
-        def sharded(rows: DataFrame, replica: Callable[[Column], Column]) -> DataFrame:
-            rows = hot_tracks.with_pieces(hot_artists.with_pieces(rows, "artist_pieces"), "track_pieces")
-            by_title = F.when(filled("artist_pieces"), F.pmod(F.hash("song"), F.lit(_TITLE_SHARDS))).otherwise(0)
-            rows = rows.withColumn("replica", replica(F.coalesce("track_pieces", F.lit(1))))
-            return rows.withColumn("shard", by_title + F.col("replica"))
+    def store(self, events: DataFrame, catalog: DataFrame) -> None:
+        """Replace both tables under a layout that suits these rows. Every row is kept, also without a name.
 
-        def copies(pieces: Column) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.when(filled(*TRACK), pieces - 1).otherwise(0)))
+        If it is stopped it must be run again, as the two tables may then be laid out differently.
+        """
+        layout = self._settle(_Layout.of(events, catalog))
+        concurrently(
+            self.spark,
+            partial(self.events.replace, layout.dealt(events)),
+            partial(self.catalog.replace, layout.copied(catalog)),
+        )
 
-        dealt = sharded(events, partial(piece_of, events))
-        copied = sharded(tracks, copies).withColumnsRenamed({new: old for old, new in _AS_TRACK.items()})
-        concurrently(self.spark, lambda: self.events.replace(dealt), lambda: self.catalog.replace(copied))
+    @contextmanager
+    def songplay_rows(self) -> Iterator[DataFrame]:
+        """The distinct fact rows. If they are computed inside the block, neither table is shuffled to match them."""
+        plays = fact.matchable_plays(self.events.read(), "shard")
+        tracks = fact.identified_tracks(self.catalog.read(), "shard").distinct()
+        with overridden(self.spark, _JOIN_IN_PLACE):
+            yield plays.join(tracks.hint("merge"), _MATCH_KEYS).select(SONGPLAY_COLUMNS).distinct()
+
+    def _dealt(self, events: DataFrame) -> DataFrame:
+        return self._layout(events, self.catalog.read()).dealt(events)
+
+    def _copied(self, catalog: DataFrame) -> DataFrame:
+        return self._layout(self.events.read(), catalog).copied(catalog)
+
+    def _layout(self, events: DataFrame, catalog: DataFrame) -> _Layout:
+        """The stored layout. If there is none yet, these rows settle it."""
+        if self._stored_layout.is_empty():
+            return self._settle(_Layout.of(events, catalog))
+        return _Layout.from_json(self._stored_layout.read().first().hot_keys)
+
+    def _settle(self, layout: _Layout) -> _Layout:
+        table, rows = self._stored_layout, [(layout.to_json(),)]
+        if table.is_empty():
+            table.append_values(rows)
+        else:
+            table.replace(small_frame(self.spark, rows, table.spec.schema))
+        return layout
 
     @contextmanager
     def matched(self) -> Iterator[tuple[DataFrame, DataFrame]]:
         """The plays of listed tracks, each with its number of ``listings``, and the catalogue rows of played tracks.
 
         Both are found bucket by bucket, and no play is paired with each of its listings. They must be computed
-        inside the block: only under its setting does Spark join on more columns than the tables are bucketed by
-        without a shuffle.
+        inside the block.
         """
-        keys = ["artist", "shard", "song"]
         plays, tracks = self.events.read().where(is_play()), self.catalog.read().withColumnsRenamed(_AS_TRACK)
-        listed = tracks.groupBy(keys).agg(F.count("*").alias("listings"))
-        played = plays.select(keys).distinct()
-        with overridden(self.spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
-            yield plays.join(listed.hint("merge"), keys), tracks.join(played.hint("merge"), keys)
+        listed = tracks.groupBy(_MATCH_KEYS).agg(F.count("*").alias("listings"))
+        played = plays.select(_MATCH_KEYS).distinct()
+        with overridden(self.spark, _JOIN_IN_PLACE):
+            yield plays.join(listed.hint("merge"), _MATCH_KEYS), tracks.join(played.hint("merge"), _MATCH_KEYS)
 
     def totals_per_artist(self) -> DataFrame:
         """Per artist: the number of (play, catalogue row) pairs, and their distinct songs and listeners."""

@@ -1,8 +1,8 @@
-"""Loading raw deliveries into staging: each one whole or not at all, and each one once.
+"""Loading raw files into staging: a delivery's new files all together or not at all, and each file once.
 
-Records are parsed once and written to a landing folder. The deliveries found to be free of bad records are then
-renamed into the staging table. A journal records how far every delivery got. It holds a few rows per feed and
-date, so it can be collected.
+Records are parsed once and written to a landing folder, along with a list of their files. The deliveries found to
+be free of bad records are then renamed into the staging table, and their lists into its table of loaded files. A
+journal records how far every load got. It holds a few rows per feed, date and run, so it can be collected.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.frames import union_all
+from starmart.operators.skew import skew_join
 from starmart.schema import (
     BIGINT,
     BODY,
@@ -29,6 +31,7 @@ from starmart.schema import (
     with_decimal_places,
 )
 from starmart.scratch import Scratch, cached
+from starmart.sources.folders import ALWAYS_NEW
 from starmart.sources.records import is_bad, is_good, parse_catalog
 from starmart.warehouse import Table, Warehouse
 
@@ -47,6 +50,7 @@ DELIVERY_JOURNAL = TableSpec(
         Field("state", STRING),
         Field("records", BIGINT),
         Field("bad_records", BIGINT),
+        Field("files", BIGINT),
         Field("landing", STRING),
     ),
 )
@@ -54,15 +58,20 @@ LOG_QUARANTINE = TableSpec("log_quarantine", (FILE_PATH, LINE_NO, DELIVERY_DATE,
 CATALOG_QUARANTINE = TableSpec("catalog_quarantine", (FILE_PATH, DELIVERY_DATE, *VERDICT_FIELDS, BODY))
 PRECISE_SONGS = TableSpec("staging_songs_precise", (FILE_PATH, *with_decimal_places(CATALOG_FIELDS, 5)))
 
+# A file in a folder is known by its path. In a table of raw text a path may come again on another date.
+_FILE = ["file_path", "edition"]
+_REPORTED_FILES = 20
+
 
 class Delivery(NamedTuple):
-    """A journal entry: one feed's delivery of one date, the state it reached, and where its rows landed."""
+    """A journal entry: the files that one run found for a feed and date, their state, and where their rows landed."""
 
     table_name: str
     delivery_date: date
     state: str
     records: int
     bad_records: int
+    files: int
     landing: str | None = None
 
 
@@ -74,17 +83,13 @@ class DeliveryJournal:
         stored = [] if self._table.is_empty() else self._table.read().collect()
         self._entries = {Delivery(*row) for row in stored}
 
-    def dates(self, spec: TableSpec, state: str) -> set[date]:
-        return {entry.delivery_date for entry in self._reached(spec, state)}
-
     def interrupted(self, spec: TableSpec) -> list[Delivery]:
         """The deliveries that an earlier run accepted but never confirmed as staged."""
-        staged = self.dates(spec, STAGED)
-        return [entry for entry in self._reached(spec, ACCEPTED) if entry.delivery_date not in staged]
+        return self._stuck(spec, ACCEPTED, STAGED)
 
     def unpublished(self, spec: TableSpec) -> set[date]:
-        """The deliveries that are in staging but not yet known to be in the star."""
-        return self.dates(spec, STAGED) - self.dates(spec, PUBLISHED)
+        """The dates with rows that are in staging but not yet known to be in the star."""
+        return {entry.delivery_date for entry in self._stuck(spec, STAGED, PUBLISHED)}
 
     def record(self, entries: Iterable[Delivery]) -> None:
         if new := set(entries) - self._entries:
@@ -95,46 +100,99 @@ class DeliveryJournal:
         """Note that the star now reflects every staged delivery."""
         self.record(entry._replace(state=PUBLISHED) for entry in self._entries if entry.state == STAGED)
 
-    def _reached(self, spec: TableSpec, state: str) -> list[Delivery]:
-        return [entry for entry in self._entries if (entry.table_name, entry.state) == (spec.name, state)]
+    def _stuck(self, spec: TableSpec, state: str, next_state: str) -> list[Delivery]:
+        reached = (entry for entry in self._entries if (entry.table_name, entry.state) == (spec.name, state))
+        return [entry for entry in reached if entry._replace(state=next_state) not in self._entries]
+
+
+def loaded_files(staging: TableSpec) -> TableSpec:
+    """The table with one row for each raw file that a staging table has taken in."""
+    counts = (Field(name, BIGINT) for name in ("records", "bad_records"))
+    fields = (FILE_PATH, Field("edition", STRING), *counts, DELIVERY_DATE)
+    return TableSpec(f"{staging.name}_files", fields, partition_by=DELIVERY_DATE.name)
 
 
 def stage_deliveries(
-    staging: Table, journal: DeliveryJournal, raw: DataFrame, parse: Callable[[DataFrame], DataFrame]
+    staging: Table,
+    journal: DeliveryJournal,
+    raw: DataFrame,
+    parse: Callable[[DataFrame], DataFrame],
+    listing: DataFrame | None = None,
 ) -> list[Delivery]:
-    """Append to staging the deliveries in ``raw`` that it lacks, refusing any that holds a bad record.
+    """Append to staging the files in ``raw`` that it lacks. One bad record refuses all new files of its date.
 
-    Returns the verdict on each. A refused delivery is examined again by the next run, as it may have been
-    repaired by then.
+    Returns the verdict on each date. Refused files are examined again by the next run, as they may have been
+    repaired by then. With the ``listing`` of a folder, the new files are found without opening the old ones.
     """
-    _move_to_staging(staging, journal, journal.interrupted(staging.spec))
-    waiting = raw.where(~F.col("delivery_date").isin(list(journal.dates(staging.spec, STAGED))))
+    loaded = staging.warehouse.table(loaded_files(staging.spec))
+    _move_to_staging(staging, loaded, journal, journal.interrupted(staging.spec))
+    raw, present = _with_identity(raw), _with_identity(raw if listing is None else listing)
     with Scratch(staging.spark, parent=f"{staging.warehouse.location}/_landing") as landing:
-        verdicts = _land(parse(waiting), staging.spec, landing.folder)
+        if not loaded.is_empty():
+            raw, present = _not_yet_loaded(raw, present, loaded.read(), landing)
+        verdicts = _land(parse(raw), present, staging.spec, landing.folder)
         with landing.kept_on_failure():
             journal.record(verdicts)
-            _move_to_staging(staging, journal, [entry for entry in verdicts if entry.state == ACCEPTED])
+            _move_to_staging(staging, loaded, journal, [entry for entry in verdicts if entry.state == ACCEPTED])
     return verdicts
 
 
-def _land(records: DataFrame, spec: TableSpec, folder: str) -> list[Delivery]:
-    """Write parsed records by delivery, good and bad ones apart, and judge each delivery by their counts."""
-    marked = records.select(*spec.columns, is_bad().alias("bad"))
-    marked.write.partitionBy("bad", "delivery_date").parquet(folder)
-    landed = records.sparkSession.read.schema(marked.schema).parquet(folder)
+def _with_identity(rows: DataFrame) -> DataFrame:
+    from_folder = "modified" in rows.columns
+    defaults = {"edition": F.lit("") if from_folder else F.col("delivery_date").cast("string"), "modified": F.lit(0)}
+    missing = {name: value for name, value in defaults.items() if name not in rows.columns}
+    return rows.withColumns({"file_path": F.coalesce("file_path", F.lit("")), **missing})
+
+
+def _not_yet_loaded(raw: DataFrame, present: DataFrame, loaded: DataFrame, scratch: Scratch) -> tuple[DataFrame, ...]:
+    """The records and the list of the new files.
+
+    Their dates and earliest modification time rule out nearly all old files before any is opened. Only old files
+    that pass both tests, usually none, have to be removed by a join.
+    """
+    known = loaded.select(*_FILE, F.lit(True).alias("is_loaded"))
+    files = present.select(*_FILE, "delivery_date", "modified").distinct().join(known.hint("merge"), _FILE, "left")
+    files = scratch.store(files)
+    new = files.where(F.col("is_loaded").isNull())
+    dates, earliest = new.agg(F.collect_set("delivery_date"), F.min("modified")).first()
+    may_be_new = F.col("delivery_date").isin(dates) & (F.col("modified") >= earliest)
+    raw = raw.where(may_be_new | (F.col("modified") == ALWAYS_NEW))
+    again = files.where(F.col("is_loaded") & may_be_new).select(_FILE)
+    return raw if again.isEmpty() else skew_join(raw, again, _FILE, "left_anti"), new
+
+
+def _land(records: DataFrame, files: DataFrame, spec: TableSpec, folder: str) -> list[Delivery]:
+    """Write parsed records by delivery, good and bad ones apart, and judge each delivery by its files' counts."""
+    reader = records.sparkSession.read
+    marked = records.withColumn("bad", is_bad()).drop("body", "modified", *(field.name for field in VERDICT_FIELDS))
+    marked.write.partitionBy("bad", "delivery_date").parquet(f"{folder}/rows")
+
+    # Files without a record count too, and so does one that arrived after the folder was listed.
+    landed = reader.schema(marked.schema).parquet(f"{folder}/rows").select(*_FILE, "delivery_date", "bad")
+    counts = union_all([landed, files.select(*_FILE, "delivery_date")]).groupBy(*_FILE, "delivery_date")
+    counts = counts.agg(F.count("bad").alias("records"), F.count_if("bad").alias("bad_records"))
+    counts.write.partitionBy("delivery_date").parquet(f"{folder}/files")
+    counts = reader.schema(counts.schema).parquet(f"{folder}/files")
+
     verdicts = []
-    for day, count, bad in sorted(landed.groupBy("delivery_date").agg(F.count("*"), F.count_if("bad")).collect()):
+    totals = counts.groupBy("delivery_date").agg(F.sum("records"), F.sum("bad_records"), F.count("*"))
+    for day, count, bad, file_count in sorted(totals.collect()):
         if bad:
             logger.warning("%s: refused the delivery of %s, as %d of %d records are bad", spec.name, day, bad, count)
-            verdicts.append(Delivery(spec.name, day, REFUSED, count, bad))
+            verdicts.append(Delivery(spec.name, day, REFUSED, count, bad, file_count))
         else:
-            verdicts.append(Delivery(spec.name, day, ACCEPTED, count, bad, f"{folder}/bad=false"))
+            verdicts.append(Delivery(spec.name, day, ACCEPTED, count, bad, file_count, folder))
+    if any(verdict.state == REFUSED for verdict in verdicts) and logger.isEnabledFor(logging.WARNING):
+        for file in counts.where(F.col("bad_records") > 0).orderBy("file_path").take(_REPORTED_FILES):
+            logger.warning("%s has %d bad records; the job 'quarantine' stores all", file.file_path, file.bad_records)
     return verdicts
 
 
-def _move_to_staging(staging: Table, journal: DeliveryJournal, accepted: list[Delivery]) -> None:
+def _move_to_staging(staging: Table, loaded: Table, journal: DeliveryJournal, accepted: list[Delivery]) -> None:
     for landing in {entry.landing for entry in accepted}:
-        staging.move_in(landing, [entry.delivery_date for entry in accepted if entry.landing == landing])
+        dates = [entry.delivery_date for entry in accepted if entry.landing == landing]
+        staging.move_in(f"{landing}/rows/bad=false", dates)
+        loaded.move_in(f"{landing}/files", dates)
     journal.record(entry._replace(state=STAGED) for entry in accepted)
 
 

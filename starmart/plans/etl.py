@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from starmart.operators.frames import spread
 from starmart.plans import builds
-from starmart.plans.deliveries import DELIVERY_JOURNAL, Delivery, DeliveryJournal, stage_deliveries
-from starmart.plans.facts import Staged
-from starmart.schema import STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, WAREHOUSE_TABLES
+from starmart.plans.colocation import ColocatedStaging
+from starmart.plans.deliveries import DELIVERY_JOURNAL, Delivery, DeliveryJournal, loaded_files, stage_deliveries
+from starmart.plans.facts import PLAYED_TRACKS, Staged
+from starmart.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, WAREHOUSE_TABLES
 from starmart.session import concurrently
 from starmart.sources.feeds import Feeds
 from starmart.sources.path_map import JsonPath
 from starmart.sources.records import parse_catalog, parse_log
-from starmart.warehouse import Warehouse
+from starmart.star.dimensions import dimension_rows
+from starmart.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -36,7 +38,8 @@ def reset(warehouse: Warehouse) -> list[str]:
 
     A step that fails is reported and the others still run. Returns the failed steps.
     """
-    drops = [("drop", warehouse.drop, spec) for spec in (builds.BUILD_JOURNAL, DELIVERY_JOURNAL, *WAREHOUSE_TABLES)]
+    journals = (builds.BUILD_JOURNAL, DELIVERY_JOURNAL, PLAYED_TRACKS, *map(loaded_files, STAGING_TABLES))
+    drops = [("drop", warehouse.drop, spec) for spec in (*journals, *WAREHOUSE_TABLES)]
     creates = [("create", warehouse.table, spec) for spec in WAREHOUSE_TABLES]
     failed = []
     for verb, step, spec in drops + creates:
@@ -52,20 +55,15 @@ def staged_rows(warehouse: Warehouse) -> Staged:
     return Staged(*(warehouse.table(spec).snapshot() for spec in STAGING_TABLES))
 
 
-def stage_log(
-    warehouse: Warehouse, lines: DataFrame, paths: Sequence[JsonPath], journal: DeliveryJournal | None = None
-) -> list[Delivery]:
-    """Load the log's new deliveries into ``staging_events``."""
+def stage_log(warehouse: Warehouse, lines: DataFrame, paths: Sequence[JsonPath]) -> list[Delivery]:
+    """Load the log's new files into ``staging_events``."""
     staging = warehouse.table(STAGING_EVENTS)
-    return stage_deliveries(staging, journal or DeliveryJournal(warehouse), lines, partial(parse_log, paths=paths))
+    return stage_deliveries(staging, DeliveryJournal(warehouse), lines, _log_parser(staging, paths))
 
 
-def stage_catalog(
-    warehouse: Warehouse, song_files: DataFrame, journal: DeliveryJournal | None = None
-) -> list[Delivery]:
-    """Load the catalogue's new deliveries into ``staging_songs``."""
-    staging = warehouse.table(STAGING_SONGS)
-    return stage_deliveries(staging, journal or DeliveryJournal(warehouse), song_files, parse_catalog)
+def stage_catalog(warehouse: Warehouse, song_files: DataFrame) -> list[Delivery]:
+    """Load the catalogue's new files into ``staging_songs``."""
+    return stage_deliveries(warehouse.table(STAGING_SONGS), DeliveryJournal(warehouse), song_files, parse_catalog)
 
 
 def full_load(warehouse: Warehouse, feeds: Feeds) -> list[Delivery]:
@@ -76,8 +74,16 @@ def full_load(warehouse: Warehouse, feeds: Feeds) -> list[Delivery]:
     return outcomes
 
 
+def colocated_load(staging: ColocatedStaging, feeds: Feeds) -> list[Delivery]:
+    """Like ``full_load``, with staging tables that are distributed by artist name and matched without a shuffle."""
+    _, outcomes = _stage_into(staging.events, staging.catalog, feeds)
+    with staging.songplay_rows() as songplays:
+        builds.store_star(staging.events.warehouse, {SONGPLAYS: songplays, **dimension_rows(*staging.rows())})
+    return outcomes
+
+
 def daily_load(warehouse: Warehouse, feeds: Feeds) -> list[Delivery]:
-    """Stage the deliveries that are new and add to the star only what they bring.
+    """Stage the files that are new, wherever they lie, and add to the star only what they bring.
 
     Deliveries count as published once the star has them, so a run that stopped in between is completed by the
     next one.
@@ -109,6 +115,15 @@ def append_load(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) ->
 
 def _stage_feeds(warehouse: Warehouse, feeds: Feeds) -> tuple[DeliveryJournal, list[Delivery]]:
     create_tables(warehouse)
-    journal = DeliveryJournal(warehouse)
-    outcomes = stage_log(warehouse, feeds.log_lines, feeds.log_paths, journal)
-    return journal, outcomes + stage_catalog(warehouse, feeds.song_files, journal)
+    return _stage_into(*map(warehouse.table, STAGING_TABLES), feeds)
+
+
+def _stage_into(events: Table, catalog: Table, feeds: Feeds) -> tuple[DeliveryJournal, list[Delivery]]:
+    journal, parse = DeliveryJournal(events.warehouse), _log_parser(events, feeds.log_paths)
+    logged = stage_deliveries(events, journal, feeds.log_lines, parse, feeds.log_listing)
+    listed = stage_deliveries(catalog, journal, feeds.song_files, parse_catalog, feeds.catalog_listing)
+    return journal, logged + listed
+
+
+def _log_parser(staging: Table, paths: Sequence[JsonPath]) -> Callable[[DataFrame], DataFrame]:
+    return partial(parse_log, paths=paths, further=staging.added_columns)

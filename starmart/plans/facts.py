@@ -6,6 +6,8 @@ it failed halfway, therefore completes the table without doubling a play.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,14 +18,16 @@ from starmart.operators.arrivals import Arrivals
 from starmart.operators.bloom import possibly_in
 from starmart.operators.frames import new_rows
 from starmart.operators.skew import is_small, skew_join
-from starmart.schema import DATE, INT, SONGPLAY_COLUMNS, SONGPLAYS, Field
-from starmart.scratch import materialize
+from starmart.schema import BIGINT, DATE, DELIVERY_DATE, INT, SONGPLAY_COLUMNS, SONGPLAYS, Field, TableSpec
+from starmart.scratch import Scratch, materialize
 from starmart.star import fact
 from starmart.star.log import TRACK
 from starmart.warehouse import Table
 
 SONGPLAYS_BY_LOAD = SONGPLAYS.variant("songplays_by_load", Field("load_no", INT))
 SONGPLAYS_BY_DATE = SONGPLAYS.variant("songplays_by_date", Field("play_date", DATE), partition_by="play_date")
+# The deliveries in which a track, given by its hash, was played.
+PLAYED_TRACKS = TableSpec("played_tracks", (Field("track", BIGINT), DELIVERY_DATE))
 
 
 class Staged(NamedTuple):
@@ -33,21 +37,16 @@ class Staged(NamedTuple):
     catalog: DataFrame
 
 
-def append_numbered(songplays: Table, rows: DataFrame, **further: Column) -> None:
-    """Append distinct fact rows, under ids that continue after the greatest stored one.
+def add_plays(songplays: Table, events: DataFrame, catalog: DataFrame, **further: Column) -> None:
+    """Append, in one commit, the songplays of these events that aren't stored yet.
 
     ``further`` gives the columns that this table has beyond those of ``songplays``.
     """
-    greatest = songplays.greatest(SONGPLAYS.key)
-    with fact.ready_to_store(rows, 0 if greatest is None else greatest + 1) as with_ids:
-        songplays.append(with_ids.withColumns(further))
-
-
-def add_plays(songplays: Table, events: DataFrame, catalog: DataFrame, **further: Column) -> None:
-    """Append, in one commit, the songplays of these events that aren't stored yet."""
     matched = fact.matched_plays(events, catalog)
-    rows = matched.distinct() if songplays.is_empty() else new_rows(matched, _stored_near(songplays, events))
-    append_numbered(songplays, rows, **further)
+    if songplays.is_empty():
+        songplays.append(matched.distinct().withColumns(further))
+    else:
+        songplays.append(new_rows(matched, stored_near(songplays, fact.matchable_plays(events))).withColumns(further))
 
 
 def add_load(songplays: Table, events: DataFrame, catalog: DataFrame, load_no: int) -> None:
@@ -60,13 +59,36 @@ def add_by_date(songplays: Table, events: DataFrame, catalog: DataFrame) -> None
     add_plays(songplays, events, catalog, play_date=clock.event_date("start_time"))
 
 
-def add_deliveries(songplays: Table, old: Staged, new: Staged) -> None:
-    """Add what new rows of both feeds yield: new plays of the whole catalogue, and old plays of its new listings."""
-    listings = materialize(fact.new_listings(old.catalog, new.catalog))
-    new_plays = fact.matched_plays(new.events, old.catalog.unionByName(new.catalog))
-    old_plays = _plays_of(old.events, listings).select(SONGPLAY_COLUMNS)
-    stored = _stored_near(songplays, new.events).unionByName(_stored_of_songs(songplays, listings))
-    append_numbered(songplays, new_rows(new_plays.unionByName(old_plays), stored))
+def add_deliveries(songplays: Table, old: Staged, new: Staged, played_in: Callable[[DataFrame], list[date]]) -> None:
+    """Add what new rows of both feeds yield: new plays of the whole catalogue, and old plays of its new listings.
+
+    ``played_in`` gives the deliveries that hold plays of some tracks. No other old events are read.
+    """
+    with Scratch(songplays.spark) as scratch:
+        plays = fact.matched_plays(new.events, old.catalog.unionByName(new.catalog))
+        moments = fact.matchable_plays(new.events).select("user_id", "start_time")
+        listings = scratch.store(fact.new_listings(old.catalog, new.catalog))
+        if not listings.isEmpty():
+            reached = old.events.where(F.col("delivery_date").isin(played_in(listings)))
+            old_plays = scratch.store(plays_of(reached, listings).select(SONGPLAY_COLUMNS))
+            plays, moments = plays.union(old_plays), moments.union(old_plays.select(moments.columns))
+        songplays.append(new_rows(plays, stored_near(songplays, moments)))
+
+
+def deliveries_playing(staging: Table, tracks: DataFrame) -> list[date]:
+    """The deliveries of staged events that hold a play of one of these tracks.
+
+    The index behind the answer notes the size of each delivery that it covers, and first takes in those that have
+    changed since. It is thus right whichever job has filled staging.
+    """
+    index, track = staging.warehouse.table(PLAYED_TRACKS), F.xxhash64(*TRACK).alias("track")
+    sizes = staging.partition_bytes()
+    if changed := [date.fromisoformat(day) for day, _ in sizes.items() - index.notes.get("sizes", {}).items()]:
+        plays = fact.matchable_plays(staging.read_partitions(changed), "delivery_date")
+        index.append(plays.select(track, "delivery_date").distinct(), sizes=sizes)
+    wanted = tracks.select(track)
+    found = possibly_in(index.read(), wanted, ["track"]).join(wanted, "track", "left_semi")
+    return [day for (day,) in found.select("delivery_date").distinct().collect()]
 
 
 def backfill(songplays: Table, old: Staged, late_catalog: DataFrame) -> DataFrame:
@@ -74,27 +96,24 @@ def backfill(songplays: Table, old: Staged, late_catalog: DataFrame) -> DataFram
 
     Returns them, each with the ``catalog_date`` of the earliest row that yields it.
     """
-    listings = materialize(fact.new_listings(old.catalog, late_catalog))
-    matched = _plays_of(old.events, listings)
-    earliest = F.min("catalog_date").alias("catalog_date")
-    recovered = materialize(new_rows(matched, _stored_of_songs(songplays, listings), earliest))
-    append_numbered(songplays, recovered.select(SONGPLAY_COLUMNS))
+    with Scratch(songplays.spark) as scratch:
+        matched = scratch.store(plays_of(old.events, scratch.store(fact.new_listings(old.catalog, late_catalog))))
+        earliest = F.min("catalog_date").alias("catalog_date")
+        recovered = materialize(new_rows(matched, stored_near(songplays, matched), earliest))
+    songplays.append(recovered)
     return recovered
 
 
-def _plays_of(events: DataFrame, listings: DataFrame) -> DataFrame:
+def plays_of(events: DataFrame, listings: DataFrame) -> DataFrame:
     """The plays of a small part of the catalogue, matched without shuffling all the others."""
     plays = fact.matchable_plays(events)
-    return skew_join(plays if is_small(listings) else possibly_in(plays, listings, TRACK), listings, TRACK)
-
-
-def _stored_near(songplays: Table, events: DataFrame) -> DataFrame:
-    """The part of the stored fact that plays among these events could repeat."""
-    arrivals = Arrivals(fact.matchable_plays(events), "start_time")
-    stored = songplays.read_partitions(arrivals.dates) if songplays.spec.partition_by else songplays.read()
-    return arrivals.narrow(stored).select(SONGPLAY_COLUMNS)
+    if is_small(listings):
+        return plays.join(F.broadcast(listings), list(TRACK))
+    return skew_join(possibly_in(plays, listings, TRACK), listings, TRACK)
 
 
-def _stored_of_songs(songplays: Table, listings: DataFrame) -> DataFrame:
-    """A part of the stored fact that includes every play of these listings' songs."""
-    return possibly_in(songplays.read().select(SONGPLAY_COLUMNS), listings, ["song_id"])
+def stored_near(songplays: Table, plays: DataFrame) -> DataFrame:
+    """The part of the stored fact that plays with these ``user_id`` and ``start_time`` could repeat."""
+    arrivals = Arrivals(plays, "start_time")
+    folders = arrivals.weeks if songplays.spec.week_of else arrivals.dates
+    return arrivals.narrow(songplays.read_partitions(folders)).select(SONGPLAY_COLUMNS)

@@ -11,13 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.arrivals import Arrivals
+from starmart.operators.bloom import possibly_in, split_by_presence
 from starmart.operators.frames import filled, new_rows, union_all
-from starmart.operators.skew import HotKeys
 from starmart.schema import BIGINT, DELIVERY_DATE, INT, SONGS, STAGING_SONGS, STRING, USERS, Field, TableSpec
-from starmart.scratch import materialize
+from starmart.scratch import Scratch
 from starmart.star.dimensions import SONG_RECENCY, USER_RECENCY
 from starmart.star.history import level_periods, level_sightings
-from starmart.warehouse import Table, Warehouse
+from starmart.warehouse import Table, Warehouse, folder_week
 
 # What the latest merge did to a row: 'inserted', 'updated' or 'unchanged'.
 _ACTION = Field("action", STRING)
@@ -27,7 +28,9 @@ _LEVEL = Field("level", STRING)
 CURRENT_USERS = USERS.variant("current_users", Field("last_ts", BIGINT), _ACTION)
 CURRENT_SONGS = SONGS.variant("current_songs", DELIVERY_DATE, _ACTION)
 SONGS_WITHOUT_IDS = STAGING_SONGS.variant("songs_without_ids")
-LEVEL_SIGHTINGS = TableSpec("level_sightings", (_USER_ID, Field("ts", BIGINT), _LEVEL))
+LEVEL_SIGHTINGS = TableSpec("level_sightings", (_USER_ID, Field("ts", BIGINT), _LEVEL), week_of="ts")
+# Holds each user's first sighting of each week, and those that were the first before a late one came.
+FIRST_SIGHTINGS = TableSpec("first_sightings", LEVEL_SIGHTINGS.fields)
 LEVEL_HISTORY = TableSpec(
     "level_history",
     (_USER_ID, Field("version", INT), _LEVEL, Field("valid_from", BIGINT), Field("valid_to", BIGINT)),
@@ -67,22 +70,34 @@ def merge_level_history(warehouse: Warehouse, events: DataFrame) -> Table:
     """Merge events into ``level_history``, closing, moving or splitting periods.
 
     When a late event splits a period, only the next sighting after it can say when the old level resumed, so
-    sightings are stored too. A user's history is replayed from their earliest new event on; before that, and
-    for users without new events, the stored periods stand.
+    sightings are stored too, once each. That next one lies in the late event's own week or is the first of a later
+    week. A merge thus reads the sightings of its own weeks only, and the periods of other users stand as they are.
     """
-    history, sightings = warehouse.table(LEVEL_HISTORY), warehouse.table(LEVEL_SIGHTINGS)
+    history, sightings, firsts = (warehouse.table(spec) for spec in (LEVEL_HISTORY, LEVEL_SIGHTINGS, FIRST_SIGHTINGS))
     arrived = level_sightings(events)
-    sightings.append(arrived)
-    seen = sightings.read()
-    if history.is_empty():
-        history.append(level_periods(seen))
-        return history
-
-    affected = materialize(arrived.groupBy("user_id").agg(F.min("ts").alias("since")))
-    hot = HotKeys.for_join(seen, affected, ["user_id"])
-    settled = hot.join(history.read(), affected).where(F.col("valid_from") < F.col("since"))
-    replayed = hot.join(seen, affected).where(F.col("ts") >= F.col("since"))
-    evidence = union_all([replayed, settled.withColumnRenamed("valid_from", "ts")]).select(LEVEL_SIGHTINGS.columns)
-    untouched = hot.join(history.read(), affected, "left_anti")
-    history.replace(untouched.unionByName(level_periods(evidence, like=seen)))
+    with Scratch(warehouse.spark) as scratch:
+        if sightings.is_empty():
+            new = around = evidence = scratch.store(arrived.distinct())
+            untouched = history.read().limit(0)
+        else:
+            arrivals = Arrivals(arrived)
+            new = scratch.store(new_rows(arrived, arrivals.narrow(sightings.read_partitions(arrivals.weeks))))
+            if not (weeks := sightings.weeks_of(new)):
+                return history
+            # The filter also lets a few other users through, but the same ones each time, and changes none of them.
+            affected, untouched = split_by_presence(history.read(), new, ["user_id"])
+            around = new.union(possibly_in(sightings.read_partitions(weeks), new, ["user_id"]))
+            starts = affected.select("user_id", "valid_from", "level")
+            evidence = around.union(starts).union(_first_of_each_week(possibly_in(firsts.read(), new, ["user_id"])))
+        history.replace(untouched.unionByName(level_periods(evidence, like=around)))
+        firsts.append(_first_of_each_week(around))
+        # Last, so that a merge that is stopped finds the same sightings new again.
+        sightings.append(new)
     return history
+
+
+def _first_of_each_week(sightings: DataFrame) -> DataFrame:
+    """Of several levels at that moment, the greatest, which is the one that counts."""
+    first = F.max(F.struct(F.bitwise_not("ts"), "level", "ts")).alias("first")
+    weeks = sightings.groupBy("user_id", folder_week(LEVEL_SIGHTINGS))
+    return weeks.agg(first).select("user_id", "first.ts", "first.level")

@@ -6,13 +6,14 @@ Incremental jobs are given the input's deliveries in two or more loads, divided
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import small_frame, union_all
-from starmart.plans import builds, deliveries, etl, facts, inventory, merges
+from starmart.operators.frames import small_frame, spread, union_all
+from starmart.operators.skew import skew_join
+from starmart.plans import builds, deliveries, etl, evolution, facts, inventory, merges, removals
 from starmart.plans.colocation import ColocatedStaging
 from starmart.schema import (
     BIGINT,
@@ -21,18 +22,23 @@ from starmart.schema import (
     SONGPLAYS,
     STAGING_EVENTS,
     STAGING_SONGS,
+    STAGING_TABLES,
     STAR_TABLES,
     USERS,
     WAREHOUSE_TABLES,
     Field,
     TableSpec,
 )
+from starmart.scratch import materialize
 from starmart.session import shuffle_partitions
 from starmart.sources.dataset import Dataset, loads
+from starmart.sources.feeds import Feeds
+from starmart.sources.records import is_bad, parse_catalog, parse_log
 from starmart.star import fact, log
 from starmart.warehouse import Warehouse
 
 NEW_YEAR = date(2025, 1, 1)
+NEW_LOG_FIELDS = {"app_build": "$.appBuild", "offline": "$.offline", "context_page": "$['context']['page']"}
 
 COMPACT_EVENTS = TableSpec("compact_events", (*LOG_FIELDS, Field("first_delivery", DATE), Field("copies", BIGINT)))
 
@@ -127,7 +133,7 @@ def backfill_late_catalog(spark: SparkSession, data_dir: str, divide: date = dat
     """Build the fact with the early catalogue, then add and return the plays that the rest of it places."""
     data, songplays = Dataset(spark, data_dir), Warehouse.temporary(spark).table(SONGPLAYS)
     early, late = loads(data.catalog, divide)
-    facts.append_numbered(songplays, fact.songplay_rows(data.events, early))
+    songplays.append(fact.songplay_rows(data.events, early))
     return facts.backfill(songplays, facts.Staged(data.events, early), late)
 
 
@@ -186,3 +192,67 @@ def colocated_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = ColocatedStaging(Warehouse.temporary(spark), shuffle_partitions(spark))
     staging.store(data.events, data.catalog)
     return staging.totals_per_artist()
+
+
+def run_colocated_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the raw deliveries to staging that is distributed by artist name, and build the star; returns the fact."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    staging = ColocatedStaging(warehouse, shuffle_partitions(spark))
+    staging.store(data.events, data.catalog)
+    etl.colocated_load(staging, data.feeds)
+    return warehouse.table(SONGPLAYS).read()
+
+
+def reload_feed_folders(spark: SparkSession, data_dir: str, divide: date = date(2025, 2, 4)) -> DataFrame:
+    """Load the early files, then all, then all sound ones, without using dates; returns sizes and files per run."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    states = zip(
+        _growing_feed(data.log_lines, parse_log(data.log_lines, data.log_paths), divide),
+        _growing_feed(data.song_files, parse_catalog(data.song_files), divide),
+    )
+    reports = []
+    for run_no, (lines, song_files) in enumerate(states, start=1):
+        feeds = Feeds(lines, data.log_paths, song_files).as_delivery_of(divide + timedelta(days=run_no))
+        loaded = {spec.name: 0 for spec in STAGING_TABLES}
+        for load in etl.daily_load(warehouse, feeds):
+            loaded[load.table_name] += load.files * (load.state == deliveries.ACCEPTED)
+        sizes = inventory.measure(warehouse, WAREHOUSE_TABLES, row_count=inventory.rows).collect()
+        reports += [(run_no, name, rows, loaded.get(name)) for name, rows in sizes]
+    return small_frame(spark, reports, "run_no int, table_name string, row_count bigint, files_loaded bigint")
+
+
+def _growing_feed(raw: DataFrame, parsed: DataFrame, divide: date) -> list[DataFrame]:
+    """The files that came before a date, all files, and those that are left once the bad ones are taken away."""
+    verdicts = (F.min("delivery_date") < divide).alias("is_early"), F.bool_or(is_bad()).alias("is_bad")
+    files = materialize(union_all([parsed, raw]).groupBy("file_path").agg(*verdicts))
+    early, sound = (files.where(chosen).select("file_path") for chosen in ("is_early", "NOT is_bad"))
+    return [skew_join(raw, early, ["file_path"], "left_semi"), raw, skew_join(raw, sound, ["file_path"], "left_semi")]
+
+
+def retract_deliveries(
+    spark: SparkSession, data_dir: str, first: date = date(2024, 12, 9), last: date = date(2024, 12, 15)
+) -> DataFrame:
+    """Take a week's deliveries out of a filled warehouse again; returns who lost rows in each star table."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    etl.append_load(warehouse, data.events, data.catalog)
+    return removals.retract(warehouse, [first + timedelta(days) for days in range((last - first).days + 1)])
+
+
+def erase_inactive_users(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 12, 1)) -> DataFrame:
+    """Erase the users without an event since the cutoff from a filled warehouse; returns what each one lost."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    etl.append_load(warehouse, data.events, data.catalog)
+    return removals.erase_inactive(warehouse, cutoff)
+
+
+def evolve_log_schema(spark: SparkSession, data_dir: str, divide: date = date(2025, 2, 7)) -> DataFrame:
+    """Widen a filled staging table by three new log fields and go on loading; returns usage by their values."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    staging, early = warehouse.table(STAGING_EVENTS), loads(data.log_lines, divide)[0]
+    staging.append(spread(data.events), regroup=False)
+    etl.stage_log(warehouse, early, data.log_paths)
+    evolution.add_log_fields(warehouse, early, data.log_paths, NEW_LOG_FIELDS)
+    etl.stage_log(warehouse, data.log_lines, data.log_paths)
+    figures = {"event_rows": F.count("*"), "play_rows": F.count_if(log.is_play()), "users": F.count_distinct("user_id")}
+    usage = staging.read(whole=True).groupBy("delivery_date", *NEW_LOG_FIELDS)
+    return usage.agg(*(figure.alias(name) for name, figure in figures.items()))

@@ -82,6 +82,11 @@ def shared_account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.location_clashes(Dataset(spark, data_dir).events)
 
 
+def attribute_anonymous_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests logged without a user, each with the user who was signed in to that session around that time."""
+    return sessions.anonymous_with_users(Dataset(spark, data_dir).events)
+
+
 def active_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, seven-day and 28-day active users for each date."""
     return users.active_users(Dataset(spark, data_dir).events)

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import clock
-from starmart.operators.frames import filled
+from starmart.operators.bloom import possibly_in
+from starmart.operators.frames import filled, union_all
 from starmart.operators.groups import Groups, max_before, min_after, previous, sum_before
-from starmart.star.log import SESSION, identified, is_play, seconds_total
+from starmart.star.log import SESSION, distinct_requests, identified, is_play, seconds_total
 
 
 def _span() -> list[Column]:
@@ -85,3 +86,30 @@ def location_clashes(events: DataFrame) -> DataFrame:
         F.count_distinct(F.when(clashes, F.col("location"))).alias("clashing_locations"),
     )
     return counted.rows().where(F.col("clashing_spans") > 0)
+
+
+def anonymous_with_users(events: DataFrame, max_gap_ms: int = 30 * clock.MINUTE_MS) -> DataFrame:
+    """Each request without a user, with the user of its session's nearest signed-in request and the ``gap_ms`` to it.
+
+    Ties go to the later request and then to the smallest user. Both kinds are sorted together, so a request is
+    compared with one neighbour on either side however busy its session number is.
+    """
+    columns = ["ts", "session_id", "item_in_session", "page"]
+    anonymous = distinct_requests(events.where(~filled("user_id")), *columns).select(columns)
+    timed = filled("session_id", "ts")
+    signed_in = events.where(timed & filled("user_id")).select("session_id", "ts", "user_id")
+    signed_in = possibly_in(signed_in, events.where(~filled("user_id")), ["session_id"])
+
+    # The greatest of the earlier requests must be the one with the smallest user, hence the complement.
+    earlier = max_before(F.when(filled("user_id"), F.struct("ts", F.bitwise_not("user_id").alias("tie"), "user_id")))
+    later = min_after(F.when(filled("user_id"), F.struct("ts", "user_id")))
+    sessions = Groups.of(union_all([anonymous.where(timed), signed_in]), ["session_id"], like=events.where(timed))
+    scanned = sessions.scan(["ts", "user_id", "item_in_session"], {"earlier": earlier, "later": later}).rows()
+
+    def candidate(side: str) -> Column:
+        gap = F.try_subtract(f"{side}.ts", "ts")
+        found = F.struct(F.abs(gap).alias("distance"), (-gap).alias("lead"), f"{side}.user_id", gap.alias("gap_ms"))
+        return F.when(gap.between(-max_gap_ms, max_gap_ms), found)
+
+    nearest = scanned.where(~filled("user_id")).withColumn("nearest", F.least(candidate("earlier"), candidate("later")))
+    return union_all([nearest.select(*columns, "nearest.user_id", "nearest.gap_ms"), anonymous.where(~timed)])

@@ -43,7 +43,9 @@ class TableSpec:
     """A table: its columns in order, the column that names its subject, and its layout.
 
     The partition column, if there is one, is declared last, which is where Spark puts it. ``bucket_by`` is a
-    number of buckets followed by the columns that choose a row's bucket.
+    number of buckets followed by the columns that choose a row's bucket. A table may instead lie in one folder per
+    week of the time column ``week_of``. That week, and the ``provenance`` of each row, are stored beside the
+    columns without being part of them. A key that ``is_generated`` is given to rows as they are written.
     """
 
     name: str
@@ -51,6 +53,9 @@ class TableSpec:
     key: str | None = None
     partition_by: str | None = None
     bucket_by: tuple[int, *tuple[str, ...]] | None = None
+    week_of: str | None = None
+    provenance: tuple[Field, ...] = ()
+    is_generated: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -64,9 +69,15 @@ class TableSpec:
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(field.name, field.data_type) for field in self.fields])
 
+    @property
+    def partition(self) -> Field | None:
+        """The column whose values name the table's folders."""
+        return WEEK_START if self.week_of else self.fields[-1] if self.partition_by else None
+
     def variant(self, name: str, *extra: Field, partition_by: str | None = None) -> TableSpec:
         """Another table with these columns followed by ``extra``."""
-        return TableSpec(name, (*self.fields, *extra), self.key, partition_by)
+        week_of = None if partition_by else self.week_of
+        return replace(self, name=name, fields=(*self.fields, *extra), partition_by=partition_by, week_of=week_of)
 
 
 def with_decimal_places(fields: tuple[Field, ...], places: int) -> tuple[Field, ...]:
@@ -80,6 +91,7 @@ def with_decimal_places(fields: tuple[Field, ...], places: int) -> tuple[Field,
 
 
 DELIVERY_DATE = Field("delivery_date", DATE)
+WEEK_START = Field("week_start", DATE)
 FILE_PATH = Field("file_path", STRING)
 LINE_NO = Field("line_no", BIGINT)
 BODY = Field("body", STRING)
@@ -122,8 +134,12 @@ CATALOG_FIELDS = (
 LOG_COLUMNS = [field.name for field in LOG_FIELDS]
 CATALOG_COLUMNS = [field.name for field in CATALOG_FIELDS]
 
-STAGING_EVENTS = TableSpec("staging_events", (*LOG_FIELDS, DELIVERY_DATE), "user_id", "delivery_date")
-STAGING_SONGS = TableSpec("staging_songs", (*CATALOG_FIELDS, DELIVERY_DATE), "song_id", "delivery_date")
+STAGING_EVENTS = TableSpec(
+    "staging_events", (*LOG_FIELDS, DELIVERY_DATE), "user_id", "delivery_date", provenance=(FILE_PATH, LINE_NO)
+)
+STAGING_SONGS = TableSpec(
+    "staging_songs", (*CATALOG_FIELDS, DELIVERY_DATE), "song_id", "delivery_date", provenance=(FILE_PATH,)
+)
 
 SONGPLAY_FIELDS = (
     Field("start_time", BIGINT, required=True),
@@ -137,7 +153,13 @@ SONGPLAY_FIELDS = (
 )
 SONGPLAY_COLUMNS = [field.name for field in SONGPLAY_FIELDS]
 
-SONGPLAYS = TableSpec("songplays", (Field("songplay_id", BIGINT), *SONGPLAY_FIELDS), key="songplay_id")
+SONGPLAYS = TableSpec(
+    "songplays",
+    (Field("songplay_id", BIGINT), *SONGPLAY_FIELDS),
+    key="songplay_id",
+    week_of="start_time",
+    is_generated=True,
+)
 
 USERS = TableSpec(
     "users",
@@ -187,6 +209,7 @@ TIME = TableSpec(
         text("weekday"),
     ),
     key="start_time",
+    week_of="start_time",
 )
 
 STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)

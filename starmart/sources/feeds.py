@@ -5,13 +5,14 @@ A location that ends in ``.parquet`` is a table of raw text, and any other a fol
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.schema import BODY, DELIVERY_DATE, FILE_PATH, LINE_NO, TableSpec
-from starmart.sources.folders import read_lines, read_whole_files, stream_lines, stream_table
+from starmart.sources.folders import list_files, read_lines, read_whole_files, stream_lines, stream_table
 from starmart.sources.path_map import JsonPath, read_path_map
 from starmart.sources.records import is_blank
 
@@ -46,9 +47,19 @@ def read_catalog(spark: SparkSession, location: str, undated: date | None = None
 
 @dataclass(frozen=True)
 class Feeds:
+    """The records of both feeds. Those read from folders come with listings, which were taken before them."""
+
     log_lines: DataFrame
     log_paths: list[JsonPath]
     song_files: DataFrame
+    log_listing: DataFrame | None = None
+    catalog_listing: DataFrame | None = None
+
+    def as_delivery_of(self, day: date) -> Feeds:
+        """The same files, known by their paths alone and all delivered on one day."""
+        columns = {"delivery_date": F.lit(day), "edition": F.lit("")}
+        frames = {name: rows for name, rows in vars(self).items() if isinstance(rows, DataFrame)}
+        return replace(self, **{name: rows.withColumns(columns) for name, rows in frames.items()})
 
 
 @dataclass(frozen=True)
@@ -63,6 +74,7 @@ class FeedLocations:
 
     def open(self, spark: SparkSession, numbered: bool = False) -> Feeds:
         """Open both feeds; ``numbered`` makes sure that log lines have their ``line_no``."""
+        listings = [None if _is_table(at) else list_files(spark, at, self.undated) for at in (self.log, self.catalog)]
         lines = read_log(spark, self.log, self.undated, numbered)
         records = read_catalog(spark, self.catalog, self.undated, self.catalog_per_line)
-        return Feeds(lines, read_path_map(spark, self.path_map), records)
+        return Feeds(lines, read_path_map(spark, self.path_map), records, *listings)

@@ -1,11 +1,14 @@
 """Raw feeds as text files at any depth under a folder.
 
 A file's delivery is the last date in its path, written as ``2025/02/01``, ``year=2025/month=02/day=01`` or
-``2025-02-01``.
+``2025-02-01``. Each record also has the time at which its file was ``modified``, in epoch microseconds; a filter
+on either keeps the other files from being opened. As everywhere in Spark, files and folders whose names begin with
+``_`` or ``.`` are not read. A warning says so if they hold any data.
 """
 
 from __future__ import annotations
 
+import logging
 import posixpath
 from datetime import date
 
@@ -14,34 +17,64 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from starmart import files
-from starmart.operators.frames import small_frame
+from starmart.operators.frames import estimated_bytes, small_frame
 from starmart.schema import TableSpec
 
+logger = logging.getLogger(__name__)
+
 MAX_BATCH_BYTES = 256 << 30
+# The modification time given to an empty file. No listing has it, and no load ever accepts it.
+ALWAYS_NEW = 1 << 62
 
 _LAST_DATE = r".*(?<!\d)(\d{4})[/-](?:month=)?(\d\d?)[/-](?:day=)?(\d\d?)(?!\d).*$"
 
 
+def list_files(spark: SparkSession, root: str, undated: date | None = None) -> DataFrame:
+    """One row (file_path, delivery_date, modified) per file under ``root`` that isn't empty. None is opened."""
+    return _listing(spark, root).select(_file_columns(spark, root, undated))
+
+
 def read_lines(spark: SparkSession, root: str, undated: date | None = None, numbered: bool = False) -> DataFrame:
-    """One row (file_path, delivery_date, body) per line of every file under ``root``.
+    """One row (file_path, delivery_date, modified, body) per line of every file under ``root``.
 
     Files without a date in their path belong to the delivery ``undated``, and fail the job if there is none.
     ``numbered`` adds ``line_no``, at the price of a shuffle.
     """
-    lines = spark.read.text(root, recursiveFileLookup=True)
-    if not numbered:
-        return _with_path(lines).select(_record_columns(spark, root, undated))
-    in_splits = _with_path(lines, F.col("_metadata.file_block_start").alias("split_start"))
-    return _with_line_numbers(in_splits.select(*_record_columns(spark, root, undated), "split_start"))
+    lines = _with_file(_texts(spark, root)).select(*_file_columns(spark, root, undated), "body", "split_start")
+    return with_line_numbers(lines) if numbered else lines.drop("split_start")
 
 
 def read_whole_files(spark: SparkSession, root: str, undated: date | None = None) -> DataFrame:
-    """One row (file_path, delivery_date, body) per file under ``root``; see ``read_lines``."""
-    texts = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
+    """One row (file_path, delivery_date, modified, body) per file under ``root``; see ``read_lines``."""
+    texts = _texts(spark, root, wholetext=True)
+    bodies = _with_file(texts).select("file_path", "modified", "body")
     # Spark lists files of no bytes but gives them no row. They are put back, since they make a delivery bad.
-    paths = ((path.replace(":///", ":/", 1),) for path in texts.inputFiles())
-    bodies = small_frame(spark, paths, "file_path string").join(_with_path(texts), "file_path", "left").fillna("")
-    return bodies.select(_record_columns(spark, root, undated))
+    if empty := _empty_files(spark, root):
+        bodies = bodies.union(small_frame(spark, ((path, ALWAYS_NEW, "") for path in empty), bodies.schema))
+    return bodies.select(*_file_columns(spark, root, undated), "body")
+
+
+def _texts(spark: SparkSession, root: str, wholetext: bool = False) -> DataFrame:
+    texts = spark.read.text(root, wholetext=wholetext, recursiveFileLookup=True)
+    if files.exists(spark, root) and (hidden := files.total_bytes(spark, root) - estimated_bytes(texts)) > 0:
+        logger.warning("%s: %d bytes are not read, as their files or folders are named _* or .*", root, hidden)
+    return texts
+
+
+def _listing(spark: SparkSession, root: str) -> DataFrame:
+    listed = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
+    return listed.select("_metadata.file_path", F.unix_micros("_metadata.file_modification_time").alias("modified"))
+
+
+def _empty_files(spark: SparkSession, root: str) -> list[str]:
+    """The files that Spark lists but gives no row. Its list stays in the JVM, and is searched only if there are any."""
+    listing = _listing(spark, root)
+    paths = listing._jdf.inputFiles()
+    if len(paths) == listing.count():
+        return []
+    listed = spark.range(1).select(F.explode(Column(spark._jvm.functions.lit(paths))).alias("value"))
+    listed = listed.select(F.regexp_replace("value", "^([^/]*):///", "$1:/").alias("file_path"))
+    return [path for (path,) in listed.join(listing.hint("merge"), "file_path", "left_anti").collect()]
 
 
 def _file_stream(spark: SparkSession, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataStreamReader:
@@ -61,9 +94,9 @@ def stream_table(
 
 
 def stream_lines(spark: SparkSession, root: str, undated: date | None = None) -> DataFrame:
-    """The lines of files as they land under ``root``. Their ``line_no`` is null."""
-    lines = _with_path(_file_stream(spark).text(root, recursiveFileLookup=True))
-    return lines.select(*_record_columns(spark, root, undated), F.lit(None).cast("bigint").alias("line_no"))
+    """The lines of files as they land under ``root``. A batch of them can be given ``with_line_numbers``."""
+    lines = _with_file(_file_stream(spark).text(root, recursiveFileLookup=True))
+    return lines.select(*_file_columns(spark, root, undated), "body", "split_start")
 
 
 def write_lines(lines: DataFrame, root: str) -> None:
@@ -73,11 +106,16 @@ def write_lines(lines: DataFrame, root: str) -> None:
     dated.write.partitionBy(*folders).text(root)
 
 
-def _with_path(texts: DataFrame, *further: Column) -> DataFrame:
-    return texts.select("_metadata.file_path", "value", *further)
+def _with_file(texts: DataFrame) -> DataFrame:
+    return texts.select(
+        "_metadata.file_path",
+        F.unix_micros("_metadata.file_modification_time").alias("modified"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("body"),
+    )
 
 
-def _record_columns(spark: SparkSession, root: str, undated: date | None) -> list[Column]:
+def _file_columns(spark: SparkSession, root: str, undated: date | None) -> list[Column]:
     file_path = F.col("file_path")
     # Only the part below the root is searched, so a date in the root's own name dates nothing.
     depth = len([part for part in files.qualified(spark, root).split("/") if part])
@@ -85,10 +123,10 @@ def _record_columns(spark: SparkSession, root: str, undated: date | None) -> lis
     dated = F.regexp_replace(file_path, rf"^(?:[^/]++/++){{{folders}}}{_LAST_DATE}", "$1-$2-$3")
     otherwise = F.lit(undated) if undated else F.raise_error(F.concat(F.lit("no delivery date in "), file_path))
     delivery_date = F.coalesce(dated.try_cast("date"), otherwise)
-    return [file_path, delivery_date.alias("delivery_date"), F.col("value").alias("body")]
+    return [file_path, delivery_date.alias("delivery_date"), F.col("modified")]
 
 
-def _with_line_numbers(lines: DataFrame) -> DataFrame:
+def with_line_numbers(lines: DataFrame) -> DataFrame:
     """Number lines within each split of a file and add the lines of the splits before, so files may be huge."""
     split = ["file_path", "split_start"]
     before = F.sum("count").over(Window.partitionBy("file_path").orderBy("split_start")) - F.col("count")
@@ -96,4 +134,4 @@ def _with_line_numbers(lines: DataFrame) -> DataFrame:
     in_split = F.row_number().over(Window.partitionBy(*split).orderBy("position"))
     numbered = lines.withColumn("position", F.monotonically_increasing_id()).withColumn("in_split", in_split)
     line_no = (F.col("lines_before") + F.col("in_split")).alias("line_no")
-    return numbered.join(offsets, split).select("file_path", line_no, "delivery_date", "body")
+    return numbered.join(offsets, split).select("file_path", line_no, "delivery_date", "modified", "body")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -32,9 +32,13 @@ def is_blank() -> Column:
     return F.ltrim("body") == ""
 
 
-def parse_log(lines: DataFrame, paths: Sequence[JsonPath]) -> DataFrame:
-    """Type log lines through a path map. A line that is empty or all spaces is no record."""
-    return parse_records(spread(lines).where(~is_blank()), LOG_FIELDS, paths)
+def parse_log(lines: DataFrame, paths: Sequence[JsonPath], further: Mapping[str, str] | None = None) -> DataFrame:
+    """Type log lines through a path map. A line that is empty or all spaces is no record.
+
+    ``further`` gives the paths of text columns beyond the declared ones; those have no byte limit.
+    """
+    further = {Field(name, STRING): JsonPath.of(path) for name, path in (further or {}).items()}
+    return parse_records(spread(lines).where(~is_blank()), [*LOG_FIELDS, *further], [*paths, *further.values()])
 
 
 def parse_catalog(song_files: DataFrame, fields: Sequence[Field] = CATALOG_FIELDS) -> DataFrame:
@@ -61,7 +65,8 @@ def _with_texts(raw: DataFrame, fields: Sequence[Field], paths: Sequence[JsonPat
     def text_in(values: str, field: Field, path: JsonPath) -> Column:
         value = F.col(f"{values}.`{keys.index(path.key)}`")
         if path.below:
-            value = F.get_json_object(value, f"${path.below}")
+            # Searching the value's text instead would also look inside a string that happens to hold JSON.
+            value = F.when(value.isNotNull(), F.get_json_object("body", f"$['{path.key}']{path.below}"))
         return value if field.data_type == STRING else strict_json.number_text(value)
 
     # Filters aren't pushed through a generator, so each body is parsed once whatever is asked of the result.

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.bloom import possibly_in
 from starmart.operators.frames import filled, new_rows
-from starmart.operators.keys import numbered
 from starmart.operators.skew import skew_join
-from starmart.schema import SONGPLAY_COLUMNS, SONGPLAYS
+from starmart.schema import SONGPLAY_COLUMNS
 from starmart.star.log import TRACK, play_events
 
 SONG_IDS = ("song_id", "artist_id")
@@ -34,7 +32,8 @@ def new_listings(old_catalog: DataFrame, new_catalog: DataFrame) -> DataFrame:
     Repeats and corrections of known listings place no further play, however often their songs were played.
     """
     earliest = F.min("delivery_date").alias("catalog_date")
-    return new_rows(identified_tracks(new_catalog, "delivery_date"), identified_tracks(old_catalog), earliest)
+    arrived = identified_tracks(new_catalog, "delivery_date")
+    return new_rows(arrived, possibly_in(identified_tracks(old_catalog), arrived, ["song_id"]), earliest)
 
 
 def matchable_plays(events: DataFrame, *columns: str) -> DataFrame:
@@ -52,8 +51,3 @@ def matched_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
 def songplay_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The distinct fact rows, without their generated key."""
     return matched_plays(events, catalog).distinct()
-
-
-def ready_to_store(rows: DataFrame, first_id: int = 0) -> AbstractContextManager[DataFrame]:
-    """For the length of a block, fact rows with their ids, sorted so that a read by time skips most of a file."""
-    return numbered(rows.sortWithinPartitions("start_time"), SONGPLAYS.key, first_id)

@@ -20,8 +20,7 @@ def _stored(spec: TableSpec, rows: DataFrame) -> DataFrame:
 def build_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table: distinct plays matched to the catalogue, numbered from 0."""
     data = Dataset(spark, data_dir)
-    with fact.ready_to_store(fact.songplay_rows(data.events, data.catalog)) as rows:
-        return _stored(SONGPLAYS, rows)
+    return _stored(SONGPLAYS, fact.songplay_rows(data.events, data.catalog))
 
 
 def build_users(spark: SparkSession, data_dir: str) -> DataFrame:

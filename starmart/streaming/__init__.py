@@ -2,6 +2,6 @@
 
 None of them may drop a row for being late, or count a copy however long after the original it comes, so no
 watermark could ever clear their state. What has been seen is therefore kept in warehouse tables rather than on
-the executors, and a batch reads only the periods that its own rows fall in. Every step either adds what a table
-lacks or replaces whole partitions, so a batch that is replayed after a failure changes nothing twice.
+the executors. Such a ledger only tells which rows of a batch are new. Those alone change the results, and only
+for their own hours, windows or users. A batch that is replayed after a failure changes nothing twice.
 """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -11,38 +12,48 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions import clock
 from starmart.operators.arrivals import Arrivals
 from starmart.operators.frames import new_rows
-from starmart.schema import BIGINT, DATE, Field, TableSpec
+from starmart.schema import BIGINT, Field, TableSpec
+from starmart.scratch import cached
 from starmart.star.log import REQUEST_IDENTITY
+from starmart.streaming.live import WEEK, LiveTable, Revision
 from starmart.warehouse import Table, Warehouse
 
-WEEK = "week_start"
 IDENTITY_FIELDS = tuple(Field(name, BIGINT) for name in REQUEST_IDENTITY)
 
 
-def weekly_table(name: str, *fields: Field) -> TableSpec:
-    """A table with one partition per week. Late rows reach back for weeks, so smaller ones would save little."""
-    return TableSpec(name, (*fields, Field(WEEK, DATE)), partition_by=WEEK)
-
-
-def with_week(rows: DataFrame, ts: str = "ts") -> DataFrame:
-    return rows.withColumn(WEEK, clock.week_start(ts))
-
-
 def stored_near(table: Table, arrivals: Arrivals) -> DataFrame:
     """The part of a weekly table that these arrivals could repeat."""
     return table.read().limit(0) if table.is_empty() else arrivals.narrow(table.read_partitions(arrivals.weeks))
 
 
-def absorb(table: Table, rows: DataFrame, arrivals: Arrivals) -> None:
-    """Append to a weekly table those of the ``rows`` described by ``arrivals`` that it lacks, once each."""
-    table.append(new_rows(rows, stored_near(table, arrivals)))
+def once_per_request(
+    ledger_spec: TableSpec,
+    revise: Callable[[Revision, DataFrame, list[date]], None],
+    entries_of: Callable[[DataFrame, DataFrame], DataFrame] = new_rows,
+) -> Callable[[Warehouse, DataFrame, int], None]:
+    """What a batch does in a job that counts each request once: ``revise`` live tables by its new entries and weeks.
+
+    The ledger takes the entries in last, and with them the revision's number. A batch that fails before that is
+    replayed as the same revision, and after that it brings nothing new.
+    """
+
+    def apply(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
+        ledger = warehouse.table(ledger_spec)
+        revision = Revision(warehouse, ledger.notes.get("version", 0) + 1)
+        with cached(batch), cached(entries_of(batch, stored_near(ledger, Arrivals(batch)))) as entries:
+            if weeks := ledger.weeks_of(entries):
+                revise(revision, entries.withColumn(WEEK, clock.week_start("ts")), weeks)
+                ledger.append(entries, version=revision.version)
+                revision.compact_if_due()
+
+    return apply
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, what each of its batches does to a warehouse, and the table in which the result is kept."""
 
-    result: TableSpec
+    result: TableSpec | LiveTable
     stream: DataFrame
     apply: Callable[[Warehouse, DataFrame, int], None]
     output_mode: str = "append"
@@ -57,8 +68,14 @@ class StreamJob:
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.start(checkpointLocation=f"{warehouse.location}/_checkpoints/{self.result.name}")
 
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The result as it stands, after the provenance of its rows if it has any."""
+        if isinstance(self.result, LiveTable):
+            return self.result.read(warehouse.reopened())
+        columns = [field.name for field in (*self.result.provenance, *self.result.fields)]
+        return warehouse.reopened().table(self.result).read(whole=True).select(columns)
+
     def catch_up(self, warehouse: Warehouse) -> DataFrame:
-        """Process every file that has landed so far. Returns the result table, without its partition column."""
+        """Process every file that has landed so far, and return the result."""
         self.start(warehouse).awaitTermination()
-        rows = warehouse.reopened().table(self.result).read()
-        return rows.drop(self.result.partition_by) if self.result.partition_by else rows
+        return self.read(warehouse)

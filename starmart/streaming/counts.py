@@ -2,44 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import clock
-from starmart.operators.arrivals import Arrivals
 from starmart.operators.frames import filled, union_all
 from starmart.operators.ranking import top_per_group
-from starmart.schema import BIGINT, DELIVERY_DATE, INT, STRING, TIMESTAMP, WHOLE_DECIMAL, Field
-from starmart.scratch import cached
+from starmart.schema import BIGINT, DELIVERY_DATE, INT, STRING, TIMESTAMP, WHOLE_DECIMAL, Field, TableSpec
 from starmart.star.log import identified, play_events, seconds_total
-from starmart.streaming.batches import IDENTITY_FIELDS, WEEK, StreamJob, absorb, stored_near, weekly_table, with_week
-from starmart.warehouse import Warehouse
+from starmart.streaming.batches import IDENTITY_FIELDS, StreamJob, once_per_request
+from starmart.streaming.live import WEEK, LiveTable, Revision
 
 LATE_AFTER_DAYS = 2
 WINDOW_HOURS = 24
 SLIDE_HOURS = 6
 CHART_PLACES = 10
 
+_SLIDES = WINDOW_HOURS // SLIDE_HOURS
+# A slide counts in the windows that start up to a day before it, and lowers the gain of those up to a day after.
+_REACH = range(1 - _SLIDES, _SLIDES + 1)
+
 _LEVEL, _ARTIST, _PLAYS = Field("level", STRING), Field("artist", STRING), Field("plays", BIGINT)
 _PLAY_FIELDS = (*IDENTITY_FIELDS, _ARTIST, Field("song", STRING), _LEVEL, Field("length", WHOLE_DECIMAL))
 _PLAY_COLUMNS = [field.name for field in _PLAY_FIELDS]
 
 # What each play added to the counts of timely and late plays, and when it had first been delivered by then.
-PLAY_LEDGER = weekly_table("play_ledger", *_PLAY_FIELDS, DELIVERY_DATE, Field("timely", INT), Field("late", INT))
-LATE_PLAYS = weekly_table("late_plays", *_PLAY_FIELDS, DELIVERY_DATE)
-HOURLY_PLAYS = weekly_table(
+PLAY_LEDGER = TableSpec(
+    "play_ledger", (*_PLAY_FIELDS, DELIVERY_DATE, Field("timely", INT), Field("late", INT)), week_of="ts"
+)
+LATE_PLAYS = LiveTable("late_plays", _PLAY_FIELDS, (DELIVERY_DATE,))
+HOURLY_PLAYS = LiveTable(
     "hourly_plays",
-    Field("hour_start", TIMESTAMP),
-    _LEVEL,
-    _PLAYS,
-    Field("track_seconds", BIGINT),
-    Field("late_plays", BIGINT),
+    (Field("hour_start", TIMESTAMP), _LEVEL),
+    (_PLAYS, Field("track_seconds", BIGINT), Field("late_plays", BIGINT)),
 )
-ARTIST_PLAYS = weekly_table("artist_plays", *IDENTITY_FIELDS, _ARTIST)
-TRENDING_ARTISTS = weekly_table(
-    "trending_artists", Field("window_start", TIMESTAMP), Field("place", INT), _ARTIST, _PLAYS, Field("gain", BIGINT)
+CHART_LEDGER = TableSpec("chart_ledger", (*IDENTITY_FIELDS, _ARTIST), week_of="ts")
+SLIDE_PLAYS = LiveTable("slide_plays", (Field("slide", BIGINT), _ARTIST), (_PLAYS,))
+TRENDING_ARTISTS = LiveTable(
+    "trending_artists",
+    (Field("window_start", TIMESTAMP), Field("place", INT)),
+    (_ARTIST, _PLAYS, Field("gain", BIGINT)),
 )
 
 
@@ -49,27 +54,17 @@ def hourly_plays_job(events: DataFrame) -> StreamJob:
     Those are also listed in ``late_plays``.
     """
     plays = identified(play_events(events), *_PLAY_COLUMNS, "delivery_date")
-    return StreamJob(HOURLY_PLAYS, with_week(plays), _update_hours)
-
-
-def _update_hours(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
-    ledger, late, hourly = (warehouse.table(spec) for spec in (PLAY_LEDGER, LATE_PLAYS, HOURLY_PLAYS))
-    with cached(batch):
-        arrivals = Arrivals(batch)
-        weeks = arrivals.weeks
-        ledger.append(_ledger_entries(batch, stored_near(ledger, arrivals)))
-    entries = ledger.read_partitions(weeks)
+    return StreamJob(HOURLY_PLAYS, plays, once_per_request(PLAY_LEDGER, _revise_hours, _ledger_entries))
 
-    ever_late = entries.where(F.col("late") != 0).groupBy(WEEK, *_PLAY_COLUMNS)
-    balances = ever_late.agg(F.min("delivery_date").alias("delivery_date"), F.sum("late").alias("late"))
-    late.replace_partitions(balances.where(F.col("late") > 0), weeks)
 
+def _revise_hours(revision: Revision, entries: DataFrame, weeks: list[date]) -> None:
+    revision.upsert(LATE_PLAYS, entries.where(F.col("late") != 0).withColumn("removed", F.col("late") < 0), weeks)
     hours = entries.groupBy(WEEK, clock.timestamp_of_hour(clock.epoch_hour("ts")).alias("hour_start"), "level").agg(
         F.sum("timely").alias("plays"),
         seconds_total(F.when(F.col("timely") > 0, F.col("length"))).alias("track_seconds"),
         F.sum("late").alias("late_plays"),
     )
-    hourly.replace_partitions(hours)
+    revision.add(HOURLY_PLAYS, hours, weeks)
 
 
 def _ledger_entries(plays: DataFrame, booked: DataFrame) -> DataFrame:
@@ -78,7 +73,7 @@ def _ledger_entries(plays: DataFrame, booked: DataFrame) -> DataFrame:
     A copy needs none. If deliveries land out of order, a play that seemed late may turn out to have come in time;
     its second entry then takes it off the late count.
     """
-    known = union_all([plays, booked]).groupBy(WEEK, *_PLAY_COLUMNS)
+    known = union_all([plays, booked]).groupBy(_PLAY_COLUMNS)
     so_far = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("timely", "late"))
     totals = known.agg(F.min("delivery_date").alias("delivery_date"), *so_far)
     is_late = (F.date_diff("delivery_date", clock.event_date("ts")) > LATE_AFTER_DAYS).cast("int")
@@ -89,41 +84,43 @@ def _ledger_entries(plays: DataFrame, booked: DataFrame) -> DataFrame:
 def trending_job(events: DataFrame) -> StreamJob:
     """Keep ``trending_artists``: per sliding day, the ten artists whose plays grew most over the day before."""
     plays = identified(play_events(events).where(filled("artist")), "artist")
-    return StreamJob(TRENDING_ARTISTS, with_week(plays), _update_chart)
+    return StreamJob(TRENDING_ARTISTS, plays, once_per_request(CHART_LEDGER, _revise_chart))
+
+
+def _revise_chart(revision: Revision, plays: DataFrame, weeks: list[date]) -> None:
+    """Add new plays to the counts per artist and slide, and rank again the windows that those slides reach."""
+    plays = plays.withColumn("slide", clock.floor_div(clock.epoch_hour("ts"), SLIDE_HOURS))
+    revision.add(SLIDE_PLAYS, plays.groupBy(WEEK, "slide", "artist").agg(F.count("*").alias("plays")), weeks)
+
+    # The calendar bounds the number of slides.
+    windows = {slide + ahead for (slide,) in plays.select("slide").distinct().collect() for ahead in _REACH}
+    evidence = {window - ahead for window in windows for ahead in _REACH}
+    counts = SLIDE_PLAYS.read(revision.warehouse, _weeks_of(evidence)).where(_among("slide", evidence))
+    revision.upsert(TRENDING_ARTISTS, _charts(counts, windows), _weeks_of(windows))
 
 
-def _update_chart(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
-    plays, chart = warehouse.table(ARTIST_PLAYS), warehouse.table(TRENDING_ARTISTS)
-    with cached(batch):
-        arrivals = Arrivals(batch)
-        days = arrivals.dates
-        absorb(plays, batch, arrivals)
-    # A play counts in windows that start up to a day before it, and lowers the gain of those up to a day after.
-    changed = _weeks_around(days, 1)
-    evidence = plays.read_partitions(_weeks_around(changed, 7))
-    chart.replace_partitions(trending_chart(evidence).where(F.col(WEEK).isin(changed)))
+def _weeks_of(slides: Collection[int]) -> set[date]:
+    days = {clock.EPOCH + timedelta(days=slide * SLIDE_HOURS // 24) for slide in slides}
+    return {day - timedelta(days=day.weekday()) for day in days}
 
 
-def _weeks_around(days: list[date], reach: int) -> list[date]:
-    """The Mondays of these dates and of the dates ``reach`` days before and after them."""
-    near = {day + timedelta(days=shift) for day in days for shift in (-reach, 0, reach)}
-    return sorted({day - timedelta(days=day.weekday()) for day in near})
+def _among(column: str, numbers: Collection[int]) -> Column:
+    return F.expr(f"{column} IN ({', '.join(map(str, numbers))})")
 
 
-def trending_chart(plays: DataFrame) -> DataFrame:
-    """The chart of every window in which one of these distinct plays falls.
+def _charts(counts: DataFrame, windows: Collection[int]) -> DataFrame:
+    """The charts of the windows that begin with these slides.
 
-    Plays are counted per artist and slide first; each count then goes to the windows that hold it and, as their
-    past, to the windows a day later. An artist has one count per slide, so its counts can be gathered beforehand.
+    Each count goes to the windows that hold it and, as their past, to the windows a day later. An artist has one
+    count per slide, so its counts can be gathered beforehand.
     """
-    slides = WINDOW_HOURS // SLIDE_HOURS
-    counts = plays.groupBy("artist", clock.floor_div(clock.epoch_hour("ts"), SLIDE_HOURS).alias("slide")).count()
-    spread = counts.repartition("artist").withColumn("ahead", F.explode(F.sequence(F.lit(1 - slides), F.lit(slides))))
+    spread = counts.repartition("artist").withColumn("ahead", F.explode(F.lit(list(_REACH))))
+    spread = spread.withColumn("first_slide", F.col("slide") + F.col("ahead")).where(_among("first_slide", windows))
     inside = F.col("ahead") <= 0
-    window_start = clock.timestamp_of_hour((F.col("slide") + F.col("ahead")) * SLIDE_HOURS).alias("window_start")
-    windows = spread.groupBy(window_start, "artist").agg(
-        F.sum(F.when(inside, F.col("count"))).alias("plays"),
-        F.sum(F.when(inside, F.col("count")).otherwise(-F.col("count"))).alias("gain"),
+    window_start = clock.timestamp_of_hour(F.col("first_slide") * SLIDE_HOURS).alias("window_start")
+    totals = spread.groupBy(window_start, "artist").agg(
+        F.sum(F.when(inside, F.col("plays")).otherwise(-F.col("plays"))).alias("gain"),
+        F.sum(F.when(inside, F.col("plays"))).alias("plays"),
     )
-    top = top_per_group(windows.where(filled("plays")), ["window_start"], [F.desc("gain"), "artist"], CHART_PLACES)
+    top = top_per_group(totals.where(filled("plays")), ["window_start"], [F.desc("gain"), "artist"], CHART_PLACES)
     return top.withColumn(WEEK, clock.monday_of(F.col("window_start").cast("date")))

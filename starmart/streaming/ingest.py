@@ -8,30 +8,35 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.plans.deliveries import LOG_QUARANTINE, with_bad_bodies_only
-from starmart.schema import BIGINT, FILE_PATH, LINE_NO, STAGING_EVENTS, Field, TableSpec
+from starmart.plans.deliveries import LOG_QUARANTINE, DeliveryJournal, stage_deliveries, with_bad_bodies_only
+from starmart.schema import BIGINT, STAGING_EVENTS, Field
 from starmart.scratch import cached
+from starmart.sources.folders import with_line_numbers
 from starmart.sources.path_map import JsonPath
 from starmart.sources.records import is_bad, is_good, parse_log
 from starmart.streaming.batches import StreamJob
 from starmart.warehouse import Warehouse
 
-_BATCH = Field("batch_id", BIGINT)
-
-STREAMED_EVENTS = TableSpec("streamed_events", (FILE_PATH, LINE_NO, *STAGING_EVENTS.fields, _BATCH), None, "batch_id")
-STREAMED_QUARANTINE = LOG_QUARANTINE.variant("streamed_quarantine", _BATCH, partition_by="batch_id")
+STREAMED_QUARANTINE = LOG_QUARANTINE.variant("streamed_quarantine", Field("batch_id", BIGINT), partition_by="batch_id")
 
 
 def ingest_job(lines: DataFrame, paths: Sequence[JsonPath]) -> StreamJob:
-    """Add good lines to ``streamed_events`` and bad ones to ``streamed_quarantine``; a bad line stops nothing.
+    """Add good lines to ``staging_events`` and bad ones to ``streamed_quarantine``; a bad line stops nothing.
 
-    Each batch owns one partition of both tables, which it replaces if it is run again.
+    Files are recorded as those of any load are. A replayed batch thus stages nothing twice, and neither does a daily
+    load of the same folder, which then only adds the streamed rows to the star.
     """
-    return StreamJob(STREAMED_EVENTS, lines, partial(_store, paths=paths))
+    return StreamJob(STAGING_EVENTS, lines, partial(_store, paths=paths))
 
 
 def _store(warehouse: Warehouse, lines: DataFrame, batch_id: int, paths: Sequence[JsonPath]) -> None:
-    with cached(with_bad_bodies_only(parse_log(lines, paths))) as records:
-        records = records.withColumn("batch_id", F.lit(batch_id))
-        warehouse.table(STREAMED_EVENTS).replace_partitions(records.where(is_good()), regroup=False)
-        warehouse.table(STREAMED_QUARANTINE).replace_partitions(records.where(is_bad()))
+    if "line_no" in lines.columns:
+        # A table of lines may bring the parts of one file in different batches.
+        lines = lines.withColumn("edition", F.lit(f"batch {batch_id}"))
+    else:
+        lines = with_line_numbers(lines)
+    staging = warehouse.table(STAGING_EVENTS)
+    with cached(with_bad_bodies_only(parse_log(lines, paths, staging.added_columns))) as records:
+        bad_lines = records.where(is_bad()).withColumn("batch_id", F.lit(batch_id))
+        warehouse.table(STREAMED_QUARANTINE).replace_partitions(bad_lines)
+        stage_deliveries(staging, DeliveryJournal(warehouse), records, lambda parsed: parsed.where(is_good()))

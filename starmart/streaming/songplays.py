@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 
 from starmart.functions import clock
 from starmart.operators.arrivals import Arrivals
-from starmart.operators.frames import filled, union_all
+from starmart.operators.bloom import possibly_in
+from starmart.operators.frames import filled, new_rows, union_all
 from starmart.operators.skew import skew_join
 from starmart.plans.facts import add_plays
 from starmart.schema import DATE, DELIVERY_DATE, SONGPLAY_COLUMNS, SONGPLAY_FIELDS, SONGPLAYS, STRING, Field, TableSpec
 from starmart.scratch import Scratch, cached
 from starmart.star import fact
 from starmart.star.log import TRACK, play_events
-from starmart.streaming.batches import WEEK, StreamJob, absorb, weekly_table, with_week
-from starmart.warehouse import Warehouse
+from starmart.streaming.batches import StreamJob, stored_near
+from starmart.streaming.live import WEEK
+from starmart.warehouse import Table, Warehouse
 
 MAX_WAIT_DAYS = 7
 
@@ -26,56 +28,80 @@ _TRACK_FIELDS = tuple(Field(name, STRING) for name in TRACK)
 _PLAY_FIELDS = tuple(field for field in SONGPLAY_FIELDS if field.name in fact.PLAY_COLUMNS)
 _ID_FIELDS = tuple(field for field in SONGPLAY_FIELDS if field.name in fact.SONG_IDS)
 
-STREAMED_SONGPLAYS = SONGPLAYS.variant("streamed_songplays")
-TIMELY_SONGPLAYS = weekly_table("timely_songplays", *SONGPLAY_FIELDS)
+TIMELY_SONGPLAYS = TableSpec("timely_songplays", SONGPLAY_FIELDS, week_of="start_time")
 KNOWN_TRACKS = TableSpec("known_tracks", (*_TRACK_FIELDS, *_ID_FIELDS, Field("catalog_date", DATE)))
 # Partitioned by the week of delivery, since that decides whether a play is still waiting.
-WAITING_PLAYS = weekly_table("waiting_plays", *_TRACK_FIELDS, *_PLAY_FIELDS, DELIVERY_DATE)
+WAITING_PLAYS = TableSpec(
+    "waiting_plays", (*_TRACK_FIELDS, *_PLAY_FIELDS, DELIVERY_DATE, Field(WEEK, DATE)), partition_by=WEEK
+)
 
 
 def songplays_job(events: DataFrame, catalog: DataFrame) -> StreamJob:
-    """Match arriving plays to a fixed catalogue and append the new ones to ``streamed_songplays``."""
+    """Match arriving plays to a fixed catalogue and append the new ones to ``songplays``."""
 
     def add(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
-        add_plays(warehouse.table(STREAMED_SONGPLAYS), batch, catalog)
+        add_plays(warehouse.table(SONGPLAYS), batch, catalog)
 
     # A batch is computed before the job sees it, so the columns that it doesn't need are dropped here.
     needed = [name for name in events.columns if name in ("page", "ts", *TRACK, *fact.PLAY_COLUMNS)]
-    return StreamJob(STREAMED_SONGPLAYS, play_events(events).select(needed), add)
+    return StreamJob(SONGPLAYS, play_events(events).select(needed), add)
 
 
-def two_feed_job(events: DataFrame, catalog: DataFrame, max_wait_days: int = MAX_WAIT_DAYS) -> StreamJob:
+def two_feed_job(
+    events: DataFrame, catalog: DataFrame, max_wait_days: int = MAX_WAIT_DAYS, catalog_in_order: bool = False
+) -> StreamJob:
     """Match two streams into ``timely_songplays``, letting a play wait some days for its catalogue row.
 
     A stream-stream join would keep the whole catalogue in executor state for ever, and all waiting plays of a
-    hit in one task. Here both sides are tables and each batch joins them like any other, with hot tracks salted.
+    hit in one task. Here both sides are tables, and a batch shuffles only their rows of its own tracks. Plays can be
+    forgotten only if the catalogue's deliveries are sure to come ``in_order``; otherwise an old one may yet place them.
     """
     plays = fact.matchable_plays(events, "delivery_date")
     tracks = fact.identified_tracks(catalog, "delivery_date").withColumnRenamed("delivery_date", "catalog_date")
-    return StreamJob(TIMELY_SONGPLAYS, union_all([plays, tracks]), partial(_match_feeds, max_wait_days=max_wait_days))
+    match = partial(_match_feeds, max_wait_days=max_wait_days, forget=catalog_in_order)
+    return StreamJob(TIMELY_SONGPLAYS, union_all([plays, tracks]), match)
 
 
-def _match_feeds(warehouse: Warehouse, batch: DataFrame, _: int, max_wait_days: int) -> None:
+def _match_feeds(warehouse: Warehouse, batch: DataFrame, _: int, max_wait_days: int, forget: bool) -> None:
+    """The side tables are written last, so a replayed batch finds the same matches. Repeats in them yield no more."""
     known, waiting, matched = (warehouse.table(spec) for spec in (KNOWN_TRACKS, WAITING_PLAYS, TIMELY_SONGPLAYS))
     with cached(batch), Scratch(warehouse.spark) as scratch:
         new_plays = batch.where(filled("delivery_date")).withColumn(WEEK, clock.monday_of(F.col("delivery_date")))
         new_plays = new_plays.select(WAITING_PLAYS.columns)
-        new_tracks = batch.where(filled("catalog_date")).select(KNOWN_TRACKS.columns)
-        # A replayed batch repeats rows in the two side tables, which yields no further match.
-        known.append(new_tracks)
-        found = _matched_in_time(new_plays, known.read(), max_wait_days)
-        if not waiting.is_empty():
-            new_tracks = scratch.store(new_tracks)
-            if earliest := new_tracks.agg(F.min("catalog_date")).first()[0]:
-                oldest_week = clock.monday_of(F.lit(earliest - timedelta(days=max_wait_days)))
-                still_waiting = waiting.read().where(F.col(WEEK) >= oldest_week)
-                found = found.unionByName(_matched_in_time(still_waiting, new_tracks, max_wait_days))
-            found = scratch.store(found)
-        absorb(matched, with_week(found, "start_time"), Arrivals(found, "start_time"))
+        news = scratch.store(_news(batch.where(filled("catalog_date")).select(KNOWN_TRACKS.columns), known))
+        first = news.agg(F.min("catalog_date")).first()[0]
+
+        listed = news if known.is_empty() else news.union(possibly_in(known.read(), new_plays, TRACK))
+        found = _matched_in_time(new_plays, listed, max_wait_days)
+        if first and not waiting.is_empty():
+            still_waiting = waiting.read().where(F.col(WEEK) >= _oldest_week(first, max_wait_days))
+            found = found.union(_matched_in_time(possibly_in(still_waiting, news, TRACK), news, max_wait_days))
+        found = found if matched.is_empty() else scratch.store(found)
+        matched.append(new_rows(found, stored_near(matched, Arrivals(found, "start_time"))))
         waiting.append(new_plays, regroup=False)
+        if first:
+            known.append(news)
+        if forget and (last := batch.agg(F.max("catalog_date")).first()[0]):
+            weeks = map(date.fromisoformat, waiting.partition_bytes())
+            expired = [week for week in weeks if week < _oldest_week(last, max_wait_days)]
+            waiting.replace_partitions(waiting.read().limit(0), expired)
+
+
+def _oldest_week(catalog_date: date, max_wait_days: int) -> date:
+    """The first week of delivery whose plays a catalogue row of this date can still place."""
+    day = catalog_date - timedelta(days=max_wait_days)
+    return day - timedelta(days=day.weekday())
+
+
+def _news(tracks: DataFrame, known: Table) -> DataFrame:
+    """The listings that are unknown so far, or known only from a later delivery."""
+    before = possibly_in(known.read(), tracks, ["song_id"]).withColumnRenamed("catalog_date", "known_since")
+    dates = (F.min(name).alias(name) for name in ("catalog_date", "known_since"))
+    both = union_all([tracks, before]).groupBy(*TRACK, *fact.SONG_IDS).agg(*dates)
+    is_news = F.coalesce(F.col("catalog_date") < F.col("known_since"), filled("catalog_date"))
+    return both.where(is_news).drop("known_since")
 
 
 def _matched_in_time(plays: DataFrame, tracks: DataFrame, max_wait_days: int) -> DataFrame:
-    earliest = tracks.groupBy(*TRACK, *fact.SONG_IDS).agg(F.min("catalog_date").alias("catalog_date"))
-    paired = skew_join(plays, earliest, TRACK)
+    paired = skew_join(plays, tracks, TRACK)
     return paired.where(F.date_diff("catalog_date", "delivery_date") <= max_wait_days).select(SONGPLAY_COLUMNS)

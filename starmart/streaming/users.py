@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import clock
-from starmart.operators.arrivals import Arrivals
 from starmart.operators.frames import filled, union_all
-from starmart.operators.ranking import greatest_row
 from starmart.schema import BIGINT, BOOLEAN, STRING, Field, TableSpec
-from starmart.scratch import Scratch, cached
 from starmart.star.log import identified, is_play
-from starmart.streaming.batches import IDENTITY_FIELDS, WEEK, StreamJob, absorb, weekly_table, with_week
+from starmart.streaming import live
+from starmart.streaming.batches import IDENTITY_FIELDS, StreamJob, once_per_request
+from starmart.streaming.live import WEEK, LiveTable, Revision
 from starmart.warehouse import Warehouse
 
 IDLE_MS = 30 * clock.MINUTE_MS
@@ -24,18 +23,17 @@ def _numbers(*names: str) -> tuple[Field, ...]:
     return tuple(Field(name, BIGINT) for name in names)
 
 
-_VISIT_FIELDS = _numbers("user_id", "start_ts", "end_ts", "requests", "plays")
-
-USER_STATE = TableSpec(
+USER_STATE = LiveTable(
     "user_state",
-    (*_numbers("user_id"), Field("level", STRING), *_numbers("first_ts", "last_ts", "rows_seen", "play_rows")),
-    key="user_id",
+    _numbers("user_id"),
+    (Field("level", STRING), *_numbers("first_ts", "last_ts", "rows_seen", "play_rows")),
+    weekly=False,
 )
-VISIT_REQUESTS = weekly_table("visit_requests", *IDENTITY_FIELDS, Field("is_play", BOOLEAN))
-# Per week, the parts of visits that are within the idle time of its start or end, and so may go on beyond it.
-VISIT_ENDS = weekly_table("visit_ends", *_VISIT_FIELDS)
-# Visits well inside a week are in its partition; those put together from ends are in the one without a week.
-VISITS = weekly_table("visits", *_VISIT_FIELDS)
+VISIT_LEDGER = TableSpec("visit_ledger", (*IDENTITY_FIELDS, Field("is_play", BOOLEAN)), week_of="ts")
+VISITS = LiveTable("visits", _numbers("user_id", "start_ts"), _numbers("end_ts", "requests", "plays"))
+
+# The few visits that a request of another week could extend lie in the folder of this date, which is no Monday.
+_BETWEEN_WEEKS = clock.EPOCH
 
 
 def user_state_job(events: DataFrame) -> StreamJob:
@@ -58,53 +56,49 @@ def user_state_job(events: DataFrame) -> StreamJob:
     return StreamJob(USER_STATE, states, _upsert_states, "update")
 
 
-def _upsert_states(warehouse: Warehouse, changed: DataFrame, _: int) -> None:
-    table = warehouse.table(USER_STATE)
+def _upsert_states(warehouse: Warehouse, changed: DataFrame, batch_id: int) -> None:
+    table = warehouse.table(USER_STATE.spec)
     # The count of rows only grows, so the newer of two states is the one that has seen more.
-    newest_first = ["rows_seen", *changed.drop("user_id", "rows_seen").columns]
-    table.replace(greatest_row(changed.unionByName(table.read()), ["user_id"], newest_first))
+    table.append(changed.withColumns({"version": F.col("rows_seen"), "removed": F.lit(False)}))
+    if (batch_id + 1) % live.COMPACT_EVERY == 0:
+        table.replace(USER_STATE.newest(table.read()))
 
 
 def visits_job(events: DataFrame) -> StreamJob:
     """Keep ``visits``: runs of a user's requests with no pause of over 30 minutes. Late rows extend or join them."""
     requests = events.where(filled("user_id", "ts")).withColumn("is_play", is_play())
-    return StreamJob(VISITS, with_week(identified(requests, "is_play")), _update_visits)
-
-
-def _update_visits(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
-    requests, ends, visits = (warehouse.table(spec) for spec in (VISIT_REQUESTS, VISIT_ENDS, VISITS))
-    with cached(batch):
-        arrivals = Arrivals(batch)
-        weeks = arrivals.weeks
-        absorb(requests, batch, arrivals)
-    with Scratch(warehouse.spark) as scratch:
-        parts = scratch.store(_visits_within_weeks(requests.read_partitions(weeks)))
-        inner = clock.week_start(F.col("start_ts") - IDLE_MS) == clock.week_start(F.col("end_ts") + IDLE_MS)
-        ends.replace_partitions(parts.where(~inner))
-        # A user has at most two ends a week, a tiny fraction of the visits.
-        visits.replace_partitions(union_all([parts.where(inner), _joined(ends.read(), ["user_id"])]), weeks)
-
-
-def _visits_within_weeks(requests: DataFrame) -> DataFrame:
-    """Requests in the same half hour are of one visit, so a user's week is first reduced to 336 rows or so."""
-    slots = requests.groupBy("user_id", WEEK, clock.floor_div(F.col("ts"), IDLE_MS)).agg(
+    return StreamJob(VISITS, identified(requests, "is_play"), once_per_request(VISIT_LEDGER, _revise_visits))
+
+
+def _revise_visits(revision: Revision, requests: DataFrame, weeks: list[date]) -> None:
+    """Join new requests with the stored visits that they touch. A visit's span and sums stand for its old requests.
+
+    Requests in the same half hour are of one visit, so a user's week is first reduced to 336 rows at most.
+    """
+    parts = requests.groupBy("user_id", clock.floor_div(F.col("ts"), IDLE_MS).alias("slot")).agg(
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
         F.count("*").alias("requests"),
         F.count_if("is_play").alias("plays"),
     )
-    return _joined(slots, ["user_id", WEEK])
+    stored = revision.before(VISITS, [*weeks, _BETWEEN_WEEKS], requests.select("user_id"))
 
-
-def _joined(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join a group's disjoint parts wherever the pause between them is no longer than the idle time."""
-    in_order = Window.partitionBy(*keys).orderBy("start_ts")
-    paused = parts.withColumn("paused", F.col("start_ts") - F.lag("end_ts").over(in_order) > IDLE_MS)
-    numbered = paused.withColumn("visit_no", F.count_if("paused").over(in_order))
-    joined = numbered.groupBy(*keys, "visit_no").agg(
+    in_order = Window.partitionBy("user_id").orderBy("start_ts", "slot")
+    reached = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    paused = union_all([parts, stored]).withColumn("paused", F.col("start_ts") - reached > IDLE_MS)
+    joined = paused.withColumn("visit_no", F.count_if("paused").over(in_order)).groupBy("user_id", "visit_no")
+    joined = joined.agg(
         F.min("start_ts").alias("start_ts"),
         F.max("end_ts").alias("end_ts"),
         F.sum("requests").alias("requests"),
         F.sum("plays").alias("plays"),
+        F.count("slot").alias("new_parts"),
+        F.collect_list(F.when(filled(WEEK), F.struct("start_ts", WEEK))).alias("replaced"),
     )
-    return joined.drop("visit_no")
+
+    first, last = clock.week_start(F.col("start_ts") - IDLE_MS), clock.week_start(F.col("end_ts") + IDLE_MS)
+    own = F.struct("start_ts", F.when(first == last, first).otherwise(F.lit(_BETWEEN_WEEKS)).alias(WEEK))
+    places = F.array_union("replaced", F.array(own))
+    changed = joined.where(F.col("new_parts") > 0).withColumn("place", F.explode(places))
+    rows = changed.select("user_id", "place.*", "end_ts", "requests", "plays", (F.col("place") != own).alias("removed"))
+    revision.upsert(VISITS, rows, [*weeks, _BETWEEN_WEEKS])

@@ -1,34 +1,44 @@
 """A warehouse: one Spark database of Parquet tables under one location, with one writing job at a time.
 
 Tables are created, replaced and dropped by statements to Spark's catalog, so they can be queried in SQL. The
-warehouse keeps one small marker file per table it created. The marker lets a session without a lasting
-metastore find the table again, and keeps the warehouse from ever taking over a folder that isn't its own.
+warehouse keeps one small marker per table it created. The marker lets a session without a lasting metastore
+find the table again, and keeps the warehouse from ever taking over a folder that isn't its own.
+
+Every write goes to a folder of its own and commits by renaming it. Its files are then moved into the table. If a
+job is killed before the rename its rows never appear, and after it the next job to open the table moves the rest.
 """
 
 from __future__ import annotations
 
 import hashlib
 import io
-import time
+import json
 import uuid
 from collections.abc import Collection, Iterable, Sequence
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import date
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import files, scratch
+from starmart.functions import clock
 from starmart.operators.frames import arrow_table, small_frame
-from starmart.schema import TableSpec
-from starmart.session import overridden
+from starmart.operators.keys import numbered
+from starmart.schema import STRING, TIMESTAMP, Field, TableSpec
 
 # What a marker can say: nothing is under way; new rows wait in the pending table; they wait and the old are gone.
 _READY = "ready"
 _REPLACING = "replacing"
 _EMPTIED = "emptied"
 
+# The names that a write's folder takes in turn: not committed; old partitions are to go; files are to move; over.
+_WRITING, _SUPERSEDING, _ADDING, _DONE = "writing", "superseding", "adding", "done"
+_NOTES = "_notes"
+_SUPERSEDED = "_superseded"
+
 _SCRATCH_DATABASES = f"starmart_scratch_{scratch.RUN_ID}_"
 
 
@@ -38,6 +48,7 @@ def sql_text(value: str) -> str:
 
 
 def _marker(location: str, spec: TableSpec) -> str:
+    """A folder with one empty file. Its name is the table's state, which a rename thus changes in one step."""
     return f"{location}/_tables/{spec.name}"
 
 
@@ -46,6 +57,16 @@ def holds_table(spark: SparkSession, location: str, spec: TableSpec) -> bool:
     return files.exists(spark, _marker(location, spec))
 
 
+def folder_week(spec: TableSpec) -> Column:
+    """The Monday that names the folder of a weekly table's row. Times beyond the calendar go to its ends."""
+    if spec.schema[spec.week_of].dataType == TIMESTAMP:
+        ts = clock.second_of_timestamp(F.col(spec.week_of)) * clock.SECOND_MS
+    else:
+        ts = F.col(spec.week_of)
+    first, last = (F.lit(clock.midnight_ms(day)) for day in (date.min, date.max))
+    return clock.week_start(F.greatest(F.least(ts, last), first))
+
+
 class Warehouse:
     """A job's handle on a warehouse. Each table is looked up afresh the first time that the job opens it."""
 
@@ -108,17 +129,40 @@ class Table:
         self.name = f"`{warehouse.database}`.`{spec.name}`"
         self.location = f"{warehouse.location}/{spec.name}"
         self._pending_spec = replace(spec, name=f"{spec.name}_pending")
+        self._writes = f"{warehouse.location}/_writes/{spec.name}"
 
-    def read(self) -> DataFrame:
-        return self.spark.table(self.name)
+    def read(self, whole: bool = False) -> DataFrame:
+        """The declared columns or, if ``whole``, all stored ones: also provenance, added columns and the week."""
+        rows = self.spark.table(self.name)
+        return rows if whole else rows.select(self.spec.columns)
 
     def snapshot(self) -> DataFrame:
         """The rows stored now. Their files are listed once for all readers, and Spark knows their size."""
-        return self.spark.read.schema(self.spec.schema).parquet(self.location)
+        return self.spark.read.schema(self.spec.schema).parquet(self.location).select(self.spec.columns)
 
-    def read_partitions(self, values: Collection[date]) -> DataFrame:
+    def read_partitions(self, values: Collection[date], whole: bool = False) -> DataFrame:
         """The rows of some partitions; the files of the others are not listed."""
-        return self.read().where(F.col(self.spec.partition_by).isin(list(values)))
+        rows = self.read(whole=True).where(F.col(self.spec.partition.name).isin(list(values)))
+        return rows if whole else rows.select(self.spec.columns)
+
+    def weeks_of(self, rows: DataFrame) -> list[date]:
+        """The folders of a weekly table that these rows belong in. The calendar bounds their number."""
+        return [week for (week,) in rows.select(folder_week(self.spec)).distinct().collect()]
+
+    def partition_bytes(self) -> dict[str, int]:
+        """The size of each partition by its value as text, from the folders alone."""
+        folders = files.visible_names(self.spark, self.location)
+        return {name.partition("=")[2]: files.total_bytes(self.spark, f"{self.location}/{name}") for name in folders}
+
+    @property
+    def notes(self) -> dict:
+        """The small values that commits have recorded along with their rows."""
+        return json.loads(files.read_text(self.spark, f"{self.location}/{_NOTES}") or "{}")
+
+    @property
+    def added_columns(self) -> dict[str, str]:
+        """The text columns that ``add_columns`` has added, each with what was said about its source."""
+        return self.notes.get("added_columns", {})
 
     def is_empty(self) -> bool:
         """True if nothing has been written yet. It looks at the folder only, and starts no job."""
@@ -134,12 +178,12 @@ class Table:
         reader = footers.read.schema(f"`{column}` bigint").option("recursiveFileLookup", "true")
         return reader.parquet(self.location).agg(F.max(column)).first()[0]
 
-    def append(self, rows: DataFrame, regroup: bool = True) -> None:
-        """Add rows. Those that already lie together by partition need no ``regroup``, which saves a shuffle."""
-        # Hadoop would commit a killed job's finished tasks along with ours, if both had the same attempt number.
-        fresh_attempt = {"mapreduce.job.application.attempt.id": str(time.time_ns() % 2**31)}
-        with overridden(self.spark, fresh_attempt if self._has_unfinished_write() else {}):
-            self._laid_out(rows, regroup).write.insertInto(self.name)
+    def append(self, rows: DataFrame, regroup: bool = True, **notes: object) -> None:
+        """Add rows, and record ``notes`` in the same commit. Generated keys carry on from the last one given out.
+
+        Rows that already lie together by partition need no ``regroup``, which saves a shuffle.
+        """
+        self._commit(rows, regroup, notes)
 
     def append_values(self, rows: Iterable[Sequence[object]]) -> None:
         """Add a handful of rows, such as journal entries, as one file and without starting a job."""
@@ -150,11 +194,10 @@ class Table:
 
     def move_in(self, folder: str, values: Collection[date]) -> None:
         """Add these partitions of a folder that is laid out like the table. A repeated call moves what is left."""
-        if not values:
-            return
-        for partition in map(self._partition_folder, values):
-            files.move(self.spark, f"{folder}/{partition}", f"{self.location}/{partition}")
-        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(self._partition_clause, values))}")
+        names = [self._partition_folder(value) for value in values]
+        for name in set(names) & set(files.visible_names(self.spark, folder)):
+            files.move(self.spark, f"{folder}/{name}", f"{self.location}/{name}")
+        self._declare_partitions([name for name in names if files.exists(self.spark, f"{self.location}/{name}")])
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows, with rows that may be computed from the table itself.
@@ -170,17 +213,25 @@ class Table:
         self._mark(_REPLACING)
         self._publish_pending()
 
-    def replace_partitions(self, rows: DataFrame, values: Collection[date] = (), regroup: bool = True) -> None:
-        """Replace the partitions that ``rows`` fall in, and empty those of ``values`` in which none falls."""
-        old_files = {value: self._a_file_of(value) for value in values}
-        self._laid_out(rows, regroup).write.insertInto(self.name, overwrite=True)
-        nothing = f"SELECT {', '.join('NULL' for _ in self.spec.fields[:-1])} WHERE false"
-        for value, old_file in old_files.items():
-            if old_file and files.exists(self.spark, old_file):
-                self.spark.sql(f"INSERT OVERWRITE {self.name} {self._partition_clause(value)} {nothing}")
+    def replace_partitions(
+        self, rows: DataFrame, values: Collection[date] = (), regroup: bool = True, **notes: object
+    ) -> None:
+        """Replace the partitions that ``rows`` fall in, and empty those of ``values`` in which none falls.
+
+        It is one commit, and the rows may be computed from those very partitions.
+        """
+        self._commit(rows, regroup, notes, superseded=[self._partition_folder(value) for value in values])
+
+    def add_columns(self, sources: dict[str, str]) -> None:
+        """Add those of these text columns that the table lacks. They are null in the rows that it has."""
+        if clashes := {name.lower() for name in sources} & {field.name for field in self._stored_fields(())}:
+            raise ValueError(f"{self.spec.name} has its own {', '.join(sorted(clashes))}")
+        if sources.keys() - self.added_columns.keys():
+            self.append(self.read().limit(0), added_columns={**sources, **self.added_columns})
+        self._declare_added_columns()
 
     def ensure(self, refresh: bool = True) -> None:
-        """Create the table or find it again, and finish a replacement that was cut short."""
+        """Create the table or find it again, and finish the commits and the replacement that were cut short."""
         state = self._state()
         if self.spark.catalog.tableExists(self.name):
             if refresh:
@@ -192,16 +243,98 @@ class Table:
             self._mark(state or _READY)
         if state in (_REPLACING, _EMPTIED):
             self._publish_pending()
+        for write, step in self._unfinished_writes():
+            self._finish(write, step)
+            if self.spec.partition:
+                self.spark.catalog.recoverPartitions(self.name)
+        if refresh and state is not None:
+            self._declare_added_columns()
 
     def drop(self) -> None:
         state = self._state()
         if state in (_REPLACING, _EMPTIED):
             self._mark(_READY)
             self.warehouse.drop(self._pending_spec)
+        for write, step in self._unfinished_writes():
+            files.move(self.spark, f"{write}/{step}", f"{write}/{_DONE}")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         if state is not None:
             self._empty_if_kept()
 
+    def _commit(self, rows: DataFrame, regroup: bool, notes: dict, superseded: list[str] | None = None) -> None:
+        needs_keys = self.spec.is_generated and self.spec.key not in rows.columns
+        rows = self._laid_out(rows, regroup, without=self.spec.key if needs_keys else None)
+        with scratch.Scratch(self.spark, parent=self._writes) as write:
+            folder = f"{write.folder}/{_WRITING}"
+            with numbered(rows, self.spec.key, self._next_key()) if needs_keys else nullcontext() as keyed:
+                self._write(keyed.rows if keyed else rows, folder)
+            if notes := {**notes, "next_key": keyed.next_number} if keyed else notes:
+                files.write_bytes(self.spark, f"{folder}/{_NOTES}", json.dumps({**self.notes, **notes}).encode())
+            if superseded is not None:
+                names = sorted({*superseded, *files.visible_names(self.spark, folder)})
+                files.write_bytes(self.spark, f"{folder}/{_SUPERSEDED}", json.dumps(names).encode())
+            step = _ADDING if superseded is None else _SUPERSEDING
+            with write.kept_on_failure():
+                files.move(self.spark, folder, f"{write.folder}/{step}")
+                self._finish(write.folder, step)
+
+    def _next_key(self) -> int:
+        if self.is_empty():
+            return 0
+        if (noted := self.notes.get("next_key")) is not None:
+            return noted
+        return 0 if (greatest := self.greatest(self.spec.key)) is None else greatest + 1
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        if not self.spec.bucket_by:
+            rows.write.parquet(folder, partitionBy=self.spec.partition and self.spec.partition.name)
+            return
+        # Spark writes buckets only for a table of its catalog. Dropping one with a given path leaves its files.
+        carrier = f"`{self.warehouse.database}`.`write_{uuid.uuid4().hex}`"
+        rows.write.bucketBy(*self.spec.bucket_by).saveAsTable(carrier, "parquet", path=folder)
+        self.spark.sql(f"DROP TABLE {carrier}")
+
+    def _unfinished_writes(self) -> list[tuple[str, str]]:
+        writes = (f"{self._writes}/{name}" for name in files.visible_names(self.spark, self._writes))
+        steps = ((write, step) for write in writes for step in files.visible_names(self.spark, write))
+        return [(write, step) for write, step in steps if step in (_SUPERSEDING, _ADDING)]
+
+    def _finish(self, write: str, step: str) -> None:
+        """Bring a committed write into the table. It can be run again from wherever it was cut short."""
+        folder = f"{write}/{_ADDING}"
+        if step == _SUPERSEDING:
+            self._empty_partitions(json.loads(files.read_text(self.spark, f"{write}/{step}/{_SUPERSEDED}")))
+            files.move(self.spark, f"{write}/{step}", folder)
+        names = list(files.visible_names(self.spark, folder)) if self.spec.partition else []
+        self._take_in(folder)
+        self._declare_partitions(names)
+        files.move(self.spark, folder, f"{write}/{_DONE}")
+
+    def _take_in(self, folder: str) -> None:
+        files.move(self.spark, folder, self.location)
+        if notes := files.read_text(self.spark, f"{folder}/{_NOTES}"):
+            files.write_bytes(self.spark, f"{self.location}/{_NOTES}", notes.encode())
+
+    def _declare_partitions(self, names: Sequence[str]) -> None:
+        if names:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(_partition_clause, names))}")
+        else:
+            self.spark.catalog.refreshTable(self.name)
+
+    def _declare_added_columns(self) -> None:
+        if missing := [f"`{name}` string" for name in self.added_columns if name not in self.read(whole=True).columns]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({', '.join(missing)})")
+
+    def _empty_partitions(self, names: Sequence[str]) -> None:
+        """The catalog keeps a dropped partition of a table that it only found again, so that is overwritten."""
+        clauses = [_partition_clause(name) for name in names if files.exists(self.spark, f"{self.location}/{name}")]
+        if clauses and self._is_managed():
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(clauses)} PURGE")
+            return
+        for clause in clauses:
+            nulls = ", ".join("NULL" for _ in self.read(whole=True).columns[:-1])
+            self.spark.sql(f"INSERT OVERWRITE {self.name} {clause} SELECT {nulls} WHERE false")
+
     def _publish_pending(self) -> None:
         """Put the pending table in this one's place. It can be run again from wherever it was cut short."""
         if files.exists(self.spark, f"{self.warehouse.location}/{self._pending_spec.name}"):
@@ -221,8 +354,8 @@ class Table:
             self._empty_if_kept()
             self._create(found=files.exists(self.spark, self.location))
             self._mark(_EMPTIED)
-        files.move(self.spark, pending.location, self.location)
-        if self.spec.partition_by:
+        self._take_in(pending.location)
+        if self.spec.partition:
             self.spark.catalog.recoverPartitions(self.name)
         self.spark.catalog.refreshTable(self.name)
 
@@ -231,50 +364,64 @@ class Table:
 
     def _empty_if_kept(self) -> None:
         """The catalog keeps the rows of a dropped table that it had only found again. Overwrite them with none."""
-        if self.is_empty():
+        if self.is_empty() and not files.exists(self.spark, f"{self.location}/{_NOTES}"):
             return
-        self._create(found=True, overwrite_mode="static")
-        small_frame(self.spark, [], self.spec.schema).write.insertInto(self.name, overwrite=True)
+        self._create(found=True)
+        small_frame(self.spark, [], self.read(whole=True).schema).write.insertInto(self.name, overwrite=True)
         self.spark.sql(f"DROP TABLE {self.name}")
 
-    def _create(self, found: bool = False, overwrite_mode: str = "dynamic") -> None:
+    def _create(self, found: bool = False) -> None:
         """Declare the table to the catalog: as a new one, or as one that was ``found`` at its location."""
-        columns = ", ".join(f"`{field.name}` {field.data_type.simpleString()}" for field in self.spec.fields)
-        clauses = [f"OPTIONS (partitionOverwriteMode '{overwrite_mode}')"]
-        if self.spec.partition_by:
-            clauses.append(f"PARTITIONED BY (`{self.spec.partition_by}`)")
+        columns = ", ".join(f"`{field.name}` {field.data_type.simpleString()}" for field in self._stored_fields(()))
+        clauses = ["OPTIONS (partitionOverwriteMode 'static')"]
+        if self.spec.partition:
+            clauses.append(f"PARTITIONED BY (`{self.spec.partition.name}`)")
         if self.spec.bucket_by:
             buckets, *keys = self.spec.bucket_by
             clauses.append(f"CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS")
         if found:
             clauses.append(f"LOCATION {sql_text(self.location)}")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {' '.join(clauses)}")
-        if found and self.spec.partition_by:
+        if found and self.spec.partition:
             self.spark.catalog.recoverPartitions(self.name)
 
-    def _laid_out(self, rows: DataFrame, regroup: bool) -> DataFrame:
-        """The table's columns, regrouped so that a bucket or a small partition gets one file, a large one several."""
-        rows = rows.select(self.spec.columns)
+    def _stored_fields(self, added: Iterable[str]) -> list[Field]:
+        fields = [*self.spec.fields, *self.spec.provenance, *(Field(name, STRING) for name in added)]
+        return [*fields, self.spec.partition] if self.spec.week_of else fields
+
+    def _laid_out(self, rows: DataFrame, regroup: bool, without: str | None) -> DataFrame:
+        """The stored columns, regrouped so that a bucket or a small partition gets one file, a large one several."""
+        if self.spec.week_of:
+            rows = rows.withColumn(self.spec.partition.name, folder_week(self.spec))
+        given = {*rows.columns, *self.spec.columns}
+        values = {
+            field: f"`{field.name}`" if field.name in given else "NULL"
+            for field in self._stored_fields(self.added_columns)
+            if field.name != without
+        }
+        rows = rows.selectExpr(*(f"CAST({v} AS {f.data_type.simpleString()}) AS `{f.name}`" for f, v in values.items()))
         if self.spec.bucket_by:
             return rows.repartition(*self.spec.bucket_by)
-        return rows.hint("rebalance", self.spec.partition_by) if regroup and self.spec.partition_by else rows
-
-    def _has_unfinished_write(self) -> bool:
-        return files.exists(self.spark, f"{self.location}/_temporary")
-
-    def _a_file_of(self, value: date) -> str | None:
-        folder = f"{self.location}/{self._partition_folder(value)}"
-        return next((f"{folder}/{name}" for name in files.visible_names(self.spark, folder)), None)
+        if regroup and self.spec.partition:
+            rows = rows.hint("rebalance", self.spec.partition.name)
+        # Sorted by time, a week's files let a read of some dates skip the row groups of the others.
+        return rows.sortWithinPartitions(self.spec.partition.name, self.spec.week_of) if self.spec.week_of else rows
 
     def _partition_folder(self, value: date) -> str:
-        return f"{self.spec.partition_by}={value.isoformat()}"
-
-    def _partition_clause(self, value: date) -> str:
-        return f"PARTITION (`{self.spec.partition_by}` = DATE '{value.isoformat()}')"
+        return f"{self.spec.partition.name}={value.isoformat()}"
 
     def _state(self) -> str | None:
         """What the marker says, or None if this warehouse never created the table."""
-        return files.read_text(self.spark, _marker(self.warehouse.location, self.spec))
+        return next(files.visible_names(self.spark, _marker(self.warehouse.location, self.spec)), None)
 
     def _mark(self, state: str) -> None:
-        files.write_bytes(self.spark, _marker(self.warehouse.location, self.spec), state.encode())
+        marker, current = _marker(self.warehouse.location, self.spec), self._state()
+        if current is None:
+            files.write_bytes(self.spark, f"{marker}/{state}", b"")
+        elif current != state:
+            files.move(self.spark, f"{marker}/{current}", f"{marker}/{state}")
+
+
+def _partition_clause(folder: str) -> str:
+    column, _, value = folder.partition("=")
+    return f"PARTITION (`{column}` = {sql_text(value)})"

@@ -122,6 +122,19 @@ def data_files(location: str) -> dict[str, int]:
     return {str(path.relative_to(root)): path.stat().st_mtime_ns for path in root.rglob("part-*.parquet")}
 
 
+@contextmanager
+def unreadable(*folders: str) -> Iterator[None]:
+    """For the length of a block, the Parquet files under these local folders are corrupted on purpose."""
+    paths = [path for folder in folders for path in Path(folder.removeprefix("file:")).rglob("part-*.parquet")]
+    contents = {path: path.read_bytes() for path in paths}
+    assert len(paths) >= len(folders)
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 
@@ -131,11 +144,11 @@ def stopped_at(owner: object, step: str, after: bool = False, when: Callable = l
     """Expect the block's job to be killed just before, or ``after``, a call of ``owner.step``."""
     original = getattr(owner, step)
 
-    def stopping(*arguments):
+    def stopping(*arguments, **options):
         if not when(*arguments):
-            return original(*arguments)
+            return original(*arguments, **options)
         if after:
-            original(*arguments)
+            original(*arguments, **options)
         raise Stopped
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):

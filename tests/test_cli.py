@@ -58,7 +58,7 @@ def test_a_warehouse_is_loaded_extended_checked_queried_and_reset(job, tmp_path)
     assert pq.read_table(tmp_path / "days").to_pydict() == {"weekday": ["4"]}
 
     assert job("reset") == 0
-    assert not list((tmp_path / "warehouse" / "songplays").glob("*.parquet"))
+    assert not list((tmp_path / "warehouse" / "songplays").rglob("*.parquet"))
 
 
 def test_typed_rows_are_appended_twice_and_the_doubled_star_is_repaired(job, odd_dir):
@@ -73,8 +73,30 @@ def test_a_bad_line_is_reported_quarantined_and_kept_out_of_the_stream(job, tmp_
     assert job("validate") == job("quarantine") == job("ingest") == 0
     assert "false|" in capsys.readouterr().out
     assert stored(tmp_path, "log_quarantine", "line_no") == [2]
-    assert stored(tmp_path, "streamed_events", "ts") == [5, 1000, 2000]
+    assert stored(tmp_path, "staging_events", "ts") == [5, 1000, 2000]
     assert stored(tmp_path, "streamed_quarantine", "body") == ['{"ts": 6']
+    assert stored(tmp_path, "streamed_quarantine", "line_no") == [2]
+
+
+def test_raw_files_stream_through_staging_into_the_fact(job, tmp_path):
+    assert job("etl") == 0
+    deliver(tmp_path, "2025/02/02", {1000: "Tune", 3000: "Tune"}, "Late")
+    assert job("ingest") == job("stream", "songplays") == 0
+    fact = pq.read_table(tmp_path / "warehouse" / "songplays").sort_by("songplay_id")
+    assert fact.select(["songplay_id", "start_time"]).to_pydict() == {"songplay_id": [0, 1], "start_time": [1000, 3000]}
+
+    assert job("daily") == job("audit") == 0
+    streamed = pq.read_table(tmp_path / "warehouse/staging_events/delivery_date=2025-02-02").sort_by("line_no")
+    assert streamed["line_no"].to_pylist() == [1, 2] and streamed["file_path"].null_count == 0
+    assert stored(tmp_path, "staging_events", "ts") == [1000, 1000, 2000, 3000]
+
+
+def test_undated_feeds_are_loaded_widened_and_erased(job, tmp_path):
+    (tmp_path / "log/loose.json").write_text('{"ts": 7, "userId": 7, "appBuild": 412}')
+    assert job("reload") == job("widen", "--field", "app_build", "$.appBuild") == 0
+    assert job("erase", "--inactive-since", "2025-01-01") == 0
+    events = pq.read_table(tmp_path / "warehouse" / "staging_events").sort_by("ts")
+    assert events["user_id"].null_count == 3 and events["app_build"].to_pylist() == ["412", None, None]
 
 
 def test_a_missing_or_unknown_setting_is_named(spark, tmp_path, caplog):

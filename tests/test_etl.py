@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import gzip
 import json
+import os
+import re
 from datetime import date
 
 import pytest
 
+from starmart.functions.clock import DAY_MS
 from starmart.plans import builds, etl, inventory
-from starmart.plans.deliveries import CATALOG_QUARANTINE, stage_catalog_leniently
+from starmart.plans.colocation import ColocatedStaging
+from starmart.plans.deliveries import CATALOG_QUARANTINE, DeliveryJournal, stage_catalog_leniently, stage_deliveries
 from starmart.quality import audit, constraints
 from starmart.schema import (
     ARTISTS,
@@ -16,6 +21,7 @@ from starmart.schema import (
     SONGPLAYS,
     SONGS,
     STAGING_EVENTS,
+    STAGING_SONGS,
     STAR_TABLES,
     USERS,
     WAREHOUSE_TABLES,
@@ -23,11 +29,23 @@ from starmart.schema import (
     TableSpec,
 )
 from starmart.sources.feeds import LOG_LINES, SONG_FILES, Feeds
+from starmart.sources.folders import list_files, read_whole_files
 from starmart.sources.path_map import JsonPath
+from starmart.sources.records import parse_catalog
 from starmart.star.dimensions import dimension_rows
 from starmart.star.fact import songplay_rows
 from starmart.warehouse import Table
-from tests.helpers import assert_same_rows, catalog_of, data_files, events_of, frame, rows_of, stopped_at
+from tests.helpers import (
+    assert_same_rows,
+    catalog_of,
+    data_files,
+    events_of,
+    frame,
+    plan_of,
+    rows_of,
+    stopped_at,
+    unreadable,
+)
 from tests.odd_data import LOG_KEYS
 
 FIRST, SECOND = date(2025, 2, 1), date(2025, 2, 2)
@@ -103,6 +121,61 @@ def test_daily_loads_equal_a_full_build_even_if_one_stops(spark, warehouse):
     assert data_files(warehouse.location) == stored
 
 
+def test_files_added_to_a_loaded_folder_are_staged_once_and_old_ones_are_not_opened(spark, warehouse, tmp_path, caplog):
+    def put(name: str, content: bytes, modified: int) -> None:
+        (tmp_path / "songs" / name).write_bytes(content)
+        os.utime(tmp_path / "songs" / name, (modified, modified))
+
+    def load(undated: date) -> list[str]:
+        root, staging = str(tmp_path / "songs"), warehouse.table(STAGING_SONGS)
+        files, records = list_files(spark, root, undated), read_whole_files(spark, root, undated)
+        stage_deliveries(staging, DeliveryJournal(warehouse), records, parse_catalog, files)
+        return sorted(row.title for row in staging.read().collect())
+
+    (tmp_path / "songs").mkdir()
+    put("a.json.gz", gzip.compress(b'{"title": "A"}'), 1000)
+    put("b.json", b'{"title": "B"}', 3000)
+    assert load(FIRST) == ["A", "B"]
+
+    put("a.json.gz", b"corrupted on purpose, so that opening it would fail", 1000)
+    put("c.json", b'{"title": "C"}', 2000)
+    put("empty.json", b"", 500)
+    assert load(FIRST) == ["A", "B"] and "empty.json has 1 bad records" in caplog.text
+    put("empty.json", b'{"title": "D"}', 4000)
+    assert load(FIRST) == load(SECOND) == ["A", "B", "C", "D"]
+
+
+def test_a_daily_load_reads_no_unrelated_week_or_delivery(spark, warehouse):
+    week, third = 7 * DAY_MS, date(2025, 2, 3)
+    lines = [play(FIRST, 10 * week), play(SECOND, 20 * week, "Late")]
+    etl.daily_load(warehouse, feeds_of(spark, lines, [listing(FIRST, "Tune")]))
+    unrelated = [f"{warehouse.location}/{table}/week_start=1970-03-09" for table in ("songplays", "time")]
+    with unreadable(*unrelated, f"{warehouse.location}/staging_events/delivery_date={FIRST}"):
+        etl.daily_load(warehouse, feeds_of(spark, [play(third, 30 * week)], [listing(third, "Late")]))
+    assert sizes(warehouse, STAR_TABLES) == [3, 1, 2, 1, 3]
+
+
+def test_a_dimension_is_narrowed_to_the_arriving_keys_before_it_is_shuffled(spark, warehouse):
+    users = warehouse.table(USERS)
+    users.append(frame(spark, USERS, [{"user_id": user_id} for user_id in range(100)]))
+    missing = builds.missing_rows(users, frame(spark, USERS, [{"user_id": 5}, {"user_id": 5, "level": "paid"}]))
+    assert re.search(r"BroadcastHashJoin .* LeftSemi.*\n.*FileScan parquet \S*users", plan_of(missing))
+    assert rows_of(missing) == [(5, None, None, None, "paid")]
+
+
+def test_colocated_loads_keep_their_layout_and_match_without_shuffling_staging(spark, warehouse, as_if_huge):
+    lines, files = [play(FIRST, ts) for ts in range(60)] + [play(FIRST, 0, "Late")], [listing(FIRST, "Tune")]
+    with stopped_at(Table, "move_in"):
+        etl.colocated_load(ColocatedStaging(warehouse, 4), feeds_of(spark, lines, files))
+    staging = ColocatedStaging(warehouse.reopened(), 4)
+    etl.colocated_load(staging, feeds_of(spark, [*lines, play(SECOND, 99)], [*files, listing(SECOND, "Late")]))
+
+    assert [rows.count() for rows in staging.rows()] == [62, 2] and sizes(warehouse, [SONGPLAYS]) == [62]
+    assert staging.events.read().where("song = 'Tune'").select("shard").distinct().count() > 1
+    with staging.songplay_rows() as songplays:
+        assert "Exchange" not in plan_of(songplays).partition("SortMergeJoin")[2] != ""
+
+
 def test_a_resumed_build_keeps_finished_tables_and_discards_an_unfinished_one(spark, warehouse):
     events, catalog = events_of(spark, {"ts": 1000}, {"ts": 2000}), catalog_of(spark, {})
     assert builds.refresh(warehouse, events, catalog, stop_after="users") == ["songplays", "users"]

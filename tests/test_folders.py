@@ -13,7 +13,7 @@ from starmart.session import overridden
 from starmart.sources.dataset import Dataset
 from starmart.sources.feeds import read_catalog
 from starmart.sources.folders import read_lines, read_whole_files, write_lines
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, plan_of, rows_of
 
 
 def put(path: Path, content: bytes) -> None:
@@ -62,3 +62,17 @@ def test_a_catalogue_may_hold_one_record_per_line_instead(spark, tmp_path):
     put(tmp_path / "2025-02-01/packed.json", b'{"year": 1}\n\n{"year": 2}\n')
     records = read_catalog(spark, str(tmp_path), per_line=True)
     assert rows_of(records.select("body")) == [('{"year": 1}',), ('{"year": 2}',)]
+
+
+def test_a_catalogue_folder_is_read_by_a_plain_scan(spark, tmp_path):
+    put(tmp_path / "2025-02-01/one.json", b"{}")
+    plan = plan_of(read_whole_files(spark, str(tmp_path)))
+    assert "LocalTableScan" not in plan and "Join" not in plan and "Exchange" not in plan
+
+
+def test_data_under_hidden_names_is_reported(spark, tmp_path, caplog):
+    put(tmp_path / "2025-02-01/seen.json", b"{}")
+    put(tmp_path / "2025-02-01/_SUCCESS", b"")
+    assert read_lines(spark, str(tmp_path)).count() == 1 and not caplog.text
+    put(tmp_path / "_late/2025-02-01.json", b"{}\n")
+    assert read_lines(spark, str(tmp_path)).count() == 1 and "3 bytes are not read" in caplog.text

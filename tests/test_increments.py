@@ -13,7 +13,7 @@ from starmart.plans import facts, merges, queries
 from starmart.registry import plain_sql
 from starmart.schema import SONGPLAYS
 from starmart.sources.dataset import Dataset, loads
-from tests.helpers import assert_matches_sql, catalog_of, data_files, events_of, rows_of
+from tests.helpers import assert_matches_sql, catalog_of, data_files, events_of, rows_of, unreadable
 
 
 @pytest.mark.parametrize(
@@ -44,6 +44,19 @@ def test_a_late_event_splits_a_period(spark, warehouse):
     assert rows_of(history.read()) == [(1, 1, "free", 10, 20), (1, 2, "paid", 20, 30), (1, 3, "free", 30, None)]
 
 
+def test_a_merge_reads_only_its_own_weeks_and_stores_nothing_when_repeated(spark, warehouse):
+    week = 7 * DAY_MS
+    merges.merge_level_history(warehouse, events_of(spark, *({"ts": ts} for ts in (0, week, 5 * week, 5 * week + 9))))
+    late = events_of(spark, {"ts": week + 1, "level": "paid"}, {"ts": week})
+    others = (f"{warehouse.location}/level_sightings/week_start={monday}" for monday in ("1969-12-29", "1970-02-02"))
+    with unreadable(*others):
+        history = merges.merge_level_history(warehouse, late)
+    assert [row[2:4] for row in rows_of(history.read())] == [("free", 0), ("paid", week + 1), ("free", 5 * week)]
+    stored = data_files(warehouse.location)
+    merges.merge_level_history(warehouse, late)
+    assert data_files(warehouse.location) == stored and warehouse.table(merges.LEVEL_SIGHTINGS).read().count() == 5
+
+
 def test_a_load_applied_twice_adds_nothing_and_later_loads_get_later_ids(spark, warehouse):
     songplays, catalog = warehouse.table(facts.SONGPLAYS_BY_LOAD), catalog_of(spark, {})
     first = {"ts": 5000, "level": None, "session_id": None}

@@ -4,31 +4,87 @@ from __future__ import annotations
 
 import pytest
 
-from starmart.registry import named_queries, plain_sql
-from tests.helpers import assert_matches_sql, huge_session, plan_of
+from starmart.registry import expanded, named_queries, plain_sql
+from tests.helpers import AS_IF_HUGE, assert_matches_sql, duckdb_over, huge_session, plan_of
 
 QUERIES = named_queries()
-# Queries that SQL can't state have tests of their own. Here they only have to cope with odd and empty input.
+# What must hold of the ``result`` of a query that SQL can't state. Models have tests of their own.
+PROPERTIES = {
+    "reset_warehouse": "SELECT count(DISTINCT table_name) = 7 AND count(*) = 61 AND max(row_count) = 0 FROM result",
+    "approx_artist_listeners": """
+        SELECT bool_and(coalesce(plays = rows AND abs(listeners - users) <= 2 + users / 20, false))
+        FROM result FULL JOIN (
+            SELECT artist_id, date_trunc('month', moment)::DATE AS month_start, count(*) AS rows,
+                   count(DISTINCT user_id) AS users
+            FROM ${star/songplay_rows} GROUP BY ALL) USING (artist_id, month_start)""",
+    "approx_audience_overlap": """
+        WITH heard AS (SELECT artist_id, list(DISTINCT user_id) AS users FROM ${star/songplay_rows} GROUP BY ALL)
+        SELECT bool_and(abs(shared - len(list_intersect(one.users, two.users))) <= 2 + either / 20)
+        FROM result AS pairs(a, b, either, shared)
+        JOIN heard AS one ON a = one.artist_id JOIN heard AS two ON b = two.artist_id""",
+    "approx_session_quantiles": """
+        SELECT (SELECT sum(sessions) FROM result) = 3 * count(DISTINCT (user_id, session_id))
+        FROM staged_events WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND ts IS NOT NULL""",
+    "approx_heavy_join_keys": """
+        SELECT count(*) > 0 AND bool_and(abs(estimate - rows) <= (SELECT count(*) FROM staged_events) / 400)
+        FROM result AS found(name, value, estimate)
+        JOIN (SELECT artist AS value, count(*) AS rows FROM staged_events GROUP BY ALL) USING (value)
+        WHERE name = 'artist'""",
+    "resolve_song_identities": """
+        SELECT sum(plays) = (SELECT count(artist || song) FROM ${star/distinct_plays})
+               AND count(DISTINCT song_id) = count(DISTINCT song_id || '/' || recording_id)
+               AND bool_and(recording_id <= song_id) AND bool_and((evidence IS NULL) = (recording_id IS NULL))
+        FROM result""",
+    "detect_artificial_listening": """
+        SELECT (sum(plays), count(*)) = (SELECT (count(*), count(DISTINCT user_id)) FROM ${star/distinct_plays})
+               AND min(score) >= 0 AND max(score) <= 1 AND count(DISTINCT score) > count(*) / 2
+        FROM result""",
+}
 CASES = [
     (name, tables)
     for tables in ("sample", "odd", "empty")
     for name, query in QUERIES.items()
-    if tables != "sample" or plain_sql(query)
+    if tables != "sample" or plain_sql(query) or name in PROPERTIES
 ]
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def assert_scalable(rows) -> None:
+    plan = plan_of(rows)
+    assert not any(step in plan for step in UNSCALABLE_STEPS)
+
+
+@pytest.fixture(scope="module")
+def writes_are_inspected(spark):
+    """A stored result is a bare scan, so the plans of all that is written as if it were huge are checked too."""
+    frame_type, limit = type(spark.range(0)), "spark.sql.autoBroadcastJoinThreshold"
+    writer_of = frame_type.write.fget
+
+    def inspected(rows):
+        if rows.sparkSession.conf.get(limit) == AS_IF_HUGE[limit]:
+            assert_scalable(rows)
+        return writer_of(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "write", property(inspected))
+        yield
+
+
 @pytest.fixture(scope="module")
-def checks(side_by_side, spark, sample_dir, odd_dir, empty_dir):
+def checks(writes_are_inspected, side_by_side, spark, sample_dir, odd_dir, empty_dir):
     folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
 
     def check(name: str, tables: str) -> None:
         result = QUERIES[name](huge_session(spark) if tables == "odd" else spark.newSession(), folders[tables])
-        assert not any(step in plan_of(result) for step in UNSCALABLE_STEPS)
+        assert_scalable(result)
         if statement := plain_sql(QUERIES[name]):
             assert_matches_sql(result, statement, folders[tables])
-        else:
-            assert result.collect() or tables == "empty"
+            return
+        rows = result.toArrow()
+        assert rows.num_rows or tables == "empty"
+        if name in PROPERTIES and tables != "empty":
+            with duckdb_over(folders[tables]) as connection:
+                assert connection.register("result", rows).sql(expanded(PROPERTIES[name])).fetchall() == [(True,)]
 
     return side_by_side(test_query_returns_what_its_sql_states, check)
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from starmart.functions.clock import DAY_MS
 from starmart.matching.inexact import unmatched_tracks
 from starmart.operators.arrivals import Arrivals
@@ -68,7 +70,7 @@ def test_a_lookup_that_was_measured_and_not_salted_stays_a_broadcast(spark, samp
 
 
 def test_numbering_neither_shuffles_nor_sorts(spark, as_if_huge):
-    with numbered(spark.range(10), "key") as rows:
+    with numbered(spark.range(10), "key") as (rows, _):
         assert not shuffles(plan_of(rows)) and "Sort" not in plan_of(rows)
 
 

@@ -11,15 +11,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starmart.functions.clock import MINUTE_MS, midnight_ms
+from starmart.functions.clock import DAY_MS, MINUTE_MS, midnight_ms
 from starmart.registry import named_queries, plain_sql
 from starmart.schema import STAGING_EVENTS, STAGING_SONGS
 from starmart.sources.dataset import Dataset
 from starmart.sources.feeds import LOG_LINES
-from starmart.streaming import counts, ingest, songplays, users
+from starmart.streaming import counts, ingest, live, songplays, users
 from starmart.streaming.batches import StreamJob
-from starmart.warehouse import Warehouse
-from tests.helpers import Stopped, assert_matches_sql, events_of, rows_of
+from starmart.warehouse import Table, Warehouse
+from tests.helpers import Stopped, assert_matches_sql, catalog_of, events_of, rows_of, stopped_at
 
 JOBS = {
     "stream_ingest_event_log": lambda landed, whole: ingest.ingest_job(landed.stream(LOG_LINES), whole.log_paths),
@@ -87,7 +87,7 @@ def apply_batch(make_job, warehouse: Warehouse, *events: dict) -> list[tuple]:
     """Give a job these events as one batch. Returns the table that it keeps."""
     job = make_job(events_of(warehouse.spark, *events))
     job.apply(warehouse, job.stream, 0)
-    return rows_of(warehouse.table(job.result).read().drop(job.result.partition_by))
+    return rows_of(job.read(warehouse))
 
 
 def test_a_late_request_joins_two_visits_across_the_end_of_a_week(warehouse):
@@ -98,11 +98,47 @@ def test_a_late_request_joins_two_visits_across_the_end_of_a_week(warehouse):
 
 
 def test_a_play_is_listed_as_late_until_an_earlier_delivery_of_it_turns_up(warehouse):
-    play, late = {"ts": midnight_ms(MONDAY), "length": 100}, warehouse.table(counts.LATE_PLAYS)
+    play, late = {"ts": midnight_ms(MONDAY), "length": 100}, counts.LATE_PLAYS
     hours = apply_batch(counts.hourly_plays_job, warehouse, {**play, "delivery_date": MONDAY + timedelta(3)})
     assert [hour[2:] for hour in hours] == [(0, 0, 1)]
-    assert rows_of(late.read().select("song", "delivery_date")) == [("Tune", MONDAY + timedelta(3))]
+    assert rows_of(late.read(warehouse).select("song", "delivery_date")) == [("Tune", MONDAY + timedelta(3))]
 
     hours = apply_batch(counts.hourly_plays_job, warehouse, {**play, "delivery_date": MONDAY + timedelta(2)})
     assert [hour[2:] for hour in hours] == [(1, 100, 0)]
-    assert rows_of(late.read()) == []
+    assert rows_of(late.read(warehouse)) == []
+
+
+@pytest.mark.parametrize(
+    ("make_job", "written"), [(counts.hourly_plays_job, 1), (users.visits_job, 1), (counts.trending_job, 8)]
+)
+def test_one_late_row_changes_only_its_own_rows_even_if_stopped_halfway(warehouse, monkeypatch, make_job, written):
+    days = [{"ts": midnight_ms(MONDAY) + day * DAY_MS, "user_id": user} for day in range(7) for user in (1, 2)]
+    late = {"ts": midnight_ms(MONDAY) + 3 * DAY_MS + 1}
+    before = apply_batch(make_job, warehouse, *days)
+    with stopped_at(Table, "append", when=lambda table, _: table.spec.name.endswith("ledger")):
+        apply_batch(make_job, warehouse, late, days[0])
+    versions = warehouse.table(make_job(events_of(warehouse.spark)).result.spec)
+    assert versions.read().count() == len(before) + written
+
+    monkeypatch.setattr(live, "COMPACT_EVERY", 2)
+    after = apply_batch(make_job, warehouse, late, days[0])
+    assert after == apply_batch(make_job, Warehouse.temporary(warehouse.spark), *days, late) != before
+    assert versions.read().count() == len(after)
+
+
+def test_user_states_are_appended_and_now_and_then_compacted(warehouse):
+    table, sizes = warehouse.table(users.USER_STATE.spec), []
+    for batch_id, user_ids in ((0, [1, 2]), (1, [1, 1]), (live.COMPACT_EVERY - 1, [1, 1, 1])):
+        job = users.user_state_job(events_of(warehouse.spark, *({"ts": 1, "user_id": user} for user in user_ids)))
+        job.apply(warehouse, job.stream, batch_id)
+        sizes.append(table.read().count())
+    assert sizes == [2, 3, 2] and rows_of(job.read(warehouse).select("user_id", "rows_seen")) == [(1, 3), (2, 1)]
+
+
+def test_known_tracks_stay_reduced_and_plays_stop_waiting_once_the_catalogue_has_moved_on(spark, warehouse):
+    for day in (MONDAY, MONDAY + timedelta(14)):
+        delivered = {"delivery_date": day, "ts": midnight_ms(day)}
+        job = songplays.two_feed_job(events_of(spark, delivered), catalog_of(spark, delivered), catalog_in_order=True)
+        job.apply(warehouse, job.stream, 0)
+    tables = warehouse.read([songplays.KNOWN_TRACKS, songplays.WAITING_PLAYS, songplays.TIMELY_SONGPLAYS])
+    assert [rows.count() for rows in tables.values()] == [1, 1, 2]

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from starmart import files, scratch
 from starmart.operators.frames import small_frame
-from starmart.schema import BIGINT, DELIVERY_DATE, Field, TableSpec
+from starmart.schema import BIGINT, DELIVERY_DATE, SONGPLAYS, Field, TableSpec
+from starmart.session import concurrently
 from starmart.warehouse import Table, Warehouse
-from tests.helpers import data_files, rows_of, stopped_at
+from tests.helpers import data_files, frame, rows_of, stopped_at, unreadable
 
 MONDAY, TUESDAY = date(2025, 2, 3), date(2025, 2, 4)
 PLAIN = TableSpec("plain", (Field("n", BIGINT), DELIVERY_DATE))
@@ -77,6 +78,44 @@ def test_what_a_killed_write_left_behind_is_not_committed_by_the_next(spark, war
     assert rows_of(table.read()) == [(2, TUESDAY)]
 
 
+def test_a_quick_and_a_slow_append_commit_only_their_own_rows_and_change_no_setting(spark, warehouse):
+    quick, slow = (warehouse.table(spec) for spec in (PLAIN, DATED))
+    for table in (quick, slow):
+        # A killed job doesn't get to clean up.
+        with pytest.MonkeyPatch.context() as patch, stopped_at(Table, "_write", after=True):
+            patch.setattr(scratch.Scratch, "__exit__", lambda *_: None)
+            table.append(numbers(spark, (-1, MONDAY)))
+        numbers(spark, (-2, MONDAY)).write.parquet(f"{table.location}/_temporary/0/task_202502030000_0000_m_000009")
+    settings = dict(spark.conf.getAll)
+    heavy = spark.range(30_000_000).agg(F.max(F.hash("id") % 3).alias("n"), F.lit(MONDAY).alias("delivery_date"))
+    concurrently(spark, lambda: quick.append(numbers(spark, (1, MONDAY))), lambda: slow.append(heavy))
+    stored = as_next_session_sees(warehouse).read([PLAIN, DATED])
+    assert [rows_of(rows) for rows in stored.values()] == [[(1, MONDAY)], [(2, MONDAY)]]
+    assert dict(spark.conf.getAll) == settings
+
+
+def test_a_commit_that_was_cut_short_is_finished_and_leaves_no_gap_in_the_keys(spark, warehouse):
+    table = warehouse.table(SONGPLAYS)
+    table.append(frame(spark, SONGPLAYS, [{"start_time": 0}]).drop("songplay_id"))
+    weeks = frame(spark, SONGPLAYS, [{"start_time": ts} for ts in (1, 10**12, 2**62, -(2**62))]).drop("songplay_id")
+    with stopped_at(files, "move", after=True, when=lambda _, source, __: "week_start=" in source):
+        table.append(weeks)
+    restarted = as_next_session_sees(warehouse).table(SONGPLAYS)
+    with unreadable(restarted.location):
+        restarted.append(weeks)
+    assert sorted(row.songplay_id for row in restarted.read().collect()) == list(range(9))
+
+
+@pytest.mark.parametrize("after", [False, True], ids=["before_emptying", "after_emptying"])
+def test_partitions_computed_from_themselves_survive_a_stop(spark, warehouse, after):
+    table = warehouse.table(DATED)
+    table.append(numbers(spark, (1, MONDAY), (2, TUESDAY)))
+    with stopped_at(Table, "_empty_partitions", after=after):
+        table.replace_partitions(table.read_partitions([MONDAY]).withColumn("n", F.col("n") * 10), step="done")
+    restarted = as_next_session_sees(warehouse).table(DATED)
+    assert rows_of(restarted.read()) == [(10, MONDAY), (2, TUESDAY)] and restarted.notes == {"step": "done"}
+
+
 def test_only_the_named_partitions_are_replaced_or_emptied(spark, warehouse):
     table, sunday = warehouse.table(DATED), date(2025, 2, 2)
     table.append(numbers(spark, (0, sunday), (1, MONDAY), (2, TUESDAY)))
