@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from starmart.functions import clock
 from starmart.functions.hashing import FINGERPRINT_COLUMNS
-from starmart.operators.frames import filled
+from starmart.operators.bloom import possibly_in
+from starmart.operators.frames import filled, union_all
 from starmart.operators.groups import Groups, following, previous
+from starmart.operators.skew import skew_join
 from starmart.scratch import materialize
-from starmart.star.log import TRACK, identified, play_events
+from starmart.star.log import REQUEST_IDENTITY, TRACK, identified, play_events
 
 # The level up to which each signal is plausible for a person, whatever the other accounts do.
 PLAUSIBLE = {
@@ -25,6 +27,7 @@ PLAUSIBLE = {
     "metronome_share": 0.2,
     "top_track_share": 0.4,
     "top_artist_share": 0.7,
+    "farm_share": 0.2,
 }
 FLAG_SCORE = 0.5
 
@@ -32,24 +35,30 @@ FLAG_SCORE = 0.5
 _RAPID_MS = 35 * clock.SECOND_MS
 # Imagined ordinary plays added to every share's denominator, so that a handful of plays proves nothing.
 _ORDINARY_PLAYS = 20
-# What a signal contributes on its own once it is half again as high as its limit.
-_SIGNAL_WEIGHT = 0.7
+# A signal alone flags an account at this multiple of its limit. Its evidence rises with this power of its value.
+_FLAG_MULTIPLE = 1.3
+_STEEPNESS = 6
+# An account has a single purpose if one track makes up this share of its plays, and at least this many.
+_DEVOTED_SHARE = 0.8
+_DEVOTED_PLAYS = 5
 
 
 def account_scores(events: DataFrame) -> DataFrame:
     """One row per listener: the signals, a ``score`` from 0 to 1, ``flagged``, and the signals to blame.
 
-    A signal counts from the greater of its plausible level and the population's far outlier fence (the third
-    quartile plus three interquartile ranges). Signals combine like independent pieces of evidence.
+    A signal's limit is the greater of its plausible level and the population's far outlier fence (the third
+    quartile plus three interquartile ranges). Its evidence grows steadily with its value, slowly below the limit
+    and quickly above, so scores also rank ordinary accounts. Signals combine like independent pieces of evidence.
     """
     accounts = account_signals(events)
     quartiles = accounts.agg(*(F.percentile_approx(name, [0.25, 0.75], 1000) for name in PLAUSIBLE)).first()
     innocence, reasons = F.lit(1.0), []
     for (name, plausible), spread in zip(PLAUSIBLE.items(), quartiles):
-        lower, upper = spread or (0, 0)
-        excess = F.col(name) / max(plausible, upper + 3 * (upper - lower)) - 1
-        innocence *= 1 - _SIGNAL_WEIGHT * F.least(F.greatest(2 * excess, F.lit(0.0)), F.lit(1.0))
-        reasons.append(F.when(excess > 0, name))
+        # A farm can be large enough to pass for the population, and must not raise its own limit.
+        lower, upper = spread if spread and name != "farm_share" else (0, 0)
+        multiple = F.col(name) / max(plausible, upper + 3 * (upper - lower))
+        innocence /= 1 + F.pow(multiple / _FLAG_MULTIPLE, _STEEPNESS)
+        reasons.append(F.when(multiple > 1, name))
     scored = accounts.withColumn("score", 1 - innocence)
     return scored.withColumns({"flagged": F.col("score") >= FLAG_SCORE, "reasons": F.concat_ws(",", *reasons)})
 
@@ -60,18 +69,28 @@ def account_signals(events: DataFrame) -> DataFrame:
     - the most plays, clock hours with a play, and locations that they had on any one day;
     - ``rapid_share``, of plays followed by the next within 35 seconds;
     - ``metronome_share``, of plays that lie, to the second, midway between the one before and the one after;
-    - ``top_track_share`` and ``top_artist_share``, of their most played track and artist.
+    - ``top_track_share`` and ``top_artist_share``, of their most played track and artist;
+    - ``farm_share``, if they play hardly anything but one track: the share of its plays from other such accounts.
     """
     # Names only have to be told apart, so their hashes are shuffled in their place.
     names = {name: F.when(filled(name), F.xxhash64(name)) for name in (*TRACK, "location")}
     listeners = Groups.of(identified(play_events(events), *names).withColumns(names), ["user_id"]).distinct()
     timed = listeners.scan(["ts", *FINGERPRINT_COLUMNS], {"before": previous("ts"), "after": following("ts")})
-    return materialize(timed.transform(_signals).rows())
+    accounts = materialize(timed.transform(_signals).rows())
+
+    named = identified(play_events(events).where(filled(*TRACK)), *names).withColumns(names)
+    tracks = named.select(*REQUEST_IDENTITY, F.xxhash64(*TRACK).alias("purpose"))
+    devoted = accounts.where(filled("purpose"))
+    totals = possibly_in(tracks, devoted, ["purpose"]).distinct().groupBy("purpose").agg(F.count("*").alias("total"))
+    farms = materialize(devoted.groupBy("purpose").agg(F.sum("top_track").alias("farmed")).join(totals, "purpose"))
+    share = _share(F.col("farmed") - F.col("top_track"), F.col("total"))
+    farmers = skew_join(devoted, farms, ["purpose"]).withColumn("farm_share", share)
+    everyone = union_all([farmers, accounts.where(~filled("purpose")).withColumn("farm_share", F.lit(0.0))])
+    return everyone.select("user_id", "plays", *PLAUSIBLE)
 
 
 def _signals(plays: DataFrame) -> DataFrame:
-    joined = _daily_peaks(plays).join(_rhythm(plays), "user_id").join(_repetition(plays), "user_id")
-    return joined.select("user_id", "plays", *PLAUSIBLE)
+    return _daily_peaks(plays).join(_rhythm(plays), "user_id").join(_repetition(plays), "user_id")
 
 
 def _share(part: Column, plays: Column) -> Column:
@@ -96,12 +115,15 @@ def _rhythm(plays: DataFrame) -> DataFrame:
 
 
 def _repetition(plays: DataFrame) -> DataFrame:
-    def most(*known: str) -> Column:
-        return F.max(F.when(filled(*known), F.col("count")).otherwise(0))
-
+    """The shares of the top track and artist, and the track that is the account's single ``purpose``, if one is."""
+    track = F.when(filled(*TRACK), F.struct("count", F.xxhash64(*TRACK).alias("track")))
     tracks = plays.groupBy("user_id", *TRACK).count()
-    artists = tracks.groupBy("user_id", "artist").agg(most(*TRACK).alias("top_track"), F.sum("count").alias("count"))
+    artists = tracks.groupBy("user_id", "artist").agg(F.max(track).alias("top"), F.sum("count").alias("count"))
+    top_track, total = F.coalesce(F.max("top")["count"], F.lit(0)), F.sum("count")
+    is_devoted = (top_track >= _DEVOTED_PLAYS) & (top_track >= _DEVOTED_SHARE * total)
     return artists.groupBy("user_id").agg(
-        _share(F.max("top_track"), F.sum("count")).alias("top_track_share"),
-        _share(most("artist"), F.sum("count")).alias("top_artist_share"),
+        top_track.alias("top_track"),
+        F.when(is_devoted, F.max("top")["track"]).alias("purpose"),
+        _share(top_track, total).alias("top_track_share"),
+        _share(F.max(F.when(filled("artist"), F.col("count")).otherwise(0)), total).alias("top_artist_share"),
     )

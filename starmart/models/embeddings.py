@@ -8,7 +8,6 @@ model is a table throughout: nothing holds the vocabulary in memory, and no pair
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,16 +31,20 @@ def song_vectors(songplays: DataFrame, dimensions: int = 32, min_sessions: int =
         for step in range(1, steps + 1):
             # A song that is in every session says little about any of them.
             damped = songs.selectExpr("song_id", *(f"float({axis} / pow(size, 0.25)) AS {axis}" for axis in axes))
-            contexts = sessions.transform(partial(_with_session_vectors, songs=damped, hits=hits, axes=axes))
-            songs = _directions(contexts.rows(), ["song_id"], axes).where(F.col("size") >= min_sessions)
+            contexts = _with_session_vectors(sessions, damped, hits, axes)
+            songs = _directions(contexts, ["song_id"], axes).where(F.col("size") >= min_sessions)
             songs = _centred(materialize(songs) if step == steps else scratch.store(songs), axes)
     return songs.select("song_id", F.col("size").alias("sessions"), F.array(axes).alias("embedding"))
 
 
-def _with_session_vectors(heard: DataFrame, songs: DataFrame, hits: HotKeys, axes: list[str]) -> DataFrame:
+def _with_session_vectors(sessions: Groups, songs: DataFrame, hits: HotKeys, axes: list[str]) -> DataFrame:
     """Each (session, song) with the direction of the sum of that session's song vectors."""
-    vectors = _directions(hits.join(heard, songs), SESSION, axes).drop("size")
-    return heard.join(vectors, list(SESSION))
+    vectors = sessions.transform(lambda heard: _directions(hits.join(heard, songs), SESSION, axes).drop("size"))
+    ordinary = sessions.ordinary.join(vectors.ordinary, list(SESSION))
+    if sessions.hot is None:
+        return ordinary
+    # There are fewer hot sessions than shuffle partitions, and each has one vector.
+    return ordinary.unionByName(sessions.hot.join(F.broadcast(vectors.hot), list(SESSION)))
 
 
 def _noise(dimensions: int) -> Column:

@@ -1,11 +1,13 @@
 """Who will leave, and who will subscribe, in the four weeks after a cutoff date.
 
 Both are logistic regressions on the same description of a user's past. They are trained on earlier snapshots,
-whose four weeks had ended by the cutoff, so nothing from the cutoff on influences a probability.
+whose four weeks had ended by the cutoff, so nothing from the cutoff on influences a probability. The parameter
+``snapshots`` says how many there are, a week apart, and so bounds the labelled rows at that many per user.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -19,31 +21,35 @@ from starmart.scratch import materialize
 from starmart.star.log import FREE, OFFER_PAGE, UPGRADE_PAGE, is_paid
 
 HORIZON_DAYS = 28
-TRAINING_LAGS = tuple(HORIZON_DAYS + 7 * week for week in range(4))
+TRAINING_SNAPSHOTS = 4
 
-# Habits are judged from the last half year, which also keeps unset clocks from making an account look ancient.
-_HABIT_DAYS = 182
+# All of a user's past counts, a day the less the longer ago it is.
+_HALF_LIFE_DAYS = 120
+# A time before this comes from a clock that was never set. It says nothing about when the user was active.
+_FIRST_REAL_MS = 365 * clock.DAY_MS
 _REGULARIZATION = 0.005
 
 
-def churn(events: DataFrame, cutoff: date) -> DataFrame:
+def churn(events: DataFrame, cutoff: date, snapshots: int = TRAINING_SNAPSHOTS) -> DataFrame:
     """For users active in the four weeks before the cutoff: the probability of no activity in the four after.
 
     ``churned`` is what the given events show to have happened.
     """
-    return _predict(events, cutoff, F.col("recent_days") > 0, F.col("future_days") == 0, "churned")
+    return _predict(events, cutoff, snapshots, F.col("recent_days") > 0, F.col("future_days") == 0, "churned")
 
 
-def upgrade(events: DataFrame, cutoff: date) -> DataFrame:
+def upgrade(events: DataFrame, cutoff: date, snapshots: int = TRAINING_SNAPSHOTS) -> DataFrame:
     """For users who are free at the cutoff: the probability of submitting an upgrade in the four weeks after.
 
     ``upgraded`` is what the given events show to have happened.
     """
-    return _predict(events, cutoff, F.col("level") == FREE, F.col("future_upgrades") > 0, "upgraded")
+    return _predict(events, cutoff, snapshots, F.col("level") == FREE, F.col("future_upgrades") > 0, "upgraded")
 
 
-def _predict(events: DataFrame, cutoff: date, eligible: Column, outcome: Column, name: str) -> DataFrame:
-    cases = _snapshots(events, cutoff).where(eligible)
+def _predict(
+    events: DataFrame, cutoff: date, snapshots: int, eligible: Column, outcome: Column, name: str
+) -> DataFrame:
+    cases = _snapshots(events, cutoff, [0, *(HORIZON_DAYS + 7 * week for week in range(snapshots))]).where(eligible)
     cases = materialize(cases.select("user_id", "lag", _features().alias("features"), outcome.alias(name)))
     cases = cases.withColumns({"features": array_to_vector(F.col("features")), "label": F.col(name).cast("double")})
     past, present = cases.where(F.col("lag") > 0), cases.where(F.col("lag") == 0)
@@ -56,8 +62,8 @@ def _predict(events: DataFrame, cutoff: date, eligible: Column, outcome: Column,
     return scored.select("user_id", vector_to_array(F.col("probability"))[1].alias("probability"), name)
 
 
-def _snapshots(events: DataFrame, cutoff: date) -> DataFrame:
-    """Each user's past and next four weeks, as seen at the cutoff (``lag`` 0) and ``lag`` days before it."""
+def _snapshots(events: DataFrame, cutoff: date, lags: list[int]) -> DataFrame:
+    """Each user's past and next four weeks, as seen ``lag`` days before the cutoff."""
     day = clock.floor_div(F.col("ts"), clock.DAY_MS) - (cutoff - clock.EPOCH).days
     days = (
         events.where(filled("user_id", "ts"))
@@ -68,33 +74,39 @@ def _snapshots(events: DataFrame, cutoff: date) -> DataFrame:
             F.count_if(F.col("page") == OFFER_PAGE).alias("offers"),
             F.count_if(F.col("page") == UPGRADE_PAGE).alias("upgrades"),
         )
-        .withColumn("lag", F.explode(F.lit([0, *TRAINING_LAGS])))
+        .groupBy("user_id", "day")
+        .agg(
+            F.max(F.when(filled("level"), F.struct("last_ts", "level"))).alias("closing"),
+            (F.max("last_ts") >= _FIRST_REAL_MS).alias("is_real"),
+            F.sum(F.when(F.col("level") == FREE, F.col("requests")).otherwise(0)).alias("free_requests"),
+            *(F.sum(name).alias(name) for name in ("requests", "offers", "upgrades")),
+        )
+        .withColumn("lag", F.explode(F.lit(lags)))
     )
     ago = -F.col("lag") - F.col("day")
-    habitual, future = ago.between(1, _HABIT_DAYS), ago.between(1 - HORIZON_DAYS, 0)
-
-    def total(column: str, condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col(column)).otherwise(0))
-
-    # At most _HABIT_DAYS values.
-    active = F.collect_set(F.when(habitual, ago))
+    active, future = F.when((ago > 0) & F.col("is_real"), ago), ago.between(1 - HORIZON_DAYS, 0)
+    weight = F.coalesce(_weight(active), F.lit(0.0))
+    # Someone who was never seen at a real time counts as long gone.
+    never = F.lit(2 * _HALF_LIFE_DAYS)
     return days.groupBy("user_id", "lag").agg(
-        F.max(F.when((ago > 0) & filled("level"), F.struct("last_ts", "level")))["level"].alias("level"),
-        F.coalesce(F.array_min(active), F.lit(_HABIT_DAYS)).alias("idle_days"),
-        F.coalesce(F.array_max(active), F.lit(_HABIT_DAYS)).alias("known_days"),
-        F.size(active).alias("active_days"),
-        F.size(F.filter(active, lambda days_ago: days_ago <= HORIZON_DAYS)).alias("recent_days"),
-        total("requests", habitual).alias("requests"),
-        total("requests", habitual & (F.col("level") == FREE)).alias("free_requests"),
-        total("offers", habitual).alias("offers"),
+        F.max(F.when(ago > 0, F.col("closing")))["level"].alias("level"),
+        F.coalesce(F.min(active), never).alias("idle_days"),
+        F.coalesce(F.max(active), never).alias("known_days"),
+        F.sum(weight).alias("active_days"),
+        F.count_if(active <= HORIZON_DAYS).alias("recent_days"),
+        *(F.sum(weight * F.col(name)).alias(name) for name in ("requests", "free_requests", "offers")),
         F.count_if(future).alias("future_days"),
-        total("upgrades", future).alias("future_upgrades"),
+        F.sum(F.when(future, F.col("upgrades")).otherwise(0)).alias("future_upgrades"),
     )
 
 
+def _weight(days_ago: Column) -> Column:
+    return F.pow(0.5, days_ago / _HALF_LIFE_DAYS)
+
+
 def _features() -> Column:
     """Rates are smoothed by a few imagined days or requests, so that a short past doesn't make them extreme."""
-    exposure = F.col("known_days") + 3
+    exposure = (1 - _weight(F.col("known_days"))) * _HALF_LIFE_DAYS / math.log(2) + 3
     visit_rate = (F.col("active_days") + 0.5) / exposure
     return F.array(
         F.log("idle_days"),

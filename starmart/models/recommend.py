@@ -2,10 +2,18 @@
 
 Two artists are related if listeners move between them more often than their popularity alone would explain.
 Moves are consecutive plays, so the evidence is linear in the plays, and every play of every account counts.
+
+A user's score for an artist sums over every relation from the user's own artists. A star is related to nearly
+everyone, so spelling all those sums out would take users times artists rows. Instead the strong relations draw up a
+shortlist, whose scores are then completed exactly. If the weak relations could still lift an outsider into a user's
+list, that user is done again with more of them (Fagin, Lotem and Naor, "Optimal aggregation algorithms for
+middleware", 2001). The lists are thus those that all relations give.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,16 +23,18 @@ from starmart.operators.ranking import top_per_group
 from starmart.operators.skew import HotKeys, skew_join
 from starmart.scratch import materialize
 
-RELATED_ARTISTS = 20
-
 # Half of the moves that chance would give are discounted: popularity is weaker evidence, but still evidence.
 _CHANCE_DISCOUNT = 0.5
 # Imagined moves to nowhere, which keep a rarely played artist from vouching strongly for anyone.
 _SHRINKAGE = 20
 _RANKS_PER_ROW = 1000
+# An artist's affinities sum to less than one, so fewer than 1 / floor of them are strong. Neither the floors nor the
+# length of the shortlist change a result.
+FLOORS = (1 / 500, 1 / 20_000, 1 / 1_000_000)
+_SHORTLISTED_PER_PLACE = 4
 
 
-def recommendations(songplays: DataFrame, places: int = 10) -> DataFrame:
+def recommendations(songplays: DataFrame, places: int = 10, floors: Sequence[float] = FLOORS) -> DataFrame:
     """For each user the best artists that they haven't played, as (user_id, place, artist_id, score).
 
     Positive scores come from the user's own artists. Where those suggest too few, the artists with the most
@@ -33,21 +43,51 @@ def recommendations(songplays: DataFrame, places: int = 10) -> DataFrame:
     plays = materialize(songplays.select("user_id", "start_time", "artist_id").distinct())
     heavy_users = HotKeys.of(plays, ["user_id"])
     related = materialize(related_artists(Groups.around(plays, heavy_users)))
-    hubs = HotKeys.for_join(plays, related, ["artist_id"])
-
-    def shortlist(their_plays: DataFrame) -> DataFrame:
-        heard = their_plays.groupBy("user_id", "artist_id").agg(F.log1p(F.count("*")).alias("liking"))
-        totals = hubs.join(heard, related).groupBy("user_id", F.col("other").alias("artist_id"))
-        score = F.sum(F.col("liking") * F.col("affinity")).alias("score")
-        unheard = totals.agg(score, F.every(filled("affinity")).alias("is_unheard")).where("is_unheard")
-        return _best(unheard, places)
-
-    best = materialize(Groups.around(plays, heavy_users, growing=True).transform(shortlist).rows())
-    return _topped_up(best, plays, places)
+    heard = materialize(plays.groupBy("user_id", "artist_id").agg(F.log1p(F.count("*")).alias("liking")))
+
+    settled, unsettled = [], heard
+    for floor in (*floors, 0.0):
+        lists = materialize(_lists(unsettled, heavy_users, related, floor, places))
+        settled.append(lists.where("is_settled").select("user_id", F.inline("best")))
+        doubtful = lists.where(~F.col("is_settled")).select("user_id")
+        if doubtful.isEmpty():
+            break
+        unsettled = materialize(heavy_users.join(unsettled, doubtful, "left_semi"))
+    return _topped_up(union_all(settled), heard.drop("liking"), places)
+
+
+def _lists(heard: DataFrame, heavy_users: HotKeys, related: DataFrame, floor: float, places: int) -> DataFrame:
+    """Per user, the ``best`` of the shortlist by exact scores, and whether no other artist can beat them."""
+    is_weak = F.coalesce(F.col("affinity") < floor, F.lit(False))
+    strong, weak = related.where(~is_weak), related.where(is_weak)
+    hubs, length = HotKeys.for_join(heard, strong, ["artist_id"]), _SHORTLISTED_PER_PLACE * places
+    gain = F.col("liking") * F.col("affinity")
+
+    def shortlist(their_artists: DataFrame) -> DataFrame:
+        totals = hubs.join(their_artists, strong).groupBy("user_id", F.col("other").alias("artist_id"))
+        totals = totals.agg(F.sum(gain).alias("score"), F.every(filled("affinity")).alias("is_unheard"))
+        return _best(totals.where("is_unheard"), length + 1)
+
+    listed = materialize(Groups.around(heard, heavy_users, growing=True).transform(shortlist).rows())
+    contenders = listed.where(F.col("place") <= length).select("user_id", F.col("artist_id").alias("other"), "score")
+    strongest_weak = weak.groupBy("artist_id").agg(F.max("affinity").alias("affinity"))
+    incomplete = skew_join(heard, strongest_weak, ["artist_id"])
+    asked = heavy_users.join(incomplete.drop("affinity"), contenders.drop("score"))
+    further = skew_join(asked, weak, ["artist_id", "other"]).select("user_id", "other", gain.alias("score"))
+    exact = contenders.union(further).groupBy("user_id", F.col("other").alias("artist_id"))
+    best = _best(exact.agg(F.sum("score").alias("score")), places)
+
+    # No outsider can have more than the first one cut from the shortlist, plus every artist's strongest weak relation.
+    bounds = listed.where(F.col("place") > length).select("user_id", F.col("score").alias("bound"))
+    facts = union_all([best, bounds, incomplete.select("user_id", gain.alias("bound"))]).groupBy("user_id")
+    last_score = F.coalesce(F.max(F.when(F.col("place") == places, F.col("score"))), F.lit(0.0))
+    is_settled = F.lit(True) if floor == 0 else F.coalesce(F.sum("bound") < last_score, F.lit(True))
+    entry = F.when(filled("place"), F.struct("place", "artist_id", "score"))
+    return facts.agg(F.collect_list(entry).alias("best"), is_settled.alias("is_settled"))
 
 
 def related_artists(listeners: Groups) -> DataFrame:
-    """The model: (artist_id, other, affinity) for each artist's most related artists, from plays grouped by user.
+    """The model: (artist_id, other, affinity) for all pairs of related artists, from plays grouped by user.
 
     Each artist is also listed with itself and no affinity, so one join both scores artists and marks those heard.
     """
@@ -63,8 +103,7 @@ def related_artists(listeners: Groups) -> DataFrame:
     by_chance = F.col("traffic") / moves.agg(F.sum("count")).scalar() * F.col("other_traffic")
     affinity = (F.col("count") - _CHANCE_DISCOUNT * by_chance) / (F.col("traffic") + _SHRINKAGE)
     related = weighed.select("artist_id", "other", affinity.alias("affinity")).where(F.col("affinity") > 0)
-    closest = top_per_group(related, ["artist_id"], [F.desc("affinity"), "other"], RELATED_ARTISTS).drop("place")
-    return union_all([closest, traffic.select("artist_id", F.col("artist_id").alias("other"))])
+    return union_all([related, traffic.select("artist_id", F.col("artist_id").alias("other"))])
 
 
 def _best(scored: DataFrame, places: int) -> DataFrame:
@@ -72,9 +111,8 @@ def _best(scored: DataFrame, places: int) -> DataFrame:
     return best.select("user_id", "place", "artist_id", "score")
 
 
-def _topped_up(best: DataFrame, plays: DataFrame, places: int) -> DataFrame:
+def _topped_up(best: DataFrame, heard: DataFrame, places: int) -> DataFrame:
     """Fill the lists that are too short with the most widely heard artists that their users haven't played."""
-    heard = materialize(plays.select("user_id", "artist_id").distinct())
     lists = union_all([heard, best]).groupBy("user_id")
     sizes = lists.agg(F.count("place").alias("found"), (F.count("*") - F.count("place") + places).alias("depth"))
     short = materialize(sizes.where(F.col("found") < places))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions.clock import DAY_MS, HOUR_MS, SECOND_MS, midnight_ms
 from starmart.models import anomalies, embeddings, forecast, propensity, queries, recommend, segments
 from starmart.operators.frames import small_frame
+from starmart.operators.groups import Groups
 from starmart.sources.dataset import Dataset
 from tests.helpers import assert_matches_sql, assert_same_rows, events_of, sql_rows
 
@@ -49,6 +50,14 @@ def test_propensities_foresee_outcomes_without_seeing_them(population, predict):
     assert_same_rows(predictions.select("user_id", "probability"), blind.select("user_id", "probability"))
 
 
+@pytest.mark.parametrize("predict", [propensity.churn, propensity.upgrade])
+def test_an_event_of_long_ago_counts_and_one_with_an_unset_clock_does_not(spark, population, predict):
+    twins = [{"user_id": user_id, "ts": CUTOFF_MS - 5 * DAY_MS} for user_id in (1001, 1002, 1003)]
+    further = events_of(spark, *twins, {"user_id": 1002, "ts": CUTOFF_MS - 200 * DAY_MS}, {"user_id": 1003, "ts": 7})
+    chances = dict(predict(population.union(further), CUTOFF, snapshots=2).select("user_id", "probability").collect())
+    assert chances[1001] == pytest.approx(chances[1003]) and chances[1001] != pytest.approx(chances[1002])
+
+
 def test_propensities_cover_the_right_users_with_their_true_outcomes(spark, odd_dir):
     timed = f"(SELECT *, (ts - {CUTOFF_MS}) / {DAY_MS} AS day FROM staged_events WHERE ts + user_id IS NOT NULL)"
     churned = f"""
@@ -82,6 +91,23 @@ def test_recommendations_are_full_ordered_lists_of_unplayed_artists(spark, odd_d
         assert [row.score for row in rows] == sorted((row.score for row in rows), reverse=True)
 
 
+@pytest.mark.parametrize("floors", [recommend.FLOORS, (0.05, 0.01)], ids=["usual_floors", "high_floors"])
+def test_recommendations_are_those_that_summing_over_all_relations_gives(spark, floors):
+    random = Random(3)
+    rows = [(user, at, f"A{int(90 * random.random() ** 2)}") for user in range(120) for at in range(1 + user % 15)]
+    plays = small_frame(spark, rows, "user_id bigint, start_time bigint, artist_id string")
+    related = recommend.related_artists(Groups.of(plays, ["user_id"])).dropna().collect()
+    assert max(Counter(row.artist_id for row in related).values()) > 20
+    expected = []
+    for user in range(120):
+        heard, scores = Counter(artist for listener, _, artist in rows if listener == user), Counter()
+        for artist, other, affinity in related:
+            scores[other] += float(np.log1p(heard[artist])) * affinity * (other not in heard)
+        expected += [(user, place, score) for place, (_, score) in enumerate((+scores).most_common(2), start=1)]
+    found = recommend.recommendations(plays, places=2, floors=floors).where("score > 0")
+    assert_same_rows(found.select("user_id", "place", "score"), expected)
+
+
 def test_recommendations_hit_more_later_plays_than_the_most_popular_artists(spark, large_sample_dir):
     heard, later = defaultdict(set), set()
     songplays = sql_rows("SELECT user_id, artist_id, start_time FROM ${star/songplay_rows}", large_sample_dir)
@@ -188,3 +214,18 @@ def test_scripts_are_flagged_for_the_right_reasons_and_people_are_not(spark):
         4: "top_track_share,top_artist_share",
         6: "top_artist_share",
     }
+
+
+def test_a_farm_of_single_purpose_accounts_is_flagged_and_ordinary_accounts_are_ranked(spark):
+    random = Random(4)
+
+    def account(user_id: int, plays: int, song: str | None = None) -> list[dict]:
+        times = random.sample(range(0, 20 * DAY_MS, 40 * SECOND_MS), plays)
+        songs = (song or str(random.randrange(30)) for _ in times)
+        return [{"user_id": user_id, "ts": ts, "song": title, "artist": title} for ts, title in zip(times, songs)]
+
+    people = [play for user_id in range(100, 140) for play in account(user_id, random.randint(20, 90))]
+    farm = [play for user_id in range(50) for play in account(user_id, 12, "pushed")]
+    scores = anomalies.account_scores(events_of(spark, *people, *farm, *account(99, 12, "a lone favourite"))).collect()
+    assert {row.user_id: row.reasons for row in scores if row.flagged} == dict.fromkeys(range(50), "farm_share")
+    assert len({row.score for row in scores if row.user_id >= 100}) == 40
