@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 UNKNOWN = "unknown"
 
 # A guest credit, bracketed or running to the end of a lower-case name or title.
-_GUEST_CREDIT = r" [(\[](?:feat\.?|ft\.?|featuring) [^)\]]*[)\]]| (?:feat\.|ft\.|featuring) .*"
+_GUEST_CREDIT = r" [(\[](?:feat\.?|ft\.?|featuring) [^)\]]*[)\]]| (?:feat\.?|ft\.|featuring) .*"
+# What may join a guest to a name, but may as well be part of a band's own name.
+_JOINT_CREDIT = r"(?:,| &| \+| /| and| with| ft| vs\.?| x) .*"
 
 # Notes that mark another issue of the same recording. Live takes, remixes and edits are other recordings.
 _REISSUE_WORDS = r"(?:\d{4} )?(?:digital(?:ly)? )?(?:remaster(?:ed)?|reissue|album version|bonus track)"
@@ -33,6 +35,11 @@ def lead_artist(name: Column) -> Column:
     return F.regexp_replace(normalized(name), _GUEST_CREDIT, "")
 
 
+def first_credit(lead: Column) -> Column:
+    """The first name in a ``lead_artist``. It may be part of a band's name, so a match needs more evidence."""
+    return F.regexp_replace(lead, _JOINT_CREDIT, "")
+
+
 def base_title(title: Column) -> Column:
     """A normalized title without reissue notes and guest credits."""
     return F.regexp_replace(F.regexp_replace(normalized(title), _REISSUE_NOTE, ""), _GUEST_CREDIT, "")

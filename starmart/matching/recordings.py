@@ -1,12 +1,14 @@
 """Deciding which catalogue rows and logged titles are one recording.
 
-1. Artist names lose their guest credits, and names that share an artist id are one *act*. That bridges renames.
-2. Titles lose their reissue and remaster notes. Live takes and remixes keep theirs.
-3. An act's rows of one title are one *take* as long as their durations run on without a break, which parts a
-   radio edit from the album version.
+1. Artist names lose their guest credits, and titles their reissue notes. Live takes and remixes keep theirs.
+2. An *act* is an artist id. A name stands for the act that it is most often listed under, which bridges renames. Names
+   never tie whole acts together, as "Various Artists" would tie them all.
+3. An act's rows of one title are one *take* while their durations lie within half a minute of each other, which parts
+   a radio edit from the album version. Rows of different acts are one take only if their first credited name and title
+   agree and their durations are all but equal.
 4. Rows with one take or one song id, directly or in a chain, are one recording, named after its smallest song id.
-5. A logged track goes to the recording of its act and title that is closest in duration, allowing for a typo in
-   either the title or the name.
+5. A logged track goes to the recording of its act and title that is closest in duration, allowing for a further
+   credit, or for a typo in either the title or the name.
 """
 
 from __future__ import annotations
@@ -14,15 +16,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.text import base_title, lead_artist
+from starmart.functions.text import base_title, first_credit, lead_artist
 from starmart.matching.exact import closest_by_seconds, with_length_key
 from starmart.operators.edit_distance import close_texts
 from starmart.operators.frames import filled, union_all
 from starmart.operators.graph import linked_groups
-from starmart.operators.groups import Groups, max_before, previous
+from starmart.operators.groups import Groups, max_before, min_after, previous
 from starmart.operators.ranking import least_row
 from starmart.operators.skew import skew_join
-from starmart.scratch import materialize
+from starmart.scratch import Scratch, materialize
 from starmart.star.log import TRACK, distinct_plays
 
 # Reissues of one take differ by their fades and silences, other takes by a minute or more.
@@ -39,21 +41,24 @@ def recording_identities(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per distinct catalogue version and per distinct logged track and length, with its ``recording_id``.
 
     ``source`` is 'catalog' or 'log', and ``plays`` counts a logged track's plays. ``evidence`` says how a row was
-    placed: 'catalog', 'same_name', 'title_typo' or 'artist_typo'. Rows that can't be placed have neither an id
-    nor evidence.
+    placed: 'catalog', 'same_name', 'joint_credit', 'title_typo' or 'artist_typo'. Rows that can't be placed have
+    neither an id nor evidence.
     """
-    versions = catalog.select("song_id", "artist_id", "artist_name", "title", _seconds("duration")).distinct()
-    versions = materialize(_spelt_plainly(versions.withColumnRenamed("artist_name", "artist")))
-    names = versions.where(filled("lead")).select(F.col("lead").alias("node"), F.col("artist_id").alias("link"))
-    acts = materialize(linked_groups(names).select("node", "group").toDF("lead", "act"))
-    versions = skew_join(_named_by_artist_id(versions).distinct(), acts, ["lead"], "left", like=versions)
-    versions = materialize(_with_recordings(materialize(versions)))
-
-    plays = distinct_plays(events.where(filled(*TRACK)), *TRACK, "length").withColumnRenamed("song", "title")
-    tracks = plays.groupBy("artist", "title", _seconds("length")).agg(F.count("*").alias("plays"))
-    logged = _placed(materialize(_spelt_plainly(tracks)), versions, acts).withColumn("source", F.lit("log"))
-    listed = versions.withColumns({"source": F.lit("catalog"), "evidence": F.when(filled("recording_id"), "catalog")})
-    return union_all([listed, logged]).select(_OUTPUT)
+    with Scratch(events.sparkSession) as scratch:
+        versions = catalog.select("song_id", "artist_id", "artist_name", "title", _seconds("duration")).distinct()
+        versions = scratch.store(_spelt_plainly(versions.withColumnRenamed("artist_name", "artist")))
+        acts = scratch.store(_acts_of_names(versions))
+        versions = skew_join(versions, acts.withColumnRenamed("act", "named_act"), ["lead"], "left")
+        versions = versions.withColumn("act", F.coalesce("artist_id", "named_act"))
+        versions = scratch.store(_with_recordings(versions, scratch))
+
+        plays = distinct_plays(events.where(filled(*TRACK)), *TRACK, "length").withColumnRenamed("song", "title")
+        tracks = plays.groupBy("artist", "title", _seconds("length")).agg(F.count("*").alias("plays"))
+        logged = _placed(scratch.store(_spelt_plainly(tracks)), versions, acts, scratch)
+        evidence = F.when(filled("recording_id"), "catalog")
+        listed = versions.select("song_id", "artist", "title", "seconds", "recording_id").distinct()
+        listed = listed.withColumns({"source": F.lit("catalog"), "evidence": evidence})
+        return materialize(union_all([listed, logged.withColumn("source", F.lit("log"))]).select(_OUTPUT))
 
 
 def _seconds(column: str) -> Column:
@@ -65,35 +70,49 @@ def _spelt_plainly(rows: DataFrame) -> DataFrame:
     return plain.withColumns({name: F.nullif(name, F.lit("")) for name in _SPELLING})
 
 
-def _named_by_artist_id(versions: DataFrame) -> DataFrame:
-    """Drop ``artist_id``, once it has lent a version without a name that of the artist's other versions."""
-    known_as = versions.groupBy("artist_id").agg(F.min("lead").alias("known_as"))
-    named = skew_join(versions, known_as, ["artist_id"], "left")
-    return named.withColumn("lead", F.coalesce("lead", "known_as")).drop("artist_id", "known_as")
+def _acts_of_names(versions: DataFrame) -> DataFrame:
+    """(lead, act): the artist id that most versions of a name have. A name that never has one is an act of its own."""
+    votes = versions.where(filled("lead")).groupBy("lead", "artist_id").agg((-F.count("artist_id")).alias("rarity"))
+    usual = least_row(votes, ["lead"], ["rarity", "artist_id"])
+    return usual.select("lead", F.coalesce("artist_id", F.concat(F.lit("~"), "lead")).alias("act"))
+
+
+def _with_recordings(versions: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add ``recording_id``. A version of unknown duration counts to the shortest take of its act and title."""
 
+    def claim(who: Column, tolerance: int, *needed: str) -> Column:
+        work = F.md5(F.to_json(F.struct(who.alias("who"), "base", F.lit(tolerance).alias("tolerance"))))
+        return F.when(filled("base", *needed), F.struct(work.alias("work"), F.lit(tolerance).alias("tolerance")))
 
-def _with_recordings(versions: DataFrame) -> DataFrame:
-    """Add ``recording_id``. A version of unknown duration counts to the shortest take of its title."""
-    named = versions.where(filled(*_WORK))
-    new_take = F.when(F.col("seconds") - F.col("before.seconds") > SAME_TAKE_SECONDS, F.col("seconds"))
-    works = Groups.of(named.select(*_WORK, "seconds"), _WORK).distinct()
-    durations = works.scan(["seconds"], {"before": previous("seconds")}, {"take_before": max_before(new_take)}).rows()
-    take = F.md5(F.to_json(F.struct(*_WORK, F.greatest(new_take, "take_before").alias("from"))))
-    takes = with_length_key(durations).select(*_WORK, "length_key", take.alias("link"))
-    versions = skew_join(with_length_key(versions), takes, [*_WORK, "length_key"], "left")
+    by_act = claim(F.col("act"), SAME_TAKE_SECONDS, "act")
+    by_name = claim(first_credit(F.col("lead")), SAME_LENGTH_SECONDS, "lead", "seconds")
+    # A version without a song id gets a name that sorts after real ids.
+    stand_in = F.concat(F.lit("~"), by_act["work"], F.lit(":"), F.coalesce("seconds", F.lit(0)))
+    versions = scratch.store(versions.withColumn("node", F.coalesce("song_id", stand_in)))
+    claims = versions.select("node", "seconds", F.inline(F.array_compact(F.array(by_act, by_name))))
 
-    # A version without a song id stands for its take, under a name that sorts after real ids.
-    versions = materialize(versions.withColumn("node", F.coalesce("song_id", F.concat(F.lit("~"), "link"))))
-    recordings = linked_groups(versions.where(filled("node")).select("node", "link"))
-    return skew_join(versions, recordings.select("node", F.col("group").alias("recording_id")), ["node"], "left")
+    # Durations form runs without a break, and a run is cut into takes that each span no more than the tolerance.
+    continues = F.coalesce(F.col("seconds") - F.col("before.seconds") <= F.col("tolerance"), F.lit(False))
+    opening = F.when(~continues, F.col("seconds"))
+    neighbours = {"before": previous("seconds"), "shortest": min_after(F.col("seconds"))}
+    works = Groups.of(claims, ["work"]).distinct()
+    scanned = works.scan(["seconds", "node"], neighbours, {"opened": max_before(opening)}).rows()
+    take = F.col("seconds") - (F.col("seconds") - F.greatest(opening, "opened")) % (F.col("tolerance") + 1)
+    links = scanned.select("node", F.concat_ws(":", "work", F.coalesce(take, "shortest")).alias("link"))
+    recordings = scratch.store(linked_groups(links).select("node", F.col("group").alias("recording_id")))
+    return skew_join(versions, recordings, ["node"], "left")
 
 
-def _placed(tracks: DataFrame, versions: DataFrame, acts: DataFrame) -> DataFrame:
-    """Add to logged tracks the recording that each one is, and the evidence for it."""
-    offers = versions.where(filled(*_WORK)).select(*_WORK, "lead", "seconds", "recording_id")
-    readings = _readings(tracks.where(filled(*_SPELLING)).select(_SPELLING).distinct(), offers, acts)
-    tracks = skew_join(tracks, readings, _SPELLING, "left").withColumn("base", F.col("listed_base"))
-    tracks = materialize(with_length_key(tracks))
+def _placed(tracks: DataFrame, versions: DataFrame, acts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add to logged tracks the recording that each one is, and the evidence for it.
+
+    The log knows artists by name only, so a version is on offer under its own act and under that of its name.
+    """
+    both_acts = F.explode(F.array_distinct(F.array_compact(F.array("act", "named_act")))).alias("act")
+    offers = versions.where(filled("base")).select(both_acts, "base", "lead", "seconds", "recording_id")
+    readings = _readings(tracks.where(filled(*_SPELLING)).select(_SPELLING).distinct(), offers, acts, scratch)
+    tracks = skew_join(tracks, scratch.store(readings), _SPELLING, "left")
+    tracks = with_length_key(tracks.withColumn("base", F.col("listed_base")))
 
     choices = closest_by_seconds(tracks.where(filled(*_WORK)), offers, _WORK, ["recording_id"])
     choices = with_length_key(choices).drop("seconds")
@@ -104,11 +123,11 @@ def _placed(tracks: DataFrame, versions: DataFrame, acts: DataFrame) -> DataFram
     return placed.withColumns(upheld)
 
 
-def _readings(spellings: DataFrame, offers: DataFrame, acts: DataFrame) -> DataFrame:
+def _readings(spellings: DataFrame, offers: DataFrame, acts: DataFrame, scratch: Scratch) -> DataFrame:
     """For each logged (lead, base) that can be read as a listed work: its act, ``listed_base`` and the evidence."""
     works = offers.select(_WORK).distinct()
     spellings = skew_join(spellings, acts, ["lead"], "left")
-    spellings = materialize(spellings.join(works.withColumn("listed", F.lit(True)), _WORK, "left"))
+    spellings = scratch.store(spellings.join(works.withColumn("listed", F.lit(True)), _WORK, "left"))
 
     def reading(rows: DataFrame, listed_base: str, evidence: str) -> DataFrame:
         found = {"listed_base": F.col(listed_base), "evidence": F.lit(evidence)}
@@ -116,13 +135,16 @@ def _readings(spellings: DataFrame, offers: DataFrame, acts: DataFrame) -> DataF
 
     odd_titles = spellings.where(filled("act") & ~filled("listed"))
     by_title = odd_titles.join(_corrections(odd_titles, works, "act", "base"), _WORK)
-    odd_names = _corrections(spellings.where(~filled("act")), offers, "base", "lead")
-    by_name = skew_join(odd_names, acts.withColumnRenamed("lead", "correction"), ["correction"])
+    unknown = spellings.where(~filled("act")).select(_SPELLING)
+    by_name = skew_join(_corrections(unknown, offers, "base", "lead"), acts.toDF("correction", "act"), ["correction"])
+    credited = unknown.withColumn("first", first_credit(F.col("lead")))
+    by_credit = skew_join(credited, acts.toDF("first", "act"), ["first"])
+    doubtful = [reading(by_credit.join(works, _WORK), "base", "joint_credit"), reading(by_name, "base", "artist_typo")]
     return union_all(
         [
             reading(spellings.where(filled("listed")), "base", "same_name"),
             reading(by_title, "correction", "title_typo"),
-            reading(by_name, "base", "artist_typo"),
+            least_row(union_all(doubtful), _SPELLING, ["evidence", "act", "listed_base"]),
         ]
     )
 

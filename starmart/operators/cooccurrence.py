@@ -5,25 +5,33 @@ counted without pairs. Items that belong to the same large groups share a *profi
 groups that two items share depends on their profiles alone. Of the items that have one profile and meet an item
 in large groups only, those with the fewest groups are the most similar to it. A profile's first few items are
 therefore the only further candidates, and no neighbour is missed.
+
+Even those are needed only by an item whose share of large groups reaches the similarity of the last neighbour that
+its small groups have given it, since no stranger can come closer than that share. One such item per profile and size
+meets the candidates in a join that also counts. The most crowded groups are bits of a mask and need no counting.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import union_all
+from starmart.operators.frames import filled, small_frame, union_all
 from starmart.operators.ranking import top_per_group
-from starmart.operators.skew import skew_join
-from starmart.scratch import materialize
+from starmart.operators.skew import is_small, skew_join
+from starmart.scratch import Scratch, materialize
 from starmart.session import shuffle_partitions
 
 # Up to this size a group's pairs, half a million at most, cost less than the joins that would avoid them.
 MAX_PAIRED_GROUP = 1024
 
-_AS_OTHER = {"item": "other", "size": "other_size", "profile": "other_profile"}
+_MASK_BITS = 63
+_PROFILE = ["profile_a", "profile_b"]
+_END = ["item", "size"]
+_OUTPUT = ["item", "place", "other", "shared", "jaccard"]
+_AS_OTHER = {"item": "other", **{name: f"other_{name}" for name in ("size", "mask", "unmasked")}}
 
 
 def jaccard_neighbours(
@@ -32,6 +40,7 @@ def jaccard_neighbours(
     places: int,
     min_shared: int = 2,
     max_paired_group: int = MAX_PAIRED_GROUP,
+    mask_bits: int = _MASK_BITS,
 ) -> DataFrame:
     """Rows of (item, place, other, shared, jaccard), from distinct non-null (``group`` columns, item).
 
@@ -42,24 +51,33 @@ def jaccard_neighbours(
     sizes = memberships.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
     members = skew_join(memberships, sizes, ["item"])
     large = memberships.groupBy(*group).agg(F.count("*").alias("crowd")).where(F.col("crowd") > max_paired_group)
-    if large.isEmpty():
-        pairs = _both_ways(_pairs_within(members, group).where(F.col("shared") >= min_shared))
-    else:
-        members = materialize(skew_join(members, large, group, "left", like=memberships))
-        pairs = _pairs_with_large_groups(members, group, places, min_shared)
+    if most_crowded := large.orderBy(F.desc("crowd"), *group).select(group).take(mask_bits + 1):
+        with Scratch(memberships.sparkSession) as scratch:
+            schema = large.select(*group, F.lit(0).cast("bigint").alias("bit")).schema
+            bits = [(*key, 1 << place) for place, key in enumerate(most_crowded[:mask_bits])]
+            large = large.join(F.broadcast(small_frame(large.sparkSession, bits, schema)), group, "left")
+            large = scratch.store(large.select(*group, F.coalesce("bit", F.lit(0)).alias("bit")))
+            members = scratch.store(skew_join(members, large, group, "left", like=memberships))
+            all_masked = len(most_crowded) <= mask_bits
+            pairs = _pairs_with_large_groups(members, group, places, min_shared, all_masked, scratch)
+            return materialize(_nearest(pairs, places).select(_OUTPUT))
+    pairs = _pairs_within(members, group, _END).where(F.col("shared") >= min_shared)
+    return _nearest(_both_ways(pairs), places).select(_OUTPUT)
+
+
+def _nearest(pairs: DataFrame, places: int) -> DataFrame:
     jaccard = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
-    nearest = top_per_group(pairs.withColumn("jaccard", jaccard), ["item"], [F.desc("jaccard"), "other"], places)
-    return nearest.select("item", "place", "other", "shared", "jaccard")
+    return top_per_group(pairs.withColumn("jaccard", jaccard), ["item"], [F.desc("jaccard"), "other"], places)
 
 
-def _pairs_within(members: DataFrame, group: list[str]) -> DataFrame:
-    """How many of these small groups each two items share, with the smaller item first."""
+def _pairs_within(members: DataFrame, group: list[str], columns: list[str]) -> DataFrame:
+    """How many of these small groups each two items share, with the smaller item first and both ones' ``columns``."""
     # A fixed number of partitions: they are small as they come in and grow only here, when pairs are formed.
     spread = members.repartition(shuffle_partitions(members.sparkSession), *group)
-    listed = spread.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct("item", "size"))).alias("members"))
+    listed = spread.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct(columns))).alias("members"))
     firsts = listed.select("members", F.posexplode("members").alias("index", "first"))
     later = F.slice("members", F.col("index") + 2, F.size("members"))
-    pairs = firsts.select("first.*", F.inline(later).alias("other", "other_size"))
+    pairs = firsts.select("first.*", F.inline(later).alias(*map(_AS_OTHER.get, columns)))
     return pairs.groupBy(pairs.columns).agg(F.count("*").alias("shared"))
 
 
@@ -69,62 +87,72 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct(ends), F.struct(mirrored))), "shared")
 
 
-def _pairs_with_large_groups(members: DataFrame, group: list[str], places: int, min_shared: int) -> DataFrame:
-    """Directed pairs with their full number of shared groups; every pair that can win a place is among them."""
-    in_large = members.where(F.col("crowd").isNotNull())
-    # The number of an item's large groups and a 128-bit hash of their set.
-    profile = F.struct(
-        F.count("*").alias("groups"), *(F.bit_xor(F.xxhash64(F.lit(seed), *group)).alias(f"h{seed}") for seed in (0, 1))
-    )
-    profiled = materialize(in_large.groupBy("item", "size").agg(profile.alias("profile")))
-    leaders = top_per_group(profiled, ["profile"], ["size", "item"], places + 1)
-    speakers = leaders.where(F.col("place") == 1).select("item", "profile")
-    profile_groups = materialize(in_large.join(speakers, "item").select("profile", *group, "crowd"))
-
-    offered = _close_profiles(profile_groups, group, min_shared).join(
-        leaders.select(*(F.col(a).alias(b) for a, b in _AS_OTHER.items())), "other_profile"
-    )
-    far = skew_join(profiled, materialize(offered), ["profile"]).where(F.col("item") != F.col("other"))
-    near = _both_ways(_pairs_within(members.where(F.col("crowd").isNull()), group))
-    near = _with_large_shares(materialize(near), profiled, profile_groups, group)
-    pairs = union_all([near, far]).groupBy("item", "size", "other", "other_size").agg(F.max("shared").alias("shared"))
-    return pairs.where(F.col("shared") >= min_shared)
-
-
-def _close_profiles(profile_groups: DataFrame, group: list[str], min_shared: int) -> DataFrame:
-    """The ordered pairs of profiles, each with itself too, that share at least ``min_shared`` large groups.
-
-    Such a pair also meets outside each side's ``min_shared - 1`` most crowded groups, so those pair nobody.
-    """
-    most_crowded = top_per_group(profile_groups, ["profile"], [F.desc("crowd"), *group], min_shared - 1)
-    rest = profile_groups.join(most_crowded, ["profile", *group], "left_anti").select("profile", *group)
-    tiles = shuffle_partitions(rest.sparkSession)
-    dealt = rest.withColumn("tile", F.pmod(F.hash("profile"), F.lit(tiles)))
-    copied = rest.withColumnsRenamed(_AS_OTHER).withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
-    met = dealt.join(copied.hint("merge"), [*group, "tile"]).where(F.col("profile") <= F.col("other_profile"))
-    return _shared_large_groups(met, profile_groups, group).where(F.col("shared") >= min_shared)
-
-
-def _shared_large_groups(pairs: DataFrame, profile_groups: DataFrame, group: list[str]) -> DataFrame:
-    """For these pairs of profiles, both ways round, the number of large groups in common if there is any.
+def _pairs_with_large_groups(
+    members: DataFrame, group: list[str], places: int, min_shared: int, all_masked: bool, scratch: Scratch
+) -> DataFrame:
+    """Directed pairs with their full number of shared groups; every pair that can win a place is among them.
 
-    The groups of the profile that has fewer are looked up among those of the other.
+    ``bit`` is null in the memberships of small groups, and 0 in those of large groups that have no place in the mask.
     """
-    ends = ("profile", "other_profile")
-    ordered = pairs.select(F.least(*ends).alias("profile"), F.greatest(*ends).alias("other_profile")).distinct()
-    held = profile_groups.select("profile", *group)
-    common = ordered.join(held, "profile").join(held.withColumnsRenamed(_AS_OTHER), ["other_profile", *group])
-    counted = common.groupBy(*ends).agg(F.count("*").alias("shared"))
-    mirrored = F.struct(F.col("other_profile").alias("profile"), F.col("profile").alias("other_profile"))
-    return counted.select(F.inline(F.array_distinct(F.array(F.struct(*ends), mirrored))), "shared")
-
-
-def _with_large_shares(pairs: DataFrame, profiled: DataFrame, profile_groups: DataFrame, group: list[str]) -> DataFrame:
-    """Add to each pair's count of shared small groups the large groups that it shares."""
-    profiles = profiled.select("item", "profile")
-    known = skew_join(pairs, profiles, ["item"], "left")
-    known = skew_join(known, profiles.withColumnsRenamed(_AS_OTHER), ["other"], "left", like=pairs)
-    both_large = known.where(F.col("profile").isNotNull() & F.col("other_profile").isNotNull())
-    shares = materialize(_shared_large_groups(both_large, profile_groups, group).withColumnRenamed("shared", "large"))
-    summed = skew_join(known, shares, ["profile", "other_profile"], "left")
-    return summed.withColumn("shared", F.col("shared") + F.coalesce("large", F.lit(0)))
+    in_large = members.where(filled("bit"))
+    hashes = (F.bit_xor(F.xxhash64(F.lit(name), *group)).alias(name) for name in _PROFILE)
+    counts = (F.bit_or("bit").alias("mask"), F.count_if(F.col("bit") == 0).alias("unmasked"))
+    items = scratch.store(in_large.groupBy(_END).agg(*counts, *hashes))
+
+    in_small = skew_join(members.where(~filled("bit")), items.select("item", "mask", "unmasked"), ["item"], "left")
+    near = _pairs_within(in_small, group, [*_END, "mask", "unmasked"])
+    near = near.withColumn("shared", F.col("shared") + _shared_bits())
+    if not all_masked:
+        near = _with_unmasked_groups(scratch.store(near), in_large.where(F.col("bit") == 0).select("item", *group))
+    near = _both_ways(scratch.store(near.where(F.col("shared") >= min_shared)))
+
+    bars = _nearest(near, places).where(F.col("place") == places).select("item", "jaccard")
+    large = F.bit_count("mask") + F.col("unmasked")
+    can_gain = (large >= min_shared) & (large / F.col("size") >= F.coalesce("jaccard", F.lit(0.0)))
+    askers = scratch.store(items.join(bars, "item", "left").where(can_gain))
+    speakers = askers.groupBy(*_PROFILE, "size", "mask").agg(F.min("item").alias("item"))
+    leaders = top_per_group(items, _PROFILE, ["size", "item"], places + 1)
+    roles = union_all([speakers.withColumn("asks", F.lit(True)), leaders]).select("item", "mask", "asks")
+    met = _meetings(skew_join(in_large, roles, ["item"]), group, min_shared, scratch)
+    offers = _nearest(met, places + 1).join(speakers, _END).select(*_PROFILE, "size", "other", "other_size", "shared")
+    far = skew_join(askers, scratch.store(offers), [*_PROFILE, "size"]).where(F.col("item") != F.col("other"))
+
+    # A pair that also meets in small groups is undercounted among the far ones, but then it is a near one too.
+    return union_all([near, far]).groupBy(*_END, "other", "other_size").agg(F.max("shared").alias("shared"))
+
+
+def _shared_bits() -> Column:
+    return F.coalesce(F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))), F.lit(0))
+
+
+def _meetings(memberships: DataFrame, group: list[str], min_shared: int, scratch: Scratch) -> DataFrame:
+    """Each item that ``asks`` with each candidate that shares at least ``min_shared`` large groups with it.
+
+    Such a pair also meets outside each side's ``min_shared - 1`` most crowded groups, so those pair nobody if the
+    mask counts them. Against few candidates, an asker's pairs are made, summed and ranked in one task.
+    """
+    more_crowded = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
+    rest = scratch.store(memberships.where((F.col("bit") == 0) | (more_crowded >= min_shared - 1)))
+    candidates = rest.where(~filled("asks")).select(*group, *_END, "mask").withColumnsRenamed(_AS_OTHER)
+    asking, tiles = rest.where("asks"), shuffle_partitions(rest.sparkSession)
+    if is_small(candidates):
+        met = asking.repartition(tiles, "item").join(F.broadcast(candidates), group)
+    else:
+        dealt = asking.withColumn("tile", F.pmod(F.hash("item"), F.lit(tiles)))
+        copied = skew_join(candidates, dealt.select(*group, "tile").distinct(), group)
+        met = dealt.join(copied.hint("merge"), [*group, "tile"])
+    shared = (F.count_if(F.col("bit") == 0) + F.max(_shared_bits())).alias("shared")
+    return met.groupBy(*_END, "other", "other_size").agg(shared).where(F.col("shared") >= min_shared)
+
+
+def _with_unmasked_groups(pairs: DataFrame, held: DataFrame) -> DataFrame:
+    """Add the large groups beyond the mask that each pair shares. Those of the side with fewer are looked up."""
+    ends = [*_END, "other", "other_size"]
+    in_order = F.when(F.col("unmasked") <= F.col("other_unmasked"), F.array("item", "other"))
+    sides = in_order.otherwise(F.array("other", "item"))
+    asked = pairs.where((F.col("unmasked") > 0) & (F.col("other_unmasked") > 0))
+    asked = asked.select(*ends, sides[0].alias("fewer"), sides[1].alias("more"))
+    groups = skew_join(asked, held.withColumnRenamed("item", "fewer"), ["fewer"])
+    others = held.withColumnRenamed("item", "more")
+    common = skew_join(groups, others, others.columns, "left_semi").select(*ends, F.lit(1))
+    return pairs.select(*ends, "shared").union(common).groupBy(ends).agg(F.sum("shared").alias("shared"))

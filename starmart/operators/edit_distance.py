@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.skew import skew_join
 from starmart.scratch import materialize
+from starmart.session import shuffle_partitions
 
 MAX_DISTANCE = 2
 MAX_SEGMENT_TEXTS = 200
@@ -46,11 +48,15 @@ def close_texts(probes: DataFrame, texts: DataFrame, max_segment_texts: int = MA
     if crowded.isEmpty():
         return _verified(lookups, index).distinct()
 
-    def in_crowds(keyed: DataFrame, column: str) -> DataFrame:
-        return _deletion_keys(keyed.join(crowded, "key", "left_semi").select("block", column).distinct(), column)
+    def in_crowds(keyed: DataFrame, column: str, tiles: Column) -> DataFrame:
+        members = skew_join(keyed, crowded, ["key"], "left_semi").select("block", column).distinct()
+        return _deletion_keys(members, column, tiles)
 
-    by_segment = _verified(lookups.join(crowded, "key", "left_anti"), index.join(crowded, "key", "left_anti"))
-    by_deletion = _verified(in_crowds(lookups, "probe"), in_crowds(index, "text"))
+    # All texts of up to two characters share the empty key. Probes are dealt over tiles of it, and texts go to each.
+    count = shuffle_partitions(texts.sparkSession)
+    one_tile, all_tiles = F.array(F.pmod(F.hash("probe"), F.lit(count))), F.sequence(F.lit(0), F.lit(count - 1))
+    by_deletion = _verified(in_crowds(lookups, "probe", one_tile), in_crowds(index, "text", all_tiles))
+    by_segment = _verified(*(skew_join(keyed, crowded, ["key"], "left_anti") for keyed in (lookups, index)))
     return by_segment.unionByName(by_deletion).distinct()
 
 
@@ -80,8 +86,8 @@ def _segment_lookups(probes: DataFrame) -> DataFrame:
     return aligned.select("block", "probe", key.alias("key"))
 
 
-def _deletion_keys(rows: DataFrame, column: str) -> DataFrame:
-    """A key for each text that remains when up to two code points are deleted."""
+def _deletion_keys(rows: DataFrame, column: str, tiles: Column) -> DataFrame:
+    """A key for each text that remains when up to two code points are deleted, and one per tile if none remains."""
 
     def shortened(value: Column, place: Column) -> Column:
         return F.when(place == 0, value).otherwise(F.overlay(value, F.lit(""), place, F.lit(1)))
@@ -89,5 +95,6 @@ def _deletion_keys(rows: DataFrame, column: str) -> DataFrame:
     first = rows.withColumn("first", F.explode(F.sequence(F.lit(0), F.length(column))))
     once = first.withColumn("once", shortened(F.col(column), F.col("first")))
     second = once.withColumn("second", F.explode(F.sequence(F.lit(0), F.greatest(F.col("first") - 1, F.lit(0)))))
-    key = F.xxhash64("block", shortened(F.col("once"), F.col("second")))
-    return second.select("block", column, key.alias("key")).distinct()
+    rests = second.withColumn("rest", shortened(F.col("once"), F.col("second")))
+    tiled = rests.withColumn("tile", F.explode(F.when(F.col("rest") == "", tiles).otherwise(F.array(F.lit(0)))))
+    return tiled.select("block", column, F.xxhash64("block", "rest", "tile").alias("key")).distinct()

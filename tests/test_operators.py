@@ -19,7 +19,7 @@ from starmart.operators.groups import Groups, following, max_before, min_after,
 from starmart.operators.keys import numbered
 from starmart.operators.skew import HotKeys, skew_join
 from starmart.session import overridden
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, huge_session, rows_of
 
 
 def largest_task(rows) -> int:
@@ -27,11 +27,12 @@ def largest_task(rows) -> int:
 
 
 def test_ids_have_no_gap_and_stay_with_their_rows(spark):
-    with numbered(spark.range(1000, numPartitions=7).where("id not between 200 and 599"), "key", start=5) as rows:
+    gapped = spark.range(1000, numPartitions=7).where("id not between 200 and 599")
+    with numbered(gapped, "key", start=5) as (rows, next_number):
         assigned = dict(rows.collect())
         with overridden(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
             assert dict(rows.select("*").collect()) == assigned
-    assert sorted(assigned) == list(range(5, 605))
+    assert sorted(assigned) == list(range(5, 605)) and next_number == 605
     assert len(set(assigned.values())) == 600
 
 
@@ -101,8 +102,13 @@ def test_close_texts_are_those_of_comparing_all_pairs(spark, max_segment_texts):
     assert_same_rows(close_texts(*frames, max_segment_texts), [pair for pair in pairs if pair[-1] <= 2])
 
 
-@pytest.mark.parametrize("max_paired_group", [1, 8, 1000], ids=["all_large", "mixed", "all_small"])
-def test_jaccard_neighbours_are_those_of_comparing_all_pairs(spark, max_paired_group):
+@pytest.mark.parametrize(
+    ("max_paired_group", "mask_bits", "huge"),
+    [(1, 63, False), (8, 63, False), (3, 2, True), (1000, 63, False)],
+    ids=["all_large", "mixed", "beyond_the_mask_and_tiled", "all_small"],
+)
+def test_jaccard_neighbours_are_those_of_comparing_all_pairs(spark, max_paired_group, mask_bits, huge):
+    spark = huge_session(spark) if huge else spark
     random, groups_of = Random(2), defaultdict(set)
     for group, size in enumerate([40, 30, 30, 12, *(random.randint(1, 6) for _ in range(50))]):
         for item in random.sample(range(40), size):
@@ -114,7 +120,8 @@ def test_jaccard_neighbours_are_those_of_comparing_all_pairs(spark, max_paired_g
         expected += [(item, place, other, shared, -minus) for place, (minus, other, shared) in enumerate(nearest, 1)]
 
     members = small_frame(spark, [(group, item) for item in groups_of for group in groups_of[item]], "g int, item int")
-    assert_same_rows(jaccard_neighbours(members, ["g"], 3, max_paired_group=max_paired_group), expected)
+    found = jaccard_neighbours(members, ["g"], 3, max_paired_group=max_paired_group, mask_bits=mask_bits)
+    assert_same_rows(found, expected)
 
 
 def test_linked_groups_follow_long_chains_and_large_hubs(spark, as_if_huge):

@@ -21,6 +21,18 @@ LISTED = {
     "cover": (("S8", "A3", "Somebody Else", "Long Way Home", 200), "S8"),
     "numbered piece": (("S9", "A1", "The Lanterns", "Nocturne No. 2", 100), "S9"),
     "artist known by id only": (("S0", "A3", None, "Unsigned", 90), "S0"),
+    "first of two acts on a compilation": (("T1", "B1", "Alpha", "Intro", 60), "T1"),
+    "its compilation credit": (("T1", "B1", "Various Artists", "Intro", 60), "T1"),
+    "second of two acts on a compilation": (("T2", "B2", "Beta", "Intro", 85), "T2"),
+    "that one's compilation credit": (("T2", "B2", "Various Artists", "Intro", 85), "T2"),
+    **{
+        f"step {step} of a ladder of durations": ((f"U{step}", "C1", "Gamma", "Drift", 200 + 29 * step), recording)
+        for step, recording in enumerate(["U0", "U0", "U2", "U3", "U4", "U5"])
+    },
+    "solo credit": (("V1", "D1", "Delta", "Duet", 180), "V1"),
+    "guest without a full stop": (("V2", "D2", "Delta feat Eve", "Duet", 180), "V1"),
+    "joint credit": (("V3", "D3", "Delta & Eve", "Duet", 181), "V1"),
+    "band with a similar name": (("V4", "D4", "Delta & The Waves", "Duet", 205), "V4"),
     "nothing known": ((None, None, None, None, None), None),
 }
 
@@ -34,6 +46,9 @@ LOGGED = {
     "typo in the name": (("Somebody Els", "Long Way Home", 200), "S8", "artist_typo"),
     "similar title, other length": (("The Lanterns", "Long Way Hope", 300), None, None),
     "other number": (("The Lanterns", "Nocturne No. 3", 100), None, None),
+    "unlisted joint credit": (("Delta and Eve", "Duet", 180), "V1", "joint_credit"),
+    "unlisted joint credit, other length": (("Delta and Eve", "Duet", 300), None, None),
+    "credited to a compilation": (("Various Artists", "Intro", 84), "T2", "same_name"),
     "unknown": (("", "", None), None, None),
 }
 
