@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences, in five stages.
+"""From raw documents to a mixed corpus and its packing into training sequences, in five stages.
 
 Each stage is a function of a session, the documents that the stage before has kept, and the data folder. Its result is
 written as Parquet and read again, so a lost executor never costs more than a part of one stage. All stages but the last
@@ -14,7 +14,7 @@ from starmart.llm import mixing, queries
 from starmart.llm.line_dedup import dedup_lines
 from starmart.llm.simhash import drop_near_duplicates
 from starmart.llm.texts import boxed, unboxed
-from starmart.scratch import Scratch, materialize
+from starmart.scratch import Scratch, new_folder
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,16 +54,22 @@ STAGES = [
     ("source_mixing", mix_to_target_weights),
     ("best_fit_packing", pack_into_sequences),
 ]
+_OUTPUTS = {"source_mixing": "documents.parquet", "best_fit_packing": "placements.parquet"}
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Their results lie in the cluster's checkpoint folder."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    *cleaning, (_, last_stage) = STAGES
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``, and return where the tokens of each one go.
+
+    The mixed documents and their placements stay in the new folder ``output``, by default in the cluster's checkpoint
+    folder. The results of the earlier stages are removed at the end.
+    """
+    docs, output = queries.read_table(spark, sf_dir, "documents"), output or new_folder(spark)
     with Scratch(spark) as scratch:
-        for _, stage in cleaning:
-            docs = scratch.store(stage(spark, docs, sf_dir))
-        return materialize(last_stage(spark, docs, sf_dir))
+        for name, stage in STAGES:
+            location = f"{output}/{_OUTPUTS[name]}" if name in _OUTPUTS else f"{scratch.folder}/{name}"
+            stage(spark, docs, sf_dir).write.parquet(location)
+            docs = spark.read.parquet(location)
+    return docs
 
 
 def _beside_row(docs: DataFrame, *needed: str) -> DataFrame:
