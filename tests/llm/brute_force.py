@@ -26,8 +26,8 @@ IDENTIFIER_PATTERNS = {
 
 def smallest_in_reach(ids: Sequence[int | None], linked: np.ndarray) -> list[int | None]:
     labels = np.array([np.inf if value is None else value for value in ids], float)
-    while ((lowered := np.minimum(labels, np.where(linked, labels, np.inf).min(axis=1, initial=np.inf))) < labels).any():
-        labels = lowered
+    while ((offered := np.where(linked, labels, np.inf).min(axis=1, initial=np.inf)) < labels).any():
+        labels = np.minimum(labels, offered)
     return [None if label == np.inf else int(label) for label in labels]
 
 
@@ -66,15 +66,13 @@ def identifiers(text: str | None) -> list[tuple[str, int, int]]:
             return all(int(part) <= 255 for part in value.split("."))
         return {"card": 12 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}.get(kind, True)
 
-    found = ((kind, match) for kind, pattern in IDENTIFIER_PATTERNS.items() for match in re.finditer(pattern, text or ""))
-    spans = [(kind, *match.span()) for kind, match in found if is_valid(kind, match[0])] if _has_any(text) else []
+    if not re.search("[0-9@]", text or ""):
+        return []
+    found = ((kind, match) for kind, pattern in IDENTIFIER_PATTERNS.items() for match in re.finditer(pattern, text))
+    spans = [(kind, *match.span()) for kind, match in found if is_valid(kind, match[0])]
     return sorted(spans, key=lambda span: span[1])
 
 
-def _has_any(text: str | None) -> bool:
-    return bool(re.search("[0-9@]", text or ""))
-
-
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 

@@ -86,7 +86,8 @@ def odd_documents() -> list[dict]:
     ]
     rows = [(text, "north") for text in texts]
     for language in random.choices(list(SYLLABLES), k=80):
-        rows.append((prose(random, random.randint(3, 200), language) + random.choice(["", f"\n{BOILERPLATE}"]), language))
+        text = prose(random, random.randint(3, 200), language)
+        rows.append((text + random.choice(["", f"\n{BOILERPLATE}"]), language))
     rows += [(copied, "north")] * 50
     documents = [
         {

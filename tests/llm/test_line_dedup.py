@@ -19,8 +19,8 @@ def delivery(spark, *doc_ids: int):
 
 @pytest.mark.parametrize("batches", [1, 5])
 def test_a_shared_line_stays_only_in_the_last_document_however_many_batches_there_are(spark, batches):
-    texts = [f"a\n {BOILERPLATE.upper()}\r\nb", f"{TWICE}\n{TWICE}", BOILERPLATE, f"{BOILERPLATE}\n{BOILERPLATE}", TWICE]
-    documents = with_clashing_columns(documents_of(spark, [*texts, None]), "n_lines")
+    texts = [f"a\n {BOILERPLATE.upper()}\r\nb", f"{TWICE}\n{TWICE}", BOILERPLATE, f"{BOILERPLATE}\n{BOILERPLATE}"]
+    documents = with_clashing_columns(documents_of(spark, [*texts, TWICE, None]), "n_lines")
     result = dedup_lines(documents, batches=batches)
     assert rows_of(result.select("doc_id", "text", "n_lines", "n_dropped")) == [
         (0, "a\nb", 3, 1),

@@ -21,7 +21,8 @@ from tests.llm.corpora import assert_columns_passed_through, with_clashing_colum
 def test_targets_equal_resharing_the_excess_until_none_is_left(counts, budget):
     sizes = {f"s{number}": size for number, size in enumerate(counts)}
     targets = source_targets(sizes, repeating_weights(3, 1, 2)(list(sizes)), budget, 2)
-    assert {name: float(target) for name, target in targets.items()} == pytest.approx(brute_force.source_targets(sizes, budget))
+    expected = brute_force.source_targets(sizes, budget)
+    assert {name: float(target) for name, target in targets.items()} == pytest.approx(expected)
 
 
 def test_nested_budgets_take_the_lowest_draws_that_come_closest_without_a_shuffle(spark):

@@ -22,6 +22,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import assert_columns_passed_through, documents_of, prose, with_clashing_columns
 
 FRAGMENTS = st.sampled_from([" ", "\n", "\t ", "\xa0", "\x1c", "'s", "'", "́", "Σ", "İ", "<|endoftext|>", "12", "a."])
+LETTERS = st.text("AbJéÉЖω.,;:!?", max_size=4)
 
 
 @pytest.mark.parametrize(("name", "by_words"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
@@ -32,7 +33,7 @@ def test_the_encoder_gives_the_ids_of_its_tokenizer_also_when_it_forgets_words(m
     assert encoder.by_words == by_words
 
     @settings(deadline=None, database=None, max_examples=300)
-    @given(st.lists(st.lists(FRAGMENTS | st.text(max_size=4), max_size=12).map("".join), min_size=1, max_size=4))
+    @given(st.lists(st.lists(FRAGMENTS | LETTERS | st.text(max_size=4)).map("".join), min_size=1, max_size=4))
     def agree(texts):
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert encoder.encode(pa.array(texts)).to_pylist() == expected
@@ -45,9 +46,9 @@ def test_the_encoder_gives_the_ids_of_its_tokenizer_also_when_it_forgets_words(m
 def test_a_plan_equals_packing_piece_by_piece(drawn):
     counts = Counter(dict(drawn))
     placed = {
-        (step.length, step.first_rank + at): (step.first_sequence + at // step.each, step.offset + at % step.each * step.length)
-        for step in plan_packing(counts, 30)
-        for at in range(step.stop_rank - step.first_rank)
+        (length, rank): (first_sequence + at // each, offset + at % each * length)
+        for length, first_rank, stop_rank, first_sequence, each, offset in plan_packing(counts, 30)
+        for at, rank in enumerate(range(first_rank, stop_rank))
     }
     assert placed.keys() == {(length, rank) for length in counts for rank in range(counts[length])}
     fills = brute_force.fills_without_gaps((*place, length) for (length, _), place in placed.items())

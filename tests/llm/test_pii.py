@@ -65,4 +65,5 @@ def test_disclosure_is_the_share_of_an_entitys_bits_that_a_term_gives(spark):
     found = disclosures(documents_of(spark, texts), Policy(protected=["ZYX"], max_disclosure=0.0))
     shares = {row.term: row.disclosure for row in found.collect() if row.entity == "protected:zyx"}
     mutual_information = math.log2(4 / 64 / (4 / len(texts)))
-    assert shares["marlinspike"] == 1 and shares["smith"] == pytest.approx(mutual_information / math.log2(len(texts) / 4))
+    assert shares["marlinspike"] == 1
+    assert shares["smith"] == pytest.approx(mutual_information / math.log2(len(texts) / 4))

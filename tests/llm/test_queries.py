@@ -81,7 +81,10 @@ def check_mix(rows: list, folder: str, _: bool) -> None:
     for document in documents:
         sizes[document["source"]] += len(words_of(document["text"]))
     targets = brute_force.source_targets(sizes)
-    expected = [(d["doc_id"], len(words_of(d["text"])), sizes[d["source"]], 1.0 * targets[d["source"]]) for d in documents]
+    expected = [
+        (row["doc_id"], len(words_of(row["text"])), sizes[row["source"]], float(targets[row["source"]]))
+        for row in documents
+    ]
     assert_same_rows([row[:4] for row in rows], expected)
     for row in rows:
         assert row.taken in (0, row.size, 2 * row.size)
@@ -101,7 +104,8 @@ def check_personal_data(rows: list, folder: str, _: bool) -> None:
         counts = (sum(span[0] == kind for span in spans) for kind in brute_force.IDENTIFIER_PATTERNS)
         expected.append((doc_id, *counts, digest([":".join(map(str, span)) for span in spans])))
     assert_same_rows([row[:6] for row in rows], expected)
-    assert all(digest([s for s in row.spans.split(",") if not s.startswith("term:")]) == row.base_sha256 for row in rows)
+    for row in rows:
+        assert digest([span for span in row.spans.split(",") if not span.startswith("term:")]) == row.base_sha256
 
 
 def check_licenses(rows: list, folder: str, is_sample: bool) -> None:

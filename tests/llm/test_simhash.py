@@ -52,7 +52,8 @@ def test_crowded_shards_give_the_groups_of_comparing_all_pairs(spark, broadcast)
     originals = [prose(random, 300) for _ in range(20)]
     texts = [edited(random, random.choice(originals[:1] * 20 + originals), random.randint(0, 6)) for _ in range(500)]
     documents = documents_of(spark if broadcast else huge_session(spark), texts)
-    found = [(doc_id, value % 2**64, first) for doc_id, value, first in simhash_groups(documents, tree_nodes=16).collect()]
+    groups = simhash_groups(documents, tree_nodes=16).collect()
+    found = [(doc_id, fingerprint % 2**64, first) for doc_id, fingerprint, first in groups]
     assert_same_rows(found, brute_force.simhash_groups(list(enumerate(texts))))
 
 
