@@ -2,12 +2,15 @@
 
 Repetition falls below the band of Zstandard ratios, and encoded or random data above it. A text is judged as a whole,
 by the limits for its length, and in chunks of one size, which shows junk that the rest of a text would average out.
-It all takes one pass without a shuffle.
+That takes one pass without a shuffle. The built-in bands admit prose of any kind. A pass before can narrow them to a
+corpus's own, which also exposes text that is padded with symbols or cut into lists.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -15,11 +18,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.llm.arrays import flattened, split_words, starts_of_runs
 from starmart.llm.texts import text_of
 from starmart.llm.workers import computed
 
+Bands = tuple[tuple[float, float, float], ...]
+
 SYMBOLS = b"#*$%&|<>"
 
 # Bytes of UTF-8, and the lowest and highest ratio of compressed to plain size at level 3. The frame's own bytes and an
@@ -37,6 +43,11 @@ PROSE_BANDS = (
 )
 
 _LEVEL = 3
+# The histogram's steps per doubling of the length and per unit of the ratio's logarithm.
+_LENGTH_STEPS, _RATIO_STEPS = 4, 500
+_MIN_TEXTS_PER_LENGTH = 20
+_MIN_LEEWAY = 0.08
+_MAD_TO_DEVIATION = 1.4826
 _WINDOW_WORDS = 3
 _SCHEMA = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
@@ -46,18 +57,38 @@ _SCHEMA = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Limits between the lengths of ``bands`` are interpolated, and the outermost hold beyond them."""
+    """Limits between the lengths of ``bands`` are interpolated, and the outermost hold beyond them.
+
+    ``fitted_bands`` narrow the limits for whole texts, over the lengths that they span.
+    """
 
     min_words: int = 50
     max_repeated_percent: int = 50
-    bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
+    bands: Bands = PROSE_BANDS
+    fitted_bands: Bands = ()
     chunk_bytes: int = 1024
     max_odd_chunks: float = 0.3
 
-    def limits(self, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-        """The lowest and the highest ratio allowed for texts of these many bytes."""
-        lengths, *sides = np.array(self.bands).T
-        return tuple(np.interp(np.log(np.maximum(sizes, 1)), np.log(lengths), side) for side in sides)
+    def limits(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest and the highest ratio allowed for whole texts of these many bytes."""
+        lowest, highest = _interpolated(self.bands, sizes)
+        if not self.fitted_bands:
+            return lowest, highest
+        fitted = _interpolated(self.fitted_bands, sizes, beyond=np.nan)
+        return np.fmax(lowest, fitted[0]), np.fmin(highest, fitted[1])
+
+
+def fit_bands(documents: DataFrame, rules: QualityRules = QualityRules(), deviations: float = 4.5) -> QualityRules:
+    """The rules with bands that reach ``deviations`` robust standard deviations below each length's median ratio.
+
+    They reach twice as far above it, as an unusually rich text is no fault. All texts within the built-in bands are
+    counted in one histogram. Lengths that few texts have, and an empty table, keep the built-in bands.
+    """
+    ratio = computed(documents.sparkSession, _ratios, "ratio double", text_of())["ratio"]
+    length = F.round(F.log2(F.greatest(F.octet_length(text_of()), F.lit(1))) * _LENGTH_STEPS)
+    cells = documents.select(length.alias("length"), F.round(F.log(ratio) * _RATIO_STEPS).alias("ratio"))
+    histogram = np.array(cells.groupBy("length", "ratio").count().collect()).reshape(-1, 3)
+    return replace(rules, fitted_bands=_bands_of(histogram, rules.bands, deviations))
 
 
 def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -73,6 +104,32 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     return documents.withColumns(computed(documents.sparkSession, partial(_verdicts, rules), _SCHEMA, text_of()))
 
 
+def _interpolated(bands: Bands, sizes: np.ndarray | int, beyond: float | None = None) -> list[np.ndarray]:
+    lengths, *sides = np.array(bands).T
+    return [np.interp(np.log(np.maximum(sizes, 1)), np.log(lengths), side, beyond, beyond) for side in sides]
+
+
+def _bands_of(histogram: np.ndarray, outer: Bands, deviations: float) -> Bands:
+    """Bands from rows of (length step, ratio step, texts)."""
+    sizes, logs, counts = np.exp2(histogram[:, 0] / _LENGTH_STEPS), histogram[:, 1] / _RATIO_STEPS, histogram[:, 2]
+    lowest, highest = np.log(_interpolated(outer, sizes))
+    counts = counts * (lowest <= logs) * (logs <= highest)
+    figures = []
+    for size in np.unique(sizes):
+        if (weights := counts[sizes == size]).sum() >= _MIN_TEXTS_PER_LENGTH:
+            median = partial(np.quantile, q=0.5, weights=weights, method="inverted_cdf")
+            centre = median(logs[sizes == size])
+            figures.append((size, centre, _MAD_TO_DEVIATION * median(np.abs(logs[sizes == size] - centre))))
+
+    # A large group of copies rules its own length. The median of five neighbouring lengths passes over that.
+    bands = []
+    for first in range(len(figures) - 4):
+        size, centre, deviation = np.median(figures[first : first + 5], axis=0).tolist()
+        leeway = max(deviations * deviation, _MIN_LEEWAY)
+        bands.append((size, math.exp(centre - leeway), math.exp(centre + 2 * leeway)))
+    return tuple(bands)
+
+
 def _verdicts(rules: QualityRules, texts: pa.Array) -> dict:
     contents = texts.cast(pa.binary()).to_pylist()
     counts = {
@@ -80,7 +137,7 @@ def _verdicts(rules: QualityRules, texts: pa.Array) -> dict:
         "n_symbols": [len(content) - len(content.translate(None, SYMBOLS)) for content in contents],
         "n_dup_lines": _repeated_lines(texts),
     }
-    ratios, odd_chunks = _compression(contents, rules)
+    ratios, odd_chunks = _ratios(texts)["ratio"], _odd_chunks(contents, rules)
     lowest, highest = rules.limits(pc.binary_length(texts).to_numpy())
     faults = {
         "few_words": counts["n_words"] < rules.min_words,
@@ -101,19 +158,25 @@ def _verdicts(rules: QualityRules, texts: pa.Array) -> dict:
     }
 
 
-def _compression(contents: list[bytes], rules: QualityRules) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's ratio and its share of odd chunks. The last chunk overlaps the one before, so all have one size."""
-    compress, size = zstandard.ZstdCompressor(_LEVEL, write_content_size=False).compress, rules.chunk_bytes
-    lowest, highest = (float(limit) * size for limit in rules.limits(size))
-    ratios, odd_chunks = np.ones(len(contents)), np.zeros(len(contents))
+def _compressor() -> Callable[[bytes], bytes]:
+    return zstandard.ZstdCompressor(_LEVEL, write_content_size=False).compress
+
+
+def _ratios(texts: pa.Array) -> dict:
+    compress, contents = _compressor(), texts.cast(pa.binary()).to_pylist()
+    return {"ratio": np.array([len(compress(content)) / len(content) if content else 1.0 for content in contents])}
+
+
+def _odd_chunks(contents: list[bytes], rules: QualityRules) -> np.ndarray:
+    """Each text's share of chunks outside their band. The last overlaps the one before, so all have one size."""
+    compress, size, shares = _compressor(), rules.chunk_bytes, np.zeros(len(contents))
+    lowest, highest = (float(limit) * size for limit in _interpolated(rules.bands, size))
     for row, content in enumerate(contents):
-        if content:
-            ratios[row] = len(compress(content)) / len(content)
         if len(content) > size:
             starts = [*range(0, len(content) - size, size), len(content) - size]
             odd = sum(not lowest <= len(compress(content[start : start + size])) <= highest for start in starts)
-            odd_chunks[row] = odd / len(starts)
-    return ratios, odd_chunks
+            shares[row] = odd / len(starts)
+    return shares
 
 
 def _word_counts(texts: pa.Array) -> dict[str, np.ndarray]:

@@ -17,7 +17,7 @@ from starmart.llm.identifiers import KINDS
 from starmart.llm.licenses import scan_licenses
 from starmart.llm.line_dedup import dedup_lines
 from starmart.llm.pii import sanitize
-from starmart.llm.quality import judge_quality
+from starmart.llm.quality import fit_bands, judge_quality
 from starmart.llm.simhash import simhash_groups
 from starmart.llm.tokens import token_pieces
 from starmart.llm.training import fold
@@ -66,8 +66,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reject documents that are short, repetitive or incompressible."""
-    return judge_quality(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    """Reject documents that are short, or far more or less compressible than the corpus's others of their length."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return judge_quality(documents, fit_bands(documents)).drop("text")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

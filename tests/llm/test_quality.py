@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 from random import Random
 
-from starmart.llm.quality import judge_quality
+from starmart.llm.quality import fit_bands, judge_quality
 from tests.llm.corpora import SYLLABLES, assert_columns_passed_through, documents_of, prose, with_clashing_columns
 
 
@@ -33,6 +33,16 @@ def test_each_kind_of_junk_is_rejected_for_its_reason(spark):
     assert reasons(spark, [text for text, _ in cases]) == [reason for _, reason in cases]
 
 
+def test_bands_fitted_to_a_corpus_expose_padding_even_if_a_third_of_it_is_copies(spark):
+    random = Random(1)
+    clean = [prose(random, int(100 * 2 ** random.uniform(0, 4))) for _ in range(800)]
+    padded = prose(random, 300).replace(" ", " | ")
+    documents = documents_of(spark, [*clean, *[padded] * 400, None])
+    assert judge_quality(documents).where("kept").count() == 1200
+    judged = judge_quality(documents, fit_bands(documents))
+    assert {row.doc_id for row in judged.where("kept").collect()} == set(range(800))
+
+
 def test_exactly_half_of_the_words_may_be_repeats(spark):
     def text(others: int) -> str:
         return " ".join([f"r{number % 15}" for number in range(30)] + [f"w{number}" for number in range(others)])
