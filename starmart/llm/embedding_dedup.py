@@ -28,13 +28,14 @@ from starmart.scratch import Scratch, materialize
 
 TILE_VECTORS = 512
 
+_SAMPLED_PER_TILE = 8
 # Angles, in radians, that are this close to the limit are left to the exact comparison.
 _ANGLE_MARGIN = 1e-6
 # Vectors meet in cells as random sign bits, which differ in a share of angle / pi. A pair is passed over only if it
 # is this many standard deviations beyond what a link would give, which loses about one link in a million.
 _SIGN_BITS = 128
 _SIGN_DEVIATIONS = 5.5
-_SIGN_BIT = -(1 << 63)
+_NEGATIVE = -(1 << 63)
 
 
 def embedding_duplicates(
@@ -65,7 +66,9 @@ def embedding_duplicates(
 
     with Scratch(embeddings.sparkSession) as scratch:
         members, balls = _gathered(vectors, lattice, limit, scratch)
-        pairs = scratch.store(_classified(_meeting(members, balls, lattice, limit, scratch), balls, limit))
+        met = _meeting(members, lattice, limit, tile_vectors, scratch)
+        met = scratch.store(met.union(balls.where(_is_shared("ball")).select("ball", "ball")))
+        pairs = scratch.store(_classified(met, balls, limit))
         whole = pairs.where("all_link")
         compared = scratch.store(_compared(pairs.where(~F.col("all_link")), members, min_cosine, tile_vectors, scratch))
 
@@ -97,7 +100,7 @@ def _gathered(vectors: DataFrame, lattice: LatticeTables, limit: float, scratch:
     spark = vectors.sparkSession
     # One block more than in the tables makes it rare for two unrelated groups to compete for a centre.
     fine = replace(lattice, tables=1, blocks=lattice.blocks + 1, probes=0, seed=lattice.seed + 1)
-    homed = vectors.withColumn("home", F.get(_cells(vectors, fine), 0).bitwiseOR(_SIGN_BIT))
+    homed = vectors.withColumn("home", F.get(_cells(vectors, fine), 0).bitwiseOR(_NEGATIVE))
     centres = homed.groupBy("home").agg(
         F.min_by("vector", F.xxhash64("id", "vector")).alias("centre"), F.count("home").alias("size")
     )
@@ -129,8 +132,10 @@ def _gathered(vectors: DataFrame, lattice: LatticeTables, limit: float, scratch:
     return members, shared.unionByName(single)
 
 
-def _meeting(members: DataFrame, balls: DataFrame, lattice: LatticeTables, limit: float, scratch: Scratch) -> DataFrame:
-    """Pairs of balls (a, b) that visit a common cell, and every shared ball with itself."""
+def _meeting(
+    members: DataFrame, lattice: LatticeTables, limit: float, tile_vectors: int, scratch: Scratch
+) -> DataFrame:
+    """Distinct pairs of balls (a, b) that visit a common cell. A crowded cell is joined in tiles."""
 
     def visits_of(rows: DataFrame) -> DataFrame:
         listed = rows.withColumn("cells", _cells(rows, lattice))
@@ -139,14 +144,25 @@ def _meeting(members: DataFrame, balls: DataFrame, lattice: LatticeTables, limit
     shared = visits_of(members.where(_is_shared("ball")))
     shared = shared.groupBy("cell", "ball", "signs_a", "signs_b").agg(F.max("angle").alias("angle"))
     single = visits_of(members.where(~_is_shared("ball") & F.col("signs_a").isNotNull()))
-    visits = shared.unionByName(single)
+    dealt = copied = shared.unionByName(single)
+
+    # Which cells are crowded affects only how work is spread, so a sample is enough to find them.
+    fraction = min(1.0, _SAMPLED_PER_TILE / tile_vectors)
+    sampled = visits_of(members.sample(fraction, seed=0)).groupBy("cell")
+    crowded = sampled.agg(F.floor(F.count_distinct("ball") / fraction / tile_vectors).alias("tiles"))
+    crowded = scratch.store(crowded.where(F.col("cell").isNotNull() & (F.col("tiles") > 1)))
+    if not crowded.isEmpty():
+        visits = skew_join(dealt, crowded, ["cell"], "left").fillna(1, "tiles")
+        dealt = visits.withColumn("tile", F.pmod(F.xxhash64("ball"), "tiles"))
+        copied = visits.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        dealt, copied = (side.withColumn("cell", F.xxhash64("cell", "tile")) for side in (dealt, copied))
 
     chance = F.least((limit + F.col("a.angle") + F.col("b.angle")) / math.pi, F.lit(1.0))
     allowed = _SIGN_BITS * chance + _SIGN_DEVIATIONS * F.sqrt(_SIGN_BITS * chance * (1 - chance) + 1)
     differing = F.expr("bit_count(a.signs_a ^ b.signs_a) + bit_count(a.signs_b ^ b.signs_b)")
     meets = (F.col("a.cell") == F.col("b.cell")) & (F.col("a.ball") < F.col("b.ball")) & (differing <= allowed)
-    met = visits.alias("a").join(visits.hint("merge").alias("b"), meets).select("a.ball", "b.ball").toDF("a", "b")
-    return scratch.store(met.distinct().union(balls.where(_is_shared("ball")).select("ball", "ball")))
+    met = dealt.alias("a").join(copied.hint("merge").alias("b"), meets)
+    return met.select("a.ball", "b.ball").toDF("a", "b").distinct()
 
 
 def _classified(pairs: DataFrame, balls: DataFrame, limit: float) -> DataFrame:
