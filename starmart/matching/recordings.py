@@ -100,7 +100,8 @@ def _with_recordings(versions: DataFrame, scratch: Scratch) -> DataFrame:
     take = F.col("seconds") - (F.col("seconds") - F.greatest(opening, "opened")) % (F.col("tolerance") + 1)
     links = scanned.select("node", F.concat_ws(":", "work", F.coalesce(take, "shortest")).alias("link"))
     recordings = scratch.store(linked_groups(links).select("node", F.col("group").alias("recording_id")))
-    return skew_join(versions, recordings, ["node"], "left")
+    placed = skew_join(versions, recordings, ["node"], "left")
+    return placed.withColumn("recording_id", F.coalesce("recording_id", "node"))
 
 
 def _placed(tracks: DataFrame, versions: DataFrame, acts: DataFrame, scratch: Scratch) -> DataFrame:
