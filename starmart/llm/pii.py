@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import CharacterMap, Characters, distinct_pairs, holders, split_words
+from starmart.llm.arrays import CharacterMap, Characters, distinct_pairs, grouped, holders, split_words
 from starmart.llm.identifiers import Span, canonical, identifiers
 from starmart.llm.texts import boxed, content_key, text_of, unboxed, with_findings
 from starmart.llm.workers import computed, flat_mapped
@@ -32,6 +32,9 @@ from starmart.scratch import Scratch, materialize
 ELLIPSIS = "…"
 REMOVED = "[REDACTED]"
 
+# Larger slices repeat fewer terms in their counts.
+_COUNTED_BYTES = 4 << 20
+_KEY = "struct<high: bigint, low: bigint>"
 _TERM = re.compile(r"[^ ]+")
 
 
@@ -105,12 +108,12 @@ def disclosures(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def _mentions(documents: DataFrame, policy: Policy, scratch: Scratch) -> DataFrame:
     """(key, entity, passages) for each entity of each row, with the terms around its occurrences."""
     texts = documents.select(text_of().alias("text"), content_key(text_of()).alias("key"))
-    schema = "key struct<high: bigint, low: bigint>, entity string, passages array<string>"
+    schema = f"key {_KEY}, entity string, passages array<string>"
     return scratch.store(flat_mapped(texts, partial(_passages, policy), schema))
 
 
 def _disclosures(documents: DataFrame, mentions: DataFrame, policy: Policy, scratch: Scratch) -> DataFrame:
-    """Count terms near entities, and then over all documents those that were sighted there often enough."""
+    """Set how often each term stands near an entity against how many documents hold it at all."""
     texts = mentions.groupBy("key", "entity", "passages").agg(F.count("*").alias("copies"))
     # A text gives a term one sighting at most, which rules most entities out before their passages are split.
     entities = texts.groupBy("entity").agg(F.count("*").alias("texts"))
@@ -134,12 +137,13 @@ def _disclosures(documents: DataFrame, mentions: DataFrame, policy: Policy, scra
     )
     pairs = scratch.store(pairs.where(F.col("sightings") >= policy.min_sightings))
 
+    is_repeated = F.col("holders") >= policy.min_sightings
     corpus = documents.select(text_of().alias("text"))
-    counts = flat_mapped(corpus, partial(_holders, policy), "term string, holders bigint")
-    counts = possibly_in(counts, pairs, ["term"]).groupBy("term").agg(F.sum("holders").alias("holders"))
+    counts = flat_mapped(corpus, partial(_holders, policy), "term string, holders bigint", _COUNTED_BYTES)
+    vocabulary = scratch.store(counts.groupBy("term").agg(F.sum("holders").alias("holders")).where(is_repeated))
     entity_bits = -F.log2(F.col("texts") / max(documents.count(), 1))
     doubt_bits = -F.log2(F.col("sightings") / (F.col("sightings") + F.col("holders") - F.col("together")))
-    measured = skew_join(pairs, scratch.store(counts), ["term"]).select(
+    measured = skew_join(pairs, vocabulary, ["term"]).select(
         "entity", "term", "sightings", (1 - F.try_divide(doubt_bits, entity_bits)).alias("disclosure")
     )
     return measured.where(F.col("disclosure") >= policy.max_disclosure)
@@ -156,8 +160,9 @@ def _terms_to_hide(
     exposed = skew_join(mentions.select("key", "entity"), risks.select("entity").distinct(), ["entity"])
     exposed = scratch.store(exposed.distinct())
     texts = possibly_in(rows, exposed, ["key"]).select(text_of("row.text").alias("text"), "key")
-    terms = flat_mapped(texts, partial(_own_terms, policy), "key struct<high: bigint, low: bigint>, term string")
-    terms = scratch.store(possibly_in(terms, risks, ["term"]).distinct())
+    terms = flat_mapped(texts, partial(_postings, policy), f"term string, keys array<{_KEY}>", _COUNTED_BYTES)
+    terms = possibly_in(terms, risks, ["term"]).select("term", F.explode("keys").alias("key"))
+    terms = scratch.store(terms.distinct())
     revealing = skew_join(terms, risks, ["term"]).join(exposed, ["key", "entity"], "left_semi")
     return revealing.groupBy("key").agg(F.collect_set("term").alias("hidden"))
 
@@ -204,9 +209,10 @@ def _holders(policy: Policy, texts: pa.Array) -> dict:
     return {"term": names, "holders": holders(codes, owners, len(names))}
 
 
-def _own_terms(policy: Policy, texts: pa.Array, keys: pa.Array) -> dict:
+def _postings(policy: Policy, texts: pa.Array, keys: pa.Array) -> dict:
     names, codes, owners = _term_codes(policy, texts)
-    return {"key": keys.take(owners), "term": names.take(codes)}
+    owners, codes = distinct_pairs(owners, codes)
+    return {"term": names, "keys": grouped(keys.take(owners), codes, len(names))}
 
 
 def _sanitized(policy: Policy, texts: pa.Array, hidden: pa.ListArray) -> dict:
