@@ -19,12 +19,14 @@ from starmart.llm.texts import text_of
 from starmart.llm.workers import flat_mapped, slices
 
 # Words whose ids a worker remembers, and the bytes that they may take. When either is exceeded, the later half goes.
-_REMEMBERED_WORDS = 1 << 20
+_REMEMBERED_WORDS = 1 << 21
 _REMEMBERED_BYTES = 64 << 20
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 8 << 20
 _WORDS_PER_CALL = 256
-# A tokenizer that encodes this text like its words one by one takes no notice of white space.
-_PROBE = "  It's 12.5 km,\tisn't it?\n\nÜber  alles \x0b\x0c\r é ́a ΟΔΟΣ ?! 'll 日本 語 "
+# Latin, Greek or Cyrillic letters, and the punctuation that closes them.
+_PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-ҁ]+)(?P<closing>[.,;:!?]*)$"
+# A tokenizer that encodes this text like its parts takes no notice of white space and case, and splits off punctuation.
+_PROBE = "  It's 12.5 km,\tisn't it?\n\nÜber  ALLES... \x0b\x0c\r Yes: é \u0301a ΟΔΟΣ; no?! 'll 日本 語 End."
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
@@ -49,8 +51,8 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacit
 class Encoder:
     """Encodes texts exactly as its tokenizer does.
 
-    Most words of a corpus are repeats. If the tokenizer takes no notice of white space, each word is therefore encoded
-    once and looked up afterwards, which is several times quicker.
+    Most words of a corpus are repeats, and more so apart from capitals and closing punctuation. If the tokenizer
+    allows it, each such part is therefore encoded once and looked up afterwards, which is several times quicker.
     """
 
     def __init__(self, definition: str):
@@ -62,16 +64,21 @@ class Encoder:
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
         probe = pa.array([_PROBE])
-        self.by_words = self._whole(probe).flatten().equals(self._one_by_one(split_words(probe)[0]).flatten())
+        self.by_words = self._whole(probe).equals(self._by_words(probe))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        if not self.by_words:
-            return pa.concat_arrays([self._whole(part) for (part,) in slices([texts], 1 << 16)])
+        if self.by_words:
+            return self._by_words(texts)
+        return pa.concat_arrays([self._whole(part) for (part,) in slices([texts], 1 << 16)])
+
+    def _by_words(self, texts: pa.Array) -> pa.ListArray:
         words, owners = split_words(texts.cast(pa.string()))
         words = words.dictionary_encode()
-        ids = self._looked_up(words.dictionary).take(words.indices)
-        first_words = np.searchsorted(owners, np.arange(len(texts) + 1))
-        return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
+        letters, closing = pc.extract_regex(words.dictionary, _PLAIN_WORD).flatten()
+        parts = pa.concat_arrays([pc.coalesce(pc.ascii_lower(letters), words.dictionary), closing.fill_null("")])
+        parts = parts.take(np.arange(len(parts)).reshape(2, -1).T.ravel()).dictionary_encode()
+        ids = _joined(self._looked_up(parts.dictionary).take(parts.indices), np.arange(0, len(parts) + 1, 2))
+        return _joined(ids.take(words.indices), np.searchsorted(owners, np.arange(len(texts) + 1)))
 
     def _looked_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. The ones that were met first, which are mostly the common ones, are remembered."""
@@ -105,6 +112,11 @@ class Encoder:
 _encoder = lru_cache(maxsize=1)(Encoder)
 
 
+def _joined(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """The lists between each two consecutive bounds as one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
+
+
 def _pieces(definition: Broadcast, end_id: int, capacity: int, texts: pa.Array, doc_ids: pa.Array) -> dict:
     encoded = _encoder(definition.value).encode(texts)
     sizes = pc.list_value_length(encoded).to_numpy().astype(np.int64) + 1
