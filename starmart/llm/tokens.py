@@ -20,8 +20,8 @@ from starmart.llm.workers import flat_mapped, slices
 
 # Words whose ids a worker remembers, and the bytes that they may take. When either is exceeded, the later half goes.
 _REMEMBERED_WORDS = 1 << 21
-_REMEMBERED_BYTES = 64 << 20
-_SLICE_BYTES = 8 << 20
+_REMEMBERED_BYTES = 48 << 20
+_SLICE_BYTES = 4 << 20
 _WORDS_PER_CALL = 256
 # Latin, Greek or Cyrillic letters, and the punctuation that closes them.
 _PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-ҁ]+)(?P<closing>[.,;:!?]*)$"

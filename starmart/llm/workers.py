@@ -28,6 +28,8 @@ Step = Callable[..., Mapping[str, object]]
 # Working arrays are some tens of times as large as a slice, and quickest while they fit the processor's caches.
 SLICE_BYTES = 1 << 20
 _ROW_BYTES = 256
+# A task holds a batch several times over outside the heap. Spark's default of 64 MB suits narrow rows, not documents.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
@@ -37,7 +39,7 @@ def computed(
     spark: SparkSession, step: Step, schema: str, *inputs: Column | str, slice_bytes: int = SLICE_BYTES
 ) -> dict[str, Column]:
     """The columns of ``schema``, computed by a ``step`` that returns one row for each row that it is given."""
-    _ship_library(spark)
+    _prepare(spark)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
@@ -56,7 +58,7 @@ def flat_mapped(rows: DataFrame, step: Step, schema: str, slice_bytes: int = SLI
 
 def streamed(rows: DataFrame, consume: Callable, schema: str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Like ``flat_mapped``, with a generator that gets all slices of a partition in turn and may keep state."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
@@ -74,10 +76,22 @@ def slices(columns: Sequence[pa.Array], limit: int = SLICE_BYTES) -> Iterator[li
         sizes = pc.binary_length(first).fill_null(0).to_numpy()
     else:
         sizes = np.full(len(first), first.nbytes // max(len(first), 1))
-    numbers = np.cumsum(sizes + _ROW_BYTES, dtype=np.int64) // limit
+    ends = np.cumsum(sizes + _ROW_BYTES, dtype=np.int64)
+    total = ends.max(initial=1)
+    numbers = (ends - 1) * max(1, round(total / limit)) // total
     cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1), len(first)]
     for start, stop in pairwise(cuts):
         yield [column[start:stop] for column in columns]
+    if len(cuts) > 2:
+        # An idle worker would otherwise keep the memory of its largest step.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
+def _prepare(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_library(spark)
 
 
 def _ship_library(spark: SparkSession) -> None:
