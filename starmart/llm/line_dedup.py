@@ -104,8 +104,10 @@ def _row_key() -> Column:
 
 def _from_the_greatest_id_down(lines: DataFrame, batches: int) -> list[Column]:
     """Conditions that deal all lines into at most that many ranges of ids, of about equal size."""
-    rank = F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf")))
-    shares = [batch / batches for batch in range(1, batches)]
-    cuts = lines.select(rank.alias("rank")).approxQuantile("rank", shares, 0.1 / batches) if shares else []
-    bounds = sorted({float("inf"), *cuts, float("-inf")}, reverse=True)
-    return [(rank < upper) & (rank >= lower) for upper, lower in pairwise(bounds)]
+    doc_id, shares = F.col("doc_id"), [batch / batches for batch in range(1, batches)]
+    cuts = lines.agg(F.percentile_approx(doc_id, shares, 10 * batches)).first()[0] if shares else None
+    if not cuts:
+        return [F.lit(True)]
+    cuts = sorted(set(cuts), reverse=True)
+    inner = ((doc_id < upper) & (doc_id >= lower) for upper, lower in pairwise(cuts))
+    return [doc_id >= cuts[0], *inner, (doc_id < cuts[-1]) | doc_id.isNull()]
