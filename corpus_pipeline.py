@@ -24,7 +24,9 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut boilerplate lines and correct ``n_chars``. Every row stays, also if nothing is left of its text."""
-    cleaned = dedup_lines(_beside_row(docs, "doc_id", "text"), min_length=20, min_documents=3)
+    # The row's own copy of the text would be shuffled for nothing.
+    rows = _beside_row(docs, "doc_id", "text").withColumn("row", F.col("row").withField("text", F.lit("")))
+    cleaned = dedup_lines(rows, min_length=20, min_documents=3)
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast("bigint"))
