@@ -18,6 +18,7 @@ from starmart.operators.frames import filled, union_all
 from starmart.operators.skew import HotKeys, skew_join
 from starmart.scratch import Scratch, materialize
 from starmart.session import max_group_rows
+from starmart.shipping import ship_library
 
 # Steps within one plan share the shuffle of the edges, but planning slows down as a plan grows.
 STEPS_PER_PLAN = 5
@@ -72,6 +73,7 @@ def _lowest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
             root = local_roots(np.argsort(by_rank)[codes].reshape(2, -1), len(nodes))
             yield pd.DataFrame({"node": nodes[by_rank], "into": nodes[by_rank[root]], "rank": ranks[by_rank[root]]})
 
+    ship_library(edges.sparkSession)
     node_type = edges.schema["a"].dataType.simpleString()
     ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
     return ranked.mapInPandas(merge_locally, f"node {node_type}, `into` {node_type}, rank bigint")
