@@ -2,14 +2,9 @@
 
 from __future__ import annotations
 
-import io
-import threading
-import uuid
-import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import pairwise, starmap
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starmart import files
-from starmart.scratch import run_folder
+from starmart.shipping import ship_library
 
 # A step takes one Arrow array per input column and returns its output columns by name.
 Step = Callable[..., Mapping[str, object]]
@@ -31,9 +25,6 @@ _ROW_BYTES = 256
 # A task holds a batch several times over outside the heap. Spark's default of 64 MB suits narrow rows, not documents.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
-_shipping = threading.Lock()
-_shipped_to: set[str] = set()
-
 
 def computed(
     spark: SparkSession, step: Step, schema: str, *inputs: Column | str, slice_bytes: int = SLICE_BYTES
@@ -91,24 +82,4 @@ def slices(columns: Sequence[pa.Array], limit: int = SLICE_BYTES) -> Iterator[li
 def _prepare(spark: SparkSession) -> None:
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    _ship_library(spark)
-
-
-def _ship_library(spark: SparkSession) -> None:
-    """Send the library's source to the executors once, so that it need not be installed there."""
-    context = spark.sparkContext
-    with _shipping:
-        if context.applicationId in _shipped_to:
-            return
-        package = Path(files.__file__).parent
-        # A library that was imported from an archive has come with the application already.
-        if package.is_dir():
-            archive = io.BytesIO()
-            with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as sources:
-                for source in package.rglob("*.py"):
-                    sources.write(source, source.relative_to(package.parent))
-            # It lies beside the run's folder, as an executor that joins late needs it even after that is removed.
-            location = f"{run_folder(spark)}-{uuid.uuid4().hex[:8]}.zip"
-            files.write_bytes(spark, location, archive.getvalue())
-            context.addPyFile(files.qualified(spark, location))
-        _shipped_to.add(context.applicationId)
+    ship_library(spark)
