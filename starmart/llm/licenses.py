@@ -10,22 +10,25 @@ The templates are broadcast, so k-grams are never shuffled; only the votes are,
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
+from starmart.llm.arrays import SPACE
 from starmart.llm.license_templates import TEMPLATES, Template
-from starmart.llm.texts import ascii_lower, boxed, content_key, text_of, unboxed, with_findings
-from starmart.llm.workers import computed
+from starmart.llm.texts import CONTENT_KEY, boxed, content_key, text_of, unboxed, with_findings
+from starmart.llm.workers import computed, flat_mapped
 from starmart.operators.frames import small_frame
 from starmart.scratch import materialize
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 GRAM_WORDS = 3
 MIN_SIMILARITY = 0.8
 
@@ -35,12 +38,17 @@ _MIN_LOOSE_WORDS = 10
 _MAX_SHIFT = 8
 _MIN_VOTES = 0.3
 
+# For bytes of UTF-8: A-Z become a-z, and all else in ASCII but letters and digits becomes a space.
+_WORD_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else SPACE for byte in range(256)).lower()
+_ROLLING_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+_TEMPLATE_GRAMS = "gram bigint, template int, offset int, extent int, reach int, votes_needed int"
 _MATCHES = "matches array<struct<first_word: long, last_word: long, label: string, base: boolean, similarity: double>>"
 
 
 class _Wording(NamedTuple):
     label: str
-    words: list[str]
+    words: list[bytes]
     base: bool
     loose: bool
 
@@ -64,58 +72,59 @@ def scan_licenses(
 
     A null or empty text has no words. Only texts matter, so null ids and repeated rows are returned like any others.
     """
-    spark = documents.sparkSession
-    wordings = _wordings(spark, templates)
-    table = small_frame(
-        spark,
-        [(number, wording.words, wording.loose) for number, wording in enumerate(wordings)],
-        "template int, words array<string>, loose boolean",
-    )
+    spark, wordings = documents.sparkSession, _wordings(templates)
     sizes = sorted({min(GRAM_WORDS, len(wording.words)) for wording in wordings})
-    texts = documents.select(content_key(text_of()).alias("key"), _words(text_of()).alias("words"))
-    spans = materialize(_spans(_grams(texts, sizes, "key").join(F.broadcast(_template_grams(table, sizes)), "gram")))
+    texts = documents.select(text_of().alias("text"), content_key(text_of()).alias("key"))
+    grams = flat_mapped(texts, partial(_document_grams, sizes), f"key {CONTENT_KEY}, k int, grams array<bigint>")
+    grams = grams.select("key", "k", F.posexplode("grams").alias("place", "gram"))
+    known = small_frame(spark, _template_grams(wordings), _TEMPLATE_GRAMS)
+    spans = materialize(_spans(grams.join(F.broadcast(known), "gram")))
 
     rows = with_findings(boxed(documents, key=content_key(text_of())), spans)
-    rows = rows.withColumn("words", _words(text_of("row.text")))
-    quoted = F.transform("spans", lambda span: span.withField("words", F.slice("words", span.start + 1, span.length)))
-    rows = rows.select("row", F.size("words").cast("bigint").alias("n_words"), quoted.alias("spans"))
     step = partial(_verified, spark.sparkContext.broadcast(wordings), min_similarity)
-    return unboxed(rows, {"n_words": F.col("n_words"), **computed(spark, step, _MATCHES, "spans")})
+    return unboxed(rows, computed(spark, step, f"n_words bigint, {_MATCHES}", text_of("row.text"), "spans"))
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0)
+def _words(content: bytes) -> list[bytes]:
+    return content.translate(_WORD_BYTES).split()
 
 
-def _wordings(spark: SparkSession, templates: Sequence[Template]) -> list[_Wording]:
-    """The templates, split into words by the same expression as the documents."""
-    table = small_frame(spark, templates, "label string, text string, base boolean")
-    rows = table.select("label", _words(F.col("text")), "base").collect()
+def _wordings(templates: Sequence[Template]) -> list[_Wording]:
+    """The templates, split into words just like the documents."""
+    rows = [(label, _words(text.encode()), base) for label, text, base in templates]
     if not rows or not all(words for _, words, _ in rows):
         raise ValueError("there must be templates, and each must have a word")
     return [_Wording(label, words, base, not base and len(words) >= _MIN_LOOSE_WORDS) for label, words, base in rows]
 
 
-def _grams(rows: DataFrame, sizes: Sequence[int], *carried: str) -> DataFrame:
-    """(place, k, gram): the hash of the k ``words`` from each place on, for each k of ``sizes``."""
-    places = rows.select(*carried, "words", F.posexplode_outer("words").alias("place", "word"))
-    words = [F.get("words", F.col("place") + later) for later in range(max(sizes))]
-    grams = (F.struct(F.lit(k).alias("k"), F.xxhash64(F.lit(k), *words[:k]).alias("gram")) for k in sizes)
-    return places.select(*carried, "place", F.inline(F.array(*grams)))
+def _rolling_hashes(words: Sequence[bytes], sizes: Sequence[int]) -> list[np.ndarray]:
+    """For each k of ``sizes``, the hash of the k words from each place on. Every word is hashed only once."""
+    single = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    by_size = [single]
+    for earlier in range(1, max(sizes)):
+        by_size.append(by_size[-1][:-1] * _ROLLING_FACTOR + single[earlier:])
+    return [by_size[k - 1].view(np.int64) for k in sizes]
+
 
+def _document_grams(sizes: Sequence[int], texts: pa.Array, keys: pa.Array) -> dict:
+    """A row for each text and k, with all its k-grams in order."""
+    contents = texts.cast(pa.binary()).to_pylist()
+    return {
+        "key": keys.take(np.repeat(np.arange(len(texts)), len(sizes))),
+        "k": np.tile(sizes, len(texts)),
+        "grams": [grams for content in contents for grams in _rolling_hashes(_words(content), sizes)],
+    }
 
-def _template_grams(templates: DataFrame, sizes: Sequence[int]) -> DataFrame:
+
+def _template_grams(wordings: Sequence[_Wording]) -> Iterator[tuple[int, ...]]:
     """(gram, template, offset, extent, reach, votes_needed). Merged diagonals lie at most ``reach`` apart."""
-    grams = _grams(templates.withColumn("extent", F.size("words")), sizes, "template", "loose", "extent")
-    count = F.col("extent") - F.col("k") + 1
-    return grams.where((F.col("k") == F.least("extent", F.lit(GRAM_WORDS))) & (F.col("place") < count)).select(
-        "gram",
-        "template",
-        F.col("place").alias("offset"),
-        "extent",
-        F.when(F.col("loose"), F.least(F.expr("extent div 4"), F.lit(_MAX_SHIFT))).otherwise(0).alias("reach"),
-        F.when(F.col("loose"), F.ceil(count * _MIN_VOTES)).otherwise(count).alias("votes_needed"),
-    )
+    for template, wording in enumerate(wordings):
+        extent = len(wording.words)
+        (grams,) = _rolling_hashes(wording.words, [min(GRAM_WORDS, extent)])
+        reach = min(extent // 4, _MAX_SHIFT) if wording.loose else 0
+        votes_needed = math.ceil(len(grams) * _MIN_VOTES) if wording.loose else len(grams)
+        for offset, gram in enumerate(grams.tolist()):
+            yield gram, template, offset, extent, reach, votes_needed
 
 
 def _spans(hits: DataFrame) -> DataFrame:
@@ -142,9 +151,9 @@ def _spans(hits: DataFrame) -> DataFrame:
     return bands.where(F.col("votes") >= F.col("votes_needed")).groupBy("key").agg(F.collect_list(span).alias("spans"))
 
 
-def aligned_words(left: Sequence[str], right: Sequence[str]) -> int:
+def aligned_words(left: Sequence[bytes], right: Sequence[bytes]) -> int:
     """The length of the longest common subsequence, by the bit-parallel method of Hyyrö (2004)."""
-    places: dict[str, int] = {}
+    places: dict[bytes, int] = {}
     for place, word in enumerate(left):
         places[word] = places.get(word, 0) | 1 << place
     unmatched = everything = (1 << len(left)) - 1
@@ -154,14 +163,21 @@ def aligned_words(left: Sequence[str], right: Sequence[str]) -> int:
     return len(left) - unmatched.bit_count()
 
 
-def _verified(shared: Broadcast, min_similarity: float, spans: pa.ListArray) -> dict:
-    return {"matches": [_best_matches(shared.value, min_similarity, found or []) for found in spans.to_pylist()]}
+def _verified(shared: Broadcast, min_similarity: float, texts: pa.Array, spans: pa.ListArray) -> dict:
+    counts, matches = [], []
+    for content, found in zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist()):
+        words = _words(content)
+        counts.append(len(words))
+        matches.append(_best_matches(shared.value, min_similarity, words, found or []))
+    return {"n_words": counts, "matches": matches}
 
 
-def _best_matches(wordings: Sequence[_Wording], min_similarity: float, spans: list[dict]) -> list[_Match]:
+def _best_matches(
+    wordings: Sequence[_Wording], min_similarity: float, text_words: list[bytes], spans: list[dict]
+) -> list[_Match]:
     ranked = []
     for span in spans:
-        wording, words = wordings[span["template"]], span["words"]
+        wording, words = wordings[span["template"]], text_words[span["start"] : span["start"] + span["length"]]
         aligned = aligned_words(wording.words, words)
         similarity = 2 * aligned / (len(wording.words) + len(words))
         if similarity >= (min_similarity if wording.loose else 1):

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import CharacterMap, Characters, distinct_pairs, grouped, holders, split_words
 from starmart.llm.identifiers import Span, canonical, identifiers
-from starmart.llm.texts import boxed, content_key, text_of, unboxed, with_findings
+from starmart.llm.texts import CONTENT_KEY, boxed, content_key, text_of, unboxed, with_findings
 from starmart.llm.workers import computed, flat_mapped
 from starmart.operators.bloom import possibly_in
 from starmart.operators.skew import skew_join
@@ -34,7 +34,6 @@ REMOVED = "[REDACTED]"
 
 # Larger slices repeat fewer terms in their counts.
 _COUNTED_BYTES = 4 << 20
-_KEY = "struct<high: bigint, low: bigint>"
 _TERM = re.compile(r"[^ ]+")
 
 
@@ -108,7 +107,7 @@ def disclosures(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def _mentions(documents: DataFrame, policy: Policy, scratch: Scratch) -> DataFrame:
     """(key, entity, passages) for each entity of each row, with the terms around its occurrences."""
     texts = documents.select(text_of().alias("text"), content_key(text_of()).alias("key"))
-    schema = f"key {_KEY}, entity string, passages array<string>"
+    schema = f"key {CONTENT_KEY}, entity string, passages array<string>"
     return scratch.store(flat_mapped(texts, partial(_passages, policy), schema))
 
 
@@ -160,7 +159,7 @@ def _terms_to_hide(
     exposed = skew_join(mentions.select("key", "entity"), risks.select("entity").distinct(), ["entity"])
     exposed = scratch.store(exposed.distinct())
     texts = possibly_in(rows, exposed, ["key"]).select(text_of("row.text").alias("text"), "key")
-    terms = flat_mapped(texts, partial(_postings, policy), f"term string, keys array<{_KEY}>", _COUNTED_BYTES)
+    terms = flat_mapped(texts, partial(_postings, policy), f"term string, keys array<{CONTENT_KEY}>", _COUNTED_BYTES)
     terms = possibly_in(terms, risks, ["term"]).select("term", F.explode("keys").alias("key"))
     terms = scratch.store(terms.distinct())
     revealing = skew_join(terms, risks, ["term"]).join(exposed, ["key", "entity"], "left_semi")

@@ -12,6 +12,7 @@ from starmart.operators.bloom import split_by_presence
 from starmart.operators.skew import HotKeys
 
 WHITESPACE = " \t\n\x0b\x0c\r"
+CONTENT_KEY = "struct<high: bigint, low: bigint>"
 
 
 def text_of(column: str = "text") -> Column:
