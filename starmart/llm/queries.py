@@ -21,6 +21,7 @@ from starmart.llm.quality import fit_bands, judge_quality
 from starmart.llm.simhash import simhash_groups
 from starmart.llm.tokens import token_pieces
 from starmart.llm.training import fold
+from starmart.llm.workers import over_all_cores
 from starmart.scratch import materialize
 
 SOURCE_WEIGHTS = mixing.repeating_weights(3, 1, 2)
@@ -34,6 +35,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return over_all_cores(read_table(spark, data_dir, "documents"))
+
+
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link embeddings with a cosine of at least 0.95, and keep the first of each linked group."""
     return embedding_duplicates(read_table(spark, data_dir, "embeddings"), min_cosine=0.95)
@@ -41,13 +46,13 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leave each line that three or more documents share in only the last of them."""
-    cleaned = dedup_lines(read_table(spark, data_dir, "documents"), min_length=20, min_documents=3)
+    cleaned = dedup_lines(read_documents(spark, data_dir), min_length=20, min_documents=3)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with a lexicon learned without the labels of a held-out fifth."""
-    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    documents, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
     scored = toxicity.score_toxicity(documents, toxicity.learn_lexicon(documents, labels.where(fold(5) != 0)))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", fold(5).eqNullSafe(0).alias("held_out"), "score", predicted)
@@ -55,36 +60,36 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose fingerprints of three-word shingles differ in at most three bits."""
-    groups = simhash_groups(read_table(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
+    groups = simhash_groups(read_documents(spark, data_dir), shingle_words=3, max_distance=3)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, with a model learned without a held-out third."""
-    predicted = with_languages(read_table(spark, data_dir, "documents"))
+    predicted = with_languages(read_documents(spark, data_dir))
     return predicted.select("doc_id", fold(3).eqNullSafe(1).alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reject documents that are short, or far more or less compressible than the corpus's others of their length."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
     return judge_quality(documents, fit_bands(documents)).drop("text")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the tokens of all documents in as few sequences of 4,096 as possible."""
-    return placements(read_table(spark, data_dir, "documents"))
+    return placements(read_documents(spark, data_dir))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of each document a mix of one and a half times the corpus takes."""
-    sized = mixing.with_sizes(read_table(spark, data_dir, "documents")).select("doc_id", "source", "size", "draw")
+    sized = mixing.with_sizes(read_documents(spark, data_dir)).select("doc_id", "source", "size", "draw")
     return with_copies(materialize(sized)).select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's direct identifiers, and the terms that would give them away."""
-    found = sanitize(read_table(spark, data_dir, "documents"))
+    found = sanitize(read_documents(spark, data_dir))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
@@ -102,7 +107,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each document with the licences that it names or quotes."""
-    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    scanned = scan_licenses(read_documents(spark, data_dir))
     scanned = scanned.withColumn("base", F.filter("matches", lambda match: match.base))
 
     def labels(matches: str) -> Column:

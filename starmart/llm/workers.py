@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starmart.operators.frames import estimated_bytes
 from starmart.shipping import ship_library
 
 # A step takes one Arrow array per input column and returns its output columns by name.
@@ -24,6 +25,21 @@ SLICE_BYTES = 1 << 20
 _ROW_BYTES = 256
 # A task holds a batch several times over outside the heap. Spark's default of 64 MB suits narrow rows, not documents.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+# Parquet is read a row group at a time, and writers usually close a group only at this size.
+_ROW_GROUP_BYTES = 128 << 20
+_MIN_TASK_BYTES = 256 << 10
+
+
+def over_all_cores(documents: DataFrame) -> DataFrame:
+    """Stored documents, dealt by id over more tasks if their files would keep most cores idle.
+
+    That shuffles at most half a row group for each core. A corpus of more files or bytes stays where it is read.
+    """
+    size = estimated_bytes(documents)
+    tasks = min(documents.sparkSession.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+    if tasks <= 2 * size / _ROW_GROUP_BYTES or tasks <= 2 * len(documents.inputFiles()):
+        return documents
+    return documents.repartition(tasks, "doc_id").sortWithinPartitions("doc_id")
 
 
 def computed(
