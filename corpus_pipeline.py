@@ -65,7 +65,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     The mixed documents and their placements stay in the new folder ``output``, by default in the cluster's checkpoint
     folder. The results of the earlier stages are removed at the end.
     """
-    docs, output = queries.read_table(spark, sf_dir, "documents"), output or new_folder(spark)
+    docs, output = queries.read_documents(spark, sf_dir), output or new_folder(spark)
     with Scratch(spark) as scratch:
         for name, stage in STAGES:
             location = f"{output}/{_OUTPUTS[name]}" if name in _OUTPUTS else f"{scratch.folder}/{name}"
