@@ -45,7 +45,8 @@ PROSE_BANDS = (
 _LEVEL = 3
 # The histogram's steps per doubling of the length and per unit of the ratio's logarithm.
 _LENGTH_STEPS, _RATIO_STEPS = 4, 500
-_MIN_TEXTS_PER_LENGTH = 20
+_MIN_TEXTS_PER_BIN = 20
+_NEIGHBOURING_BINS = 5
 _MIN_LEEWAY = 0.08
 _MAD_TO_DEVIATION = 1.4826
 _WINDOW_WORDS = 3
@@ -59,7 +60,8 @@ _SCHEMA = (
 class QualityRules:
     """Limits between the lengths of ``bands`` are interpolated, and the outermost hold beyond them.
 
-    ``fitted_bands`` narrow the limits for whole texts, over the lengths that they span.
+    ``fitted_bands`` narrow the limits for whole texts of every length. Between and beyond their own lengths, they
+    follow the slope of the middle of ``bands``.
     """
 
     min_words: int = 50
@@ -74,15 +76,17 @@ class QualityRules:
         lowest, highest = _interpolated(self.bands, sizes)
         if not self.fitted_bands:
             return lowest, highest
-        fitted = _interpolated(self.fitted_bands, sizes, beyond=np.nan)
-        return np.fmax(lowest, fitted[0]), np.fmin(highest, fitted[1])
+        relative = tuple((size, *np.divide(sides, _middle(self.bands, size))) for size, *sides in self.fitted_bands)
+        fitted = np.multiply(_interpolated(relative, sizes), _middle(self.bands, sizes))
+        return np.maximum(lowest, fitted[0]), np.minimum(highest, fitted[1])
 
 
 def fit_bands(documents: DataFrame, rules: QualityRules = QualityRules(), deviations: float = 4.5) -> QualityRules:
     """The rules with bands that reach ``deviations`` robust standard deviations below each length's median ratio.
 
     They reach twice as far above it, as an unusually rich text is no fault. All texts within the built-in bands are
-    counted in one histogram. Lengths that few texts have, and an empty table, keep the built-in bands.
+    counted in one histogram. Lengths that few texts have are pooled with the next ones. Only a table with fewer than
+    20 such texts in all keeps the built-in bands.
     """
     ratio = computed(documents.sparkSession, _ratios, "ratio double", text_of())["ratio"]
     length = F.round(F.log2(F.greatest(F.octet_length(text_of()), F.lit(1))) * _LENGTH_STEPS)
@@ -104,9 +108,13 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     return documents.withColumns(computed(documents.sparkSession, partial(_verdicts, rules), _SCHEMA, text_of()))
 
 
-def _interpolated(bands: Bands, sizes: np.ndarray | int, beyond: float | None = None) -> list[np.ndarray]:
+def _interpolated(bands: Bands, sizes: np.ndarray | float) -> list[np.ndarray]:
     lengths, *sides = np.array(bands).T
-    return [np.interp(np.log(np.maximum(sizes, 1)), np.log(lengths), side, beyond, beyond) for side in sides]
+    return [np.interp(np.log(np.maximum(sizes, 1)), np.log(lengths), side) for side in sides]
+
+
+def _middle(bands: Bands, sizes: np.ndarray | float) -> np.ndarray:
+    return np.mean(_interpolated(bands, sizes), axis=0)
 
 
 def _bands_of(histogram: np.ndarray, outer: Bands, deviations: float) -> Bands:
@@ -114,22 +122,38 @@ def _bands_of(histogram: np.ndarray, outer: Bands, deviations: float) -> Bands:
     sizes, logs, counts = np.exp2(histogram[:, 0] / _LENGTH_STEPS), histogram[:, 1] / _RATIO_STEPS, histogram[:, 2]
     lowest, highest = np.log(_interpolated(outer, sizes))
     counts = counts * (lowest <= logs) * (logs <= highest)
+    # Relative to the middle of the outer band, the ratios of different lengths can be compared and pooled.
+    logs = logs - np.log(_middle(outer, sizes))
     figures = []
-    for size in np.unique(sizes):
-        if (weights := counts[sizes == size]).sum() >= _MIN_TEXTS_PER_LENGTH:
-            median = partial(np.quantile, q=0.5, weights=weights, method="inverted_cdf")
-            centre = median(logs[sizes == size])
-            figures.append((size, centre, _MAD_TO_DEVIATION * median(np.abs(logs[sizes == size] - centre))))
+    for cells in _pooled(sizes, counts):
+        median = partial(np.quantile, q=0.5, weights=counts[cells], method="inverted_cdf")
+        centre = median(logs[cells])
+        figures.append((float(median(sizes[cells])), centre, _MAD_TO_DEVIATION * median(np.abs(logs[cells] - centre))))
 
-    # A large group of copies rules its own length. The median of five neighbouring lengths passes over that.
+    # A large group of copies rules its own bin. The median of the five nearest bins passes over that.
     bands = []
-    for first in range(len(figures) - 4):
-        size, centre, deviation = np.median(figures[first : first + 5], axis=0).tolist()
+    for place, (size, _, _) in enumerate(figures):
+        first = max(min(place - _NEIGHBOURING_BINS // 2, len(figures) - _NEIGHBOURING_BINS), 0)
+        _, centre, deviation = np.median(figures[first : first + _NEIGHBOURING_BINS], axis=0).tolist()
+        centre += math.log(_middle(outer, size))
         leeway = max(deviations * deviation, _MIN_LEEWAY)
         bands.append((size, math.exp(centre - leeway), math.exp(centre + 2 * leeway)))
     return tuple(bands)
 
 
+def _pooled(sizes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The cells of each bin of consecutive lengths that has enough texts. The lengths left over join the last bin."""
+    bins, cells = [], np.zeros(len(sizes), bool)
+    for size in np.unique(sizes):
+        cells |= sizes == size
+        if counts[cells].sum() >= _MIN_TEXTS_PER_BIN:
+            bins.append(cells)
+            cells = np.zeros(len(sizes), bool)
+    if bins:
+        bins[-1] |= cells
+    return bins
+
+
 def _verdicts(rules: QualityRules, texts: pa.Array) -> dict:
     contents = texts.cast(pa.binary()).to_pylist()
     counts = {

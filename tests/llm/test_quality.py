@@ -5,6 +5,8 @@ from __future__ import annotations
 import base64
 from random import Random
 
+import pytest
+
 from starmart.llm.quality import fit_bands, judge_quality
 from tests.llm.corpora import SYLLABLES, assert_columns_passed_through, documents_of, prose, with_clashing_columns
 
@@ -43,6 +45,20 @@ def test_bands_fitted_to_a_corpus_expose_padding_even_if_a_third_of_it_is_copies
     assert {row.doc_id for row in judged.where("kept").collect()} == set(range(800))
 
 
+@pytest.mark.parametrize(
+    "texts, doublings", [(800, 4), (120, 4), (120, 0.2)], ids=["well-filled lengths", "sparse lengths", "one length"]
+)
+def test_fitted_bands_expose_padding_beyond_the_usual_lengths(spark, texts, doublings):
+    random = Random(2)
+    usual = [prose(random, int(400 * 2 ** random.uniform(0, doublings))) for _ in range(texts)]
+    unusual = [prose(random, words) for words in (300, 10_000, 40_000)]
+    # The padding is made up for the test. It clings to the words, so that it doesn't count as repeated words.
+    documents = documents_of(spark, [*usual, *unusual, *(text.replace(" ", "|| ") for text in unusual)])
+    assert judge_quality(documents).where("not kept").count() == 0
+    judged = judge_quality(documents, fit_bands(documents)).select("doc_id", "reason").orderBy("doc_id")
+    assert [row.reason for row in judged.collect()] == [None] * (texts + 3) + ["repetitive"] * 3
+
+
 def test_exactly_half_of_the_words_may_be_repeats(spark):
     def text(others: int) -> str:
         return " ".join([f"r{number % 15}" for number in range(30)] + [f"w{number}" for number in range(others)])
