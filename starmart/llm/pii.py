@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -20,8 +19,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from starmart.llm.arrays import CharacterMap, Characters, distinct_pairs, grouped, holders, split_words
+from starmart.llm.arrays import CharacterMap, Characters, distinct_pairs, grouped, holders, split_words, starts_of_runs
 from starmart.llm.identifiers import Span, canonical, identifiers
 from starmart.llm.texts import CONTENT_KEY, boxed, content_key, text_of, unboxed, with_findings
 from starmart.llm.workers import computed, flat_mapped
@@ -35,6 +35,7 @@ REMOVED = "[REDACTED]"
 # Larger slices repeat fewer terms in their counts.
 _COUNTED_BYTES = 4 << 20
 _TERM = re.compile(r"[^ ]+")
+_MIXING_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _term_character(character: str) -> str:
@@ -48,15 +49,15 @@ _TERM_CHARACTERS = CharacterMap(_term_character)
 class Policy:
     """What is protected and how closely. Terms are runs of letters and digits, whatever their case.
 
-    Besides direct identifiers, the words or phrases in ``protected`` are entities. A term occurs with an entity if it
-    stands within ``window`` terms of it. It is hidden if it reveals at least the share ``max_disclosure`` of the
-    entity's bits and was seen with it between ``min_sightings`` different pairs of neighbours, since copies of one
-    sentence are no new evidence. ``prefixes`` are the lengths that a term may be generalised to, longest first.
+    Besides direct identifiers, the words or phrases in ``protected`` are entities. A term occurs with an entity if a
+    document holds both, however far apart. It is hidden if it reveals at least the share ``max_disclosure`` of the
+    entity's bits and was seen with it in ``min_sightings`` texts that differ in the term's pairs of neighbours, since
+    copies of one sentence are no new evidence. ``prefixes`` are the lengths that a term may be generalised to, longest
+    first.
     """
 
     protected: Sequence[str] = ()
     max_disclosure: float = 0.9
-    window: int = 25
     min_sightings: int = 2
     prefixes: Sequence[int] = (4, 2)
 
@@ -89,7 +90,9 @@ def sanitize(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     spark = documents.sparkSession
     with Scratch(spark) as scratch:
         mentions = _mentions(documents, policy, scratch)
-        risks = scratch.store(_disclosures(documents, mentions, policy, scratch).select("entity", "term"))
+        # Entities that stand in the very same texts, like those of a long list, are revealed by the same terms.
+        entities = _repeated_entities(mentions, policy).groupBy("texts", "digest").agg(F.min("entity").alias("entity"))
+        risks = scratch.store(_disclosures(documents, mentions, entities, policy, scratch).select("entity", "term"))
         rows = boxed(documents, key=content_key(text_of()))
         hidden = materialize(_terms_to_hide(rows, mentions, risks, policy, scratch))
         rows = with_findings(rows, hidden, like=mentions)
@@ -101,36 +104,40 @@ def sanitize(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def disclosures(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """(entity, term, sightings, disclosure) for the terms and prefixes that the policy hides, for a review."""
     with Scratch(documents.sparkSession) as scratch:
-        return materialize(_disclosures(documents, _mentions(documents, policy, scratch), policy, scratch))
+        mentions = _mentions(documents, policy, scratch)
+        return materialize(_disclosures(documents, mentions, _repeated_entities(mentions, policy), policy, scratch))
+
+
+def _keyed_texts(documents: DataFrame) -> DataFrame:
+    return documents.select(text_of().alias("text"), content_key(text_of()).alias("key"))
 
 
 def _mentions(documents: DataFrame, policy: Policy, scratch: Scratch) -> DataFrame:
-    """(key, entity, passages) for each entity of each row, with the terms around its occurrences."""
-    texts = documents.select(text_of().alias("text"), content_key(text_of()).alias("key"))
-    schema = f"key {CONTENT_KEY}, entity string, passages array<string>"
-    return scratch.store(flat_mapped(texts, partial(_passages, policy), schema))
-
-
-def _disclosures(documents: DataFrame, mentions: DataFrame, policy: Policy, scratch: Scratch) -> DataFrame:
-    """Set how often each term stands near an entity against how many documents hold it at all."""
-    texts = mentions.groupBy("key", "entity", "passages").agg(F.count("*").alias("copies"))
-    # A text gives a term one sighting at most, which rules most entities out before their passages are split.
-    entities = texts.groupBy("entity").agg(F.count("*").alias("texts"))
-    entities = scratch.store(entities.where(F.col("texts") >= policy.min_sightings))
-    texts = skew_join(texts, entities, ["entity"], like=mentions)
-
-    words = texts.withColumn("passage", F.explode("passages")).withColumn("words", F.split("passage", " "))
-    words = words.select("key", "entity", "copies", "texts", "words", F.posexplode("words").alias("place", "word"))
-    prefixes = (
-        F.when(F.length("word") > length, F.concat(F.left("word", F.lit(length)), F.lit(ELLIPSIS)))
-        for length in policy.prefixes
-    )
-    neighbours = F.xxhash64(F.get("words", F.col("place") - 1), F.lit(0), F.get("words", F.col("place") + 1))
-    near = words.withColumn("neighbours", neighbours).withColumn("term", F.explode(F.array("word", *prefixes)))
+    """(key, entity) for each entity of each row."""
+    schema = f"key {CONTENT_KEY}, entity string"
+    return scratch.store(flat_mapped(_keyed_texts(documents), partial(_entities, policy), schema))
+
+
+def _repeated_entities(mentions: DataFrame, policy: Policy) -> DataFrame:
+    """(entity, texts, digest): how many different texts hold an entity, and a hash of which ones.
+
+    A text gives a term one sighting at most, which rules most entities out before their texts are split.
+    """
+    digest = F.struct(F.bit_xor("key.high").alias("high"), F.bit_xor("key.low").alias("low"))
+    entities = mentions.distinct().groupBy("entity").agg(F.count("*").alias("texts"), digest.alias("digest"))
+    return entities.where(F.col("texts") >= policy.min_sightings)
+
+
+def _disclosures(
+    documents: DataFrame, mentions: DataFrame, entities: DataFrame, policy: Policy, scratch: Scratch
+) -> DataFrame:
+    """Set how many documents hold a term together with one of ``entities`` against how many hold it at all."""
+    held = mentions.groupBy("key", "entity").agg(F.count("*").alias("copies"))
+    held = scratch.store(skew_join(held, scratch.store(entities.select("entity", "texts")), ["entity"], like=mentions))
+    texts = possibly_in(_keyed_texts(documents), held, ["key"]).distinct()
+    terms = flat_mapped(texts, partial(_sightings, policy), f"key {CONTENT_KEY}, term string, neighbours bigint")
     pairs = (
-        near.where(F.col("term").isNotNull())
-        .groupBy("entity", "texts", "term", "key", "copies")
-        .agg(F.min("neighbours").alias("neighbours"))
+        skew_join(terms, held, ["key"], like=held)
         .groupBy("entity", "texts", "term")
         .agg(F.sum("copies").alias("together"), F.count_distinct("neighbours").alias("sightings"))
     )
@@ -154,9 +161,9 @@ def _terms_to_hide(
     """(key, hidden): the terms of each text that reveal one of its entities.
 
     A common entity may be revealed by any number of terms, but a term reveals only the few entities that it mostly
-    stands near. The join therefore starts from the terms that a text has.
+    occurs with. The join therefore starts from the terms that a text has.
     """
-    exposed = skew_join(mentions.select("key", "entity"), risks.select("entity").distinct(), ["entity"])
+    exposed = skew_join(mentions, risks.select("entity").distinct(), ["entity"])
     exposed = scratch.store(exposed.distinct())
     texts = possibly_in(rows, exposed, ["key"]).select(text_of("row.text").alias("text"), "key")
     terms = flat_mapped(texts, partial(_postings, policy), f"term string, keys array<{CONTENT_KEY}>", _COUNTED_BYTES)
@@ -175,34 +182,60 @@ def _suspects(policy: Policy, texts: pa.Array) -> list[tuple[int, str, str]]:
     return list(zip(rows.tolist(), chosen.to_pylist(), Characters.of(chosen, _TERM_CHARACTERS).texts()))
 
 
-def _passages(policy: Policy, texts: pa.Array, keys: pa.Array) -> dict:
-    passages: dict[tuple[int, str], list[str]] = {}
-    for row, text, blanked in _suspects(policy, texts):
-        entities = policy.entities(text, blanked)
-        terms = list(_TERM.finditer(blanked)) if entities else []
-        for span, entity in entities:
-            first = bisect_right(terms, span.start, key=re.Match.end) - policy.window
-            stop = bisect_left(terms, span.end, key=re.Match.start) + policy.window
-            passages.setdefault((row, entity), []).append(" ".join(term[0] for term in terms[max(first, 0) : stop]))
-    rows = np.array([row for row, _ in passages], np.int64)
-    return {"key": keys.take(rows), "entity": [entity for _, entity in passages], "passages": list(passages.values())}
+def _entities(policy: Policy, texts: pa.Array, keys: pa.Array) -> dict:
+    found = dict.fromkeys(
+        (row, entity) for row, text, blanked in _suspects(policy, texts) for _, entity in policy.entities(text, blanked)
+    )
+    return {"key": keys.take(np.array([row for row, _ in found], np.int64)), "entity": [entity for _, entity in found]}
 
 
-def _term_codes(policy: Policy, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct terms and prefixes, and the code and the text of each occurrence of one."""
+def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct terms, and the code and the text of each occurrence of one, in order."""
     words, owners = split_words(pa.array(Characters.of(texts, _TERM_CHARACTERS).texts(), pa.string()))
     words = words.dictionary_encode()
-    codes, owners = distinct_pairs(words.indices.to_numpy(), owners)
-    levels = [(words.dictionary, codes, owners)]
+    return words.dictionary, words.indices.to_numpy(), owners
+
+
+def _term_codes(policy: Policy, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct terms and prefixes, and the code and the text of each occurrence of one."""
+    terms, codes, owners = _terms(texts)
+    return _with_prefixes(policy, terms, *distinct_pairs(codes, owners))
+
+
+def _with_prefixes(
+    policy: Policy, terms: pa.Array, codes: np.ndarray, owners: np.ndarray
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The terms and their occurrences, followed by those of their prefixes, which have the same owners."""
+    levels = [(terms, codes, owners)]
     for length in policy.prefixes:
-        prefixes = pc.utf8_slice_codeunits(words.dictionary, 0, length).dictionary_encode()
-        is_longer = (pc.utf8_length(words.dictionary).to_numpy() > length)[codes]
+        prefixes = pc.utf8_slice_codeunits(terms, 0, length).dictionary_encode()
+        is_longer = (pc.utf8_length(terms).to_numpy() > length)[codes]
         numbers = prefixes.indices.to_numpy()[codes[is_longer]] + sum(len(level[0]) for level in levels)
         levels.append((pc.binary_join_element_wise(prefixes.dictionary, ELLIPSIS, ""), numbers, owners[is_longer]))
     names, codes, owners = zip(*levels)
     return pa.concat_arrays(names), np.concatenate(codes), np.concatenate(owners)
 
 
+def _sightings(policy: Policy, texts: pa.Array, keys: pa.Array) -> dict:
+    """A row for each distinct term and prefix of each text, with a hash of all its different pairs of neighbours.
+
+    If one pair stood for all, that of a fixed heading could cover up the varied sentences below it.
+    """
+    terms, codes, owners = _terms(texts)
+    hashes = np.fromiter(map(xxh3_64_intdigest, terms.cast(pa.binary()).to_pylist()), np.uint64, len(terms))[codes]
+    neighbours, in_one_text = np.zeros_like(hashes), owners[1:] == owners[:-1]
+    neighbours[1:] = hashes[:-1] * in_one_text * _MIXING_FACTOR
+    neighbours[:-1] ^= hashes[1:] * in_one_text
+
+    names, codes, places = _with_prefixes(policy, terms, codes, np.arange(len(codes)))
+    pairs, neighbours = owners[places] << 32 | codes, neighbours[places]
+    order = np.lexsort((neighbours, pairs))
+    order = order[np.union1d(starts_of_runs(pairs[order]), starts_of_runs(neighbours[order]))]
+    starts = starts_of_runs(pairs[order])
+    pairs, neighbours = pairs[order[starts]], np.add.reduceat(neighbours[order], starts).view(np.int64)
+    return {"key": keys.take(pairs >> 32), "term": names.take(pairs & 0xFFFFFFFF), "neighbours": neighbours}
+
+
 def _holders(policy: Policy, texts: pa.Array) -> dict:
     names, codes, owners = _term_codes(policy, texts)
     return {"term": names, "holders": holders(codes, owners, len(names))}

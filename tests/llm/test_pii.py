@@ -60,6 +60,39 @@ def test_revealing_terms_are_generalised_or_removed_and_all_else_stays(spark, hu
     assert_columns_passed_through(result)
 
 
+def letter(random: Random, distance: int, heading: str = "") -> str:
+    """A made-up letter that has a name this many words before the address in its signature."""
+    return f"{heading}{random.choice(COMMON)} Zyx {' '.join(random.choices(COMMON, k=distance))} {ADDRESS}"
+
+
+def unrelated(random: Random) -> list[str]:
+    return [" ".join(random.sample(COMMON, len(COMMON))) for _ in range(200)]
+
+
+@pytest.mark.parametrize("huge", [False, True], ids=["broadcast", "shuffled"])
+def test_a_name_is_hidden_however_far_it_stands_from_the_address(spark, huge):
+    random = Random(0)
+    texts = [letter(random, distance) for distance in (30, 300, 30_000)] + unrelated(random)
+    result = sanitize(documents_of(huge_session(spark) if huge else spark, texts))
+    expected = [text.replace("Zyx", "[REDACTED]").replace(ADDRESS, "[EMAIL]") for text in texts]
+    assert {row.doc_id for row in result.collect() if row.text == expected[row.doc_id]} == set(range(len(texts)))
+
+
+def test_distant_occurrences_and_their_copies_count_for_disclosure_also_under_a_fixed_heading(spark):
+    random = Random(0)
+    letters = [letter(random, distance, heading="To Zyx only: ") for distance in [3] * 4 + [100] * 16]
+    found = disclosures(documents_of(spark, letters + letters[-5:] + unrelated(random))).collect()
+    different = len({tuple(text.split()[3:6]) for text in letters})
+    assert [(row.sightings, row.disclosure) for row in found if row.term == "zyx"] == [(different, 1)]
+
+
+def test_a_name_above_a_long_list_of_addresses_is_hidden(spark):
+    addresses = " ".join(f"member{number}@example.org" for number in range(3000))
+    texts = [f"{word} Zyx and the {addresses}" for word in ("to", "from")]
+    result = sanitize(documents_of(spark, texts + unrelated(Random(0)))).where("doc_id < 2")
+    assert [row.text.split()[1:] for row in result.collect()] == [["[REDACTED]", "and", "the", *["[EMAIL]"] * 3000]] * 2
+
+
 def test_disclosure_is_the_share_of_an_entitys_bits_that_a_term_gives(spark):
     texts = corpus()
     found = disclosures(documents_of(spark, texts), Policy(protected=["ZYX"], max_disclosure=0.0))
