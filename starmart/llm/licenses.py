@@ -34,15 +34,15 @@ MIN_SIMILARITY = 0.8
 
 # Shorter templates must stand word for word.
 _MIN_LOOSE_WORDS = 10
-# The most words that may be added or missing at one place, and the share of a template's k-grams that a span needs.
-_MAX_SHIFT = 8
+# The share of a template's k-grams that a span needs.
 _MIN_VOTES = 0.3
+_ROUNDING = 1e-9
 
 # For bytes of UTF-8: A-Z become a-z, and all else in ASCII but letters and digits becomes a space.
 _WORD_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else SPACE for byte in range(256)).lower()
 _ROLLING_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-_TEMPLATE_GRAMS = "gram bigint, template int, offset int, extent int, reach int, votes_needed int"
+_TEMPLATE_GRAMS = "gram bigint, template int, offset int, reach bigint, votes_needed int"
 _MATCHES = "matches array<struct<first_word: long, last_word: long, label: string, base: boolean, similarity: double>>"
 
 
@@ -77,7 +77,7 @@ def scan_licenses(
     texts = documents.select(text_of().alias("text"), content_key(text_of()).alias("key"))
     grams = flat_mapped(texts, partial(_document_grams, sizes), f"key {CONTENT_KEY}, k int, grams array<bigint>")
     grams = grams.select("key", "k", F.posexplode("grams").alias("place", "gram"))
-    known = small_frame(spark, _template_grams(wordings), _TEMPLATE_GRAMS)
+    known = small_frame(spark, _template_grams(wordings, min_similarity), _TEMPLATE_GRAMS)
     spans = materialize(_spans(grams.join(F.broadcast(known), "gram")))
 
     rows = with_findings(boxed(documents, key=content_key(text_of())), spans)
@@ -116,20 +116,25 @@ def _document_grams(sizes: Sequence[int], texts: pa.Array, keys: pa.Array) -> di
     }
 
 
-def _template_grams(wordings: Sequence[_Wording]) -> Iterator[tuple[int, ...]]:
-    """(gram, template, offset, extent, reach, votes_needed). Merged diagonals lie at most ``reach`` apart."""
+def _reach(wording: _Wording, min_similarity: float) -> int:
+    """The most words that can be added to a template in a span that is similar enough. Fewer can be missing."""
+    added = 2 * len(wording.words) * (1 - min_similarity) / max(min_similarity, _ROUNDING)
+    return int(added + _ROUNDING) if wording.loose else 0
+
+
+def _template_grams(wordings: Sequence[_Wording], min_similarity: float) -> Iterator[tuple[int, ...]]:
+    """(gram, template, offset, reach, votes_needed). Merged diagonals lie at most ``reach`` apart."""
     for template, wording in enumerate(wordings):
-        extent = len(wording.words)
-        (grams,) = _rolling_hashes(wording.words, [min(GRAM_WORDS, extent)])
-        reach = min(extent // 4, _MAX_SHIFT) if wording.loose else 0
+        (grams,) = _rolling_hashes(wording.words, [min(GRAM_WORDS, len(wording.words))])
+        reach = _reach(wording, min_similarity)
         votes_needed = math.ceil(len(grams) * _MIN_VOTES) if wording.loose else len(grams)
         for offset, gram in enumerate(grams.tolist()):
-            yield gram, template, offset, extent, reach, votes_needed
+            yield gram, template, offset, reach, votes_needed
 
 
 def _spans(hits: DataFrame) -> DataFrame:
     """(key, spans): the stretches (template, start, length) of each text whose merged diagonals have enough votes."""
-    pairing = ["key", "template", "extent", "reach", "votes_needed"]
+    pairing = ["key", "template", "reach", "votes_needed"]
     diagonals = hits.groupBy(*pairing, (F.col("place") - F.col("offset")).alias("diagonal")).agg(
         F.size(F.collect_set("offset")).alias("votes"),
         F.min("place").alias("start"),
@@ -142,17 +147,19 @@ def _spans(hits: DataFrame) -> DataFrame:
         F.sum("votes").alias("votes"),
         F.min("start").alias("start"),
         F.max("stop").alias("stop"),
-        F.max(F.struct("votes", "diagonal")).diagonal.alias("best"),
     )
-    # A chain of stray votes must not stretch a span far beyond where its strongest diagonal puts the template.
-    start = F.greatest("start", F.col("best") - 2 * F.col("reach")).cast("int")
-    stop = F.least("stop", F.col("best") + F.col("extent") + 2 * F.col("reach")).cast("int")
+    start, stop = F.col("start").cast("int"), F.col("stop").cast("int")
     span = F.struct("template", start.alias("start"), (stop - start).alias("length"))
     return bands.where(F.col("votes") >= F.col("votes_needed")).groupBy("key").agg(F.collect_list(span).alias("spans"))
 
 
 def aligned_words(left: Sequence[bytes], right: Sequence[bytes]) -> int:
     """The length of the longest common subsequence, by the bit-parallel method of Hyyrö (2004)."""
+    return max(_aligned_so_far(left, right), default=0)
+
+
+def _aligned_so_far(left: Sequence[bytes], right: Sequence[bytes]) -> Iterator[int]:
+    """The number of aligned words after each word of ``right``."""
     places: dict[bytes, int] = {}
     for place, word in enumerate(left):
         places[word] = places.get(word, 0) | 1 << place
@@ -160,7 +167,7 @@ def aligned_words(left: Sequence[bytes], right: Sequence[bytes]) -> int:
     for word in right:
         found = unmatched & places.get(word, 0)
         unmatched = ((unmatched + found) | (unmatched - found)) & everything
-    return len(left) - unmatched.bit_count()
+        yield len(left) - unmatched.bit_count()
 
 
 def _verified(shared: Broadcast, min_similarity: float, texts: pa.Array, spans: pa.ListArray) -> dict:
@@ -172,17 +179,40 @@ def _verified(shared: Broadcast, min_similarity: float, texts: pa.Array, spans:
     return {"n_words": counts, "matches": matches}
 
 
+def _stretches(wording: _Wording, min_similarity: float, words: list[bytes]) -> Iterator[tuple[float, int, int, float]]:
+    """(worth, start, length, similarity) of the best similar stretch from each place where a run of k-grams begins.
+
+    Merged diagonals may take in stray votes or a second copy, so a span is not judged only as a whole.
+    """
+    extent, needed = len(wording.words), min_similarity if wording.loose else 1
+    most = aligned_words(wording.words, words)
+    if 2 * most / (extent + most) < needed:
+        return
+    k, longest = min(GRAM_WORDS, extent), extent + _reach(wording, min_similarity)
+    words_before: dict[tuple[bytes, ...], set[bytes | None]] = {}
+    for offset, before in enumerate([None, *wording.words[:-k]]):
+        words_before.setdefault(tuple(wording.words[offset : offset + k]), set()).add(before)
+    for start, before in enumerate([b"", *words[:-k]]):
+        if words_before.get(tuple(words[start : start + k]), set()) - {before}:
+            similar = [
+                (aligned * similarity, start, length, similarity)
+                for length, aligned in enumerate(_aligned_so_far(wording.words, words[start : start + longest]), 1)
+                if (similarity := 2 * aligned / (extent + length)) >= needed
+            ]
+            if similar:
+                yield max(similar)
+
+
 def _best_matches(
     wordings: Sequence[_Wording], min_similarity: float, text_words: list[bytes], spans: list[dict]
 ) -> list[_Match]:
     ranked = []
     for span in spans:
         wording, words = wordings[span["template"]], text_words[span["start"] : span["start"] + span["length"]]
-        aligned = aligned_words(wording.words, words)
-        similarity = 2 * aligned / (len(wording.words) + len(words))
-        if similarity >= (min_similarity if wording.loose else 1):
-            match = _Match(span["start"], span["start"] + len(words) - 1, wording.label, wording.base, similarity)
-            ranked.append((-aligned * similarity, wording.label, match))
+        for worth, start, length, similarity in _stretches(wording, min_similarity, words):
+            first = span["start"] + start
+            match = _Match(first, first + length - 1, wording.label, wording.base, similarity)
+            ranked.append((-worth, wording.label, match))
 
     matches, claimed = [], set()
     for _, _, match in sorted(ranked):

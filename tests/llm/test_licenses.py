@@ -50,6 +50,26 @@ def test_spans_and_similarities_are_those_of_the_alignment(matches):
     assert shifted.first_word == 0 and 0.9 < shifted.similarity < 1
 
 
+def found_spans(spark, texts: list[list[str]], **options) -> list[list[tuple]]:
+    rows = scan_licenses(documents_of(spark, map(" ".join, texts)), **options).select("doc_id", "matches").collect()
+    return [[(match.first_word, match.last_word, match.similarity) for match in row.matches] for row in sorted(rows)]
+
+
+@pytest.mark.parametrize("min_similarity, most", [(0.9, 10), (0.8, 24), (0.7, 42)])
+def test_as_many_words_may_be_inserted_at_one_place_as_the_similarity_allows(spark, min_similarity, most):
+    # The inserted words are made up for the test.
+    texts = [MIT[:24] + ["indeed"] * added + MIT[24:] for added in (9, most, most + 1)]
+    expected = [[(0, 48 + added, 98 / (98 + added))] for added in (9, most)]
+    assert found_spans(spark, texts, min_similarity=min_similarity) == [*expected, []]
+
+
+@pytest.mark.parametrize("min_similarity", [0.8, 0.6])
+def test_stray_votes_and_a_second_copy_within_reach_leave_a_notice_as_it_is(spark, min_similarity):
+    gap = ["indeed"] * 18
+    found = found_spans(spark, [MIT[:3] + gap + MIT + gap + MIT[-3:], MIT + MIT], min_similarity=min_similarity)
+    assert found == [[(21, 69, 1)], [(0, 48, 1), (49, 97, 1)]]
+
+
 @settings(deadline=None, database=None)
 @given(st.text("abc", max_size=12), st.text("abc", max_size=12))
 def test_alignment_is_the_longest_common_subsequence(left, right):
