@@ -17,73 +17,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import filled, union_all
+from starmart.models.scoring import BLOCK_ROWS, finalists
+from starmart.operators.frames import union_all
 from starmart.operators.groups import Groups, following, scan_table, sum_before
 from starmart.operators.ranking import top_per_group
 from starmart.operators.skew import HotKeys, skew_join
-from starmart.scratch import materialize
+from starmart.scratch import Scratch, materialize
 
 # Half of the moves that chance would give are discounted: popularity is weaker evidence, but still evidence.
 _CHANCE_DISCOUNT = 0.5
 # Imagined moves to nowhere, which keep a rarely played artist from vouching strongly for anyone.
 _SHRINKAGE = 20
 _RANKS_PER_ROW = 1000
-# An artist's affinities sum to less than one, so fewer than 1 / floor of them are strong. Neither the floors nor the
-# length of the shortlist change a result.
+# An artist's affinities sum to less than one, so fewer than 1 / floor of them are strong. The floors change no result.
 FLOORS = (1 / 500, 1 / 20_000, 1 / 1_000_000)
-_SHORTLISTED_PER_PLACE = 4
 
 
-def recommendations(songplays: DataFrame, places: int = 10, floors: Sequence[float] = FLOORS) -> DataFrame:
+def recommendations(
+    songplays: DataFrame, places: int = 10, floors: Sequence[float] = FLOORS, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """For each user the best artists that they haven't played, as (user_id, place, artist_id, score).
 
     Positive scores come from the user's own artists. Where those suggest too few, the artists with the most
-    listeners fill the list, scored minus their rank.
+    listeners fill the list, scored minus their rank. ``block_rows`` bounds a task's memory and changes no result.
     """
-    plays = materialize(songplays.select("user_id", "start_time", "artist_id").distinct())
-    heavy_users = HotKeys.of(plays, ["user_id"])
-    related = materialize(related_artists(Groups.around(plays, heavy_users)))
-    heard = materialize(plays.groupBy("user_id", "artist_id").agg(F.log1p(F.count("*")).alias("liking")))
-
-    settled, unsettled = [], heard
-    for floor in (*floors, 0.0):
-        lists = materialize(_lists(unsettled, heavy_users, related, floor, places))
-        settled.append(lists.where("is_settled").select("user_id", F.inline("best")))
-        doubtful = lists.where(~F.col("is_settled")).select("user_id")
-        if doubtful.isEmpty():
-            break
-        unsettled = materialize(heavy_users.join(unsettled, doubtful, "left_semi"))
-    return _topped_up(union_all(settled), heard.drop("liking"), places)
-
-
-def _lists(heard: DataFrame, heavy_users: HotKeys, related: DataFrame, floor: float, places: int) -> DataFrame:
-    """Per user, the ``best`` of the shortlist by exact scores, and whether no other artist can beat them."""
-    is_weak = F.coalesce(F.col("affinity") < floor, F.lit(False))
-    strong, weak = related.where(~is_weak), related.where(is_weak)
-    hubs, length = HotKeys.for_join(heard, strong, ["artist_id"]), _SHORTLISTED_PER_PLACE * places
-    gain = F.col("liking") * F.col("affinity")
-
-    def shortlist(their_artists: DataFrame) -> DataFrame:
-        totals = hubs.join(their_artists, strong).groupBy("user_id", F.col("other").alias("artist_id"))
-        totals = totals.agg(F.sum(gain).alias("score"), F.every(filled("affinity")).alias("is_unheard"))
-        return _best(totals.where("is_unheard"), length + 1)
-
-    listed = materialize(Groups.around(heard, heavy_users, growing=True).transform(shortlist).rows())
-    contenders = listed.where(F.col("place") <= length).select("user_id", F.col("artist_id").alias("other"), "score")
-    strongest_weak = weak.groupBy("artist_id").agg(F.max("affinity").alias("affinity"))
-    incomplete = skew_join(heard, strongest_weak, ["artist_id"])
-    asked = heavy_users.join(incomplete.drop("affinity"), contenders.drop("score"))
-    further = skew_join(asked, weak, ["artist_id", "other"]).select("user_id", "other", gain.alias("score"))
-    exact = contenders.union(further).groupBy("user_id", F.col("other").alias("artist_id"))
-    best = _best(exact.agg(F.sum("score").alias("score")), places)
-
-    # No outsider can have more than the first one cut from the shortlist, plus every artist's strongest weak relation.
-    bounds = listed.where(F.col("place") > length).select("user_id", F.col("score").alias("bound"))
-    facts = union_all([best, bounds, incomplete.select("user_id", gain.alias("bound"))]).groupBy("user_id")
-    last_score = F.coalesce(F.max(F.when(F.col("place") == places, F.col("score"))), F.lit(0.0))
-    is_settled = F.lit(True) if floor == 0 else F.coalesce(F.sum("bound") < last_score, F.lit(True))
-    entry = F.when(filled("place"), F.struct("place", "artist_id", "score"))
-    return facts.agg(F.collect_list(entry).alias("best"), is_settled.alias("is_settled"))
+    with Scratch(songplays.sparkSession) as scratch:
+        named = scratch.store(songplays.select("user_id", "start_time", F.col("artist_id").alias("name")))
+        # Artists are numbered in the order of their ids, so ties fall as they would among the ids.
+        numbers = scan_table(named.select("name").distinct(), ["name"], {"number": sum_before(F.lit(1))})
+        numbers = scratch.store(numbers.select("name", F.col("number").cast("int").alias("artist_id")))
+        plays = skew_join(named, numbers, ["name"]).drop("name")
+        listeners = Groups.of(plays, ["user_id"], like=named).distinct()
+        related = scratch.store(related_artists(listeners))
+        heard = scratch.store(listeners.aggregate(["artist_id"], F.log1p(F.count("*")).alias("liking")).rows())
+
+        best = scratch.store(_best(finalists(heard, related, places, floors, block_rows, scratch), places))
+        lists = skew_join(_topped_up(best, heard.drop("liking"), places), numbers, ["artist_id"])
+        return materialize(lists.select("user_id", "place", F.col("name").alias("artist_id"), "score"))
 
 
 def related_artists(listeners: Groups) -> DataFrame:
