@@ -27,7 +27,7 @@ def numbered(rows: DataFrame, name: str, start: int = 0) -> Iterator[Numbered]:
     neither a sort nor a shuffle, and as the files fix the ids, a retried task assigns the same ones again.
     """
     with Scratch(rows.sparkSession) as scratch:
-        placed = scratch.store(rows).select("*", "_metadata.file_name", "_metadata.row_index")
+        placed = scratch.store_bulk(rows, "_metadata.file_name", "_metadata.row_index")
         # One row per file, so no more is collected or broadcast than the list of files that Spark plans with.
         sizes = dict(sorted(placed.groupBy("file_name").count().collect()))
         first_ids = zip(sizes, accumulate(sizes.values(), initial=start))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +26,14 @@ class HotKeys:
 
     A key is hot if it has more rows than an average shuffle partition, so there are fewer hot keys than
     partitions, and more than ``spark.starmart.maxGroupRows``. Which keys count as hot affects only how work is
-    spread, never a result, so a sample is enough to find them. ``strategy`` is a join hint for the right side.
+    spread, never a result, so a sample is enough to find them. ``strategy`` is a join hint for the right side,
+    and ``table_rows`` is the size of the table as the sample has it.
     """
 
     keys: tuple[str, ...]
     pieces: dict[int, int]
     strategy: str | None = None
+    table_rows: int = field(default=0, compare=False)
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -47,7 +49,7 @@ class HotKeys:
             for key, count in counts.items()
             if count > limit
         }
-        return cls(tuple(keys), pieces)
+        return cls(tuple(keys), pieces, table_rows=round(total / fraction))
 
     @classmethod
     def for_join(cls, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -62,10 +64,12 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
+    def is_hot(self) -> Column:
+        return F.xxhash64(*self.keys).isin(list(self.pieces))
+
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys and the rows of hot keys."""
-        is_hot = F.xxhash64(*self.keys).isin(list(self.pieces))
-        return rows.where(~is_hot), rows.where(is_hot)
+        return rows.where(~self.is_hot()), rows.where(self.is_hot())
 
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join on the keys.

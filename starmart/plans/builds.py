@@ -11,17 +11,21 @@ from pyspark.sql import functions as F
 from starmart.functions import clock
 from starmart.operators.bloom import possibly_in
 from starmart.operators.frames import new_rows
+from starmart.operators.sizing import task_count
 from starmart.plans.facts import Staged, add_deliveries, deliveries_playing
 from starmart.schema import INT, SONGPLAYS, STAGING_EVENTS, STRING, TIME, Field, TableSpec
 from starmart.scratch import cached
 from starmart.session import concurrently
 from starmart.star import fact
 from starmart.star.dimensions import dimension_rows
-from starmart.warehouse import Table, Warehouse
+from starmart.star.log import play_events
+from starmart.warehouse import Table, Warehouse, folder_week
 
 # One row when a build begins (without a table name) and one for each table that it has committed.
 BUILD_JOURNAL = TableSpec("build_journal", (Field("build_no", INT), Field("run_no", INT), Field("table_name", STRING)))
 
+_MAX_FILES_PER_TASK = 64
+
 
 @dataclass(frozen=True)
 class _Run:
@@ -43,15 +47,20 @@ def refresh(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, stop_af
     A failed write ends the run and leaves the earlier commits; ``stop_after`` ends it on purpose after the
     named table. Either way ``resume`` finishes the build.
     """
-    return store_star(warehouse, star_rows(events, catalog), stop_after)
+    return store_star(warehouse, star_rows(events, catalog), stop_after, events)
 
 
-def store_star(warehouse: Warehouse, star: dict[TableSpec, DataFrame], stop_after: str | None = None) -> list[str]:
-    """Like ``refresh``, with the rows of the five tables given."""
+def store_star(
+    warehouse: Warehouse,
+    star: dict[TableSpec, DataFrame],
+    stop_after: str | None = None,
+    events: DataFrame | None = None,
+) -> list[str]:
+    """Like ``refresh``, with the rows of the five tables given. Knowing their ``events`` can save a shuffle."""
     journal = warehouse.table(BUILD_JOURNAL)
     run = _Run(_latest_run(journal).build_no + 1, 1)
     journal.append_values([(run.build_no, run.run_no, None)])
-    return _write_star(journal, run, star, stop_after)
+    return _write_star(journal, run, star, events, stop_after)
 
 
 def resume(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> list[str]:
@@ -63,12 +72,14 @@ def resume(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> list[
     latest = _latest_run(journal)
     if not latest.build_no:
         return refresh(warehouse, events, catalog)
-    return _write_star(journal, _Run(latest.build_no, latest.run_no + 1, latest.finished), star_rows(events, catalog))
+    run = _Run(latest.build_no, latest.run_no + 1, latest.finished)
+    return _write_star(journal, run, star_rows(events, catalog), events)
 
 
 def append_star(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> None:
     """Append the whole star of these staged rows to the tables, whatever they hold. Fact keys carry on."""
-    appends = (partial(warehouse.table(spec).append, rows) for spec, rows in star_rows(events, catalog).items())
+    star, scattered = star_rows(events, catalog), _scattered_tables(events)
+    appends = (partial(warehouse.table(spec).append, rows, spec not in scattered) for spec, rows in star.items())
     concurrently(warehouse.spark, *appends)
 
 
@@ -104,13 +115,25 @@ def _latest_run(journal: Table) -> _Run:
     return _Run(build_no, run_no, frozenset(entry.table_name for entry in entries if entry.build_no == build_no))
 
 
+def _scattered_tables(events: DataFrame | None) -> list[TableSpec]:
+    """The tables that need no regrouping by week: the fact, if each task has enough rows of a week for a file."""
+    if events is None or (tasks := task_count(events.sparkSession, events.count())) <= 1:
+        return []
+    tasks = max(tasks, events.sparkSession.sparkContext.defaultParallelism)
+    plays = play_events(events).select(F.col("ts").alias("start_time"))
+    # The calendar bounds the number of weeks.
+    weeks = [count for _, count in plays.groupBy(folder_week(SONGPLAYS)).count().collect()]
+    files = sum(min(tasks, count) for count in weeks)
+    return [SONGPLAYS] if files <= _MAX_FILES_PER_TASK * task_count(events.sparkSession, sum(weeks)) else []
+
+
 def _write_star(
-    journal: Table, run: _Run, star: dict[TableSpec, DataFrame], stop_after: str | None = None
+    journal: Table, run: _Run, star: dict[TableSpec, DataFrame], events: DataFrame | None, stop_after: str | None = None
 ) -> list[str]:
-    written = []
+    written, scattered = [], _scattered_tables(events)
     for spec, rows in star.items():
         if spec.name not in run.finished:
-            journal.warehouse.table(spec).replace(rows)
+            journal.warehouse.table(spec).replace(rows, regroup=spec not in scattered)
             journal.append_values([(run.build_no, run.run_no, spec.name)])
             written.append(spec.name)
         if spec.name == stop_after:

@@ -15,8 +15,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import files
+from starmart.operators.sizing import read_in_splits
 
 RUN_ID = uuid.uuid4().hex[:12]
+BULK_COMPRESSION = "zstd"
 
 
 def run_folder(spark: SparkSession) -> str:
@@ -61,6 +63,12 @@ class Scratch:
         rows.write.parquet(location)
         return self._spark.read.schema(rows.schema).parquet(location)
 
+    def store_bulk(self, rows: DataFrame, *hidden: str) -> DataFrame:
+        """Like ``store``, for tables as large as the log: they are compressed harder and read in small splits."""
+        location = f"{self.folder}/{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(location, compression=BULK_COMPRESSION)
+        return read_in_splits(self._spark, rows.schema, location, *hidden)
+
     @contextmanager
     def kept_on_failure(self) -> Iterator[None]:
         """If this block fails, leave the folder for the run that finishes the work."""

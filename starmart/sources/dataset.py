@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.sizing import read_in_splits
 from starmart.schema import SONGPLAY_COLUMNS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TableSpec
 from starmart.sources.feeds import LOG_LINES, SONG_FILES, Feeds
 from starmart.sources.folders import MAX_BATCH_BYTES, stream_table
@@ -65,7 +66,7 @@ class Dataset:
         return stream_table(self.spark, self._location(spec), spec, max_batch_bytes)
 
     def _read(self, spec: TableSpec) -> DataFrame:
-        return self.spark.read.schema(spec.schema).parquet(self._location(spec))
+        return read_in_splits(self.spark, spec.schema, self._location(spec))
 
     def _location(self, spec: TableSpec) -> str:
         if holds_table(self.spark, self.folder, spec):

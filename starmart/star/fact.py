@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.bloom import possibly_in
 from starmart.operators.frames import filled, new_rows
-from starmart.operators.skew import skew_join
+from starmart.operators.sizing import gathered
+from starmart.operators.skew import HotKeys, skew_join
 from starmart.schema import SONGPLAY_COLUMNS
-from starmart.star.log import TRACK, play_events
+from starmart.star.log import SESSION, TRACK, by_client, play_events
 
 SONG_IDS = ("song_id", "artist_id")
 PLAY_COLUMNS = tuple(column for column in SONGPLAY_COLUMNS if column not in SONG_IDS)
@@ -49,5 +50,22 @@ def matched_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def songplay_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The distinct fact rows, without their generated key."""
-    return matched_plays(events, catalog).distinct()
+    """The distinct fact rows, without their generated key.
+
+    Plays are shuffled once. If that is to meet a large catalogue, the copies of a play meet too and are dropped there.
+    Only rows that can repeat across tasks are shuffled again: those of hits, and of ids listed under several tracks.
+    """
+    plays, listings = matchable_plays(events), identified_tracks(catalog)
+    hits = HotKeys.for_join(plays, listings.distinct(), TRACK)
+    if hits.strategy == "broadcast":
+        return hits.join(plays, listings.distinct()).select(SONGPLAY_COLUMNS).distinct()
+
+    may_repeat = (F.count("*").over(Window.partitionBy(*SONG_IDS)) > 1) | hits.is_hot()
+    tracks = listings.repartition(*SONG_IDS).distinct().withColumn("may_repeat", may_repeat)
+    plain, doubtful = tracks.where("NOT may_repeat"), tracks.where("may_repeat")
+    # Columns that neighbouring rows share come first, which lets a shuffle compress them as one run.
+    plays = plays.select(*dict.fromkeys(("user_agent", "level", "location", *SESSION, *PLAY_COLUMNS, *TRACK)))
+    once_each = gathered(by_client(hits.split(plays)[0]), hits.table_rows, *TRACK).distinct()
+    settled = once_each.join(plain.hint("merge"), list(TRACK)).select(SONGPLAY_COLUMNS)
+    others = hits.join(by_client(possibly_in(plays, doubtful, TRACK)), doubtful)
+    return settled.union(others.select(SONGPLAY_COLUMNS).distinct())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.hashing import FINGERPRINT_COLUMNS, fingerprint
 from starmart.operators.frames import filled
+from starmart.operators.sizing import side_by_side
 from starmart.schema import LOG_COLUMNS
 
 PLAY_PAGE = "NextSong"
@@ -43,6 +44,11 @@ def play_events(events: DataFrame) -> DataFrame:
     return events.where(is_play() & filled("ts", "user_id"))
 
 
+def by_client(rows: DataFrame) -> DataFrame:
+    """Log rows ordered for a shuffle by their longest repeated values."""
+    return side_by_side(rows, "user_agent", "location")
+
+
 def identified(events: DataFrame, *columns: str) -> DataFrame:
     """Narrow log rows to ``columns`` and their identity: user, time and a fingerprint of all log columns.
 

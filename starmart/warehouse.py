@@ -27,6 +27,7 @@ from starmart import files, scratch
 from starmart.functions import clock
 from starmart.operators.frames import arrow_table, small_frame
 from starmart.operators.keys import numbered
+from starmart.operators.sizing import read_in_splits
 from starmart.schema import STRING, TIMESTAMP, Field, TableSpec
 
 # What a marker can say: nothing is under way; new rows wait in the pending table; they wait and the old are gone.
@@ -136,9 +137,11 @@ class Table:
         rows = self.spark.table(self.name)
         return rows if whole else rows.select(self.spec.columns)
 
-    def snapshot(self) -> DataFrame:
+    def snapshot(self, whole: bool = False) -> DataFrame:
         """The rows stored now. Their files are listed once for all readers, and Spark knows their size."""
-        return self.spark.read.schema(self.spec.schema).parquet(self.location).select(self.spec.columns)
+        if whole:
+            return read_in_splits(self.spark, self.read(whole=True).schema, self.location)
+        return read_in_splits(self.spark, self.spec.schema, self.location).select(self.spec.columns)
 
     def read_partitions(self, values: Collection[date], whole: bool = False) -> DataFrame:
         """The rows of some partitions; the files of the others are not listed."""
@@ -199,17 +202,17 @@ class Table:
             files.move(self.spark, f"{folder}/{name}", f"{self.location}/{name}")
         self._declare_partitions([name for name in names if files.exists(self.spark, f"{self.location}/{name}")])
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, regroup: bool = True) -> None:
         """Replace all rows, with rows that may be computed from the table itself.
 
         They are first stored in full beside the table. If the job stops after that, the next one to open the
         table finishes the exchange, so either the old or the new rows always survive.
         """
         if self.is_empty():
-            self.append(rows)
+            self.append(rows, regroup)
             return
         self.warehouse.drop(self._pending_spec)
-        self.warehouse.table(self._pending_spec).append(rows)
+        self.warehouse.table(self._pending_spec).append(rows, regroup)
         self._mark(_REPLACING)
         self._publish_pending()
 
@@ -286,12 +289,13 @@ class Table:
         return 0 if (greatest := self.greatest(self.spec.key)) is None else greatest + 1
 
     def _write(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.write.option("compression", scratch.BULK_COMPRESSION)
         if not self.spec.bucket_by:
-            rows.write.parquet(folder, partitionBy=self.spec.partition and self.spec.partition.name)
+            writer.parquet(folder, partitionBy=self.spec.partition and self.spec.partition.name)
             return
         # Spark writes buckets only for a table of its catalog. Dropping one with a given path leaves its files.
         carrier = f"`{self.warehouse.database}`.`write_{uuid.uuid4().hex}`"
-        rows.write.bucketBy(*self.spec.bucket_by).saveAsTable(carrier, "parquet", path=folder)
+        writer.bucketBy(*self.spec.bucket_by).saveAsTable(carrier, "parquet", path=folder)
         self.spark.sql(f"DROP TABLE {carrier}")
 
     def _unfinished_writes(self) -> list[tuple[str, str]]:

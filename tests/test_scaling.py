@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 from random import Random
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from starmart.functions.clock import DAY_MS, midnight_ms
 from starmart.models import recommend
 from starmart.operators.frames import small_frame
-from tests.helpers import assert_same_rows, plan_of
+from starmart.plans import queries as jobs
+from starmart.star import fact
+from tests import odd_data
+from tests.helpers import assert_same_rows, catalog_of, events_of, plan_of
 
 
 @pytest.fixture
@@ -37,3 +42,56 @@ def test_recommendation_terms_never_become_rows_and_blocks_change_no_list(spark,
     whole = recommend.recommendations(plays, places=3, floors=())
     assert not any("liking * affinity" in plan for plan in written)
     assert_same_rows(recommend.recommendations(plays, places=3, floors=(0.03, 0.005), block_rows=70), whole)
+
+
+@pytest.fixture(scope="module")
+def log_dir(spark, tmp_path_factory) -> str:
+    """600 plays, each delivered twice, by 60 users: a third in November and the others in December."""
+    folder, plays = tmp_path_factory.mktemp("log"), []
+    for number in range(600):
+        user, day = number % 60, date(2024, 11 if number % 60 < 20 else 12, 8 + number // 300)
+        track = {"artist": f"Band {number % 7}", "song": f"Tune {number % 70}"}
+        plays.append({**track, "user_id": user, "ts": midnight_ms(day) + 1000 * number, "delivery_date": day})
+    songs = [{"artist_name": f"Band {n % 7}", "title": f"Tune {n}", "song_id": f"S{n}"} for n in range(70)]
+    events_of(spark, *plays, *plays).coalesce(1).write.parquet(str(folder / "staged_events.parquet"))
+    catalog_of(spark, *songs).write.parquet(str(folder / "staged_songs.parquet"))
+    odd = odd_data.write_tables(tmp_path_factory.mktemp("feeds"), size=0)
+    for name in ("log_lines", "song_files", "log_paths"):
+        (folder / f"{name}.parquet").symlink_to(f"{odd}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture
+def small_tasks(spark):
+    """A session in which a task is meant to hold 100 rows, and samples hold every row."""
+    session = spark.newSession()
+    session.conf.set("spark.starmart.taskRows", "100")
+    session.conf.set("spark.starmart.maxGroupRows", "100")
+    return session
+
+
+def tasks_by(keys: str, *plans: str) -> list[int]:
+    """The number of partitions of each shuffle whose keys end in these."""
+    return [int(tasks) for plan in plans for tasks in re.findall(rf"hashpartitioning\(.*{keys}, (\d+)\)", plan)]
+
+
+def regroups_the_fact(plans: list[str]) -> bool:
+    of_the_fact = [plan for plan in plans if "song_id" in plan and "week_start" in plan]
+    assert of_the_fact
+    return bool(tasks_by("week_start", *of_the_fact))
+
+
+def test_a_play_under_two_titles_of_one_song_is_one_songplay_and_others_are_shuffled_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    events = events_of(session, *({"ts": DAY_MS, "song": song} for song in ("Tune", "Tune II", "Air") * 2))
+    catalog = catalog_of(session, {}, {}, {"title": "Tune II"}, {"song_id": "S2"}, {"title": "Air", "song_id": "S3"})
+    songplays = fact.songplay_rows(events, catalog)
+    assert bare_plan(songplays).splitlines()[1] == "+- Union"
+    assert sorted(row.song_id for row in songplays.collect()) == ["S1", "S2", "S3"]
+
+
+def test_large_appends_number_the_fact_without_regrouping_it(small_tasks, log_dir, written):
+    report = jobs.rerun_etl_append(small_tasks, log_dir).where("table_name = 'songplays'")
+    assert_same_rows(report, [(1, "songplays", 600, 599), (2, "songplays", 1200, 1199)])
+    assert not regroups_the_fact(written)
