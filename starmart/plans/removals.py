@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions import clock
 from starmart.operators.arrivals import Arrivals
-from starmart.operators.bloom import possibly_in
+from starmart.operators.bloom import possibly_in, split_by_presence
 from starmart.operators.frames import filled, new_rows, union_all
-from starmart.operators.skew import skew_join
+from starmart.operators.skew import is_small, skew_join
 from starmart.plans.etl import staged_rows
 from starmart.plans.facts import Staged, plays_of
 from starmart.schema import (
@@ -137,18 +137,31 @@ def _delete(table: Table, lost: DataFrame, weeks: Collection[date] | None = None
     """Delete the rows that agree with one of the ``lost`` rows on its columns, nulls counting as equal."""
     if lost.isEmpty():
         return
+    identity = F.struct(lost.columns).alias("identity")
 
     def remaining(rows: DataFrame) -> DataFrame:
-        identity = F.struct(lost.columns).alias("identity")
-        return skew_join(rows.select("*", identity), lost.select(identity), ["identity"], "left_anti")
+        return _joined_in_place(table, rows.select("*", identity), lost.select(identity), "identity", "left_anti")
 
     if table.spec.week_of:
         weeks = table.weeks_of(lost) if weeks is None else weeks
-        table.replace_partitions(remaining(table.read_partitions(weeks)), weeks)
+        table.replace_partitions(remaining(_stored(table, weeks)), weeks, regroup=False)
     else:
         table.replace(remaining(table.read()))
 
 
+def _stored(table: Table, partitions: Collection[date]) -> DataFrame:
+    return table.snapshot(whole=True).where(F.col(table.spec.partition.name).isin(list(partitions)))
+
+
+def _joined_in_place(table: Table, rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """A left or anti join that leaves a table's rows together by folder. Only those that may match are shuffled."""
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    suspects, others = split_by_presence(rows, lookup, [key])
+    joined = skew_join(suspects, lookup, [key], how)
+    return union_all([others, joined.hint("rebalance", table.spec.partition.name) if table.spec.partition else joined])
+
+
 def _rows_per_subject(table: Table, lost: DataFrame, name: str) -> DataFrame:
     """The number of stored rows of each user, song, artist or second that one of the ``lost`` rows is about."""
     column = F.col("user_id" if table.spec == SONGPLAYS else table.spec.key)

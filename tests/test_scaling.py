@@ -95,3 +95,9 @@ def test_large_appends_number_the_fact_without_regrouping_it(small_tasks, log_di
     report = jobs.rerun_etl_append(small_tasks, log_dir).where("table_name = 'songplays'")
     assert_same_rows(report, [(1, "songplays", 600, 599), (2, "songplays", 1200, 1199)])
     assert not regroups_the_fact(written)
+
+
+def test_a_retraction_leaves_the_remaining_songplays_unshuffled(small_tasks, log_dir, written):
+    report = jobs.retract_deliveries(small_tasks, log_dir).where("table_name = 'songplays'")
+    assert_same_rows(report, [("songplays", str(user), 10, 5) for user in range(20, 60)])
+    assert not regroups_the_fact(written)
