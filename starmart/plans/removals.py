@@ -101,9 +101,9 @@ def erase_inactive(warehouse: Warehouse, cutoff: date) -> DataFrame:
     _delete(users, expired)
     dates = [day for (day,) in theirs(staging).select("delivery_date").distinct().collect()]
     marked = expired.withColumn("is_erased", F.lit(True))
-    events = skew_join(staging.read_partitions(dates, whole=True), marked, ["user_id"], "left")
+    events = _joined_in_place(staging, _stored(staging, dates), marked, "user_id", "left")
     blanked = {name: F.when(F.col("is_erased").isNull(), F.col(name)) for name in PERSONAL_COLUMNS}
-    staging.replace_partitions(events.withColumns(blanked))
+    staging.replace_partitions(events.withColumns(blanked), regroup=False)
 
     if not union_all(theirs(table).select("user_id") for table in tables.values()).isEmpty():
         raise ErasureFailed("rows of erased users are still stored")

@@ -101,3 +101,9 @@ def test_a_retraction_leaves_the_remaining_songplays_unshuffled(small_tasks, log
     report = jobs.retract_deliveries(small_tasks, log_dir).where("table_name = 'songplays'")
     assert_same_rows(report, [("songplays", str(user), 10, 5) for user in range(20, 60)])
     assert not regroups_the_fact(written)
+
+
+def test_an_erasure_blanks_staging_without_shuffling_it(small_tasks, log_dir, written):
+    report = jobs.erase_inactive_users(small_tasks, log_dir)
+    assert_same_rows(report.drop("last_ts"), [(user, 20, 10, 1) for user in range(20)])
+    assert not tasks_by("delivery_date", *written)
