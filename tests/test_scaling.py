@@ -107,3 +107,9 @@ def test_an_erasure_blanks_staging_without_shuffling_it(small_tasks, log_dir, wr
     report = jobs.erase_inactive_users(small_tasks, log_dir)
     assert_same_rows(report.drop("last_ts"), [(user, 20, 10, 1) for user in range(20)])
     assert not tasks_by("delivery_date", *written)
+
+
+def test_a_daily_load_builds_on_a_fact_that_was_not_regrouped(small_tasks, log_dir, written):
+    report = jobs.load_new_deliveries(small_tasks, log_dir).where("table_name = 'songplays'")
+    assert report.first().rows_before == 600
+    assert not regroups_the_fact([plan for plan in written if "_stored" not in plan])
