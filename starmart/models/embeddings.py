@@ -3,48 +3,113 @@
 Every song starts with a pseudo-random vector. A step gives each session the direction of the sum of its songs,
 and then each song the direction of the sum of its sessions, so songs that are heard together converge. The
 model is a table throughout: nothing holds the vocabulary in memory, and no pairs of songs are formed.
+
+Sessions are dealt into blocks once. In a step a song's vector travels once to each block that has the song, and one
+sum travels back, however many of the block's sessions have heard it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.blocks import block_count, packed_blocks, unpacked
 from starmart.operators.frames import filled
 from starmart.operators.groups import Groups
-from starmart.operators.skew import HotKeys
+from starmart.operators.sizing import gathered
+from starmart.operators.skew import HotKeys, skew_join
 from starmart.scratch import Scratch, materialize
 from starmart.star.log import SESSION
 
+BLOCK_ROWS = 3_000_000
+
+_SUMS = "song bigint, vector array<double>"
+
 
-def song_vectors(songplays: DataFrame, dimensions: int = 32, min_sessions: int = 5, steps: int = 3) -> DataFrame:
-    """(song_id, sessions, embedding) with a unit vector for every song heard in at least ``min_sessions``."""
+def song_vectors(
+    songplays: DataFrame, dimensions: int = 32, min_sessions: int = 5, steps: int = 3, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """(song_id, sessions, embedding) with a unit vector for every song heard in at least ``min_sessions``.
+
+    ``block_rows`` bounds a task's memory, and changes only the order in which sums are made.
+    """
     axes = [f"x{axis}" for axis in range(dimensions)]
     with Scratch(songplays.sparkSession) as scratch:
-        heard = scratch.store(songplays.where(filled("session_id")).select(*SESSION, "song_id").distinct())
-        sessions = Groups.of(heard, SESSION)
-        sizes = heard.groupBy("song_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_sessions)
-        songs = scratch.store(_along_axes(sizes, _noise(dimensions), axes))
-        hits = HotKeys.for_join(heard, songs, ["song_id"])
+        plays = scratch.store_bulk(songplays.where(filled(*SESSION)).select(*SESSION, "song_id"))
+        long_sessions = HotKeys.of(plays, SESSION)
+        named = scratch.store_bulk(Groups.around(plays, long_sessions).distinct().rows())
+        sizes = named.groupBy("song_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_sessions)
+        # The steps work on numbers. Storing these fixes them for good.
+        known = scratch.store(sizes.withColumn("song", F.monotonically_increasing_id()))
+        heard, hot = long_sessions.split(skew_join(named, known.drop("size"), ["song_id"]).select(*SESSION, "song"))
+        hot = scratch.store(hot) if long_sessions else None
+        count = block_count(named.sparkSession, named.count(), block_rows)
+        heard = heard.withColumn("block", F.pmod(F.hash(*SESSION), F.lit(count)))
+        blocks = scratch.store(packed_blocks(heard, count, _session_arrays))
+        routes = blocks.mapInArrow(_songs_of, "song bigint, block int").groupBy("song")
+        routes = scratch.store(known.join(routes.agg(F.collect_list("block").alias("blocks")), "song", "left"))
+
+        songs = _along_axes(routes, _noise(dimensions), axes)
         for step in range(1, steps + 1):
             # A song that is in every session says little about any of them.
-            damped = songs.selectExpr("song_id", *(f"float({axis} / pow(size, 0.25)) AS {axis}" for axis in axes))
-            contexts = _with_session_vectors(sessions, damped, hits, axes)
-            songs = _directions(contexts, ["song_id"], axes).where(F.col("size") >= min_sessions)
+            damped = F.array([F.expr(f"float({axis} / pow(size, 0.25))") for axis in axes]).alias("vector")
+            sent = songs.select("song", damped, "blocks").select(F.explode("blocks").alias("block"), "song", "vector")
+            sides = [side.repartitionById(count, "block").groupBy("block") for side in (blocks, sent)]
+            sums = sides[0].cogroup(sides[1]).applyInArrow(_block_sums, _SUMS)
+            if long_sessions:
+                sums = sums.union(_hot_sums(hot, songs.select("song", damped), axes))
+            sums = _in_columns(gathered(sums, long_sessions.table_rows, "song"), axes)
+            songs = _directions(sums, ["song"], axes).drop("size").join(routes.hint("shuffle_hash"), "song")
             songs = _centred(materialize(songs) if step == steps else scratch.store(songs), axes)
+        songs = songs if steps else materialize(songs)
     return songs.select("song_id", F.col("size").alias("sessions"), F.array(axes).alias("embedding"))
 
 
-def _with_session_vectors(sessions: Groups, songs: DataFrame, hits: HotKeys, axes: list[str]) -> DataFrame:
-    """Each (session, song) with the direction of the sum of that session's song vectors."""
-    vectors = sessions.transform(lambda heard: _directions(hits.join(heard, songs), SESSION, axes).drop("size"))
-    ordinary = sessions.ordinary.join(vectors.ordinary, list(SESSION))
-    if sessions.hot is None:
-        return ordinary
+def _session_arrays(user: np.ndarray, session: np.ndarray, song: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A block's distinct songs, the length of each session, and the sessions' songs as places among those."""
+    order = np.lexsort((song, session, user))
+    user, session = user[order], session[order]
+    firsts = np.flatnonzero((user[1:] != user[:-1]) | (session[1:] != session[:-1])) + 1
+    songs, heard = np.unique(song[order], return_inverse=True)
+    return songs, np.diff(firsts, prepend=0, append=len(order)).astype(np.int32), heard.astype(np.int32)
+
+
+def _songs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block, packed in zip(*batch.columns):
+            songs = unpacked(packed)[0]
+            yield pa.record_batch({"song": songs, "block": pa.repeat(block, len(songs))})
+
+
+def _block_sums(block: pa.Table, sent: pa.Table) -> pa.Table:
+    """For each song of a block, the sum of the directions of its sessions there."""
+    songs, lengths, heard = unpacked(block["packed"][0])
+    session, heard = np.repeat(np.arange(len(lengths)), lengths), heard.astype(np.intp)
+    vectors = sent["vector"].combine_chunks().flatten().to_numpy().reshape(len(songs), -1)
+    order = np.argsort(sent["song"].to_numpy())
+    contexts = [np.bincount(session, axis[order][heard]) for axis in vectors.T]
+    norm = np.sqrt(sum(axis * axis for axis in contexts)) + 1e-300
+    sums = np.empty(vectors.shape)
+    for place, axis in enumerate(contexts):
+        sums[:, place] = np.bincount(heard, (axis / norm).astype(np.float32)[session])
+    offsets = np.arange(0, sums.size + 1, sums.shape[1], np.int32)
+    return pa.table({"song": songs, "vector": pa.ListArray.from_arrays(offsets, sums.ravel())})
+
+
+def _hot_sums(heard: DataFrame, songs: DataFrame, axes: list[str]) -> DataFrame:
+    """Each song of the sessions that are too long for a block, with that session's direction."""
+    contexts = _directions(_in_columns(heard.join(songs.hint("merge"), "song"), axes), SESSION, axes)
     # There are fewer hot sessions than shuffle partitions, and each has one vector.
-    return ordinary.unionByName(sessions.hot.join(F.broadcast(vectors.hot), list(SESSION)))
+    return heard.join(F.broadcast(contexts), list(SESSION)).select("song", F.array(axes).alias("vector"))
+
+
+def _in_columns(rows: DataFrame, axes: list[str]) -> DataFrame:
+    """Replace ``vector`` by one column per axis, which Spark can sum in place."""
+    return rows.selectExpr("*", *(f"vector[{place}] AS {axis}" for place, axis in enumerate(axes))).drop("vector")
 
 
 def _noise(dimensions: int) -> Column:
@@ -67,8 +132,8 @@ def _centred(songs: DataFrame, axes: list[str]) -> DataFrame:
 
 
 def _along_axes(songs: DataFrame, vector: Column, axes: list[str]) -> DataFrame:
-    """Each song with the direction of ``vector`` in one column per axis, which Spark can sum in place."""
+    """Each song with the direction of ``vector`` in one column per axis."""
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
     measured = songs.withColumn("vector", vector).withColumn("norm", norm)
     unit = measured.withColumn("vector", F.transform("vector", lambda value: (value / F.col("norm")).cast("float")))
-    return unit.selectExpr("song_id", "size", *(f"vector[{place}] AS {axis}" for place, axis in enumerate(axes)))
+    return _in_columns(unit.drop("norm", *axes), axes)

@@ -6,16 +6,17 @@ import re
 from datetime import date
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from starmart.functions.clock import DAY_MS, midnight_ms
-from starmart.models import recommend
+from starmart.models import embeddings, recommend
 from starmart.operators.frames import small_frame
 from starmart.plans import queries as jobs
 from starmart.star import fact
 from tests import odd_data
-from tests.helpers import assert_same_rows, catalog_of, events_of, plan_of
+from tests.helpers import assert_same_rows, catalog_of, events_of, huge_session, plan_of
 
 
 @pytest.fixture
@@ -113,3 +114,19 @@ def test_a_daily_load_builds_on_a_fact_that_was_not_regrouped(small_tasks, log_d
     report = jobs.load_new_deliveries(small_tasks, log_dir).where("table_name = 'songplays'")
     assert report.first().rows_before == 600
     assert not regroups_the_fact([plan for plan in written if "_stored" not in plan])
+
+
+def test_song_vectors_travel_by_block_and_do_not_depend_on_blocks_or_long_sessions(spark, written):
+    random = Random(7)
+    rows = [(user, 1, f"S{random.randrange(200)}") for user in range(90) for _ in range(4)]
+    rows += [(0, 2, f"S{song}") for song in range(200)]
+
+    def vectors(session, **options) -> np.ndarray:
+        plays = small_frame(session, rows, "user_id bigint, session_id bigint, song_id string")
+        songs = embeddings.song_vectors(plays, dimensions=4, min_sessions=1, steps=2, **options)
+        return np.array([song.embedding for song in sorted(songs.collect())])
+
+    whole = vectors(spark)
+    assert not tasks_by("user_id, session_id", *(plan for plan in written if "x0" in plan))
+    assert whole.shape == (200, 4)
+    assert vectors(huge_session(spark), block_rows=100) == pytest.approx(whole, abs=1e-5)
