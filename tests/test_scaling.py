@@ -130,3 +130,8 @@ def test_song_vectors_travel_by_block_and_do_not_depend_on_blocks_or_long_sessio
     assert not tasks_by("user_id, session_id", *(plan for plan in written if "x0" in plan))
     assert whole.shape == (200, 4)
     assert vectors(huge_session(spark), block_rows=100) == pytest.approx(whole, abs=1e-5)
+
+
+def test_a_reset_empties_a_fact_that_was_not_regrouped(small_tasks, log_dir, written):
+    assert {row.row_count for row in jobs.reset_warehouse(small_tasks, log_dir).collect()} == {0}
+    assert not regroups_the_fact(written)
