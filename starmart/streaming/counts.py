@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from starmart.functions import clock
 from starmart.operators.frames import filled, union_all
 from starmart.operators.ranking import top_per_group
+from starmart.operators.sizing import gathered
 from starmart.schema import BIGINT, DELIVERY_DATE, INT, STRING, TIMESTAMP, WHOLE_DECIMAL, Field, TableSpec
-from starmart.star.log import identified, play_events, seconds_total
+from starmart.star.log import REQUEST_IDENTITY, identified, play_events, seconds_total
 from starmart.streaming.batches import IDENTITY_FIELDS, StreamJob, once_per_request
 from starmart.streaming.live import WEEK, LiveTable, Revision
 
@@ -84,7 +85,14 @@ def _ledger_entries(plays: DataFrame, booked: DataFrame) -> DataFrame:
 def trending_job(events: DataFrame) -> StreamJob:
     """Keep ``trending_artists``: per sliding day, the ten artists whose plays grew most over the day before."""
     plays = identified(play_events(events).where(filled("artist")), "artist")
-    return StreamJob(TRENDING_ARTISTS, plays, once_per_request(CHART_LEDGER, _revise_chart))
+    return StreamJob(TRENDING_ARTISTS, plays, once_per_request(CHART_LEDGER, _revise_chart, _unbooked))
+
+
+def _unbooked(plays: DataFrame, booked: DataFrame) -> DataFrame:
+    """The distinct plays that the ledger lacks. Few are copies, so they are grouped only after they are dealt out."""
+    both = union_all([plays, booked.withColumn("is_booked", F.lit(True))])
+    copies = gathered(both, plays.count(), *REQUEST_IDENTITY).groupBy(booked.columns)
+    return copies.agg(F.max("is_booked").alias("is_booked")).where(~filled("is_booked")).drop("is_booked")
 
 
 def _revise_chart(revision: Revision, plays: DataFrame, weeks: list[date]) -> None:
@@ -96,7 +104,9 @@ def _revise_chart(revision: Revision, plays: DataFrame, weeks: list[date]) -> No
     windows = {slide + ahead for (slide,) in plays.select("slide").distinct().collect() for ahead in _REACH}
     evidence = {window - ahead for window in windows for ahead in _REACH}
     counts = SLIDE_PLAYS.read(revision.warehouse, _weeks_of(evidence)).where(_among("slide", evidence))
-    revision.upsert(TRENDING_ARTISTS, _charts(counts, windows), _weeks_of(windows))
+    versions = revision.warehouse.table(SLIDE_PLAYS.spec).read_partitions(_weeks_of(evidence))
+    most_counts = versions.where(_among("slide", evidence)).count()
+    revision.upsert(TRENDING_ARTISTS, _charts(counts, windows, most_counts), _weeks_of(windows))
 
 
 def _weeks_of(slides: Collection[int]) -> set[date]:
@@ -108,13 +118,14 @@ def _among(column: str, numbers: Collection[int]) -> Column:
     return F.expr(f"{column} IN ({', '.join(map(str, numbers))})")
 
 
-def _charts(counts: DataFrame, windows: Collection[int]) -> DataFrame:
+def _charts(counts: DataFrame, windows: Collection[int], most_counts: int) -> DataFrame:
     """The charts of the windows that begin with these slides.
 
     Each count goes to the windows that hold it and, as their past, to the windows a day later. An artist has one
-    count per slide, so its counts can be gathered beforehand.
+    count per slide, so its counts can be gathered beforehand, in tasks sized for what ``most_counts`` will become.
     """
-    spread = counts.repartition("artist").withColumn("ahead", F.explode(F.lit(list(_REACH))))
+    by_artist = gathered(counts, most_counts * len(_REACH), "artist")
+    spread = by_artist.withColumn("ahead", F.explode(F.lit(list(_REACH))))
     spread = spread.withColumn("first_slide", F.col("slide") + F.col("ahead")).where(_among("first_slide", windows))
     inside = F.col("ahead") <= 0
     window_start = clock.timestamp_of_hour(F.col("first_slide") * SLIDE_HOURS).alias("window_start")

@@ -15,6 +15,7 @@ from starmart.models import embeddings, recommend
 from starmart.operators.frames import small_frame
 from starmart.plans import queries as jobs
 from starmart.star import fact
+from starmart.streaming.queries import stream_trending_artists
 from tests import odd_data
 from tests.helpers import assert_same_rows, catalog_of, events_of, huge_session, plan_of
 
@@ -135,3 +136,10 @@ def test_song_vectors_travel_by_block_and_do_not_depend_on_blocks_or_long_sessio
 def test_a_reset_empties_a_fact_that_was_not_regrouped(small_tasks, log_dir, written):
     assert {row.row_count for row in jobs.reset_warehouse(small_tasks, log_dir).collect()} == {0}
     assert not regroups_the_fact(written)
+
+
+def test_trending_artists_take_more_tasks_for_more_plays_and_counts(small_tasks, log_dir, written):
+    small_tasks.conf.set("spark.starmart.taskRows", "40")
+    assert stream_trending_artists(small_tasks, log_dir).count() == 4 * 4 * 7
+    assert set(tasks_by("fingerprint_b", *written)) == {30}
+    assert 6 in tasks_by("artist", *written)
