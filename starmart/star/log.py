@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.hashing import FINGERPRINT_COLUMNS, fingerprint
 from starmart.operators.frames import filled
-from starmart.operators.sizing import side_by_side
-from starmart.schema import LOG_COLUMNS
+from starmart.operators.sizing import gathered, side_by_side
+from starmart.schema import DOUBLE, LOG_COLUMNS, LOG_FIELDS
 
 PLAY_PAGE = "NextSong"
 OFFER_PAGE = "Upgrade"
@@ -20,6 +20,8 @@ PAID = "paid"
 SESSION = ("user_id", "session_id")
 TRACK = ("artist", "song")
 REQUEST_IDENTITY = ("user_id", "ts", *FINGERPRINT_COLUMNS)
+# Spark groups on a normalized form of floating-point columns, and would shuffle again for it.
+_DEALT_BY = [field.name for field in LOG_FIELDS if field.data_type != DOUBLE]
 
 
 def is_play() -> Column:
@@ -71,6 +73,6 @@ def distinct_plays(events: DataFrame, *columns: str) -> DataFrame:
 
 def compacted(events: DataFrame) -> DataFrame:
     """One row per request with all its log columns, the delivery that first brought it and its number of copies."""
-    return events.groupBy(*LOG_COLUMNS).agg(
-        F.min("delivery_date").alias("first_delivery"), F.count("*").alias("copies")
-    )
+    # Most rows have no copy, so grouping ahead of the shuffle would hold a whole split in memory and save nothing.
+    requests = gathered(events, events.count(), *_DEALT_BY).groupBy(*LOG_COLUMNS)
+    return requests.agg(F.min("delivery_date").alias("first_delivery"), F.count("*").alias("copies"))

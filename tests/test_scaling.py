@@ -14,7 +14,8 @@ from starmart.functions.clock import DAY_MS, midnight_ms
 from starmart.models import embeddings, recommend
 from starmart.operators.frames import small_frame
 from starmart.plans import queries as jobs
-from starmart.star import fact
+from starmart.sources.dataset import Dataset
+from starmart.star import fact, log
 from starmart.streaming.queries import stream_trending_artists
 from tests import odd_data
 from tests.helpers import assert_same_rows, catalog_of, events_of, huge_session, plan_of
@@ -143,3 +144,10 @@ def test_trending_artists_take_more_tasks_for_more_plays_and_counts(small_tasks,
     assert stream_trending_artists(small_tasks, log_dir).count() == 4 * 4 * 7
     assert set(tasks_by("fingerprint_b", *written)) == {30}
     assert 6 in tasks_by("artist", *written)
+
+
+def test_compaction_groups_only_after_dealing_the_log_over_enough_tasks(small_tasks, log_dir):
+    requests = log.compacted(Dataset(small_tasks, log_dir).events)
+    _, before_the_shuffle = bare_plan(requests).split("Exchange")
+    assert "Aggregate" not in before_the_shuffle and tasks_by("user_id", bare_plan(requests)) == [12]
+    assert [row.copies for row in requests.collect()] == [2] * 600
