@@ -27,7 +27,7 @@ from starmart.schema import INT, SONGPLAY_COLUMNS, STAGING_EVENTS, STAGING_SONGS
 from starmart.scratch import materialize
 from starmart.session import concurrently, overridden
 from starmart.star import fact
-from starmart.star.log import TRACK, is_play
+from starmart.star.log import TRACK, by_client, is_play
 from starmart.warehouse import Table, Warehouse
 
 _SHARD = Field("shard", INT)
@@ -58,7 +58,7 @@ class _Layout:
         return json.dumps([(hot.keys, list(hot.pieces.items())) for hot in (self.artists, self.tracks)])
 
     def dealt(self, events: DataFrame) -> DataFrame:
-        return self._sharded(events, partial(piece_of, events))
+        return by_client(self._sharded(events, partial(piece_of, events)))
 
     def copied(self, catalog: DataFrame) -> DataFrame:
         def copies(pieces: Column) -> Column:

@@ -78,7 +78,9 @@ def colocated_load(staging: ColocatedStaging, feeds: Feeds) -> list[Delivery]:
     """Like ``full_load``, with staging tables that are distributed by artist name and matched without a shuffle."""
     _, outcomes = _stage_into(staging.events, staging.catalog, feeds)
     with staging.songplay_rows() as songplays:
-        builds.store_star(staging.events.warehouse, {SONGPLAYS: songplays, **dimension_rows(*staging.rows())})
+        staged = staging.rows()
+        star = {SONGPLAYS: songplays, **dimension_rows(*staged)}
+        builds.store_star(staging.events.warehouse, star, events=staged.events)
     return outcomes
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import io
 import json
+import math
 import uuid
 from collections.abc import Collection, Iterable, Sequence
 from contextlib import nullcontext
@@ -27,7 +28,7 @@ from starmart import files, scratch
 from starmart.functions import clock
 from starmart.operators.frames import arrow_table, small_frame
 from starmart.operators.keys import numbered
-from starmart.operators.sizing import read_in_splits
+from starmart.operators.sizing import read_in_splits, task_count
 from starmart.schema import STRING, TIMESTAMP, Field, TableSpec
 
 # What a marker can say: nothing is under way; new rows wait in the pending table; they wait and the old are gone.
@@ -394,7 +395,7 @@ class Table:
         return [*fields, self.spec.partition] if self.spec.week_of else fields
 
     def _laid_out(self, rows: DataFrame, regroup: bool, without: str | None) -> DataFrame:
-        """The stored columns, regrouped so that a bucket or a small partition gets one file, a large one several."""
+        """The stored columns, regrouped so that a small bucket or partition gets one file, a large one several."""
         if self.spec.week_of:
             rows = rows.withColumn(self.spec.partition.name, folder_week(self.spec))
         given = {*rows.columns, *self.spec.columns}
@@ -405,7 +406,10 @@ class Table:
         }
         rows = rows.selectExpr(*(f"CAST({v} AS {f.data_type.simpleString()}) AS `{f.name}`" for f, v in values.items()))
         if self.spec.bucket_by:
-            return rows.repartition(*self.spec.bucket_by)
+            buckets, *keys = self.spec.bucket_by
+            # With a multiple of the buckets, each task still holds rows of one bucket only.
+            files_each = max(1, math.ceil(task_count(self.spark, rows.count()) / buckets))
+            return rows.repartition(buckets * files_each, *keys)
         if regroup and self.spec.partition:
             rows = rows.hint("rebalance", self.spec.partition.name)
         # Sorted by time, a week's files let a read of some dates skip the row groups of the others.

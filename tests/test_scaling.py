@@ -14,9 +14,11 @@ from starmart.functions.clock import DAY_MS, midnight_ms
 from starmart.models import embeddings, recommend
 from starmart.operators.frames import small_frame
 from starmart.plans import queries as jobs
+from starmart.plans.colocation import ColocatedStaging
 from starmart.sources.dataset import Dataset
 from starmart.star import fact, log
 from starmart.streaming.queries import stream_trending_artists
+from starmart.warehouse import Warehouse
 from tests import odd_data
 from tests.helpers import assert_same_rows, catalog_of, events_of, huge_session, plan_of
 
@@ -151,3 +153,11 @@ def test_compaction_groups_only_after_dealing_the_log_over_enough_tasks(small_ta
     _, before_the_shuffle = bare_plan(requests).split("Exchange")
     assert "Aggregate" not in before_the_shuffle and tasks_by("user_id", bare_plan(requests)) == [12]
     assert [row.copies for row in requests.collect()] == [2] * 600
+
+
+def test_large_buckets_are_written_by_several_tasks(small_tasks, log_dir, tmp_path):
+    data, staging = Dataset(small_tasks, log_dir), ColocatedStaging(Warehouse.open(small_tasks, str(tmp_path)), 2)
+    staging.store(data.events, data.catalog)
+    assert len(staging.events.read().inputFiles()) > 2
+    with staging.songplay_rows() as songplays:
+        assert_same_rows(songplays, data.songplays)
