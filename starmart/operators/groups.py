@@ -16,6 +16,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starmart.operators.sizing import gathered, task_count
 from starmart.operators.skew import HotKeys
 from starmart.scratch import materialize
 from starmart.session import shuffle_partitions
@@ -106,8 +107,12 @@ class Groups:
         """Group on keys whose hot values are known. Rows about to be multiplied are ``growing`` and use all tasks."""
         keys = list(hot_keys.keys)
         ordinary, hot = hot_keys.split(rows) if hot_keys else (rows, None)
-        partitioning = [shuffle_partitions(rows.sparkSession), *keys] if growing else keys
-        return cls(keys, ordinary.repartition(*partitioning), hot, sum(hot_keys.pieces.values()))
+        if growing:
+            tasks = max(shuffle_partitions(rows.sparkSession), task_count(rows.sparkSession, hot_keys.table_rows))
+            ordinary = ordinary.repartition(tasks, *keys)
+        else:
+            ordinary = gathered(ordinary, hot_keys.table_rows, *keys)
+        return cls(keys, ordinary, hot, sum(hot_keys.pieces.values()))
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Groups:
         """Apply a step that keeps the keys and never combines rows of different groups."""

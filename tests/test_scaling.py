@@ -15,6 +15,7 @@ from starmart.models import embeddings, recommend
 from starmart.operators.frames import small_frame
 from starmart.plans import queries as jobs
 from starmart.plans.colocation import ColocatedStaging
+from starmart.reports import sequences
 from starmart.sources.dataset import Dataset
 from starmart.star import fact, log
 from starmart.streaming.queries import stream_trending_artists
@@ -161,3 +162,8 @@ def test_large_buckets_are_written_by_several_tasks(small_tasks, log_dir, tmp_pa
     assert len(staging.events.read().inputFiles()) > 2
     with staging.songplay_rows() as songplays:
         assert_same_rows(songplays, data.songplays)
+
+
+def test_track_successors_take_more_tasks_for_more_plays(small_tasks, log_dir):
+    successors = sequences.track_successors(Dataset(small_tasks, log_dir).events)
+    assert set(tasks_by("user_id, session_id", bare_plan(successors))) == {12}
