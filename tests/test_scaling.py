@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starmart.functions.clock import DAY_MS, midnight_ms
+from starmart.graphs import artists
 from starmart.models import embeddings, recommend
 from starmart.operators.frames import small_frame
 from starmart.plans import queries as jobs
@@ -167,3 +168,9 @@ def test_large_buckets_are_written_by_several_tasks(small_tasks, log_dir, tmp_pa
 def test_track_successors_take_more_tasks_for_more_plays(small_tasks, log_dir):
     successors = sequences.track_successors(Dataset(small_tasks, log_dir).events)
     assert set(tasks_by("user_id, session_id", bare_plan(successors))) == {12}
+
+
+def test_the_flow_between_artists_takes_more_tasks_for_more_plays(small_tasks, log_dir, written):
+    ranks = artists.flow_rank(Dataset(small_tasks, log_dir).events, steps=1)
+    assert sum(row.score for row in ranks.collect()) == pytest.approx(1)
+    assert tasks_by("user_id, session_id", *written) == [12]
