@@ -174,3 +174,12 @@ def test_the_flow_between_artists_takes_more_tasks_for_more_plays(small_tasks, l
     ranks = artists.flow_rank(Dataset(small_tasks, log_dir).events, steps=1)
     assert sum(row.score for row in ranks.collect()) == pytest.approx(1)
     assert tasks_by("user_id, session_id", *written) == [12]
+
+
+def test_staging_is_read_in_bounded_splits_without_changing_the_session(small_tasks, log_dir):
+    whole = Dataset(small_tasks, log_dir).events
+    small_tasks.conf.set("spark.starmart.splitBytes", "2000")
+    settings, events = small_tasks.conf.getAll, Dataset(small_tasks, log_dir).events
+    assert whole.rdd.getNumPartitions() == 1 < events.rdd.getNumPartitions()
+    assert events.sparkSession is small_tasks and small_tasks.conf.getAll == settings
+    assert_same_rows(events, whole)
