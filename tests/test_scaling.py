@@ -183,3 +183,9 @@ def test_staging_is_read_in_bounded_splits_without_changing_the_session(small_ta
     assert whole.rdd.getNumPartitions() == 1 < events.rdd.getNumPartitions()
     assert events.sparkSession is small_tasks and small_tasks.conf.getAll == settings
     assert_same_rows(events, whole)
+
+
+def test_a_large_refresh_numbers_the_fact_without_regrouping_it(small_tasks, log_dir, written):
+    report = jobs.refresh_star(small_tasks, log_dir, date(2024, 12, 1)).where("table_name = 'songplays'")
+    assert_same_rows(report, [("songplays", 200, 600, 600)])
+    assert not regroups_the_fact(written)
