@@ -16,6 +16,7 @@ from starmart.models import embeddings, recommend
 from starmart.operators.frames import small_frame
 from starmart.plans import queries as jobs
 from starmart.plans.colocation import ColocatedStaging
+from starmart.quality.queries import audit_star
 from starmart.reports import sequences
 from starmart.sources.dataset import Dataset
 from starmart.star import fact, log
@@ -189,3 +190,9 @@ def test_a_large_refresh_numbers_the_fact_without_regrouping_it(small_tasks, log
     report = jobs.refresh_star(small_tasks, log_dir, date(2024, 12, 1)).where("table_name = 'songplays'")
     assert_same_rows(report, [("songplays", 200, 600, 600)])
     assert not regroups_the_fact(written)
+
+
+def test_an_audit_compares_a_fact_that_was_not_regrouped(small_tasks, log_dir, written):
+    report = audit_star(small_tasks, log_dir, date(2024, 12, 1)).where("table_name = 'songplays'")
+    assert_same_rows(report, [("songplays", 200, 400, 0)])
+    assert not regroups_the_fact(written)
