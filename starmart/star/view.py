@@ -8,7 +8,7 @@ from starmart.functions import clock
 from starmart.operators.frames import filled
 from starmart.operators.skew import is_small, skew_join
 from starmart.schema import SONGPLAY_COLUMNS
-from starmart.scratch import materialize
+from starmart.scratch import Scratch, materialize
 from starmart.star.dimensions import current_artist_names, current_songs, current_users
 from starmart.star.fact import SONG_IDS
 from starmart.star.log import play_events
@@ -32,7 +32,7 @@ def wide_songplays(songplays: DataFrame, events: DataFrame, catalog: DataFrame)
     songs = materialize(_described_songs(catalog))
     if not is_small(songs):
         # The fact will be read twice, the first time to find its hot songs.
-        songplays = materialize(songplays)
+        songplays = Scratch(songplays.sparkSession).store_bulk(songplays)
     wide = skew_join(songplays, songs, SONG_IDS, "left")
     wide = skew_join(wide, users, ["user_id"], "left", like=play_events(events))
     return wide.withColumns(clock.calendar_units(clock.event_time("start_time"))).select(_COLUMNS)

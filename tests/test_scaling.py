@@ -20,6 +20,7 @@ from starmart.quality.queries import audit_star
 from starmart.reports import sequences
 from starmart.sources.dataset import Dataset
 from starmart.star import fact, log
+from starmart.star.queries import star_view
 from starmart.streaming.queries import stream_trending_artists
 from starmart.warehouse import Warehouse
 from tests import odd_data
@@ -196,3 +197,10 @@ def test_an_audit_compares_a_fact_that_was_not_regrouped(small_tasks, log_dir, w
     report = audit_star(small_tasks, log_dir, date(2024, 12, 1)).where("table_name = 'songplays'")
     assert_same_rows(report, [("songplays", 200, 400, 0)])
     assert not regroups_the_fact(written)
+
+
+def test_the_wide_view_keeps_its_copy_of_the_fact_tightly_compressed(small_tasks, log_dir):
+    small_tasks.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    wide = star_view(small_tasks, log_dir)
+    assert any(name.endswith(".zstd.parquet") for name in wide.inputFiles())
+    assert wide.count() == 600
