@@ -21,11 +21,12 @@ from starmart.matching.exact import closest_by_seconds, with_length_key
 from starmart.operators.edit_distance import close_texts
 from starmart.operators.frames import filled, union_all
 from starmart.operators.graph import linked_groups
-from starmart.operators.groups import Groups, max_before, min_after, previous
+from starmart.operators.groups import Groups, following, max_before, min_after, previous
 from starmart.operators.ranking import least_row
+from starmart.operators.sizing import side_by_side
 from starmart.operators.skew import skew_join
 from starmart.scratch import Scratch, materialize
-from starmart.star.log import TRACK, distinct_plays
+from starmart.star.log import TRACK, identified, play_events
 
 # Reissues of one take differ by their fades and silences, other takes by a minute or more.
 SAME_TAKE_SECONDS = 30
@@ -52,7 +53,8 @@ def recording_identities(events: DataFrame, catalog: DataFrame) -> DataFrame:
         versions = versions.withColumn("act", F.coalesce("artist_id", "named_act"))
         versions = scratch.store(_with_recordings(versions, scratch))
 
-        plays = distinct_plays(events.where(filled(*TRACK)), *TRACK, "length").withColumnRenamed("song", "title")
+        plays = identified(play_events(events).where(filled(*TRACK)), *TRACK, "length")
+        plays = side_by_side(plays, *TRACK).distinct().withColumnRenamed("song", "title")
         tracks = plays.groupBy("artist", "title", _seconds("length")).agg(F.count("*").alias("plays"))
         logged = _placed(scratch.store(_spelt_plainly(tracks)), versions, acts, scratch)
         evidence = F.when(filled("recording_id"), "catalog")
@@ -81,24 +83,26 @@ def _with_recordings(versions: DataFrame, scratch: Scratch) -> DataFrame:
     """Add ``recording_id``. A version of unknown duration counts to the shortest take of its act and title."""
 
     def claim(who: Column, tolerance: int, *needed: str) -> Column:
-        work = F.md5(F.to_json(F.struct(who.alias("who"), "base", F.lit(tolerance).alias("tolerance"))))
+        work = F.unhex(F.md5(F.to_json(F.struct(who.alias("who"), "base", F.lit(tolerance).alias("tolerance")))))
         return F.when(filled("base", *needed), F.struct(work.alias("work"), F.lit(tolerance).alias("tolerance")))
 
     by_act = claim(F.col("act"), SAME_TAKE_SECONDS, "act")
     by_name = claim(first_credit(F.col("lead")), SAME_LENGTH_SECONDS, "lead", "seconds")
     # A version without a song id gets a name that sorts after real ids.
-    stand_in = F.concat(F.lit("~"), by_act["work"], F.lit(":"), F.coalesce("seconds", F.lit(0)))
+    stand_in = F.concat(F.lit("~"), F.lower(F.hex(by_act["work"])), F.lit(":"), F.coalesce("seconds", F.lit(0)))
     versions = scratch.store(versions.withColumn("node", F.coalesce("song_id", stand_in)))
     claims = versions.select("node", "seconds", F.inline(F.array_compact(F.array(by_act, by_name))))
 
     # Durations form runs without a break, and a run is cut into takes that each span no more than the tolerance.
     continues = F.coalesce(F.col("seconds") - F.col("before.seconds") <= F.col("tolerance"), F.lit(False))
     opening = F.when(~continues, F.col("seconds"))
-    neighbours = {"before": previous("seconds"), "shortest": min_after(F.col("seconds"))}
+    neighbours = {"before": previous("seconds"), "after": following("seconds"), "shortest": min_after(F.col("seconds"))}
     works = Groups.of(claims, ["work"]).distinct()
     scanned = works.scan(["seconds", "node"], neighbours, {"opened": max_before(opening)}).rows()
+    # Most works have a single version, which ties nothing and would only be carried through the search for groups.
+    scanned = scanned.where(filled("before") | filled("after"))
     take = F.col("seconds") - (F.col("seconds") - F.greatest(opening, "opened")) % (F.col("tolerance") + 1)
-    links = scanned.select("node", F.concat_ws(":", "work", F.coalesce(take, "shortest")).alias("link"))
+    links = scanned.select("node", F.struct("work", F.coalesce(take, "shortest").alias("take")).alias("link"))
     recordings = scratch.store(linked_groups(links).select("node", F.col("group").alias("recording_id")))
     placed = skew_join(versions, recordings, ["node"], "left")
     return placed.withColumn("recording_id", F.coalesce("recording_id", "node"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 
 from starmart.functions.clock import DAY_MS, midnight_ms
 from starmart.graphs import artists
+from starmart.matching import recordings
 from starmart.models import embeddings, recommend
 from starmart.operators.frames import small_frame
 from starmart.plans import queries as jobs
@@ -204,3 +205,17 @@ def test_the_wide_view_keeps_its_copy_of_the_fact_tightly_compressed(small_tasks
     wide = star_view(small_tasks, log_dir)
     assert any(name.endswith(".zstd.parquet") for name in wide.inputFiles())
     assert wide.count() == 600
+
+
+def test_works_with_one_version_stay_out_of_the_search_for_recordings(spark, monkeypatch):
+    searched, search = set(), recordings.linked_groups
+
+    def recording(links):
+        searched.update(link.node for link in links.collect())
+        return search(links)
+
+    monkeypatch.setattr(recordings, "linked_groups", recording)
+    catalog = catalog_of(spark, {}, {"song_id": "S2"}, {"song_id": "S3", "title": "Air"})
+    found = recordings.recording_identities(events_of(spark, {"ts": 1}), catalog).where("source = 'catalog'")
+    assert_same_rows(found.select("song_id", "recording_id"), [("S1", "S1"), ("S2", "S1"), ("S3", "S3")])
+    assert searched == {"S1", "S2"}
