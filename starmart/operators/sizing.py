@@ -7,7 +7,10 @@ task of the usual size can neither sort nor group them without spilling.
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,6 +23,8 @@ SPLIT_BYTES_SETTING = "spark.starmart.splitBytes"
 DEFAULT_TASK_ROWS = 400_000
 DEFAULT_SPLIT_BYTES = 16 << 20
 
+_OPEN_FILES = 100
+
 
 def task_count(spark: SparkSession, rows: int) -> int:
     """The number of tasks that leaves each with at most ``spark.starmart.taskRows`` of that many rows."""
@@ -48,9 +53,32 @@ def read_in_splits(spark: SparkSession, schema: StructType, location: str, *hidd
     limit = int(spark.conf.get(SPLIT_BYTES_SETTING, str(DEFAULT_SPLIT_BYTES)))
     if min(estimated_bytes(rows), spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()) <= limit:
         return rows
-    reader = spark.newSession()
-    for name, value in spark.conf.getAll.items() - reader.conf.getAll.items():
-        reader.conf.set(name, value)
-    reader.conf.set("spark.sql.files.maxPartitionBytes", str(limit))
-    # A scan is split by the session that opened it, and a union belongs to the session of its first part.
-    return small_frame(spark, [], rows.schema).union(reader.read.schema(schema).parquet(location).select("*", *hidden))
+    # A scan is split by the session that opened it.
+    reader = _session_like(spark, {"spark.sql.files.maxPartitionBytes": limit})
+    return _in_session(spark, reader.read.schema(schema).parquet(location).select("*", *hidden))
+
+
+def for_unsorted_write(rows: DataFrame) -> DataFrame:
+    """The same rows, which a partitioned write sends straight to one open file per folder.
+
+    Otherwise each task first sorts its rows by folder, and a split is never smaller than a row group of the input,
+    however large that is. A task that meets more than a hundred folders still sorts the rest of its rows.
+    """
+    writer = _session_like(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": _OPEN_FILES})
+    return _in_session(writer, rows)
+
+
+def _session_like(spark: SparkSession, changes: Mapping[str, int]) -> SparkSession:
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # The session of a stream's batch also differs in launch options, which no running session can be given.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    for name, value in changes.items():
+        session.conf.set(name, str(value))
+    return session
+
+
+def _in_session(session: SparkSession, rows: DataFrame) -> DataFrame:
+    # A union belongs to the session of its first part.
+    return small_frame(session, [], rows.schema).union(rows)

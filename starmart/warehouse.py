@@ -28,7 +28,7 @@ from starmart import files, scratch
 from starmart.functions import clock
 from starmart.operators.frames import arrow_table, small_frame
 from starmart.operators.keys import numbered
-from starmart.operators.sizing import read_in_splits, task_count
+from starmart.operators.sizing import for_unsorted_write, read_in_splits, task_count
 from starmart.schema import STRING, TIMESTAMP, Field, TableSpec
 
 # What a marker can say: nothing is under way; new rows wait in the pending table; they wait and the old are gone.
@@ -185,7 +185,7 @@ class Table:
     def append(self, rows: DataFrame, regroup: bool = True, **notes: object) -> None:
         """Add rows, and record ``notes`` in the same commit. Generated keys carry on from the last one given out.
 
-        Rows that already lie together by partition need no ``regroup``, which saves a shuffle.
+        Rows that already lie together by partition need no ``regroup``, which saves a shuffle and a sort.
         """
         self._commit(rows, regroup, notes)
 
@@ -271,7 +271,7 @@ class Table:
         with scratch.Scratch(self.spark, parent=self._writes) as write:
             folder = f"{write.folder}/{_WRITING}"
             with numbered(rows, self.spec.key, self._next_key()) if needs_keys else nullcontext() as keyed:
-                self._write(keyed.rows if keyed else rows, folder)
+                self._write(keyed.rows if keyed else rows, folder, regroup)
             if notes := {**notes, "next_key": keyed.next_number} if keyed else notes:
                 files.write_bytes(self.spark, f"{folder}/{_NOTES}", json.dumps({**self.notes, **notes}).encode())
             if superseded is not None:
@@ -289,7 +289,9 @@ class Table:
             return noted
         return 0 if (greatest := self.greatest(self.spec.key)) is None else greatest + 1
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
+    def _write(self, rows: DataFrame, folder: str, regrouped: bool) -> None:
+        if self.spec.partition and not (regrouped or self.spec.bucket_by):
+            rows = for_unsorted_write(rows)
         writer = rows.write.option("compression", scratch.BULK_COMPRESSION)
         if not self.spec.bucket_by:
             writer.parquet(folder, partitionBy=self.spec.partition and self.spec.partition.name)

@@ -15,17 +15,19 @@ from starmart.graphs import artists
 from starmart.matching import recordings
 from starmart.models import embeddings, recommend
 from starmart.operators.frames import small_frame
+from starmart.plans import etl
 from starmart.plans import queries as jobs
 from starmart.plans.colocation import ColocatedStaging
 from starmart.quality.queries import audit_star
 from starmart.reports import sequences
+from starmart.schema import STAGING_EVENTS
 from starmart.sources.dataset import Dataset
 from starmart.star import fact, log
 from starmart.star.queries import star_view
 from starmart.streaming.queries import stream_trending_artists
 from starmart.warehouse import Warehouse
 from tests import odd_data
-from tests.helpers import assert_same_rows, catalog_of, events_of, huge_session, plan_of
+from tests.helpers import assert_same_rows, catalog_of, events_of, huge_session, plan_of, stages_run
 
 
 @pytest.fixture
@@ -219,3 +221,14 @@ def test_works_with_one_version_stay_out_of_the_search_for_recordings(spark, mon
     found = recordings.recording_identities(events_of(spark, {"ts": 1}), catalog).where("source = 'catalog'")
     assert_same_rows(found.select("song_id", "recording_id"), [("S1", "S1"), ("S2", "S1"), ("S3", "S3")])
     assert searched == {"S1", "S2"}
+
+
+def test_typed_and_raw_deliveries_reach_their_folders_without_being_sorted(spark, warehouse, log_dir):
+    data = Dataset(spark, log_dir)
+    files = [(f"{n}.json", date(2025, 2, 1 + n % 3), f'{{"song_id": "S{n}"}}') for n in range(33)]
+    with stages_run(spark) as stages:
+        warehouse.table(STAGING_EVENTS).append(data.events, regroup=False)
+        etl.stage_catalog(warehouse, small_frame(spark, files, "file_path string, delivery_date date, body string"))
+    writes = [(stage.outputRecords(), stage.peakExecutionMemory()) for stage in stages if stage.outputRecords()]
+    assert writes[:2] == [(1200, 0), (33, 0)]
+    assert_same_rows(warehouse.table(STAGING_EVENTS).read(), data.events)
