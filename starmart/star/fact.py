@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.bloom import possibly_in
+from starmart.operators.codes import ShortCodes
 from starmart.operators.frames import filled, new_rows
 from starmart.operators.sizing import gathered
 from starmart.operators.skew import HotKeys, skew_join
 from starmart.schema import SONGPLAY_COLUMNS
-from starmart.star.log import SESSION, TRACK, by_client, play_events
+from starmart.star.log import CLIENT, SESSION, TRACK, play_events
 
 SONG_IDS = ("song_id", "artist_id")
 PLAY_COLUMNS = tuple(column for column in SONGPLAY_COLUMNS if column not in SONG_IDS)
@@ -54,6 +55,7 @@ def songplay_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Plays are shuffled once. If that is to meet a large catalogue, the copies of a play meet too and are dropped there.
     Only rows that can repeat across tasks are shuffled again: those of hits, and of ids listed under several tracks.
+    The longest values travel as codes, which stay short however many tasks the plays of one client are dealt over.
     """
     plays, listings = matchable_plays(events), identified_tracks(catalog)
     hits = HotKeys.for_join(plays, listings.distinct(), TRACK)
@@ -64,8 +66,10 @@ def songplay_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
     tracks = listings.repartition(*SONG_IDS).distinct().withColumn("may_repeat", may_repeat)
     plain, doubtful = tracks.where("NOT may_repeat"), tracks.where("may_repeat")
     # Columns that neighbouring rows share come first, which lets a shuffle compress them as one run.
-    plays = plays.select(*dict.fromkeys(("user_agent", "level", "location", *SESSION, *PLAY_COLUMNS, *TRACK)))
-    once_each = gathered(by_client(hits.split(plays)[0]), hits.table_rows, *TRACK).distinct()
-    settled = once_each.join(plain.hint("merge"), list(TRACK)).select(SONGPLAY_COLUMNS)
-    others = hits.join(by_client(possibly_in(plays, doubtful, TRACK)), doubtful)
-    return settled.union(others.select(SONGPLAY_COLUMNS).distinct())
+    plays = plays.select(*dict.fromkeys((*CLIENT, "level", *SESSION, *PLAY_COLUMNS, *TRACK)))
+    codes = ShortCodes.of(plays, CLIENT, hits.table_rows)
+    kept = [*codes.columns, *SONGPLAY_COLUMNS]
+    once_each = gathered(codes.encode(hits.split(plays)[0]), hits.table_rows, *TRACK).distinct()
+    settled = once_each.join(plain.hint("merge"), list(TRACK)).select(kept)
+    others = hits.join(codes.encode(possibly_in(plays, doubtful, TRACK)), doubtful).select(kept).distinct()
+    return codes.decode(settled).union(codes.decode(others))

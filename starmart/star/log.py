@@ -19,6 +19,7 @@ PAID = "paid"
 # Session numbers are reused between users.
 SESSION = ("user_id", "session_id")
 TRACK = ("artist", "song")
+CLIENT = ("user_agent", "location")
 REQUEST_IDENTITY = ("user_id", "ts", *FINGERPRINT_COLUMNS)
 # Spark groups on a normalized form of floating-point columns, and would shuffle again for it.
 _DEALT_BY = [field.name for field in LOG_FIELDS if field.data_type != DOUBLE]
@@ -48,7 +49,7 @@ def play_events(events: DataFrame) -> DataFrame:
 
 def by_client(rows: DataFrame) -> DataFrame:
     """Log rows ordered for a shuffle by their longest repeated values."""
-    return side_by_side(rows, "user_agent", "location")
+    return side_by_side(rows, *CLIENT)
 
 
 def identified(events: DataFrame, *columns: str) -> DataFrame:

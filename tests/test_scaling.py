@@ -14,6 +14,7 @@ from starmart.functions.clock import DAY_MS, midnight_ms
 from starmart.graphs import artists
 from starmart.matching import recordings
 from starmart.models import embeddings, recommend
+from starmart.operators.codes import ShortCodes
 from starmart.operators.frames import small_frame
 from starmart.plans import etl
 from starmart.plans import queries as jobs
@@ -232,3 +233,34 @@ def test_typed_and_raw_deliveries_reach_their_folders_without_being_sorted(spark
     writes = [(stage.outputRecords(), stage.peakExecutionMemory()) for stage in stages if stage.outputRecords()]
     assert writes[:2] == [(1200, 0), (33, 0)]
     assert_same_rows(warehouse.table(STAGING_EVENTS).read(), data.events)
+
+
+def plays_with_long_agents(session, folder, count: int = 2000):
+    """Stored plays of 70 songs. Their 500 user agents are made up for the test: 250 random digits each."""
+    random = Random(3)
+    agents = [random.randbytes(125).hex() for _ in range(500)]
+    plays = ({"ts": n, "song": f"Tune {n % 70}", "user_agent": random.choice(agents)} for n in range(count))
+    events_of(session, *plays).coalesce(1).write.parquet(str(folder / "plays"))
+    catalog = catalog_of(session, *({"title": f"Tune {n}", "song_id": f"S{n}"} for n in range(70)))
+    return session.read.parquet(str(folder / "plays")), catalog
+
+
+def test_plays_meet_a_large_catalogue_without_their_long_texts(small_tasks, tmp_path):
+    events, catalog = plays_with_long_agents(small_tasks, tmp_path)
+    expected = fact.matched_plays(events, catalog).collect()
+    small_tasks.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    songplays = fact.songplay_rows(events, catalog)
+    with stages_run(small_tasks) as stages:
+        assert_same_rows(songplays, expected)
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 60 * len(expected)
+
+
+def test_values_without_a_code_stay_as_they_are(small_tasks):
+    texts = ["often", "often", "often", "seldom", "0", "", None, "long " * 100]
+    pairs = [(first, second) for first in texts for second in texts] * 3
+    rows = small_frame(small_tasks, pairs, "first string, second string")
+    codes = ShortCodes.of(rows, rows.columns, len(pairs), max_codes=3)
+    encoded = codes.encode(rows)
+    assert {row.second for row in encoded.collect()} == set(texts) - {"often"}
+    assert_same_rows(codes.decode(encoded), pairs)
+    assert_same_rows(codes.decode(encoded.distinct()), set(pairs))
