@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from starmart.operators import graph
 from starmart.operators.cooccurrence import jaccard_neighbours
 from starmart.operators.frames import filled
+from starmart.operators.sizing import in_bounded_tasks
 from starmart.operators.skew import skew_join
 from starmart.reports.sequences import with_next_play
-from starmart.scratch import materialize
+from starmart.scratch import Scratch, materialize
 from starmart.star.log import SESSION
 
 NEIGHBOURS = 10
@@ -45,6 +46,7 @@ def communities(songplays: DataFrame, steps: int = 10) -> DataFrame:
 
 def flow_rank(events: DataFrame, steps: int = 20) -> DataFrame:
     """PageRank of logged artist names, over the moves from one artist to another within sessions."""
+    result, events = Scratch(events.sparkSession), in_bounded_tasks(events, events.count())
     moved_to = F.nullif(F.col("next.artist"), F.col("artist")).alias("next_artist")
     moves = with_next_play(events, ["artist"]).groupBy("artist", moved_to).agg(F.count("*").alias("weight"))
     moves = materialize(moves)
@@ -55,4 +57,4 @@ def flow_rank(events: DataFrame, steps: int = 20) -> DataFrame:
     for end, name in (("source", "artist"), ("target", "next_artist")):
         edges = skew_join(edges, artists.toDF(end, name), [name], like=named)
     scores = graph.pagerank(artists, materialize(edges.select("source", "target", "weight")), steps)
-    return artists.join(scores, "node").select("artist", "score")
+    return result.store(artists.join(scores, "node").select("artist", "score"))

@@ -24,11 +24,13 @@ DEFAULT_TASK_ROWS = 400_000
 DEFAULT_SPLIT_BYTES = 16 << 20
 
 _OPEN_FILES = 100
+# About what a row of a few numbers takes in a shuffle or a file.
+_NARROW_ROW_BYTES = 8
 
 
 def task_count(spark: SparkSession, rows: int) -> int:
     """The number of tasks that leaves each with at most ``spark.starmart.taskRows`` of that many rows."""
-    return math.ceil(rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    return math.ceil(rows / _task_rows(spark))
 
 
 def gathered(rows: DataFrame, count: int, *keys: Column | str) -> DataFrame:
@@ -40,6 +42,26 @@ def gathered(rows: DataFrame, count: int, *keys: Column | str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def in_bounded_tasks(rows: DataFrame, count: int) -> DataFrame:
+    """The same rows in a session of their own, where all work that follows has as many tasks as ``count`` rows need.
+
+    This is for narrow rows, millions of which Spark would merge into one task. Store the result of the work to get
+    it back into the caller's session, whose settings stay as they are.
+    """
+    spark = rows.sparkSession
+    if (tasks := task_count(spark, count)) <= 1:
+        return rows
+    tasks, task_bytes = max(tasks, shuffle_partitions(spark)), _task_rows(spark) * _NARROW_ROW_BYTES
+    sizes = {
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": tasks,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": task_bytes // 4,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
+        "spark.sql.files.maxPartitionBytes": task_bytes,
+    }
+    return _in_session(_session_like(spark, sizes), rows)
+
+
 def side_by_side(rows: DataFrame, first: str, second: str) -> DataFrame:
     """Each task's rows with equal values of two columns next to each other, where a shuffle compresses them away."""
     order = F.shiftleft(F.hash(first).cast("bigint"), 32).bitwiseOR(F.pmod(F.hash(second), F.lit(1 << 32)))
@@ -68,6 +90,10 @@ def for_unsorted_write(rows: DataFrame) -> DataFrame:
     return _in_session(writer, rows)
 
 
+def _task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def _session_like(spark: SparkSession, changes: Mapping[str, int]) -> SparkSession:
     session = spark.newSession()
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():

@@ -264,3 +264,18 @@ def test_values_without_a_code_stay_as_they_are(small_tasks):
     assert {row.second for row in encoded.collect()} == set(texts) - {"often"}
     assert_same_rows(codes.decode(encoded), pairs)
     assert_same_rows(codes.decode(encoded.distinct()), set(pairs))
+
+
+def most_shuffled_rows_per_task(stages: list) -> float:
+    return max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages)
+
+
+def test_the_edges_between_artists_are_never_merged_into_a_few_tasks(small_tasks):
+    random = Random(11)
+    plays = [{"ts": n, "user_id": n % 50, "artist": f"Band {random.randrange(60)}"} for n in range(1000)]
+    events, settings = events_of(small_tasks, *plays), small_tasks.conf.getAll
+    with stages_run(small_tasks) as stages:
+        ranks = artists.flow_rank(events, steps=1)
+    assert most_shuffled_rows_per_task(stages) <= 250
+    assert ranks.sparkSession is small_tasks and small_tasks.conf.getAll == settings
+    assert_same_rows(ranks, artists.flow_rank(events_of(small_tasks.newSession(), *plays), steps=1))
