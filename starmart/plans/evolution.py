@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.hashing import FINGERPRINT_COLUMNS, fingerprint
 from starmart.operators.frames import filled, union_all
+from starmart.operators.sizing import gathered
 from starmart.plans.deliveries import loaded_files
 from starmart.schema import LOG_COLUMNS, STAGING_EVENTS
 from starmart.sources.path_map import JsonPath
@@ -38,16 +39,22 @@ def add_log_fields(
     loaded = warehouse.table(loaded_files(STAGING_EVENTS)).read()
     dates = [day for (day,) in loaded.select("delivery_date").distinct().collect()]
     stored = staging.read_partitions(dates, whole=True).drop(*unfilled)
-    values = _in_turn(parse_log(lines, paths, unfilled).where(is_good())).select(*_SAME_LINES, "turn", *unfilled)
-    widened = _in_turn(stored.where(filled("file_path"))).join(values.hint("merge"), [*_SAME_LINES, "turn"], "left")
+    from_files, parsed = stored.where(filled("file_path")), parse_log(lines, paths, unfilled).where(is_good())
+    widened = _paired_off(from_files, parsed, list(unfilled), from_files.count() + lines.count())
     rows = union_all([widened, stored.where(~filled("file_path"))])
     staging.replace_partitions(rows, filled_columns=[*done, *unfilled])
 
 
-def _in_turn(rows: DataFrame) -> DataFrame:
-    """Number a file's rows that agree on all old columns, so that stored and raw ones pair off one to one.
+def _paired_off(stored: DataFrame, parsed: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
+    """The stored rows with these columns of their parsed lines. Both, ``count`` rows in all, are shuffled once.
 
+    A file's rows that agree on all old columns are numbered, so that stored and raw ones pair off one to one.
     Line numbers can't serve for that, as loads from folders save themselves the shuffle that finds them.
     """
-    turn = F.row_number().over(Window.partitionBy(*_SAME_LINES).orderBy("delivery_date"))
-    return rows.withColumns(fingerprint(LOG_COLUMNS)).withColumn("turn", turn)
+    stored, parsed = (rows.withColumns(fingerprint(LOG_COLUMNS)) for rows in (stored, parsed))
+    values = parsed.select(*_SAME_LINES, "delivery_date", F.struct(*columns).alias("_values"))
+    both = gathered(union_all([stored.withColumn("_stored", F.lit(True)), values]), count, *_SAME_LINES)
+    turn = F.row_number().over(Window.partitionBy(*_SAME_LINES, "_stored").orderBy("delivery_date"))
+    of_pair = F.first("_values", ignorenulls=True).over(Window.partitionBy(*_SAME_LINES, "_turn"))
+    paired = both.withColumn("_turn", turn).withColumn("_values", of_pair)
+    return paired.where("_stored").select(*stored.columns, "_values.*")

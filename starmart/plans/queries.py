@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import small_frame, spread, union_all
+from starmart.operators.sizing import in_bounded_tasks
 from starmart.operators.skew import skew_join
 from starmart.plans import builds, deliveries, etl, evolution, facts, inventory, merges, removals
 from starmart.plans.colocation import ColocatedStaging
@@ -29,7 +30,7 @@ from starmart.schema import (
     Field,
     TableSpec,
 )
-from starmart.scratch import materialize
+from starmart.scratch import Scratch, materialize
 from starmart.session import shuffle_partitions
 from starmart.sources.dataset import Dataset, loads
 from starmart.sources.feeds import Feeds
@@ -254,5 +255,6 @@ def evolve_log_schema(spark: SparkSession, data_dir: str, divide: date = date(20
     evolution.add_log_fields(warehouse, early, data.log_paths, NEW_LOG_FIELDS)
     etl.stage_log(warehouse, data.log_lines, data.log_paths)
     figures = {"event_rows": F.count("*"), "play_rows": F.count_if(log.is_play()), "users": F.count_distinct("user_id")}
-    usage = staging.read(whole=True).groupBy("delivery_date", *NEW_LOG_FIELDS)
-    return usage.agg(*(figure.alias(name) for name, figure in figures.items()))
+    events = staging.snapshot(whole=True)
+    usage = in_bounded_tasks(events, events.count()).groupBy("delivery_date", *NEW_LOG_FIELDS)
+    return Scratch(spark).store(usage.agg(*(figure.alias(name) for name, figure in figures.items())))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from datetime import date
 from random import Random
@@ -16,7 +17,7 @@ from starmart.matching import recordings
 from starmart.models import embeddings, recommend
 from starmart.operators.codes import ShortCodes
 from starmart.operators.frames import small_frame
-from starmart.plans import etl
+from starmart.plans import etl, evolution
 from starmart.plans import queries as jobs
 from starmart.plans.colocation import ColocatedStaging
 from starmart.quality.queries import audit_star
@@ -279,3 +280,15 @@ def test_the_edges_between_artists_are_never_merged_into_a_few_tasks(small_tasks
     assert most_shuffled_rows_per_task(stages) <= 250
     assert ranks.sparkSession is small_tasks and small_tasks.conf.getAll == settings
     assert_same_rows(ranks, artists.flow_rank(events_of(small_tasks.newSession(), *plays), steps=1))
+
+
+def test_a_backfill_pairs_rows_and_lines_in_one_shuffle_of_enough_tasks(small_tasks, log_dir, tmp_path, written):
+    bodies = (json.dumps({"ts": n // 2, "appBuild": n}) for n in range(600))
+    rows = [("events.json", n, date(2025, 2, 1), body) for n, body in enumerate(bodies)]
+    lines = small_frame(small_tasks, rows, "file_path string, line_no bigint, delivery_date date, body string")
+    warehouse, paths = Warehouse.open(small_tasks, str(tmp_path)), Dataset(small_tasks, log_dir).log_paths
+    etl.stage_log(warehouse, lines, paths)
+    evolution.add_log_fields(warehouse, lines, paths, {"app_build": "$.appBuild"})
+    assert tasks_by("fingerprint_b", *written) == [12] and not tasks_by("turn", *written)
+    widened = warehouse.table(STAGING_EVENTS).read(whole=True)
+    assert_same_rows(widened.select("ts", "app_build"), [(n // 2, str(n)) for n in range(600)])
