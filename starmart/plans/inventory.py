@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import small_frame, union_all
+from starmart.operators.sizing import gathered
 from starmart.schema import SONGPLAYS, TableSpec
-from starmart.warehouse import Warehouse
+from starmart.warehouse import Table, Warehouse
 
 
 def rows(_: TableSpec) -> Column:
@@ -26,15 +27,19 @@ def greatest_songplay_id(spec: TableSpec) -> Column:
 
 def measure(warehouse: Warehouse, specs: Sequence[TableSpec], **figures: Callable[[TableSpec], Column]) -> DataFrame:
     """One row per table with the named figures. They are taken now, so later writes don't change them."""
-    measured = union_all(
-        warehouse.table(spec)
-        .read()
-        .agg(F.lit(spec.name).alias("table_name"), *(figure(spec).alias(name) for name, figure in figures.items()))
-        for spec in specs
-    )
+    measured = union_all(_figures_of(warehouse.table(spec), figures) for spec in specs)
     return small_frame(warehouse.spark, measured.collect(), measured.schema)
 
 
+def _figures_of(table: Table, figures: Mapping[str, Callable[[TableSpec], Column]]) -> DataFrame:
+    spec, stored = table.spec, table.read()
+    if spec.is_generated and distinct_keys in figures.values():
+        # Generated keys hardly repeat, so grouping ahead of the shuffle would hold a whole split and save nothing.
+        stored = gathered(stored, stored.count(), spec.key)
+    named = (figure(spec).alias(name) for name, figure in figures.items())
+    return stored.agg(F.lit(spec.name).alias("table_name"), *named)
+
+
 def describe(warehouse: Warehouse, specs: Sequence[TableSpec]) -> DataFrame:
     """One row per stored column of each table, with its position, its type and the table's number of rows."""
     columns = [

@@ -17,12 +17,12 @@ from starmart.matching import recordings
 from starmart.models import embeddings, recommend
 from starmart.operators.codes import ShortCodes
 from starmart.operators.frames import small_frame
-from starmart.plans import etl, evolution
+from starmart.plans import etl, evolution, inventory
 from starmart.plans import queries as jobs
 from starmart.plans.colocation import ColocatedStaging
 from starmart.quality.queries import audit_star
 from starmart.reports import sequences
-from starmart.schema import STAGING_EVENTS
+from starmart.schema import SONGPLAYS, STAGING_EVENTS
 from starmart.sources.dataset import Dataset
 from starmart.star import fact, log
 from starmart.star.queries import star_view
@@ -292,3 +292,14 @@ def test_a_backfill_pairs_rows_and_lines_in_one_shuffle_of_enough_tasks(small_ta
     assert tasks_by("fingerprint_b", *written) == [12] and not tasks_by("turn", *written)
     widened = warehouse.table(STAGING_EVENTS).read(whole=True)
     assert_same_rows(widened.select("ts", "app_build"), [(n // 2, str(n)) for n in range(600)])
+
+
+def test_the_keys_of_a_large_fact_are_counted_in_enough_tasks(small_tasks, log_dir, tmp_path):
+    warehouse = Warehouse.open(small_tasks, str(tmp_path))
+    songplays = warehouse.table(SONGPLAYS)
+    songplays.append(Dataset(small_tasks, log_dir).songplays)
+    songplays.append(songplays.read().where("songplay_id < 50"))
+    with stages_run(small_tasks) as stages:
+        report = inventory.measure(warehouse, [SONGPLAYS], rows=inventory.rows, keys=inventory.distinct_keys)
+    assert_same_rows(report, [("songplays", 650, 600)])
+    assert most_shuffled_rows_per_task(stages) <= 100
