@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import union_all
+from starmart.operators.codes import ShortCodes
+from starmart.operators.frames import small_frame, union_all
+from starmart.operators.groups import Groups
+from starmart.operators.skew import HotKeys
 from starmart.quality.constraints import Tables
+from starmart.schema import SONGPLAYS, TableSpec
+from starmart.scratch import Scratch
+from starmart.star.log import CLIENT
 
 
 def differences(stored: Tables, rebuilt: Tables) -> DataFrame:
@@ -15,12 +21,33 @@ def differences(stored: Tables, rebuilt: Tables) -> DataFrame:
     Missing rows are the trace of a load that never reached the star, and surplus ones of a load that ran twice.
     Rows are compared on the rebuilt columns, which leaves generated keys out, and nulls count as equal.
     """
-    return union_all(_compared(spec.name, stored[spec].select(rows.columns), rows) for spec, rows in rebuilt.items())
+    return union_all(_compared(spec, stored[spec].select(rows.columns), rows) for spec, rows in rebuilt.items())
 
 
-def _compared(table_name: str, stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    both = union_all([stored.withColumn("_stored", F.lit(True)), rebuilt.withColumn("_rebuilt", F.lit(True))])
-    copies = both.groupBy(stored.columns).agg(F.count("_stored").alias("held"), F.count("_rebuilt").alias("due"))
+def _compared(spec: TableSpec, stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    if spec != SONGPLAYS:
+        return _totals(spec.name, _copies(_stacked(stored, rebuilt)))
+    spark = rebuilt.sparkSession
+    with Scratch(spark) as scratch:
+        # Once stored, the rebuilt fact can be sampled to size the tasks without being built a second time.
+        both = _stacked(stored, scratch.store_bulk(rebuilt))
+        hits = HotKeys.of(both, ["song_id"])
+        # Dealt by song, the ids compress in the shuffle. Grouping ahead of it would hold whole splits for no gain.
+        songs = Groups.around(ShortCodes.of(both, CLIENT, hits.table_rows).encode(both), hits)
+        totals = _totals(spec.name, songs.transform(_copies).rows())
+        return small_frame(spark, totals.collect(), totals.schema)
+
+
+def _stacked(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    return union_all([stored.withColumn("_stored", F.lit(True)), rebuilt.withColumn("_stored", F.lit(False))])
+
+
+def _copies(both: DataFrame) -> DataFrame:
+    alike, is_stored = both.groupBy(both.drop("_stored").columns), F.col("_stored")
+    return alike.agg(F.count_if(is_stored).alias("held"), F.count_if(~is_stored).alias("due"))
+
+
+def _totals(table_name: str, copies: DataFrame) -> DataFrame:
     held, due = F.col("held"), F.col("due")
     figures = {"stored_rows": held, "missing_rows": due - held, "surplus_rows": held - due}
     totals = (F.sum(F.when(figure > 0, figure)).alias(name) for name, figure in figures.items())

@@ -10,6 +10,7 @@ from random import Random
 import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from starmart.functions.clock import DAY_MS, midnight_ms
 from starmart.graphs import artists
@@ -20,6 +21,7 @@ from starmart.operators.frames import small_frame
 from starmart.plans import etl, evolution, inventory
 from starmart.plans import queries as jobs
 from starmart.plans.colocation import ColocatedStaging
+from starmart.quality import audit
 from starmart.quality.queries import audit_star
 from starmart.reports import sequences
 from starmart.schema import SONGPLAYS, STAGING_EVENTS
@@ -303,3 +305,15 @@ def test_the_keys_of_a_large_fact_are_counted_in_enough_tasks(small_tasks, log_d
         report = inventory.measure(warehouse, [SONGPLAYS], rows=inventory.rows, keys=inventory.distinct_keys)
     assert_same_rows(report, [("songplays", 650, 600)])
     assert most_shuffled_rows_per_task(stages) <= 100
+
+
+def test_an_audit_compares_plays_in_enough_tasks_and_without_their_long_texts(small_tasks, tmp_path):
+    rebuilt = fact.matched_plays(*plays_with_long_agents(small_tasks, tmp_path))
+    altered = rebuilt.where("start_time < 7").withColumns({"user_agent": F.lit(None), "song_id": F.lit(None)})
+    stored = rebuilt.where("start_time >= 30").union(rebuilt.where("start_time >= 1990")).union(altered)
+    with stages_run(small_tasks) as stages:
+        report = audit.differences({SONGPLAYS: stored}, {SONGPLAYS: rebuilt})
+        assert_same_rows(report, [("songplays", 1987, 30, 17)])
+    comparison = max(stages, key=lambda stage: stage.shuffleReadRecords())
+    assert comparison.shuffleReadRecords() <= 100 * comparison.numTasks()
+    assert comparison.shuffleReadBytes() < 60 * comparison.shuffleReadRecords()
