@@ -24,7 +24,8 @@ _REMEMBERED_BYTES = 48 << 20
 _SLICE_BYTES = 4 << 20
 _WORDS_PER_CALL = 256
 # Latin, Greek or Cyrillic letters, and the punctuation that closes them.
-_PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-ҁ]+)(?P<closing>[.,;:!?]*)$"
+# İ is left out: its lower case ends in a combining dot, which a tokenizer joins to the punctuation.
+_PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ωЀ-ҁ]+)(?P<closing>[.,;:!?]*)$"
 # A tokenizer that encodes this text like its parts takes no notice of white space and case, and splits off punctuation.
 _PROBE = "  It's 12.5 km,\tisn't it?\n\nÜber  ALLES... \x0b\x0c\r Yes: é \u0301a ΟΔΟΣ; no?! 'll 日本 語 End."
 
